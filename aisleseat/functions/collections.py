@@ -1,0 +1,36 @@
+"""Small helpers for arrays and sparse vectors."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def joined(items: Column | str, separator: str = ",") -> Column:
+    """The elements of an array of any simple type, as one string."""
+    column = F.col(items) if isinstance(items, str) else items
+    return F.array_join(column.cast("array<string>"), separator)
+
+
+def holds_all(items: Column | str, wanted: Column | str) -> Column:
+    """Whether every element of ``wanted`` is in ``items``."""
+    return F.size(F.array_except(wanted, items)) == 0
+
+
+def union_of(arrays: Column | str) -> Column:
+    """Aggregate: the sorted distinct elements of a group's arrays. For groups of a few rows."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(arrays))))
+
+
+def sparse_entries(vector: Column | str) -> Column:
+    """The non-zero entries of a sparse count vector, as ``(position, count)`` structs."""
+    parts = F.unwrap_udt(vector)
+    return F.arrays_zip(parts["indices"], parts["values"]).cast(
+        "array<struct<position: int, count: bigint>>"
+    )
+
+
+def entries_text(entries: Column | str) -> Column:
+    """Print ``(position, count)`` structs in the sparse notation ``29:1 750:2``."""
+    printed = F.transform(entries, lambda entry: F.concat_ws(":", entry.position, entry["count"]))
+    return F.array_join(printed, " ")

@@ -1,0 +1,35 @@
+"""Strict number parsing and printing.
+
+Spark's own casts trim white space and accept spellings such as ``1d`` or ``NaN``. These parsers
+check the spelling first and give null for anything else.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+UNSIGNED = r"\A[0-9]+\z"
+SIGNED = r"\A[+-]?[0-9]+\z"
+DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
+
+
+def parse_number(text: Column, spelling: str, data_type: DataType | str) -> Column:
+    """``text`` as ``data_type``, or null unless it has the given spelling and fits the type."""
+    return F.when(text.rlike(spelling), text.try_cast(data_type))
+
+
+def is_finite(number: Column) -> Column:
+    """False for NaN and both infinities. Spark sorts NaN above infinity."""
+    return F.abs(number) < float("inf")
+
+
+def six_decimals(share: Column | str) -> Column:
+    """Print a value between 0 and 1 with six decimals, halves going up, or ``NaN`` for null.
+
+    The first rounding removes the noise of floating-point sums, which would otherwise decide
+    values that lie exactly on a half.
+    """
+    exact = F.round(share, 13).cast("decimal(14, 13)")
+    return F.coalesce(exact.cast("decimal(7, 6)").cast("string"), F.lit("NaN"))

@@ -1,0 +1,114 @@
+"""The dense arithmetic of a topic model on one block of documents.
+
+Each function is called by ``applyInArrow`` with a block's ``documents`` and the ``model`` rows
+for the terms of that block. One more model row, under ``ALL_TERMS``, holds the corpus's totals.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Lets executors run this module's functions without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ALL_TERMS = ""
+
+# Documents are worked off in runs of about this many occurrences, which stay in the CPU's cache.
+_RUN_LENGTH = 8192
+
+
+@dataclass(frozen=True)
+class BlockMath:
+    """Maximum a posteriori updates for latent Dirichlet allocation (Asuncion et al., 2009)."""
+
+    document_prior: float
+    term_prior: float
+    document_passes: int
+
+    def expected_counts(self, documents: pa.Table, model: pa.Table) -> pa.Table:
+        """The model rows, with ``counts`` replaced by this block's occurrences per topic."""
+        weights, totals_row = self._term_weights(model)
+        terms, lengths = _encoded(documents["terms"], model)
+        shares = np.empty((len(weights), len(terms)))
+        for _, occurrences, run_shares, _ in self._assignments(weights, terms, lengths):
+            shares[:, occurrences] = run_shares
+        counts = np.array([np.bincount(terms, share, len(model)) for share in shares], float)
+        counts[:, totals_row] = counts.sum(axis=1)
+        return model.drop_columns("counts").append_column("counts", _as_lists(counts))
+
+    def mixtures(self, documents: pa.Table, model: pa.Table) -> pa.Table:
+        """The documents with their number of ``known_terms`` and their topic ``mixture``."""
+        weights, _ = self._term_weights(model)
+        mixture, lengths = self._mixtures(weights, documents, model)
+        known = documents.append_column("known_terms", pa.array(lengths, pa.int32()))
+        return known.append_column("mixture", _as_lists(mixture, missing=lengths == 0))
+
+    def held_out_likelihood(self, documents: pa.Table, model: pa.Table) -> pa.Table:
+        """How likely the known terms in ``held_out`` are under the mixtures of ``terms``."""
+        weights, _ = self._term_weights(model)
+        mixture, _ = self._mixtures(weights, documents, model)
+        terms, lengths = _encoded(documents["held_out"], model)
+        chances = (weights[:, terms] * np.repeat(mixture, lengths, axis=1)).sum(axis=0)
+        return pa.table({"scored_terms": [len(terms)], "log_likelihood": [np.log(chances).sum()]})
+
+    def _term_weights(self, model: pa.Table) -> tuple[np.ndarray, int]:
+        """Each model row's smoothed probability in each topic, and where the totals row lies."""
+        counts = pc.list_flatten(model["counts"]).to_numpy().reshape(len(model), -1).T
+        totals_row = pc.index(model["term"], ALL_TERMS).as_py()
+        smoothing = self.term_prior - 1
+        totals = counts[:, [totals_row]] + smoothing * model["vocabulary_size"][totals_row].as_py()
+        return np.ascontiguousarray((counts + smoothing) / totals), totals_row
+
+    def _mixtures(
+        self, weights: np.ndarray, documents: pa.Table, model: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray]:
+        terms, lengths = _encoded(documents["terms"], model)
+        mixture = np.ones((len(weights), len(lengths)))
+        for rows, _, _, run_mixture in self._assignments(weights, terms, lengths):
+            mixture[:, rows] = run_mixture
+        return mixture / mixture.sum(axis=0), lengths
+
+    def _assignments(
+        self, weights: np.ndarray, terms: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
+        """Share out every occurrence among the topics, refining each document's mixture.
+
+        Yields per run: its documents, its occurrences, the occurrences' shares and the documents'
+        unscaled mixtures. Mixtures start even, so documents carry no state between iterations.
+        """
+        filled = np.flatnonzero(lengths)
+        starts = np.cumsum(lengths) - lengths
+        breaks = np.flatnonzero(np.diff(starts[filled] // _RUN_LENGTH)) + 1
+        for rows in np.split(filled, breaks) if len(filled) else ():
+            first = starts[rows[0]]
+            occurrences = slice(first, first + lengths[rows].sum())
+            likelihood = weights.take(terms[occurrences], axis=1)
+            mixture = np.ones((len(weights), len(rows)))
+            for _ in range(self.document_passes):
+                shares = likelihood * np.repeat(mixture, lengths[rows], axis=1)
+                shares /= shares.sum(axis=0)
+                mixture = np.add.reduceat(shares, starts[rows] - first, axis=1)
+                mixture += self.document_prior - 1
+            yield rows, occurrences, shares, mixture
+
+
+def _encoded(term_lists: pa.ChunkedArray, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The model row of every occurrence of a known term, and their number in each document."""
+    lists = term_lists.combine_chunks()
+    rows = pc.index_in(lists.flatten(), model["term"].combine_chunks())
+    owners = pc.list_parent_indices(lists).filter(rows.is_valid())
+    return rows.drop_null().to_numpy(), np.bincount(owners.to_numpy(), minlength=len(lists))
+
+
+def _as_lists(by_topic: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
+    """One list per column of a matrix whose rows are topics."""
+    offsets = pa.array(np.arange(0, by_topic.size + 1, len(by_topic)), pa.int32())
+    mask = None if missing is None else pa.array(missing)
+    return pa.ListArray.from_arrays(offsets, pa.array(by_topic.T.ravel()), mask=mask)
