@@ -28,9 +28,9 @@ class LatestPosts(StreamJob):
         self.posts.upsert(_merge_deliveries(batch), batch_id)
 
     def result(self) -> DataFrame:
-        span = F.timestamp_diff("SECOND", "first_received_at", "received_at").alias("span_seconds")
+        span = (F.col("received_at") - F.col("first_received_at")).cast("long")
         return self.posts.read().select(
-            "tweet_id", "airline", "retweet_count", "text", "deliveries", span
+            "tweet_id", "airline", "retweet_count", "text", "deliveries", span.alias("span_seconds")
         )
 
 

@@ -1,0 +1,26 @@
+"""Every query that has a DuckDB statement returns what the statement does."""
+
+from importlib import import_module
+from importlib.util import find_spec
+
+import pytest
+
+from aisleseat.plans.catalog import all_queries
+from tests.support import assert_matches_sql
+
+QUERIES = all_queries()
+
+
+def _statement(name):
+    beside = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
+
+
+STATEMENTS = {name: sql for name in QUERIES if (sql := _statement(name))}
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
