@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StructType
 
-from aisleseat.functions.numbers import DECIMAL, SIGNED, UNSIGNED, parse_number
+from aisleseat.functions.numeric import DECIMAL, SIGNED, UNSIGNED, parse_number
 
 # From the narrowest to the widest: a value of one type fits all later ones.
 INFERRED_TYPES = ("int", "bigint", "double", "string")

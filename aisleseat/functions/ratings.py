@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aisleseat.functions.numbers import is_finite, parse_number
+from aisleseat.functions.numeric import is_finite, parse_number
 
 # The three sentiments and the rating that each stands for.
 SENTIMENT_RATINGS = {"negative": 1.0, "neutral": 2.5, "positive": 5.0}

@@ -22,6 +22,11 @@ def utc_date(written: Column) -> Column:
     return utc_time(written).cast("date")
 
 
+def week_start(time: Column) -> Column:
+    """The Monday on or before a date or a zoneless time."""
+    return F.trunc(time.cast("date"), "week")
+
+
 def month_label(time: Column) -> Column:
     """``yyyy-MM`` of a date or a zoneless time."""
     return F.substring(time.cast("string"), 1, len("yyyy-MM"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aisleseat.functions.collections import joined
+from aisleseat.functions.arrays import joined
 from aisleseat.operators.baskets import build_baskets
 from aisleseat.operators.itemsets import MIN_SUPPORT, frequent_itemsets, top_itemsets
 from aisleseat.operators.reports import basket_report

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import holds_all
+from aisleseat.functions.arrays import holds_all
 from aisleseat.operators.baskets import BASKETS, basket_changes, build_baskets, merge_baskets
 from aisleseat.operators.itemsets import MIN_SUPPORT, count_itemsets, frequent_itemsets
 from aisleseat.operators.staging import materialize

@@ -12,13 +12,12 @@ from aisleseat.operators.classifiers import TextClassifier
 from aisleseat.operators.features import Examples, Holdout, prepare_examples
 from aisleseat.operators.metrics import (
     CLASS_MEASURES,
-    WEIGHTED_MEASURES,
-    class_metrics,
+    OVERALL_MEASURES,
     confusion_counts,
     confusion_matrix,
-    summary_metrics,
+    measure_list,
 )
-from aisleseat.operators.staging import literal_rows, materialize
+from aisleseat.operators.staging import literal_rows, materialize, union_all
 from aisleseat.operators.tuning import LINEAR_SEARCH, TREE_SEARCH, Search, cross_validate
 from aisleseat.sources.csv_files import read_csv
 from aisleseat.sources.tables import LABELLED_POSTS, spread
@@ -83,12 +82,12 @@ def _figures(matrix: DataFrame, chosen: dict[str, float]) -> DataFrame:
         F.col("prediction").alias("predicted"),
         F.col("n").cast("double").alias("value"),
     )
-    every_class = matrix.select("label").distinct().join(class_metrics(matrix), "label", "left")
-    figures = cells
-    for part in (
-        every_class.unpivot("label", CLASS_MEASURES, "metric", "value"),
-        summary_metrics(matrix).unpivot([], ("accuracy", *WEIGHTED_MEASURES), "metric", "value"),
-        literal_rows(matrix.sparkSession, chosen.items(), "metric string, value double"),
-    ):
-        figures = figures.unionByName(part, allowMissingColumns=True)
-    return figures.fillna(NO_CLASS, ["label", "predicted"])
+    # A measure without held-out rows behind it is null, but keeps its row.
+    per_class = matrix.where(F.col("label") == F.col("prediction")).select(
+        F.explode(F.lit(list(CLASS_MEASURES))).alias("metric"), "label"
+    )
+    overall = {**dict.fromkeys(OVERALL_MEASURES), **chosen}
+    stated = literal_rows(matrix.sparkSession, overall.items(), "metric string, value double")
+    figures = union_all([cells, measure_list(matrix), per_class, stated])
+    keyed = figures.fillna(NO_CLASS, ["label", "predicted"]).groupBy("metric", "label", "predicted")
+    return keyed.agg(F.max("value").alias("value"))

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import holds_all, union_of
-from aisleseat.operators.joins import fits_broadcast, join_lookup
-from aisleseat.operators.staging import Measured, materialize, measure
+from aisleseat.functions.arrays import holds_all, union_of
+from aisleseat.operators.joins import join_lookup
+from aisleseat.operators.staging import materialize, measure
 from aisleseat.sources.merge_table import MergeTable
 
 BASKETS = "order_id bigint, items array<bigint>"
 
-# Cutting a basket down takes time in proportion to the list of wanted items.
-MAX_LISTED_ITEMS = 5000
-
 
 def basket_items(item: Column | str) -> Column:
     """Aggregate: a group's distinct non-null items in ascending order.
@@ -56,18 +51,6 @@ def basket_changes(stored: MergeTable, lines: DataFrame, version: int) -> DataFr
     return materialize(changes.where(~F.col("items").eqNullSafe(F.col("old_items"))))
 
 
-def only_items(items: Column | str, wanted: Measured) -> Column:
-    """A basket cut down to the ``item`` values in ``wanted``, by falling ``freq``.
-
-    This only saves work. Where the list is too large to hand to every task the basket is left
-    whole, sorted so that all baskets still agree on one order.
-    """
-    if wanted.count > MAX_LISTED_ITEMS or not fits_broadcast(wanted):
-        return F.sort_array(items)
-    by_frequency = F.sort_array(F.collect_list(F.struct(-F.col("freq"), "item")))["item"]
-    return F.array_intersect(wanted.rows.agg(F.array_distinct(by_frequency)).scalar(), items)
-
-
 def baskets_holding(baskets: DataFrame, patterns: DataFrame, pattern: str) -> DataFrame:
     """One row per basket and row of ``patterns`` whose array ``pattern`` lies wholly in it.
 

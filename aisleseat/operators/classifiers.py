@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar
@@ -13,12 +14,18 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.functions.draws import DEFAULT_SEED
 from aisleseat.functions.text import classifier_words
-from aisleseat.operators.features import DEFAULT_BUCKETS, Examples, features_column, hash_words
+from aisleseat.operators.features import (
+    DEFAULT_BUCKETS,
+    Examples,
+    class_name,
+    features_column,
+    hash_words,
+)
 from aisleseat.operators.staging import run_concurrently, union_all
 from aisleseat.sources.text_files import read_settings, write_settings
 
@@ -32,6 +39,7 @@ class Logistic:
     iterations: int = 10
 
     model_type: ClassVar = LogisticRegressionModel
+    min_rows_per_task: ClassVar = 32_000
 
     def estimator(self) -> LogisticRegression:
         return LogisticRegression(
@@ -48,6 +56,7 @@ class Tree:
     bins: int = 32
 
     model_type: ClassVar = DecisionTreeClassificationModel
+    min_rows_per_task: ClassVar = 8_000
 
     def estimator(self) -> DecisionTreeClassifier:
         return DecisionTreeClassifier(
@@ -58,6 +67,7 @@ class Tree:
 Learner = Logistic | Tree
 
 _LEARNERS = {learner.__name__: learner for learner in (Logistic, Tree)}
+_SCORES = ("margins", "probabilities")
 
 
 @dataclass(frozen=True)
@@ -75,15 +85,17 @@ class TextClassifier:
         Adds the likeliest class by name (``prediction``) and by number (``predicted``), its
         ``probability``, and per class the ``probabilities`` and the raw ``margins``.
         """
-        likeliest = F.array_max("probabilities")
-        predicted = (F.array_position("probabilities", likeliest) - 1).cast("int")
-        return self._class_scores(rows).withColumns(
-            {
-                "predicted": predicted,
-                "prediction": self.class_name(predicted),
-                "probability": likeliest,
-            }
-        )
+        return _with_likeliest(self.with_scores(rows), self.classes)
+
+    def with_scores(self, rows: DataFrame, suffix: str = "") -> DataFrame:
+        """Add only the arrays ``margins`` and ``probabilities``, with a suffix to their names."""
+        names = [name + suffix for name in _SCORES]
+        if self.model is None:
+            even = F.lit([1 / len(self.classes) for _ in self.classes]).cast("array<double>")
+            return rows.withColumns(dict.fromkeys(names, even))
+        outputs = dict(zip([self.model.rawPredictionCol, self.model.probabilityCol], names))
+        scored = self.model.transform(rows, outputs)
+        return scored.withColumns({name: vector_to_array(name) for name in names})
 
     def classify(self, posts: DataFrame, text: str = "text") -> DataFrame:
         """Score raw texts, in a batch or in a stream. The added columns are as in ``predict``."""
@@ -91,9 +103,6 @@ class TextClassifier:
         hashed = hash_words(words, [self.learner.buckets], "_words")
         return self.predict(hashed).drop("_words", features_column(self.learner.buckets))
 
-    def class_name(self, number: Column) -> Column:
-        return F.get(F.lit(list(self.classes)).cast("array<string>"), number)
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier in a new folder. The settings are written last."""
         if self.model is not None:
@@ -114,14 +123,6 @@ class TextClassifier:
         model = learner.model_type.load(f"{path}/model") if settings["has_model"] else None
         return cls(learner, tuple(settings["classes"]), tuple(settings["stop_words"]), model)
 
-    def _class_scores(self, rows: DataFrame) -> DataFrame:
-        if self.model is None:
-            even = F.array_repeat(F.try_divide(F.lit(1), F.lit(len(self.classes))), len(self.classes))
-            return rows.withColumns({"margins": even, "probabilities": even})
-        return self.model.transform(rows).withColumns(
-            {name: vector_to_array(F.col(name)) for name in ("margins", "probabilities")}
-        )
-
 
 def fit_classifier(examples: Examples, learner: Learner = Logistic()) -> TextClassifier:
     """Fit on all of ``examples``, which must have been hashed to the learner's size.
@@ -130,10 +131,12 @@ def fit_classifier(examples: Examples, learner: Learner = Logistic()) -> TextCla
     """
     features = features_column(learner.buckets)
     rows = examples.rows.select("label", features)
+    size = rows.count()
     model = None
-    if len(examples.classes) > 1 and not rows.isEmpty():
-        estimator = learner.estimator().setFeaturesCol(features).setPredictionCol("")
-        model = estimator.setRawPredictionCol("margins").setProbabilityCol("probabilities").fit(rows)
+    if len(examples.classes) > 1 and size > 0:
+        # Every step of a fit is a job, so tasks with few rows would cost more than they save.
+        rows = rows.coalesce(math.ceil(size / learner.min_rows_per_task))
+        model = learner.estimator().setFeaturesCol(features).setPredictionCol("").fit(rows)
     return TextClassifier(learner, examples.classes, examples.stop_words, model)
 
 
@@ -145,15 +148,28 @@ def fit_classifiers(fits: Sequence[tuple[Examples, Learner]]) -> list[TextClassi
 def out_of_fold_predictions(examples: Examples, learners: Sequence[Learner]) -> DataFrame:
     """Score every row once per learner, by a model that was fitted on the other folds.
 
-    ``candidate`` is the position of the learner in ``learners``.
+    ``candidate`` is the position of the learner in ``learners``. Each fold is scanned once.
     """
-    trials = [(number, fold) for number in range(len(learners)) for fold in range(examples.folds)]
-    classifiers = fit_classifiers(
-        [(examples.where(F.col("fold") != fold), learners[number]) for number, fold in trials]
-    )
-    return union_all(
-        classifier.predict(examples.rows.where(F.col("fold") == fold)).withColumn(
-            "candidate", F.lit(number)
-        )
-        for (number, fold), classifier in zip(trials, classifiers)
+    folds = range(examples.folds)
+    fits = [(examples.where(F.col("fold") != fold), learner) for fold in folds for learner in learners]
+    classifiers = iter(fit_classifiers(fits))
+    candidates = list(range(len(learners)))
+
+    def score_fold(fold: int) -> DataFrame:
+        rows = examples.rows.where(F.col("fold") == fold)
+        for candidate in candidates:
+            rows = next(classifiers).with_scores(rows, f"_{candidate}")
+        side_by_side = (F.array(*(f"{name}_{at}" for at in candidates)).alias(name) for name in _SCORES)
+        return rows.select(*examples.rows.columns, *side_by_side)
+
+    scored = union_all(map(score_fold, folds)).withColumn("candidate", F.explode(F.lit(candidates)))
+    own_scores = {name: F.col(name)[F.col("candidate")] for name in _SCORES}
+    return _with_likeliest(scored.withColumns(own_scores), examples.classes)
+
+
+def _with_likeliest(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
+    likeliest = F.array_max("probabilities")
+    number = (F.array_position("probabilities", likeliest) - 1).cast("int")
+    return scored.withColumns(
+        {"predicted": number, "prediction": class_name(classes, number), "probability": likeliest}
     )

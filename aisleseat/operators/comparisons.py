@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleseat.operators.classifiers import Learner, fit_classifiers
-from aisleseat.operators.features import Examples
+from aisleseat.operators.features import Examples, class_name
 from aisleseat.operators.metrics import confusion_counts, summary_metrics
 from aisleseat.operators.staging import literal_rows, materialize, union_all
 
@@ -17,7 +17,7 @@ MAJORITY = "majority"
 
 def majority_class(examples: Examples) -> Column:
     """The number of the commonest class, as a scalar subquery. Ties go to the smaller name."""
-    name = F.get(F.lit(list(examples.classes)).cast("array<string>"), F.col("label"))
+    name = class_name(examples.classes, "label")
     sizes = examples.rows.groupBy("label").count()
     return sizes.agg(F.min_by("label", F.struct(-F.col("count"), name))).scalar()
 

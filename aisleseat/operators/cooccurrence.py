@@ -10,16 +10,14 @@ baskets. A task counts the partners of its own items, one item at a time, and em
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.operators.joins import join_lookup
 from aisleseat.operators.ordering import top_rows
+from aisleseat.operators.shard_mining import count_partners
 from aisleseat.operators.staging import measure
 
 # A prime, so that ids with a regular step still reach every stripe.
@@ -42,10 +40,16 @@ def pair_counts(
     loads = dict(copies.groupBy("stripe").agg(F.sum(F.size("items"))).collect())
     shards = [math.ceil(loads.get(stripe, 1) / LINES_PER_TILE) for stripe in range(STRIPES)]
 
+    def count_tile(tile: pa.Table) -> pa.Table:
+        stripe = tile["stripe"][0].as_py()
+        # Only a stripe in one piece has final counts, and may leave out what cannot qualify.
+        limits = (min_together, top) if shards[stripe] == 1 else (1, None)
+        return count_partners(tile["items"].combine_chunks(), stripe, STRIPES, *limits)
+
     shard = F.pmod(F.xxhash64(order), F.lit(shards)[F.col("stripe")]).alias("shard")
     tiles = copies.select("stripe", shard, "items").groupBy("stripe", "shard")
     counts = (
-        tiles.applyInArrow(_tile_counter(shards, min_together, top), _COUNTS)
+        tiles.applyInArrow(count_tile, _COUNTS)
         .groupBy("item", "partner")
         .agg(F.sum("together").alias("together"))
         .where(F.col("together") >= min_together)
@@ -64,29 +68,3 @@ def with_lift(pairs: DataFrame, counts: DataFrame) -> DataFrame:
         (together / F.col("freq")).alias("confidence"),
         (together * F.col("n_baskets") / expected).alias("lift"),
     )
-
-
-def _tile_counter(shards: Sequence[int], min_together: int, top: int | None) -> Callable:
-    """The function for one tile. It is a closure, so executors need not import this package."""
-
-    def count_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        stripe = key[0].as_py()
-        baskets = tile["items"].combine_chunks().cast(pa.list_(pa.int64()))
-        items = baskets.flatten().to_numpy()
-        own = np.flatnonzero(items % len(shards) == stripe)
-        own = own[np.argsort(items[own])]
-        anchors, starts = np.unique(items[own], return_index=True)
-        holders = np.split(pc.list_parent_indices(baskets).to_numpy()[own], starts[1:])
-
-        found = []
-        for item, rows in zip(anchors, holders):
-            partners, together = np.unique(baskets.take(rows).flatten(), return_counts=True)
-            kept = np.flatnonzero(partners != item)
-            # Only a stripe in one piece has final counts, and may leave out what cannot qualify.
-            if shards[stripe] == 1:
-                kept = kept[together[kept] >= min_together]
-                kept = kept[np.argsort(-together[kept], kind="stable")[:top]]
-            found.append(np.stack([np.full(len(kept), item), partners[kept], together[kept]]))
-        return pa.table(list(np.hstack(found)), names=["item", "partner", "together"])
-
-    return count_tile

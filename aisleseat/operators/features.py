@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import sparse_entries
+from aisleseat.functions.arrays import sparse_entries
 from aisleseat.functions.draws import DEFAULT_SEED, fold_number, keyed_draw, split_name
 from aisleseat.functions.stop_words import ENGLISH_STOP_WORDS
 from aisleseat.functions.text import classifier_words
@@ -110,6 +110,11 @@ def index_labels(rows: DataFrame, label: str) -> DataFrame:
     return counts.select(label, number.alias("label"), "posts", share.alias("share"))
 
 
+def class_name(classes: Sequence[str], number: Column | str) -> Column:
+    """The name that belongs to a class number."""
+    return F.get(F.lit(list(classes)).cast("array<string>"), number)
+
+
 def features_column(buckets: int) -> str:
     """The name under which ``hash_words`` adds the vectors of one size."""
     return f"features_{buckets}"

@@ -1,28 +1,33 @@
-"""Frequent itemsets, grown one item at a time.
+"""Exact frequent itemsets in two passes, by partitioned mining (Savasere et al., 1995).
 
-Each level joins the baskets to the frequent itemsets of the level before and counts the items
-that could extend them. Only partial counts are shuffled, so the work spreads over as many tasks
-as there are partitions of baskets, and no task depends on how common an item is.
+Baskets are dealt at random into shards of bounded size, and each shard is mined at the same
+relative support. An itemset that is frequent overall must be so in at least one shard. Where
+every shard reports an itemset its counts just add up; the few borderline ones are counted again
+over all baskets, by a join.
 
-Spark ML's ``FPGrowth`` instead holds all baskets of an item in one task's memory, uses at most one
-task per frequent item, and can neither mine several groups at once nor merge identical baskets.
+No step depends on how common an item is. Spark ML's ``FPGrowth`` instead holds all baskets of an
+item in one task's memory, has at most one task per frequent item, and mines one group at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleseat.operators.baskets import baskets_holding, only_items
-from aisleseat.operators.joins import join_lookup, join_totals
+from aisleseat.operators.baskets import baskets_holding
+from aisleseat.operators.joins import join_totals
 from aisleseat.operators.ordering import top_rows
-from aisleseat.operators.staging import Measured, materialize, measure, union_all
+from aisleseat.operators.shard_mining import ShardMiner
+from aisleseat.operators.staging import materialize
 
 MIN_SUPPORT = 0.005
 
+# Smaller shards would find many itemsets by chance; larger ones would strain a task's memory.
+MIN_BASKETS_PER_SHARD = 20_000
+MAX_ITEMS_PER_SHARD = 4_000_000
+
 
 def frequent_itemsets(
     baskets: DataFrame, min_support: float = MIN_SUPPORT, min_count: int = 1, by: Sequence[str] = ()
@@ -30,41 +35,34 @@ def frequent_itemsets(
     """Every itemset in at least the share ``min_support`` and the number ``min_count`` of baskets.
 
     Each group of the non-null columns ``by`` is mined on its own. Empty baskets count towards the
-    total. ``baskets`` is read twice, so pass stored rows.
+    total. ``baskets`` is read several times, so pass stored rows.
 
     The result has the sorted ``itemset``, its ``freq``, the group's ``n_baskets``, the ``support``
-    and, for ``baskets_holding``, its rarest item as ``anchor``.
+    and, for ``baskets_holding``, one of its rarer items as ``anchor``.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
+    candidates = materialize(_candidates(baskets, ShardMiner(min_support, min_count), by))
+    borderline = candidates.where(F.col("freq").isNull())
+    if not borderline.isEmpty():
+        recounted = borderline.drop("freq").join(
+            count_itemsets(baskets, borderline, by), [*by, "itemset"]
+        )
+        candidates = materialize(candidates.dropna(subset=["freq"]).unionByName(recounted))
+
     support = F.col("freq") / F.col("n_baskets")
-    frequent = (support >= min_support) & (F.col("freq") >= min_count)
-
-    singles = measure(item_counts(baskets, by).where(frequent))
-    condensed = _condense(baskets, singles, by)
-    paths = singles.rows.withColumn("path", F.array("item"))
-    levels = [replace(singles, rows=paths, size=2 * singles.size)]
-    # An itemset of n + 1 items has n + 1 frequent subsets of n items.
-    while levels[-1].count > len(levels):
-        levels.append(measure(_extensions(condensed, levels[-1], len(levels), by).where(frequent)))
-
-    return union_all(level.rows for level in levels).select(
-        *by,
-        F.sort_array("path").alias("itemset"),
-        "freq",
-        "n_baskets",
-        support.alias("support"),
-        F.col("item").alias("anchor"),
+    return candidates.where((support >= min_support) & (F.col("freq") >= min_count)).select(
+        *by, "itemset", "freq", "n_baskets", support.alias("support"), "anchor"
     )
 
 
-def item_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``item``: the baskets that hold it, ``freq``, and all of them, ``n_baskets``."""
+def item_counts(baskets: DataFrame) -> DataFrame:
+    """Per ``item``: the baskets that hold it, ``freq``, and the number of all, ``n_baskets``."""
     # A null added to every basket counts the baskets in the same pass.
-    padded = baskets.select(*by, F.explode(F.array_append("items", F.lit(None))).alias("item"))
-    counts = materialize(padded.groupBy(*by, "item").agg(F.count("*").alias("freq")))
-    totals = counts.where(F.col("item").isNull()).select(*by, F.col("freq").alias("n_baskets"))
-    return join_totals(counts.where(F.col("item").isNotNull()), totals, by)
+    padded = baskets.select(F.explode(F.array_append("items", F.lit(None))).alias("item"))
+    counts = materialize(padded.groupBy("item").agg(F.count("*").alias("freq")))
+    total = counts.where(F.col("item").isNull()).select(F.col("freq").alias("n_baskets"))
+    return join_totals(counts.where(F.col("item").isNotNull()), total)
 
 
 def count_itemsets(
@@ -83,7 +81,7 @@ def top_itemsets(itemsets: DataFrame, n: int = 10) -> DataFrame:
 
 
 def leave_one_out(itemsets: DataFrame) -> DataFrame:
-    """Split each itemset of several items, in every way, into one item ``left_out`` and a ``rest``."""
+    """Split each itemset of several items, in every way, into one ``left_out`` and the ``rest``."""
     split = itemsets.where(F.size("itemset") > 1).withColumn("left_out", F.explode("itemset"))
     return split.withColumn("rest", F.array_remove("itemset", F.col("left_out")))
 
@@ -94,36 +92,29 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(extended.distinct(), "itemset", "left_anti")
 
 
-def _condense(baskets: DataFrame, singles: Measured, by: Sequence[str]) -> DataFrame:
-    """Keep only frequent items, commonest first, and merge the baskets that are then equal.
-
-    At most ``mean basket size / min_support`` items are frequent, however much data there is.
-    That bounds what is left of even the largest order.
-    """
-    cut = baskets.select(*by, only_items("items", singles).alias("items"))
-    merged = cut.groupBy(*by, "items").agg(F.count_if(F.size("items") > 1).alias("weight"))
-    return materialize(merged.where(F.col("weight") > 0))
-
-
-def _extensions(baskets: DataFrame, level: Measured, size: int, by: Sequence[str]) -> DataFrame:
-    """Count each frequent ``path`` of ``size`` items together with every later item of a basket."""
-    at = F.col("at")
-    last_items = (
-        baskets.where(F.size("items") > size)
-        .select("*", F.posexplode("items").alias("at", "item"))
-        .where(at.between(size - 1, F.size("items") - 2))
+def _candidates(baskets: DataFrame, miner: ShardMiner, by: Sequence[str]) -> DataFrame:
+    """The itemsets that are frequent in some shard. ``freq`` is null unless they are so in all."""
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    for_speed = F.least(F.floor(F.count("*") / MIN_BASKETS_PER_SHARD), F.lit(cores))
+    for_memory = F.ceil(F.sum(F.size("items") + 1) / MAX_ITEMS_PER_SHARD)
+    sizes = baskets.groupBy(*by).agg(
+        F.count("*").alias("n_baskets"), F.greatest(for_speed, for_memory).alias("shards")
+    )
+    group = [*by, "n_baskets", "shards"]
+    dealt = join_totals(
+        baskets.select(*by, "items", F.monotonically_increasing_id().alias("row")), sizes, by
+    ).select(*group, F.pmod(F.xxhash64("row"), "shards").alias("shard"), "items")
+
+    found = dealt.select(
+        *group,
+        F.col("items").alias("itemset"),
+        F.col("items")[0].alias("anchor"),
+        F.col("n_baskets").alias("count"),
+    )
+    mined = dealt.groupBy(*by, "shard").applyInArrow(
+        lambda shard: miner.mine(shard, keep=group), found.schema.toNullable()
     )
-    held = join_lookup(last_items, level, [*by, "item"])
-    for position in range(size - 1):
-        held = held.where(F.array_contains("items", F.col("path")[position]))
-
-    members = [f"member_{position}" for position in range(size)]
-    extended = held.select(
-        *by,
-        "n_baskets",
-        "weight",
-        *(F.col("path")[position].alias(name) for position, name in enumerate(members)),
-        F.explode(F.slice("items", at + 2, F.size("items"))).alias("item"),
+    in_all_shards = F.count("*") == F.col("shards")
+    return mined.groupBy(*group, "itemset").agg(
+        F.when(in_all_shards, F.sum("count")).alias("freq"), F.min("anchor").alias("anchor")
     )
-    counts = extended.groupBy(*by, "n_baskets", *members, "item").agg(F.sum("weight").alias("freq"))
-    return counts.withColumn("path", F.array(*members, "item")).drop(*members)

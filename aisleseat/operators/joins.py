@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.operators.staging import Measured, materialize, measure
@@ -13,10 +13,13 @@ BROADCAST_SETTING = "spark.aisleseat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be held in one place, or copied to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(lookup: Measured) -> bool:
-    """Whether the lookup is small enough to be copied to every executor."""
-    limit = lookup.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return lookup.size <= int(limit)
+    return lookup.size <= broadcast_limit(lookup.rows.sparkSession)
 
 
 def join_lookup(
@@ -33,7 +36,7 @@ def join_lookup(
     return _salted_join(rows, measured.rows, list(on), how)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add to each row the columns of ``totals``, an aggregate by ``by``.
 
     With no grouping columns the aggregate is a single row, and is read as a scalar subquery.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 CLASS_MEASURES = ("precision", "recall", "fpr", "f1")
 WEIGHTED_MEASURES = ("weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr")
+OVERALL_MEASURES = ("accuracy", *WEIGHTED_MEASURES)
 
 
 def confusion_counts(
@@ -85,3 +86,55 @@ def summary_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *weighted,
         )
     )
+
+
+def measure_list(counts: DataFrame) -> DataFrame:
+    """All measures as ``(metric, label, value)``. Those over all classes have a null label."""
+    per_class = class_metrics(counts).unpivot("label", CLASS_MEASURES, "metric", "value")
+    summary = summary_metrics(counts).where(F.col("n") > 0)
+    overall = summary.unpivot([], OVERALL_MEASURES, "metric", "value")
+    return per_class.unionByName(overall, allowMissingColumns=True).select("metric", "label", "value")
+
+
+def chance_corrected_agreement(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n``, the ``agreement``, that expected ``by_chance``, and Cohen's ``kappa``.
+
+    Kappa is 1 for full agreement and 0 for what guessing with the same class shares would reach.
+    It is null where both sides only ever name one class.
+    """
+    n = F.sum("support")
+    agreement = F.sum("hits") / n
+    by_chance = F.sum(F.col("support").cast("double") * F.col("predicted")) / n / n
+    return (
+        class_metrics(counts, by)
+        .groupBy(*by)
+        .agg(
+            n.alias("n"),
+            agreement.alias("agreement"),
+            by_chance.alias("by_chance"),
+            F.try_divide(agreement - by_chance, 1 - by_chance).alias("kappa"),
+        )
+    )
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of the ``probability`` of a prediction: how often it was in fact right.
+
+    ``coverage`` and ``covered_accuracy`` say what share of the rows would be accepted, and how
+    many of those would be right, if all predictions from that band up were trusted.
+    """
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1))
+    per_band = scored.groupBy((band / bands).alias("min_probability")).agg(
+        F.count("*").alias("posts"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(F.col("label") == F.col("predicted")).alias("hits"),
+    )
+    from_here_up = Window.orderBy(F.desc("min_probability"))
+    covered = F.sum("posts").over(from_here_up)
+    return per_band.withColumns(
+        {
+            "accuracy": F.col("hits") / F.col("posts"),
+            "coverage": covered / F.sum("posts").over(Window.partitionBy()),
+            "covered_accuracy": F.sum("hits").over(from_here_up) / covered,
+        }
+    ).drop("hits")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import sparse_entries
+from aisleseat.functions.arrays import sparse_entries
 from aisleseat.operators.classifiers import TextClassifier
-from aisleseat.operators.features import Examples, features_column
+from aisleseat.operators.features import Examples, bucket_profile, class_name, features_column
+from aisleseat.operators.ordering import top_rows
 from aisleseat.operators.staging import literal_rows
 from aisleseat.sources.storage import new_work_dir
 
@@ -42,6 +43,32 @@ def bucket_occurrences(examples: Examples, buckets: int) -> DataFrame:
     )
 
 
+def telling_words(
+    examples: Examples, classifier: TextClassifier, word_counts: DataFrame, n: int
+) -> DataFrame:
+    """Per ``label``, the ``n`` buckets that do most to set its posts apart, each named by a word.
+
+    A bucket's ``pull`` is its coefficient times the occurrences that the class has beyond its
+    share. So a word leads only if the model weighs it and it is typical of the class.
+    ``word_counts`` holds ``(term, freq)``, and ``top_share`` is the word's part of its bucket.
+    """
+    buckets = classifier.learner.buckets
+    in_class = F.col("in_class")
+    rows = F.sum(F.when(F.col("bucket") == INTERCEPT, in_class))
+    class_share = rows.over(Window.partitionBy("label")) / rows.over(Window.partitionBy())
+    surplus = in_class - class_share * F.sum(in_class).over(Window.partitionBy("bucket"))
+    pulled = (
+        bucket_occurrences(examples, buckets)
+        .withColumnRenamed("occurrences", "in_class")
+        .withColumn("surplus", surplus)
+        .join(coefficient_table(word_counts.sparkSession, classifier), ["label", "bucket"])
+        .join(bucket_profile(word_counts, [buckets]), "bucket")
+        .where((F.col("coefficient") > 0) & (F.col("surplus") > 0))
+        .withColumn("pull", F.col("coefficient") * F.col("surplus"))
+    )
+    return top_rows(pulled, n, [F.desc("pull"), "bucket"], ["label"])
+
+
 def node_table(examples: Examples, classifier: TextClassifier) -> DataFrame:
     """The nodes of a tree that was fitted on ``examples``.
 
@@ -58,7 +85,7 @@ def node_table(examples: Examples, classifier: TextClassifier) -> DataFrame:
         classifier.model.save(path)
         nodes = _walk({row.id: row for row in spark.read.parquet(f"{path}/data").collect()})
     table = literal_rows(spark, nodes, _NODES)
-    return table.withColumn("prediction", classifier.class_name(F.col("label"))).drop("label")
+    return table.withColumn("prediction", class_name(classifier.classes, "label")).drop("label")
 
 
 def _walk(saved: Mapping[int, Row], saved_id: int = 0, number: int = 1) -> Iterator[tuple]:

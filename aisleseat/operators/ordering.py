@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,38 @@ from aisleseat.operators.staging import materialize
 Order = Sequence[Column | str]
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """An order within groups, cut into ranges of about one task's size.
+
+    A cumulative sum is then a window within a range plus a small sum over the earlier ranges.
+    """
+
+    order: Order
+    within: Sequence[str] = ()
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a range."""
+        return [*self.within, "_range"]
+
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Add ``_range``. A row's former partition breaks ties, so equal rows are split up too."""
+        traced = rows.withColumn("_range", F.spark_partition_id())
+        ranged = traced.repartitionByRange(*self.within, *self.order, "_range")
+        return ranged.withColumn("_range", F.spark_partition_id())
+
+    def sum_within(self, column: str) -> Column:
+        """Over partitioned rows: the sum in the row's own range, up to and including the row."""
+        window = Window.partitionBy(*self.key).orderBy(*self.order)
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    def sum_before(self, column: str) -> Column:
+        """Over one row per range: the sum in the same group's earlier ranges."""
+        window = Window.partitionBy(*self.within).orderBy("_range")
+        return F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+
 def top_rows(rows: DataFrame, n: int, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
@@ -29,52 +62,32 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group in the given order, without gaps, in a new ``bigint`` column.
 
-    The rows are sorted in ranges. Each takes its place within its range plus the number of rows
-    in earlier ranges. Rows that tie get consecutive numbers in any order.
+    Each row takes its place within its sorted range plus the number of rows in earlier ranges, so
+    the rows are shuffled only once. Rows that tie get consecutive numbers in any order.
     """
-    ranged = materialize(
-        _in_ranges(rows, order, within).withColumn("_place", F.monotonically_increasing_id())
-    )
-    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
-    shifts = ranges.select("_range", (_earlier_ranges("size") - F.col("first")).alias("_shift"))
-    number = F.col("_place") + F.col("_shift") + start
-    return join_lookup(ranged, shifts, ["_range"]).select(*rows.columns, number.alias(name))
+    ranges = Ranges(order, within)
+    ordered = ranges.partition(rows).sortWithinPartitions(*within, *order)
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    spans = placed.groupBy(*ranges.key).agg(F.count("*").alias("size"), F.min("_place").alias("first"))
 
+    key = F.struct(*ranges.key).alias("_key")
+    shifts = spans.select(key, (ranges.sum_before("size") - F.col("first")).alias("_shift"))
+    keyed = placed.select("*", key)
+    # Without groups there is just one shift per partition.
+    shifted = join_lookup(keyed, shifts, ["_key"]) if within else keyed.join(F.broadcast(shifts), "_key")
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift") + start).alias(name))
 
-def running_totals(
-    rows: DataFrame, totals: Mapping[str, str], order: Order, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add sums over each group's rows up to and including the current one.
-
-    ``totals`` maps each new column to the column that it sums. The windows span one range of the
-    sort order each, and start from the sum of the earlier ranges.
-    """
-    ranged = materialize(_in_ranges(rows, order, within))
-    sums = ranged.groupBy("_range").agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-    carried = sums.select("_range", *(_earlier_ranges(name).alias(name) for name in totals))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_lookup(ranged, carried, ["_range"]).select(
-        *rows.columns,
-        *((F.col(name) + F.sum(of).over(so_far)).alias(name) for name, of in totals.items()),
-    )
 
+def running_totals(rows: DataFrame, totals: Mapping[str, str], order: Order) -> DataFrame:
+    """Add sums over all rows up to and including the current one.
 
-def _in_ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
-    """Sort by range, and name in ``_range`` each row's group and sorted partition.
-
-    The partition that a row comes from breaks ties, so a mass of equal rows is split up too.
+    ``totals`` maps each new column to the column that it sums.
     """
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*within, *order, "_origin")
-        .sortWithinPartitions(*within, *order)
+    ranges = Ranges(order)
+    ranged = materialize(ranges.partition(rows))
+    sums = ranged.groupBy(*ranges.key).agg(*(F.sum(of).alias(name) for name, of in totals.items()))
+    one_per_partition = sums.select(*ranges.key, *(ranges.sum_before(name).alias(name) for name in totals))
+    return ranged.join(F.broadcast(one_per_partition), ranges.key).select(
+        *rows.columns,
+        *((F.col(name) + ranges.sum_within(of)).alias(name) for name, of in totals.items()),
     )
-    group = F.struct(*within) if within else F.lit(0)
-    place = F.struct(group.alias("group"), F.spark_partition_id().alias("partition"))
-    return ranged.drop("_origin").withColumn("_range", place)
-
-
-def _earlier_ranges(column: str) -> Column:
-    """Over one row per range: the sum of ``column`` in the same group's earlier ranges."""
-    ranges = Window.partitionBy("_range.group").orderBy("_range.partition")
-    return F.coalesce(F.sum(column).over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

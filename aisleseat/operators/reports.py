@@ -11,20 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import joined
-from aisleseat.functions.numbers import six_decimals
-from aisleseat.operators.metrics import class_metrics, summary_metrics
+from aisleseat.functions.arrays import joined
+from aisleseat.functions.numeric import six_decimals
+from aisleseat.operators.metrics import measure_list
 from aisleseat.operators.ratings import Side
 from aisleseat.operators.staging import literal_rows, union_all
 
-# The wording of the classification report, by measure.
-_CLASS_LINES = {
-    "precision": "Precision(%s) : %s",
-    "recall": "Recall(%s) : %s",
-    "fpr": "FPR(%s): %s",
-    "f1": "F1-Score(%s): %s",
-}
-_WEIGHTED_LINES = {
+# The lines of the classification report, by measure and in order.
+_MEASURE_LINES = {
+    "accuracy": "Accuracy = %s",
+    "precision": "Precision(%2$s) : %1$s",
+    "recall": "Recall(%2$s) : %1$s",
+    "fpr": "FPR(%2$s): %1$s",
+    "f1": "F1-Score(%2$s): %1$s",
     "weighted_precision": "Weighted precision: %s",
     "weighted_recall": "Weighted recall: %s",
     "weighted_f1": "Weighted F1 score: %s",
@@ -53,26 +52,15 @@ def concat_sections(*sections: DataFrame) -> DataFrame:
 
 def classification_report(matrix: DataFrame) -> DataFrame:
     """A stored confusion matrix, its accuracy, and its measures per class and weighted."""
-    summary = summary_metrics(matrix).where(F.col("n") > 0)
     cells = F.sort_array(F.collect_list(F.struct("prediction", "n")))["n"]
     matrix_rows = matrix.groupBy("label").agg(joined(cells, " ").alias("cells"))
-    class_lines = (
-        F.format_string(wording, "label", six_decimals(measure))
-        for measure, wording in _CLASS_LINES.items()
-    )
-    per_class = class_metrics(matrix).select(
-        "label", F.posexplode(F.array(*class_lines)).alias("measure", "text")
-    )
-    weighted_lines = [
-        F.format_string(wording, six_decimals(measure))
-        for measure, wording in _WEIGHTED_LINES.items()
-    ]
+    place = F.array_position(F.lit(list(_MEASURE_LINES)), F.col("metric")).cast("int") - 1
+    wording = F.lit(list(_MEASURE_LINES.values()))[F.col("place")]
+    measure_line = F.printf(wording, six_decimals("value"), "label")
     return concat_sections(
         section(matrix.limit(1), [F.lit("Confusion Matrix:")]),
         section(matrix_rows, [F.col("cells")], ["label"]),
-        section(summary, [F.format_string("Accuracy = %s", six_decimals("accuracy"))]),
-        section(per_class, [F.col("text")], ["measure", "label"]),
-        section(summary, weighted_lines),
+        section(measure_list(matrix).withColumn("place", place), [measure_line], ["place", "label"]),
     )
 
 

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.operators.joins import join_totals
-from aisleseat.operators.ordering import running_totals
+from aisleseat.operators.ordering import Ranges, running_totals
 
 
 def roc_curve(rows: DataFrame, score: Column, positive: Column) -> DataFrame:
     """One point per distinct score, for the rule "positive from this ``threshold`` up"."""
-    points = _thresholds(rows, score, positive, [])
+    sums = {"point_no": "points", "true_positives": "positives", "false_positives": "negatives"}
+    tied = _per_score(rows, score, positive, []).withColumn("points", F.lit(1))
+    points = running_totals(tied, sums, [F.desc("threshold")])
     totals = points.agg(F.sum("positives").alias("all_true"), F.sum("negatives").alias("all_false"))
     true, false = F.col("true_positives"), F.col("false_positives")
-    return join_totals(points, totals, []).select(
+    return join_totals(points, totals).select(
         "point_no",
         "threshold",
         true,
@@ -33,25 +35,26 @@ def roc_auc(rows: DataFrame, score: Column, positive: Column, by: Sequence[str]
     The area is the chance that a positive row outscores a negative one, ties counting a half. It
     is null where either kind is missing.
     """
-    outscored_by = F.col("true_positives") - F.col("positives") / 2
-    comparisons = F.sum("positives").cast("double") * F.sum("negatives")
+    ranges = Ranges([F.desc("threshold")], by)
+    positives, negatives = F.col("positives"), F.col("negatives").cast("double")
+    per_range = (
+        ranges.partition(_per_score(rows, score, positive, by))
+        .withColumn("wins", negatives * (ranges.sum_within("positives") - positives / 2))
+        .groupBy(*ranges.key)
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")))
+    )
     return (
-        _thresholds(rows, score, positive, by)
+        per_range.withColumn("wins", F.col("wins") + negatives * ranges.sum_before("positives"))
         .groupBy(*by)
         .agg(
             F.zeroifnull(F.sum("positives")).alias("positives"),
             F.zeroifnull(F.sum("negatives")).alias("negatives"),
-            F.try_divide(F.sum(F.col("negatives") * outscored_by), comparisons).alias("auc"),
+            F.try_divide(F.sum("wins"), F.sum(positives) * F.sum(negatives)).alias("auc"),
         )
     )
 
 
-def _thresholds(rows: DataFrame, score: Column, positive: Column, by: Sequence[str]) -> DataFrame:
-    """Per distinct score: the rows of either kind with that score, and with at least that score."""
-    tied = rows.groupBy(*by, score.alias("threshold")).agg(
-        F.count_if(positive).alias("positives"),
-        F.count_if(~positive).alias("negatives"),
-        F.lit(1).alias("points"),
+def _per_score(rows: DataFrame, score: Column, positive: Column, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by, score.alias("threshold")).agg(
+        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
     )
-    sums = {"point_no": "points", "true_positives": "positives", "false_positives": "negatives"}
-    return running_totals(tied, sums, [F.desc("threshold")], by)

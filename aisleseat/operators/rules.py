@@ -112,6 +112,36 @@ def check_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
     )
 
 
+def hidden_item_hits(
+    baskets: DataFrame, rules: DataFrame, depths: Sequence[int], order: str = "order_id"
+) -> DataFrame:
+    """Hide a random item of every basket with several, and see if the rules suggest it again.
+
+    Per number of suggestions ``shown``: the ``orders`` tried, those ``reached`` by any suggestion,
+    the ``hits`` among them, and the ``hit_rate`` over all orders.
+    """
+    draws = F.transform("items", lambda item: F.struct(F.xxhash64(order, item), item.alias("item")))
+    trials = baskets.where(F.size("items") > 1).withColumn("hidden", F.array_min(draws)["item"])
+    shortened = trials.select(order, F.array_remove("items", F.col("hidden")).alias("items"))
+    found_at = F.min(F.when(F.col("consequent") == F.col("hidden"), F.col("rank")))
+    outcomes = (
+        trials.join(recommend(shortened, rules, order), order, "left")
+        .groupBy(order)
+        .agg(F.count("consequent").alias("suggestions"), found_at.alias("found_at"))
+    )
+    hits = F.count_if(F.col("found_at") <= F.col("shown"))
+    return (
+        outcomes.withColumn("shown", F.explode(F.lit(list(depths))))
+        .groupBy("shown")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("suggestions") > 0).alias("reached"),
+            hits.alias("hits"),
+            (hits / F.count("*")).alias("hit_rate"),
+        )
+    )
+
+
 def threshold_sweep(
     baskets: DataFrame,
     itemsets: DataFrame,
@@ -138,8 +168,8 @@ def threshold_sweep(
     set_bits = F.array(*(F.count_if(F.getbit("mask", F.lit(cell)) == 1) for cell in cells))
     supported = F.array(*(F.count_if(F.col("support") >= support) for support, _ in thresholds))
     totals = reached.agg(set_bits.alias("orders_reached"))
-    totals = join_totals(totals, rules.agg(set_bits.alias("n_rules")), [])
-    totals = join_totals(totals, itemsets.agg(supported.alias("n_itemsets")), [])
+    totals = join_totals(totals, rules.agg(set_bits.alias("n_rules")))
+    totals = join_totals(totals, itemsets.agg(supported.alias("n_itemsets")))
     supports, confidences = (F.lit(list(values)) for values in zip(*thresholds))
     columns = [supports.alias("min_support"), confidences.alias("min_confidence"), *totals.columns]
     return totals.select(F.inline(F.arrays_zip(*columns)))

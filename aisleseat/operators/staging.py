@@ -66,8 +66,8 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more DataFrames with the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    """The rows of one or more DataFrames. Columns are matched by name, and null where absent."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aisleseat.operators.itemsets import count_itemsets
 from aisleseat.operators.staging import materialize, run_concurrently, union_all
 from aisleseat.operators.topics import FOCUSED_TOPICS, TopicModel, TopicSettings, fit_topics
 
@@ -46,6 +47,39 @@ def select_topic_settings(
     return results.withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
+def coherence(model: TopicModel, documents: DataFrame, n: int = 10) -> DataFrame:
+    """Per corpus and topic, how much its ``n`` leading terms occur in the same documents.
+
+    ``coherence`` is their mean normalised pointwise mutual information: 1 if they only occur
+    together, 0 if they are unrelated and -1 if they never meet. ``documents`` is read twice.
+    """
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("leaders")
+    leaders = model.top_terms(n).groupBy("corpus", "topic").agg(ranked)
+    pairs = materialize(
+        leaders.select("*", F.posexplode("leaders").alias("at", "rarer"))
+        .withColumn("commoner", F.explode(F.slice("leaders", 1, F.col("at"))))
+        .withColumn("both", F.array("rarer", "commoner"))
+        .withColumns({name: F.array(name) for name in ("rarer", "commoner")})
+    )
+    parts = ["rarer", "commoner", "both"]
+    wanted = pairs.select(F.explode(F.array(*parts)).alias("itemset"))
+    baskets = documents.select("corpus", F.array_distinct("terms").alias("items"))
+    counts = count_itemsets(baskets, wanted.withColumn("anchor", F.col("itemset")[0]), ["corpus"])
+    sizes = documents.groupBy("corpus").count()
+    shares = materialize(
+        counts.join(sizes, "corpus").select("corpus", "itemset", F.col("freq") / F.col("count"))
+    )
+    for part in parts:
+        pairs = pairs.join(shares.toDF("corpus", part, f"p_{part}"), ["corpus", part], "left")
+
+    together = F.col("p_both")
+    information = F.log(together / F.col("p_rarer") / F.col("p_commoner"))
+    normalised = F.when(together < 1, information / -F.log(together)).when(together == 1, 1.0)
+    return pairs.groupBy("corpus", "topic", F.array_join("leaders", " ").alias("top_terms")).agg(
+        F.avg(normalised.otherwise(-1.0)).alias("coherence")
+    )
+
+
 def topic_similarities(model: TopicModel, first: str, second: str) -> DataFrame:
     """How much each ``topic`` of one corpus overlaps with each ``other_topic`` of another.
 

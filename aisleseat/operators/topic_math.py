@@ -1,13 +1,14 @@
-"""The dense arithmetic of a topic model on one block of documents.
+"""The dense arithmetic of a topic model on one block of documents, inside a Spark task.
 
-Each function is called by ``applyInArrow`` with a block's ``documents`` and the ``model`` rows
-for the terms of that block. One more model row, under ``ALL_TERMS``, holds the corpus's totals.
+A block is an Arrow table of ``documents`` of one corpus. It comes with the ``model`` rows for its
+terms and one more row, under ``ALL_TERMS``, that holds the totals of the corpus. A corpus
+without any term has no model rows at all.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,61 +29,66 @@ _RUN_LENGTH = 8192
 class BlockMath:
     """Maximum a posteriori updates for latent Dirichlet allocation (Asuncion et al., 2009)."""
 
+    topics: int
     document_prior: float
     term_prior: float
     document_passes: int
 
     def expected_counts(self, documents: pa.Table, model: pa.Table) -> pa.Table:
         """The model rows, with ``counts`` replaced by this block's occurrences per topic."""
-        weights, totals_row = self._term_weights(model)
+        if len(model) == 0:
+            return model
         terms, lengths = _encoded(documents["terms"], model)
-        shares = np.empty((len(weights), len(terms)))
-        for _, occurrences, run_shares, _ in self._assignments(weights, terms, lengths):
+        shares = np.empty((self.topics, len(terms)))
+        for _, occurrences, run_shares, _ in self._assignments(model, terms, lengths):
             shares[:, occurrences] = run_shares
-        counts = np.array([np.bincount(terms, share, len(model)) for share in shares], float)
-        counts[:, totals_row] = counts.sum(axis=1)
-        return model.drop_columns("counts").append_column("counts", _as_lists(counts))
+        counts = np.array([np.bincount(terms, share, len(model)) for share in shares], float).T
+        counts[_totals_row(model)] = counts.sum(axis=0)
+        return with_counts(model, counts)
 
     def mixtures(self, documents: pa.Table, model: pa.Table) -> pa.Table:
         """The documents with their number of ``known_terms`` and their topic ``mixture``."""
-        weights, _ = self._term_weights(model)
-        mixture, lengths = self._mixtures(weights, documents, model)
+        mixture, lengths = self._mixtures(documents, model)
         known = documents.append_column("known_terms", pa.array(lengths, pa.int32()))
-        return known.append_column("mixture", _as_lists(mixture, missing=lengths == 0))
+        return known.append_column("mixture", _as_lists(mixture.T, missing=lengths == 0))
 
     def held_out_likelihood(self, documents: pa.Table, model: pa.Table) -> pa.Table:
         """How likely the known terms in ``held_out`` are under the mixtures of ``terms``."""
-        weights, _ = self._term_weights(model)
-        mixture, _ = self._mixtures(weights, documents, model)
+        mixture, _ = self._mixtures(documents, model)
         terms, lengths = _encoded(documents["held_out"], model)
-        chances = (weights[:, terms] * np.repeat(mixture, lengths, axis=1)).sum(axis=0)
-        return pa.table({"scored_terms": [len(terms)], "log_likelihood": [np.log(chances).sum()]})
-
-    def _term_weights(self, model: pa.Table) -> tuple[np.ndarray, int]:
-        """Each model row's smoothed probability in each topic, and where the totals row lies."""
-        counts = pc.list_flatten(model["counts"]).to_numpy().reshape(len(model), -1).T
-        totals_row = pc.index(model["term"], ALL_TERMS).as_py()
-        smoothing = self.term_prior - 1
-        totals = counts[:, [totals_row]] + smoothing * model["vocabulary_size"][totals_row].as_py()
-        return np.ascontiguousarray((counts + smoothing) / totals), totals_row
-
-    def _mixtures(
-        self, weights: np.ndarray, documents: pa.Table, model: pa.Table
-    ) -> tuple[np.ndarray, np.ndarray]:
+        by_topic = self._term_weights(model)[:, terms] * np.repeat(mixture, lengths, axis=1)
+        log_likelihood = np.log(by_topic.sum(axis=0)).sum()
+        return pa.table({"scored_terms": [len(terms)], "log_likelihood": [log_likelihood]})
+
+    def counts_of(self, model: pa.Table) -> np.ndarray:
+        """The column ``counts`` as a matrix with one column per topic."""
+        return pc.list_flatten(model["counts"]).to_numpy().reshape(-1, self.topics)
+
+    def _term_weights(self, model: pa.Table) -> np.ndarray:
+        """Per topic, the smoothed probability of each model row's term."""
+        counts, smoothing = self.counts_of(model), self.term_prior - 1
+        if len(model) > 0:
+            row = _totals_row(model)
+            totals = counts[row] + smoothing * model["vocabulary_size"][row].as_py()
+            counts = (counts + smoothing) / totals
+        return np.ascontiguousarray(counts.T)
+
+    def _mixtures(self, documents: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         terms, lengths = _encoded(documents["terms"], model)
-        mixture = np.ones((len(weights), len(lengths)))
-        for rows, _, _, run_mixture in self._assignments(weights, terms, lengths):
+        mixture = np.ones((self.topics, len(lengths)))
+        for rows, _, _, run_mixture in self._assignments(model, terms, lengths):
             mixture[:, rows] = run_mixture
         return mixture / mixture.sum(axis=0), lengths
 
     def _assignments(
-        self, weights: np.ndarray, terms: np.ndarray, lengths: np.ndarray
+        self, model: pa.Table, terms: np.ndarray, lengths: np.ndarray
     ) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
         """Share out every occurrence among the topics, refining each document's mixture.
 
         Yields per run: its documents, its occurrences, the occurrences' shares and the documents'
         unscaled mixtures. Mixtures start even, so documents carry no state between iterations.
         """
+        weights = self._term_weights(model)
         filled = np.flatnonzero(lengths)
         starts = np.cumsum(lengths) - lengths
         breaks = np.flatnonzero(np.diff(starts[filled] // _RUN_LENGTH)) + 1
@@ -90,7 +96,7 @@ class BlockMath:
             first = starts[rows[0]]
             occurrences = slice(first, first + lengths[rows].sum())
             likelihood = weights.take(terms[occurrences], axis=1)
-            mixture = np.ones((len(weights), len(rows)))
+            mixture = np.ones((self.topics, len(rows)))
             for _ in range(self.document_passes):
                 shares = likelihood * np.repeat(mixture, lengths[rows], axis=1)
                 shares /= shares.sum(axis=0)
@@ -99,6 +105,31 @@ class BlockMath:
             yield rows, occurrences, shares, mixture
 
 
+def blocks_of(
+    batches: Iterable[pa.RecordBatch], model: pa.Table
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut batches of documents into blocks, each with the model's row numbers for its corpus."""
+    for batch in batches:
+        for corpus in pc.unique(batch["corpus"]):
+            block = pa.table(batch.filter(pc.equal(batch["corpus"], corpus)))
+            yield block, np.flatnonzero(pc.equal(model["corpus"], corpus))
+
+
+def with_counts(model: pa.Table, counts: np.ndarray) -> pa.Table:
+    """The same model rows with other ``counts``."""
+    return model.set_column(model.column_names.index("counts"), "counts", _as_lists(counts))
+
+
+def rows_in(model: pa.Table, part: pa.Table) -> np.ndarray:
+    """Where the corpus and term of each row of ``part`` lie in ``model``."""
+    keys = [pc.binary_join_element_wise(rows["corpus"], rows["term"], " ") for rows in (part, model)]
+    return pc.index_in(*keys).to_numpy()
+
+
+def _totals_row(model: pa.Table) -> int:
+    return pc.index(model["term"], ALL_TERMS).as_py()
+
+
 def _encoded(term_lists: pa.ChunkedArray, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The model row of every occurrence of a known term, and their number in each document."""
     lists = term_lists.combine_chunks()
@@ -107,8 +138,7 @@ def _encoded(term_lists: pa.ChunkedArray, model: pa.Table) -> tuple[np.ndarray,
     return rows.drop_null().to_numpy(), np.bincount(owners.to_numpy(), minlength=len(lists))
 
 
-def _as_lists(by_topic: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
-    """One list per column of a matrix whose rows are topics."""
-    offsets = pa.array(np.arange(0, by_topic.size + 1, len(by_topic)), pa.int32())
+def _as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
+    offsets = pa.array(np.arange(0, matrix.size + 1, matrix.shape[1]), pa.int32())
     mask = None if missing is None else pa.array(missing)
-    return pa.ListArray.from_arrays(offsets, pa.array(by_topic.T.ravel()), mask=mask)
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=mask)

@@ -1,37 +1,31 @@
 """Topic models: latent Dirichlet allocation, fitted by expectation-maximisation.
 
-*Documents* are rows with a ``corpus`` name and an array of ``terms``. Every corpus gets a model
-of its own, and all are fitted in the same passes over the data. Spark ML's ``LDA`` can do neither
-that nor hand over a whole topic-term table without collecting it.
-
-The model is a DataFrame with one row per corpus and term, and it is never collected or broadcast.
-Documents are cut into blocks of bounded size. In one iteration a join hands each block the model
-rows of its own terms, the block shares out its occurrences among the topics, and a grouping adds
-the shares up. However frequent a term is, it moves as one row per block.
+*Documents* are rows with a ``corpus`` name and an array of ``terms``, neither of them null. Every
+corpus gets a model of its own, and all are fitted in the same passes over the data. Spark ML's
+``LDA`` can do neither that nor hand over a whole topic-term table without collecting it.
+
+A model is a DataFrame with one row per corpus and term, so its vocabulary needs no limit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aisleseat.functions.draws import DEFAULT_SEED, keyed_draw
 from aisleseat.operators.joins import join_lookup
 from aisleseat.operators.ordering import number_rows, top_rows
-from aisleseat.operators.staging import materialize
-from aisleseat.operators.topic_blocks import ALL_TERMS, BlockMath
+from aisleseat.operators.staging import Measured, materialize, measure
+from aisleseat.operators.topic_math import ALL_TERMS, BlockMath
+from aisleseat.operators.topic_passes import corpus_totals, iterate, one_pass, state_of
 from aisleseat.operators.vocabulary import term_counts
 from aisleseat.sources.text_files import read_settings, write_settings
 
-DOCUMENTS_PER_BLOCK = 200_000
-ITERATIONS_PER_CHECKPOINT = 5
-
 _COUNTS = "corpus string, term string, freq bigint, counts array<double>"
-_BLOCK = ("corpus", "_partition", "_chunk")
 
 
 @dataclass(frozen=True)
@@ -53,7 +47,7 @@ class TopicSettings:
 
     @property
     def math(self) -> BlockMath:
-        return BlockMath(self.document_prior, self.term_prior, self.document_passes)
+        return BlockMath(self.topics, self.document_prior, self.term_prior, self.document_passes)
 
 
 # The customary document prior of 50 / topics + 1. It outweighs the few terms of a short post, so
@@ -73,11 +67,8 @@ class TopicModel:
 
     def weight_vectors(self) -> DataFrame:
         """Per corpus and term, its ``weights``: its share of the occurrences in each topic."""
-        totals = _totals(self.counts, self.settings).select(
-            "corpus", "vocabulary_size", F.col("counts").alias("totals")
-        )
         weights = F.zip_with("counts", "totals", lambda count, total: count / total)
-        return join_lookup(self.counts, totals, ["corpus"]).select(
+        return join_lookup(self.counts, self._totals, ["corpus"]).select(
             "corpus", "vocabulary_size", "term", "freq", weights.alias("weights")
         )
 
@@ -107,18 +98,12 @@ class TopicModel:
         Adds ``known_terms``, ``mixture``, ``top_topic`` and ``top_share``. Terms that the model
         has not seen are skipped; where none is left the last three are null.
         """
-        blocks = _Blocks(documents)
         added = StructType.fromDDL("known_terms int, mixture array<double>")
-        schema = StructType([*blocks.documents.schema.toNullable(), *added])
-        mixed = blocks.apply(self._state_for(blocks), self.settings.math.mixtures, schema)
+        schema = StructType([*documents.schema, *added])
+        mixed = one_pass(documents, self._state, self.settings.math.mixtures, schema)
         top_share = F.array_max("mixture")
         top_topic = (F.array_position("mixture", top_share) - 1).cast("int")
-        return mixed.select(
-            *documents.columns,
-            *added.names,
-            top_topic.alias("top_topic"),
-            top_share.alias("top_share"),
-        )
+        return mixed.withColumns({"top_topic": top_topic, "top_share": top_share})
 
     def perplexity(self, documents: DataFrame) -> DataFrame:
         """One row with the ``perplexity`` of unseen documents and the number of ``scored_terms``.
@@ -131,19 +116,15 @@ class TopicModel:
             F.filter("terms", lambda _, at: at % 2 == 0).alias("terms"),
             F.filter("terms", lambda _, at: at % 2 == 1).alias("held_out"),
         )
-        blocks = _Blocks(halves)
-        sums = blocks.apply(
-            self._state_for(blocks),
-            self.settings.math.held_out_likelihood,
-            "scored_terms bigint, log_likelihood double",
-        )
+        schema = "scored_terms bigint, log_likelihood double"
+        sums = one_pass(halves, self._state, self.settings.math.held_out_likelihood, schema)
         scored = F.zeroifnull(F.sum("scored_terms"))
         perplexity = F.exp(-F.try_divide(F.sum("log_likelihood"), scored))
         return sums.agg(scored.alias("scored_terms"), perplexity.alias("perplexity"))
 
     def refined(self, documents: DataFrame, iterations: int) -> TopicModel:
         """The model after more iterations on the documents that it was fitted on."""
-        counts = _iterate(self.counts, _Blocks(documents), self.settings, iterations)
+        counts = _learn(_stored(documents), self._state, self.settings, iterations)
         done = self.settings.iterations + iterations
         return TopicModel(counts, replace(self.settings, iterations=done))
 
@@ -152,12 +133,12 @@ class TopicModel:
 
         Topics keep their numbers, and new terms join the vocabulary.
         """
-        blocks = _Blocks(documents)
+        documents = _stored(documents)
         faded = F.transform("counts", lambda count: count * retained)
         past = self.counts.withColumn("counts", faded)
         start = (
             past.alias("past")
-            .join(_random_start(blocks, self.settings).alias("new"), ["corpus", "term"], "full")
+            .join(_random_start(documents, self.settings).alias("new"), ["corpus", "term"], "full")
             .select(
                 "corpus",
                 "term",
@@ -165,8 +146,8 @@ class TopicModel:
                 F.coalesce("past.counts", "new.counts").alias("counts"),
             )
         )
-        counts = _iterate(materialize(start), blocks, self.settings, iterations, past)
-        return TopicModel(counts, self.settings)
+        state, carried = (state_of(counts, self.settings.topics) for counts in (start, past))
+        return replace(self, counts=_learn(documents, state, self.settings, iterations, carried))
 
     def save(self, path: str) -> None:
         """Store the model, vocabulary included, in a new folder."""
@@ -178,18 +159,14 @@ class TopicModel:
         settings = TopicSettings(**read_settings(spark, f"{path}/settings"))
         return cls(spark.read.schema(_COUNTS).parquet(f"{path}/counts"), settings)
 
-    def _state_for(self, blocks: _Blocks) -> DataFrame:
-        """The model with its totals, and stand-in totals for corpora that it does not know."""
-        totals = _totals(self.counts, self.settings)
-        corpora = blocks.terms.where(F.col("term") == ALL_TERMS).select("corpus", "term").distinct()
-        even = F.array_repeat(F.lit(1.0), self.settings.topics)
-        filled = corpora.join(totals, ["corpus", "term"], "left").withColumns(
-            {
-                "counts": F.coalesce("counts", even),
-                "vocabulary_size": F.zeroifnull("vocabulary_size"),
-            }
-        )
-        return self.counts.unionByName(filled, allowMissingColumns=True)
+    @cached_property
+    def _state(self) -> Measured:
+        return state_of(self.counts, self.settings.topics)
+
+    @cached_property
+    def _totals(self) -> Measured:
+        totals = corpus_totals(self.counts, self.settings.topics)
+        return measure(totals.withColumnRenamed("counts", "totals"))
 
 
 def fit_topics(documents: DataFrame, settings: TopicSettings = BROAD_TOPICS) -> TopicModel:
@@ -198,49 +175,32 @@ def fit_topics(documents: DataFrame, settings: TopicSettings = BROAD_TOPICS) ->
     The start is drawn from the terms and the seed alone, so the result does not depend on how
     the documents are partitioned.
     """
-    blocks = _Blocks(documents.select("corpus", "terms"))
-    start = _random_start(blocks, settings)
-    return TopicModel(_iterate(start, blocks, settings, settings.iterations), settings)
+    documents = _stored(documents)
+    start = state_of(materialize(_random_start(documents, settings)), settings.topics)
+    return TopicModel(_learn(documents, start, settings, settings.iterations), settings)
 
 
-class _Blocks:
-    """Stored documents in blocks, and the stored list of the terms that each block uses.
+def _stored(documents: DataFrame) -> DataFrame:
+    return materialize(documents.select("corpus", "terms"))
 
-    A block is a run of rows of one corpus within one partition, so a large corpus is spread over
-    as many blocks as it needs.
-    """
 
-    def __init__(self, documents: DataFrame):
-        chunk = F.expr(f"monotonically_increasing_id() div {DOCUMENTS_PER_BLOCK}")
-        self.documents = materialize(
-            documents.withColumns({"_partition": F.spark_partition_id(), "_chunk": chunk})
-        )
-        with_totals = self.documents.withColumn("terms", F.array_append("terms", ALL_TERMS))
-        self.terms = materialize(term_counts(with_totals, _BLOCK))
-        self._partitions = max(self.documents.rdd.getNumPartitions(), 1)
-
-    def apply(self, state: DataFrame, math: Callable, schema: StructType | str) -> DataFrame:
-        """Run ``math`` on every block, together with the rows of ``state`` that it needs."""
-        dealt = self.terms.drop("freq").join(state.hint("merge"), ["corpus", "term"])
-        together = self._by_block(self.documents).cogroup(self._by_block(dealt))
-        return together.applyInArrow(lambda documents, model: math(documents, model), schema)
-
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        # Both sides of the cogroup stem from the documents; naming columns anew tells them apart.
-        placed = rows.repartitionById(self._partitions, "_partition").toDF(*rows.columns)
-        return placed.groupBy(*_BLOCK)
+def _learn(
+    documents: DataFrame,
+    start: Measured,
+    settings: TopicSettings,
+    iterations: int,
+    past: Measured | None = None,
+) -> DataFrame:
+    state = iterate(documents, start, settings.math, iterations, past)
+    return state.where(F.col("term") != ALL_TERMS).drop("vocabulary_size")
 
 
-def _random_start(blocks: _Blocks, settings: TopicSettings) -> DataFrame:
+def _random_start(documents: DataFrame, settings: TopicSettings) -> DataFrame:
     """Divide each term's occurrences among the topics, roughly but not quite evenly.
 
     Draws per occurrence would even out in a large corpus and leave all topics the same.
     """
-    vocabulary = (
-        blocks.terms.where(F.col("term") != ALL_TERMS)
-        .groupBy("corpus", "term")
-        .agg(F.sum("freq").alias("freq"))
-    )
+    vocabulary = term_counts(documents, ["corpus"])
     draws = F.transform(
         F.sequence(F.lit(1), F.lit(settings.topics)),
         lambda topic: keyed_draw(F.struct("term", topic), "topics", settings.seed) + 0.5,
@@ -250,46 +210,3 @@ def _random_start(blocks: _Blocks, settings: TopicSettings) -> DataFrame:
     )
     counts = F.transform("draws", lambda draw: draw * F.col("scale"))
     return drawn.select("corpus", "term", "freq", counts.alias("counts"))
-
-
-def _iterate(
-    start: DataFrame,
-    blocks: _Blocks,
-    settings: TopicSettings,
-    iterations: int,
-    past: DataFrame | None = None,
-) -> DataFrame:
-    """Run the iterations. The counts in ``past`` are added to the blocks' own in each of them."""
-    schema = f"{_COUNTS}, vocabulary_size bigint, _partition int, _chunk bigint"
-    pooled = [
-        F.max("freq").alias("freq"),
-        _summed_counts(settings),
-        F.max("vocabulary_size").alias("vocabulary_size"),
-    ]
-    state = _with_totals(start, settings)
-    carried = None if past is None else materialize(_with_totals(past, settings))
-    for done in range(1, iterations + 1):
-        shares = blocks.apply(state, settings.math.expected_counts, schema)
-        if carried is not None:
-            shares = shares.unionByName(carried, allowMissingColumns=True)
-        state = shares.groupBy("corpus", "term").agg(*pooled)
-        if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-            state = materialize(state)
-    return state.where(F.col("term") != ALL_TERMS).drop("vocabulary_size")
-
-
-def _with_totals(counts: DataFrame, settings: TopicSettings) -> DataFrame:
-    return counts.unionByName(_totals(counts, settings), allowMissingColumns=True)
-
-
-def _totals(counts: DataFrame, settings: TopicSettings) -> DataFrame:
-    return counts.groupBy("corpus").agg(
-        F.lit(ALL_TERMS).alias("term"),
-        _summed_counts(settings),
-        F.count("*").alias("vocabulary_size"),
-    )
-
-
-def _summed_counts(settings: TopicSettings) -> Column:
-    sums = ", ".join(f"sum(counts[{topic}])" for topic in range(settings.topics))
-    return F.expr(f"array({sums})").alias("counts")

@@ -118,4 +118,4 @@ def distinctive_terms(documents: DataFrame, side: str, first: str, second: str)
     totals = counts.agg(*(F.sum(F.col(name) + 1).alias(f"all_{name}") for name in names))
     first_share, second_share = ((F.col(name) + 1) / F.col(f"all_{name}") for name in names)
     ratio = (first_share / second_share).alias("ratio")
-    return join_totals(counts, totals, []).select("term", *names, ratio)
+    return join_totals(counts, totals).select("term", *names, ratio)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import joined
+from aisleseat.functions.arrays import joined
 from aisleseat.functions.text import topic_terms
 from aisleseat.functions.times import month_label
 from aisleseat.operators import itemsets, rules
@@ -141,14 +141,17 @@ def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine rules on the earlier orders, and check how well each holds in the latest month."""
-    baskets = _monthly_baskets(spark, data_dir)
-    is_latest = F.col("month") == F.lit(baskets.agg(F.max("month")).first()[0])
-    found = materialize(rules.association_rules(itemsets.frequent_itemsets(baskets.where(~is_latest))))
-    checked = rules.check_rules(found, baskets.where(is_latest))
+    checked = rules.check_rules(*_earlier_rules_and_latest_baskets(spark, data_dir))
     trained = F.col("confidence").alias("train_confidence")
     return _printed(checked, trained, "test_matches", "test_hits", "test_confidence")
 
 
+def recommendation_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the suggestions: how often earlier rules find a product hidden from a recent order."""
+    found, baskets = _earlier_rules_and_latest_baskets(spark, data_dir)
+    return rules.hidden_item_hits(baskets, found, depths=(1, 3, 5, 10))
+
+
 def monthly_itemset_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine each month on its own, and give each itemset's support in the month before."""
     baskets = _monthly_baskets(spark, data_dir)
@@ -190,7 +193,17 @@ def _monthly_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     month = F.trunc(F.col("placed_at").cast("date"), "month").alias("month")
     headers = read_table(spark, data_dir, "order_headers").select("order_id", month)
     baskets = build_baskets(read_table(spark, data_dir, "order_lines"))
-    return materialize(baskets.join(headers, "order_id").select("month", "items"))
+    return materialize(baskets.join(headers, "order_id").select("order_id", "month", "items"))
+
+
+def _earlier_rules_and_latest_baskets(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rules of all months but the latest, and the baskets of the latest."""
+    baskets = _monthly_baskets(spark, data_dir)
+    is_latest = F.col("month") == F.lit(baskets.agg(F.max("month")).first()[0])
+    frequent = itemsets.frequent_itemsets(baskets.where(~is_latest))
+    return materialize(rules.association_rules(frequent)), baskets.where(is_latest)
 
 
 def _printed(found: DataFrame, *measures: Column | str) -> DataFrame:

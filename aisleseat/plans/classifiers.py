@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.functions.ratings import SENTIMENTS, sentiment_rating
+from aisleseat.functions.text import classifier_words
 from aisleseat.functions.times import month_label, utc_time
 from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, TREE_SENTIMENT, SentimentJob
 from aisleseat.operators.classifiers import (
@@ -17,11 +18,18 @@ from aisleseat.operators.classifiers import (
     out_of_fold_predictions,
 )
 from aisleseat.operators.comparisons import backtest, compare_learners
-from aisleseat.operators.features import Holdout, prepare_examples
-from aisleseat.operators.model_tables import bucket_occurrences, coefficient_table, node_table
+from aisleseat.operators.features import Holdout, class_name, prepare_examples
+from aisleseat.operators.metrics import calibration
+from aisleseat.operators.model_tables import (
+    bucket_occurrences,
+    coefficient_table,
+    node_table,
+    telling_words,
+)
 from aisleseat.operators.ratings import rating_rank
 from aisleseat.operators.staging import write_table
 from aisleseat.operators.tuning import cross_validate
+from aisleseat.operators.vocabulary import term_counts
 from aisleseat.plans import inputs
 from aisleseat.plans.inputs import SENTIMENT
 from aisleseat.sources.storage import new_work_dir
@@ -29,6 +37,9 @@ from aisleseat.sources.storage import new_work_dir
 # The solver stops at its tolerance long before this many iterations.
 CONVERGED = Logistic(iterations=500)
 
+# The probability from which a prediction is reason enough to doubt a label.
+FIRM = 0.9
+
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
     """The classifier for production use: three classes, fitted on all cleanly labelled posts."""
@@ -73,7 +84,7 @@ def linear_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         coefficient_table(spark, classifier)
         .join(evidence, ["label", "bucket"], "left")
         .select(
-            classifier.class_name(F.col("label")).alias(SENTIMENT),
+            class_name(classifier.classes, "label").alias(SENTIMENT),
             "bucket",
             F.zeroifnull("occurrences").alias("occurrences"),
             "coefficient",
@@ -81,6 +92,22 @@ def linear_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentiment_telling_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put words to the hashed model: the twenty that pull hardest towards each sentiment."""
+    posts = inputs.cleanly_labelled_texts(spark, data_dir)
+    examples = prepare_examples(posts, SENTIMENT, classes=SENTIMENTS)
+    counts = term_counts(posts.select(classifier_words("text").alias("terms")))
+    return telling_words(examples, fit_classifier(examples), counts, 20).select(
+        class_name(examples.classes, "label").alias(SENTIMENT),
+        "rank",
+        "top_word",
+        "top_share",
+        "bucket",
+        "occurrences",
+        "coefficient",
+    )
+
+
 def tree_model_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the decision tree on all labelled posts, and export it as readable splits."""
     examples = prepare_examples(inputs.labelled_texts(spark, data_dir), SENTIMENT)
@@ -101,6 +128,22 @@ def classifier_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     return backtest(prepare_examples(posts, SENTIMENT, keep=["test_month"]), Logistic(), "test_month")
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show on held-out posts from which probability on the classifier's labels can be trusted."""
+    posts = inputs.cleanly_labelled_texts(spark, data_dir)
+    holdout = Holdout(train_share=0.8, key="tweet_id")
+    examples = prepare_examples(posts, SENTIMENT, holdout, classes=SENTIMENTS)
+    return calibration(fit_classifier(examples.train).predict(examples.test.rows))
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue for an expert the posts whose label a model that never saw them firmly contradicts."""
+    keep = ["tweet_id", "text", "airline_sentiment_gold"]
+    scored = _out_of_fold_sentiments(spark, data_dir, keep)
+    contradicted = (F.col("prediction") != F.col(SENTIMENT)) & (F.col("probability") >= FIRM)
+    return scored.where(contradicted).select(*keep, SENTIMENT, "prediction", "probability")
+
+
 def score_incoming_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the classifier, then label every post of the feed with the stored model."""
     folder = new_work_dir(spark, "scoring")
@@ -116,13 +159,9 @@ def score_incoming_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_airline_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether machine labels would rank the airlines as the hand labels do."""
-    posts = inputs.cleanly_labelled_texts(spark, data_dir)
-    examples = prepare_examples(
-        posts, SENTIMENT, Holdout(key="tweet_id"), keep=["airline"], classes=SENTIMENTS
-    )
     labelled, predicted = F.col(SENTIMENT), F.col("prediction")
     ratings = (
-        out_of_fold_predictions(examples, [Logistic()])
+        _out_of_fold_sentiments(spark, data_dir, ["airline"])
         .where(F.col("airline").isNotNull())
         .groupBy("airline")
         .agg(
@@ -143,6 +182,14 @@ def predicted_airline_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _out_of_fold_sentiments(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
+    """Folds go by post, so that no repeat of a post is in the data that its model learned from."""
+    posts = inputs.cleanly_labelled_texts(spark, data_dir)
+    holdout = Holdout(key="tweet_id")
+    examples = prepare_examples(posts, SENTIMENT, holdout, keep=keep, classes=SENTIMENTS)
+    return out_of_fold_predictions(examples, [Logistic()])
+
+
 def _predictions(posts: DataFrame, label: str, holdout: Holdout, learner: Learner) -> DataFrame:
     examples = prepare_examples(posts, label, holdout, keep=["tweet_id"])
     scored = fit_classifier(examples.train, learner).predict(examples.rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import joined
+from aisleseat.functions.arrays import joined
 from aisleseat.functions.text import classifier_words
 from aisleseat.operators.baskets import baskets_holding, build_baskets
 from aisleseat.operators.estimates import (

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import entries_text, joined, sparse_entries
+from aisleseat.functions.arrays import entries_text, joined, sparse_entries
 from aisleseat.functions.stop_words import ENGLISH_STOP_WORDS
 from aisleseat.functions.text import (
     classifier_words,
@@ -72,7 +72,7 @@ def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["doc_index", "tweet_id"]
     vectors = count_vectors(inputs.documents(numbered, *key), vocabulary, key)
     size = vocabulary.agg(F.count("*").alias("vocabulary_size"))
-    return join_totals(vectors, size, []).select(
+    return join_totals(vectors, size).select(
         *key, "vocabulary_size", entries_text("entries").alias("entries")
     )
 

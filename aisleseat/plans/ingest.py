@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisleseat.functions import csv_text
-from aisleseat.functions.collections import joined
+from aisleseat.functions.arrays import joined
 from aisleseat.jobs.itemset_store import ItemsetStore
 from aisleseat.jobs.post_archive import PostArchive
+from aisleseat.operators.staging import union_all
 from aisleseat.sources.exports import (
     has_post_header,
     parse_order_files,
@@ -76,6 +77,20 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day what became of the records of both kinds of export, to spot a failing sender."""
+    parsers = {"post_files": parse_post_files, "order_files": parse_order_files}
+    records = union_all(
+        parse(read_table(spark, data_dir, table)).select(
+            F.lit(table).alias("export"), F.col("landed_at").cast("date").alias("landed_on"), "status"
+        )
+        for table, parse in parsers.items()
+    )
+    counts = records.groupBy(*records.columns).agg(F.count("*").alias("records"))
+    all_of_day = F.sum("records").over(Window.partitionBy("export", "landed_on"))
+    return counts.withColumn("share", F.col("records") / all_of_day)
+
+
 def post_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and re-judged posts from the exports into the archive, one row per post."""
     archive = PostArchive(spark, new_work_dir(spark, "post-archive"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.functions.numbers import is_finite
+from aisleseat.functions.numeric import is_finite
 from aisleseat.operators.metrics import (
+    chance_corrected_agreement,
     class_metrics,
     confusion_counts,
     confusion_matrix,
@@ -52,6 +53,12 @@ def gold_summary_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_overall_row(summary, "n")
 
 
+def gold_agreement_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the crowd's accuracy for chance, which flatters airlines with one usual sentiment."""
+    posts = in_scopes(read_table(spark, data_dir, "airline_posts"))
+    return chance_corrected_agreement(confusion_counts(posts, GOLD, SENTIMENT, SCOPE), SCOPE)
+
+
 def gold_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the classifiers' text report for the crowd's labels, and return its lines."""
     matrix = materialize(gold_confusion_matrix(spark, data_dir))

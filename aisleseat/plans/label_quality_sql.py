@@ -52,6 +52,12 @@ GOLD_SUMMARY_BY_AIRLINE = f"""
 WITH {_JUDGED}, {_measures("scoped", "scope, airline")}
 SELECT * REPLACE (coalesce(n, 0) AS n) FROM summary FULL JOIN overall USING (scope, airline)"""
 
+GOLD_AGREEMENT_BY_AIRLINE = f"""
+WITH {_JUDGED}, {_measures("scoped", "scope, airline")}
+SELECT scope, airline, n, accuracy AS agreement, sum(support * predicted) / (n * n) AS by_chance,
+       (agreement - by_chance) / nullif(1 - by_chance, 0) AS kappa
+FROM measures JOIN summary USING (scope, airline) GROUP BY scope, airline, n, accuracy"""
+
 GOLD_CLASSIFICATION_REPORT = f"""
 WITH {_JUDGED}, {_measures("scoped", "scope, airline")},
 figures(part, label, caption, value) AS (

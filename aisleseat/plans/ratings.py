@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisleseat.functions.ratings import recode_sentiment
-from aisleseat.functions.times import utc_date
+from aisleseat.functions.times import utc_date, week_start
 from aisleseat.operators.ordering import number_rows, top_rows
 from aisleseat.operators.ratings import (
     BEST,
@@ -53,7 +53,7 @@ def airline_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the best-rated and the worst-rated airline of each week, with its mean a week before."""
-    week = F.trunc(utc_date(F.col("tweet_created")), "week").alias("week_start")
+    week = week_start(utc_date(F.col("tweet_created"))).alias("week_start")
     weekly = group_ratings(rate_posts(inputs.posts(spark, data_dir)), [week, "airline"])
     week_before = Window.partitionBy("airline").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     compared = weekly.dropna(subset=["week_start", "airline"]).withColumn(

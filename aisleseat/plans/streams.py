@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.functions.collections import joined
+from aisleseat.functions.arrays import joined
 from aisleseat.plans.classifiers import train_sentiment_classifier
 from aisleseat.sources.storage import new_work_dir
 from aisleseat.sources.tables import stream_table

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aisleseat.functions.times import utc_date, week_start
 from aisleseat.jobs.topic_contrast import side_documents
 from aisleseat.operators.features import Holdout
 from aisleseat.operators.joins import join_lookup
@@ -17,7 +18,7 @@ from aisleseat.operators.ratings import (
     rate_posts,
 )
 from aisleseat.operators.staging import materialize, write_work_table
-from aisleseat.operators.topic_analysis import match_topics, select_topic_settings
+from aisleseat.operators.topic_analysis import coherence, match_topics, select_topic_settings
 from aisleseat.operators.topics import BROAD_TOPICS, FOCUSED_TOPICS, TopicModel, fit_topics
 from aisleseat.plans import inputs
 from aisleseat.sources.storage import new_work_dir
@@ -68,6 +69,19 @@ def airline_topic_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow from week to week which share of the posts each topic leads, and how it is rated."""
+    week = week_start(utc_date(F.col("tweet_created"))).alias("week_start")
+    documents = _one_corpus(rate_posts(inputs.texts(spark, data_dir)), week, "rating")
+    model = fit_topics(documents, FOCUSED_TOPICS)
+    tagged = model.assign(documents).dropna(subset=["week_start", "top_topic"])
+    weekly = group_ratings(tagged, ["week_start", F.col("top_topic").alias("topic")])
+    share = F.col("posts") / F.sum("posts").over(Window.partitionBy("week_start"))
+    return weekly.join(model.topic_labels(), "topic").select(
+        "week_start", "topic", "posts", share.alias("share"), "avg_rating", "top_terms"
+    )
+
+
 def incoming_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a topic model of the archive, and place the feed's posts in it without refitting."""
     path = f"{new_work_dir(spark, 'topics')}/model"
@@ -93,6 +107,12 @@ def topic_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_topic_settings(train, test, topics=(5, 10, 20), iterations=(5, 10, 15))
 
 
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell real subjects from mixed bags, by whether a topic's leading terms share posts."""
+    documents = materialize(_one_corpus(inputs.texts(spark, data_dir)))
+    return coherence(fit_topics(documents, FOCUSED_TOPICS), documents).drop("corpus")
+
+
 def contrast_topic_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the best airline's topics with the worst's, to show which subjects they share."""
     sides = contrast_sides(inputs.posts(spark, data_dir))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # Iterative operators checkpoint every step; this drops a step's files once nothing uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fits and streams run the same plans over and over, more of them than Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams accept rows of any age, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +20,6 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The master and the checkpoint folder come from ``spark-submit``."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+    """Get or start a session. The master and the checkpoint folder come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return builder.getOrCreate()

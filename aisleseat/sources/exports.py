@@ -24,7 +24,9 @@ _FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
 def has_post_header(text: Column | str) -> Column:
     """Whether a file starts with exactly the columns of labelled posts, quoted or not."""
-    return csv_text.split_fields(csv_text.first_record(text)) == F.lit(LABELLED_POSTS.names)
+    header = csv_text.first_record(text)
+    has_names = csv_text.split_fields(header) == F.lit(LABELLED_POSTS.names)
+    return has_names & ~csv_text.has_unclosed_quote(header)
 
 
 def parse_post_files(files: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.operators.baskets import BASKETS, basket_changes, merge_baskets, only_items
+from aisleseat.operators.baskets import BASKETS, basket_changes, build_baskets, merge_baskets
 from aisleseat.operators.cooccurrence import pair_counts
 from aisleseat.operators.itemsets import MIN_SUPPORT
-from aisleseat.operators.joins import join_totals
+from aisleseat.operators.joins import join_lookup, join_totals
 from aisleseat.operators.rules import MIN_CONFIDENCE
 from aisleseat.operators.staging import Measured, materialize, measure
 from aisleseat.sources.merge_table import MergeTable, summed
@@ -69,7 +69,7 @@ class PairRules(StreamJob):
         """The products with at least half the minimum support."""
         counts = self.items.read()
         total = counts.where(F.col("item").isNull()).agg(F.sum("freq").alias("n_baskets"))
-        items = join_totals(counts.where(F.col("item").isNotNull()), total, [])
+        items = join_totals(counts.where(F.col("item").isNotNull()), total)
         return measure(items.where(F.col("freq") / F.col("n_baskets") >= self._min_support / 2))
 
     def _rules(self, items: DataFrame) -> DataFrame:
@@ -100,5 +100,6 @@ def _pair_gains(changes: DataFrame, watched: Measured) -> DataFrame:
 
 
 def _pairs_among(baskets: DataFrame, items: str, watched: Measured) -> DataFrame:
-    cut = baskets.select("order_id", only_items(items, watched).alias("items"))
-    return pair_counts(materialize(cut))
+    lines = baskets.select("order_id", F.explode(items).alias("item"))
+    kept = join_lookup(lines, watched, ["item"], "left_semi")
+    return pair_counts(materialize(build_baskets(kept, item="item")))

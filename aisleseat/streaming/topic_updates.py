@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisleseat.functions.text import topic_terms
+from aisleseat.functions.times import week_start
 from aisleseat.operators.staging import materialize, union_all
 from aisleseat.operators.topics import FOCUSED_TOPICS, TopicModel, TopicSettings, fit_topics
 from aisleseat.sources.merge_table import MergeTable, greatest
@@ -42,7 +43,7 @@ class TopicUpdates(StreamJob):
         self.history = MergeTable(spark, f"{state_dir}/history", _HISTORY, latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        week = F.trunc(F.col("received_at").cast("date"), "week").alias("week_start")
+        week = week_start(F.col("received_at")).alias("week_start")
         return stream.dropna(subset=["text"]).select(week, "tweet_id", "text")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

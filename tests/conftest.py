@@ -15,6 +15,11 @@ def spark():
             "spark.master": "local[4]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
+            # Tests run many tiny queries, so planning and warming up are most of their time.
+            "spark.buffer.pageSize": "1m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
@@ -47,6 +52,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in ODD_TABLES})
 
 
+@pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    """Runs a test on ordinary, on awkward and on empty tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session settings for one test."""

@@ -1,6 +1,8 @@
 """Helpers to build inputs and to compare results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,6 +57,13 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(result.collect(), expected)
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def report_lines(folder):
     (part,) = Path(folder).glob("part-*")
     return part.read_text(encoding="utf-8").split("\n")[:-1]
