@@ -10,15 +10,14 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from aisleseat.jobs.basket_analysis import run_basket_analysis
-from aisleseat.jobs.itemset_store import ItemsetStore
-from aisleseat.jobs.post_archive import PostArchive
 from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, TREE_SENTIMENT
 from aisleseat.jobs.topic_contrast import run_topic_contrast
 from aisleseat.plans.catalog import all_queries
 from aisleseat.plans.classifiers import train_sentiment_classifier
+from aisleseat.plans.ingest import incremental_itemsets, post_archive_upsert
 from aisleseat.session import build_session
 from aisleseat.sources.csv_files import MissingColumnsError
-from aisleseat.sources.tables import read_table, stream_table
+from aisleseat.sources.tables import stream_table
 from aisleseat.streaming.daily_ratings import DailyRatings
 from aisleseat.streaming.daily_terms import DailyTopTerms
 from aisleseat.streaming.file_baskets import FileBaskets
@@ -60,6 +59,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    if args.command == "query" and args.store:
+        if "store" not in inspect.signature(all_queries()[args.name]).parameters:
+            parser.error(f"{args.name} stores nothing; use --output to keep its result")
     try:
         args.run(build_session(f"aisleseat {args.command}"), args)
     except (FileExistsError, MissingColumnsError) as error:
@@ -87,8 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--delivery", type=int, required=True, help="its number, counted from 1")
     stream = command("stream", _stream, "start or resume a stream", *stored, names=list(STREAMS))
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' for example")
-    query = command("query", _query, "run a ready-made query", "data_dir", names=list(all_queries()))
+    query = command("query", _query, "run one query", "data_dir", names=list(all_queries()))
     query.add_argument("--output", help="write all rows to this new Parquet folder")
+    query.add_argument("--store", help="keep the tables or models that the query writes here")
     commands.add_parser("list", help="list the ready-made queries")
     return parser
 
@@ -99,23 +102,24 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _archive_posts(spark: SparkSession, args: argparse.Namespace) -> None:
-    archive = PostArchive(spark, args.state_dir)
-    archive.seed(read_table(spark, args.data_dir, "airline_posts"))
-    archive.apply(read_table(spark, args.data_dir, "post_files"))
+    posts = post_archive_upsert(spark, args.data_dir, store=args.state_dir)
+    posts.groupBy("action").count().show()
 
 
 def _refresh_itemsets(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = ItemsetStore(spark, args.state_dir)
-    store.seed(read_table(spark, args.data_dir, "order_lines"))
-    changes = store.apply(read_table(spark, args.data_dir, "order_files"), args.delivery)
+    changes = incremental_itemsets(
+        spark, args.data_dir, store=args.state_dir, delivery=args.delivery
+    )
     changes.groupBy("status").count().show()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type, table = STREAMS[args.name]
+    options = {}
     if job_type is SentimentMonitor:
-        job_type = partial(job_type, train=partial(train_sentiment_classifier, spark, args.data_dir))
-    job, rows = job_type(spark, args.state_dir), stream_table(spark, args.data_dir, table)
+        options["train"] = partial(train_sentiment_classifier, spark, args.data_dir)
+    job = job_type(spark, args.state_dir, **options)
+    rows = stream_table(spark, args.data_dir, table)
     if args.every:
         job.start(rows, processingTime=args.every).awaitTermination()
     else:
@@ -123,7 +127,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data_dir)
+    options = {"store": args.store} if args.store else {}
+    result = all_queries()[args.name](spark, args.data_dir, **options)
     if args.output:
         result.write.parquet(args.output, mode="errorifexists")
     else:

@@ -17,7 +17,7 @@ from aisleseat.functions.stop_words import ENGLISH_STOP_WORDS, TOPIC_STOP_WORDS
 
 def word_tokens(text: Column | str) -> Column:
     """The runs of ``a-z``, ``0-9`` and ``_`` in the lower-cased text."""
-    return _lower_case_matches(text, "[a-z0-9_]+")
+    return _lower_case_matches(text, r"\w+")
 
 
 def whitespace_tokens(text: Column | str) -> Column:

@@ -63,9 +63,10 @@ def _compare(old: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
         new.select("itemset", F.col("freq").alias("new")), "itemset", "full"
     )
     was, now, gain = F.col("old"), F.col("new"), F.zeroifnull("freq")
+    status = F.when(was.isNull(), "entered").when(now.isNull(), "left").otherwise("kept")
     return both.join(gains, "itemset", "left").select(
         "itemset",
         F.coalesce(was, now - gain).alias("old_freq"),
         F.coalesce(now, was + gain).alias("new_freq"),
-        F.when(was.isNull(), "entered").when(now.isNull(), "left").otherwise("kept").alias("status"),
+        status.alias("status"),
     )

@@ -150,21 +150,28 @@ def out_of_fold_predictions(examples: Examples, learners: Sequence[Learner]) ->
 
     ``candidate`` is the position of the learner in ``learners``. Each fold is scanned once.
     """
-    folds = range(examples.folds)
-    fits = [(examples.where(F.col("fold") != fold), learner) for fold in folds for learner in learners]
-    classifiers = iter(fit_classifiers(fits))
-    candidates = list(range(len(learners)))
-
-    def score_fold(fold: int) -> DataFrame:
-        rows = examples.rows.where(F.col("fold") == fold)
-        for candidate in candidates:
-            rows = next(classifiers).with_scores(rows, f"_{candidate}")
-        side_by_side = (F.array(*(f"{name}_{at}" for at in candidates)).alias(name) for name in _SCORES)
-        return rows.select(*examples.rows.columns, *side_by_side)
-
-    scored = union_all(map(score_fold, folds)).withColumn("candidate", F.explode(F.lit(candidates)))
-    own_scores = {name: F.col(name)[F.col("candidate")] for name in _SCORES}
-    return _with_likeliest(scored.withColumns(own_scores), examples.classes)
+    in_fold = [F.col("fold") == fold for fold in range(examples.folds)]
+    fits = [(examples.where(~held_out), learner) for held_out in in_fold for learner in learners]
+    fitted = fit_classifiers(fits)
+    n = len(learners)
+    scored = union_all(
+        _scored_by_each(examples.rows.where(held_out), fitted[fold * n : (fold + 1) * n])
+        for fold, held_out in enumerate(in_fold)
+    )
+    return _with_likeliest(scored, examples.classes)
+
+
+def _scored_by_each(rows: DataFrame, classifiers: Sequence[TextClassifier]) -> DataFrame:
+    candidates = list(range(len(classifiers)))
+    scored = rows
+    for candidate, classifier in enumerate(classifiers):
+        scored = classifier.with_scores(scored, f"_{candidate}")
+    gathered = (F.array(*(f"{name}_{at}" for at in candidates)).alias(name) for name in _SCORES)
+    return (
+        scored.select(*rows.columns, *gathered)
+        .withColumn("candidate", F.explode(F.lit(candidates)))
+        .withColumns({name: F.col(name)[F.col("candidate")] for name in _SCORES})
+    )
 
 
 def _with_likeliest(scored: DataFrame, classes: Sequence[str]) -> DataFrame:

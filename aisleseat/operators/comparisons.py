@@ -65,7 +65,8 @@ def backtest(examples: Examples, learner: Learner, period: str) -> DataFrame:
         )
         for value, past, classifier in zip(periods, pasts, classifiers)
     ]
-    counts = materialize(confusion_counts(union_all(scored), "label", "predicted", [period, "baseline"]))
+    by = [period, "baseline"]
+    counts = materialize(confusion_counts(union_all(scored), "label", "predicted", by))
     guessed = F.sum(F.when(F.col("label") == F.col("baseline"), F.col("n")).otherwise(0))
     baseline = counts.groupBy(period).agg((guessed / F.sum("n")).alias("baseline_accuracy"))
 

@@ -10,15 +10,18 @@ baskets. A task counts the partners of its own items, one item at a time, and em
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aisleseat.operators.components import connected_components
+from aisleseat.operators.itemsets import item_counts
 from aisleseat.operators.joins import join_lookup
 from aisleseat.operators.ordering import top_rows
 from aisleseat.operators.shard_mining import count_partners
-from aisleseat.operators.staging import measure
+from aisleseat.operators.staging import materialize, measure
 
 # A prime, so that ids with a regular step still reach every stripe.
 STRIPES = 31
@@ -30,7 +33,7 @@ _COUNTS = "item bigint, partner bigint, together bigint"
 def pair_counts(
     baskets: DataFrame, min_together: int = 1, top: int | None = None, order: str = "order_id"
 ) -> DataFrame:
-    """Per integer ``item`` and ``partner``, in both directions: the baskets they are in ``together``.
+    """The baskets that an integer ``item`` and a ``partner`` are in ``together``, both ways.
 
     With ``top`` only that many of each item's commonest partners are returned, with their
     ``rank``; ties go to the smaller partner. ``baskets`` is read twice, so pass stored rows.
@@ -40,11 +43,12 @@ def pair_counts(
     loads = dict(copies.groupBy("stripe").agg(F.sum(F.size("items"))).collect())
     shards = [math.ceil(loads.get(stripe, 1) / LINES_PER_TILE) for stripe in range(STRIPES)]
 
-    def count_tile(tile: pa.Table) -> pa.Table:
+    def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
         stripe = tile["stripe"][0].as_py()
         # Only a stripe in one piece has final counts, and may leave out what cannot qualify.
         limits = (min_together, top) if shards[stripe] == 1 else (1, None)
-        return count_partners(tile["items"].combine_chunks(), stripe, STRIPES, *limits)
+        yield from count_partners(tile["items"].combine_chunks(), stripe, STRIPES, *limits)
 
     shard = F.pmod(F.xxhash64(order), F.lit(shards)[F.col("stripe")]).alias("shard")
     tiles = copies.select("stripe", shard, "items").groupBy("stripe", "shard")
@@ -54,7 +58,9 @@ def pair_counts(
         .agg(F.sum("together").alias("together"))
         .where(F.col("together") >= min_together)
     )
-    return counts if top is None else top_rows(counts, top, [F.desc("together"), "partner"], ["item"])
+    if top is None:
+        return counts
+    return top_rows(counts, top, [F.desc("together"), "partner"], ["item"])
 
 
 def with_lift(pairs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -68,3 +74,25 @@ def with_lift(pairs: DataFrame, counts: DataFrame) -> DataFrame:
         (together / F.col("freq")).alias("confidence"),
         (together * F.col("n_baskets") / expected).alias("lift"),
     )
+
+
+def item_families(baskets: DataFrame, min_together: int, min_lift: float) -> DataFrame:
+    """Per ``item``: its ``n_links`` and the family of all items that chains of links lead to.
+
+    Two items are linked if they share enough baskets with enough lift. ``family_id`` is the
+    smallest of the family's ``family_size`` items.
+    """
+    items = item_counts(baskets)
+    pairs = with_lift(pair_counts(baskets, min_together), items)
+    links = materialize(pairs.where(F.col("lift") >= min_lift).select("item", "partner"))
+
+    members = connected_components(links, "item", "partner").withColumnRenamed("node", "item")
+    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
+    degrees = links.groupBy("item").agg(F.count("*").alias("degree"))
+    linked = join_lookup(members, sizes, ["component"]).join(degrees, "item")
+    return items.join(linked, "item", "left").select(
+        "item",
+        F.coalesce("component", "item").alias("family_id"),
+        F.coalesce("size", F.lit(1)).alias("family_size"),
+        F.zeroifnull("degree").alias("n_links"),
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.operators.baskets import baskets_holding
-from aisleseat.operators.joins import join_totals
+from aisleseat.operators.joins import join_totals, shuffle_tasks
 from aisleseat.operators.ordering import top_rows
 from aisleseat.operators.shard_mining import ShardMiner
 from aisleseat.operators.staging import materialize
@@ -101,18 +101,19 @@ def _candidates(baskets: DataFrame, miner: ShardMiner, by: Sequence[str]) -> Dat
         F.count("*").alias("n_baskets"), F.greatest(for_speed, for_memory).alias("shards")
     )
     group = [*by, "n_baskets", "shards"]
-    dealt = join_totals(
-        baskets.select(*by, "items", F.monotonically_increasing_id().alias("row")), sizes, by
-    ).select(*group, F.pmod(F.xxhash64("row"), "shards").alias("shard"), "items")
-
-    found = dealt.select(
-        *group,
-        F.col("items").alias("itemset"),
-        F.col("items")[0].alias("anchor"),
-        F.col("n_baskets").alias("count"),
-    )
-    mined = dealt.groupBy(*by, "shard").applyInArrow(
-        lambda shard: miner.mine(shard, keep=group), found.schema.toNullable()
+    numbered = baskets.select(*by, "items", F.monotonically_increasing_id().alias("row"))
+    # A group's shards have consecutive numbers, which places them in different tasks.
+    first_shard = F.pmod(F.xxhash64(F.lit(0), *by), 2**30)
+    shard = (first_shard + F.pmod(F.xxhash64("row"), "shards")).cast("int").alias("shard")
+    dealt = join_totals(numbered, sizes, by).select(*group, shard, "items")
+
+    items = dealt.schema["items"].dataType
+    schema = dealt.select(*group).schema.toNullable()
+    schema = schema.add("itemset", items.toNullable()).add("anchor", items.elementType)
+    mined = (
+        dealt.repartitionById(shuffle_tasks(baskets.sparkSession), "shard")
+        .groupBy("shard", *by)
+        .applyInArrow(lambda rows: miner.mine(rows, keep=group), schema.add("count", "long"))
     )
     in_all_shards = F.count("*") == F.col("shards")
     return mined.groupBy(*group, "itemset").agg(

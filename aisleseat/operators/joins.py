@@ -13,6 +13,11 @@ BROADCAST_SETTING = "spark.aisleseat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be held in one place, or copied to every executor."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -53,7 +58,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     There are fewer such keys than tasks, which bounds both the list of them and the number of
     extra copies of lookup keys.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     uses = materialize(rows.groupBy(*on).agg(F.count("*").alias("_uses")))
     share = F.col("_uses") / uses.agg(F.sum("_uses")).scalar()
     ways = uses.select(*on, F.ceil(share * tasks).cast("int").alias("_ways"))

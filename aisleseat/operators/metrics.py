@@ -93,7 +93,8 @@ def measure_list(counts: DataFrame) -> DataFrame:
     per_class = class_metrics(counts).unpivot("label", CLASS_MEASURES, "metric", "value")
     summary = summary_metrics(counts).where(F.col("n") > 0)
     overall = summary.unpivot([], OVERALL_MEASURES, "metric", "value")
-    return per_class.unionByName(overall, allowMissingColumns=True).select("metric", "label", "value")
+    measures = per_class.unionByName(overall, allowMissingColumns=True)
+    return measures.select("metric", "label", "value")
 
 
 def chance_corrected_agreement(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -68,13 +68,18 @@ def number_rows(
     ranges = Ranges(order, within)
     ordered = ranges.partition(rows).sortWithinPartitions(*within, *order)
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
-    spans = placed.groupBy(*ranges.key).agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    spans = placed.groupBy(*ranges.key).agg(
+        F.count("*").alias("size"), F.min("_place").alias("first")
+    )
 
     key = F.struct(*ranges.key).alias("_key")
     shifts = spans.select(key, (ranges.sum_before("size") - F.col("first")).alias("_shift"))
     keyed = placed.select("*", key)
-    # Without groups there is just one shift per partition.
-    shifted = join_lookup(keyed, shifts, ["_key"]) if within else keyed.join(F.broadcast(shifts), "_key")
+    if within:
+        shifted = join_lookup(keyed, shifts, ["_key"])
+    else:
+        # Without groups there is just one shift per partition.
+        shifted = keyed.join(F.broadcast(shifts), "_key")
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift") + start).alias(name))
 
 
@@ -86,7 +91,7 @@ def running_totals(rows: DataFrame, totals: Mapping[str, str], order: Order) ->
     ranges = Ranges(order)
     ranged = materialize(ranges.partition(rows))
     sums = ranged.groupBy(*ranges.key).agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-    one_per_partition = sums.select(*ranges.key, *(ranges.sum_before(name).alias(name) for name in totals))
+    one_per_partition = sums.withColumns({name: ranges.sum_before(name) for name in totals})
     return ranged.join(F.broadcast(one_per_partition), ranges.key).select(
         *rows.columns,
         *((F.col(name) + ranges.sum_within(of)).alias(name) for name, of in totals.items()),

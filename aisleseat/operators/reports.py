@@ -55,12 +55,13 @@ def classification_report(matrix: DataFrame) -> DataFrame:
     cells = F.sort_array(F.collect_list(F.struct("prediction", "n")))["n"]
     matrix_rows = matrix.groupBy("label").agg(joined(cells, " ").alias("cells"))
     place = F.array_position(F.lit(list(_MEASURE_LINES)), F.col("metric")).cast("int") - 1
+    measures = measure_list(matrix).withColumn("place", place)
     wording = F.lit(list(_MEASURE_LINES.values()))[F.col("place")]
     measure_line = F.printf(wording, six_decimals("value"), "label")
     return concat_sections(
         section(matrix.limit(1), [F.lit("Confusion Matrix:")]),
         section(matrix_rows, [F.col("cells")], ["label"]),
-        section(measure_list(matrix).withColumn("place", place), [measure_line], ["place", "label"]),
+        section(measures, [measure_line], ["place", "label"]),
     )
 
 

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleseat.operators.baskets import baskets_holding
-from aisleseat.operators.itemsets import leave_one_out
+from aisleseat.operators.itemsets import MIN_SUPPORT, frequent_itemsets, leave_one_out
 from aisleseat.operators.joins import join_totals
 from aisleseat.operators.ordering import top_rows
+from aisleseat.operators.staging import materialize
 
 MIN_CONFIDENCE = 0.3
 
 _BITS_IN_MASK = 63
 
+# Sets a class apart from the words and terms next to it, none of which holds a space.
+_CLASS_MARK = "class "
+
 
 def association_rules(
     itemsets: DataFrame, min_confidence: float = MIN_CONFIDENCE, by: Sequence[str] = ()
@@ -49,6 +53,24 @@ def association_rules(
     )
 
 
+def class_rules(
+    rows: DataFrame,
+    label: str,
+    min_support: float = MIN_SUPPORT,
+    min_count: int = 1,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """The rules from sets of the rows' string ``items`` to the class that is named in ``label``.
+
+    The class is mined as one more item of its row.
+    """
+    items = F.array_append(F.array_distinct("items"), F.concat(F.lit(_CLASS_MARK), label))
+    baskets = materialize(rows.select(items.alias("items")))
+    found = association_rules(frequent_itemsets(baskets, min_support, min_count), min_confidence)
+    name = F.substr("consequent", F.lit(len(_CLASS_MARK) + 1))
+    return found.where(F.col("consequent").startswith(_CLASS_MARK)).withColumn(label, name)
+
+
 def top_rules(rules: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most confident rules, with their ``rank``."""
     return top_rows(rules, n, [F.desc("confidence"), "antecedent", "consequent"])
@@ -85,7 +107,7 @@ def firing_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def recommend(baskets: DataFrame, rules: DataFrame, order: str = "order_id") -> DataFrame:
-    """Per order and suggested ``consequent``: ``n_rules``, the best ``confidence`` and a ``rank``."""
+    """Per order and suggested ``consequent``: ``n_rules``, best ``confidence`` and ``rank``."""
     suggestions = (
         firing_rules(baskets, rules)
         .groupBy(order, "consequent")
@@ -96,7 +118,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, order: str = "order_id") ->
 
 
 def check_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Add how stored rules fare on other baskets: ``test_matches``, ``test_hits`` and their ratio."""
+    """Add how stored rules fare on other baskets: ``test_matches``, ``test_hits``, their ratio."""
     outcomes = (
         baskets_holding(baskets, rules.select("antecedent", "consequent", "anchor"), "antecedent")
         .groupBy("antecedent", "consequent")

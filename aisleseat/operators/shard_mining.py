@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 # Lets executors run this module's functions without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_BATCH = 100_000
+
 
 @dataclass(frozen=True)
 class ShardMiner:
@@ -25,7 +27,7 @@ class ShardMiner:
     min_count: int
 
     def mine(self, shard: pa.Table, keep: Sequence[str]) -> pa.Table:
-        """Per ``itemset`` its rarest item, ``anchor``, and its ``count``, after the columns kept."""
+        """The columns to keep, and per ``itemset`` its rarest item, ``anchor``, and ``count``."""
         overall = shard["n_baskets"][0].as_py()
         needed_overall = max(math.ceil(Fraction(str(self.min_support)) * overall), self.min_count)
         needed = math.ceil(Fraction(needed_overall * len(shard), overall))
@@ -54,7 +56,7 @@ class ShardMiner:
 
 def count_partners(
     baskets: pa.ListArray, stripe: int, stripes: int, min_together: int, top: int | None
-) -> pa.Table:
+) -> Iterator[pa.RecordBatch]:
     """For each ``item`` of the stripe, the baskets it is in ``together`` with each ``partner``."""
     items = baskets.flatten().to_numpy()
     own = np.flatnonzero(items % stripes == stripe)
@@ -62,14 +64,17 @@ def count_partners(
     anchors, starts = np.unique(items[own], return_index=True)
     holders = np.split(pc.list_parent_indices(baskets).to_numpy()[own], starts[1:])
 
-    found = []
+    found, pending = [], 0
     for item, rows in zip(anchors, holders):
         partners, together = np.unique(baskets.take(rows).flatten(), return_counts=True)
         kept = np.flatnonzero((partners != item) & (together >= min_together))
         if top is not None:
             kept = kept[np.argsort(-together[kept], kind="stable")[:top]]
         found.append(np.stack([np.full(len(kept), item), partners[kept], together[kept]]))
-    return pa.table(list(np.hstack(found)), names=["item", "partner", "together"])
+        pending += len(kept)
+        if pending >= _ROWS_PER_BATCH or item == anchors[-1]:
+            yield pa.record_batch(list(np.hstack(found)), names=["item", "partner", "together"])
+            found, pending = [], 0
 
 
 def _grow(

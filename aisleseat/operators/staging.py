@@ -71,7 +71,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few local rows, such as a model's parameters, as a DataFrame that needs no Python worker."""
+    """A few local rows, such as model parameters, as a DataFrame that needs no Python worker."""
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleseat.operators.itemsets import count_itemsets
@@ -23,9 +23,9 @@ def select_topic_settings(
     iterations: Sequence[int],
     settings: TopicSettings = FOCUSED_TOPICS,
 ) -> DataFrame:
-    """The held-out ``perplexity`` per number of ``topics`` and ``iterations``; lowest is ``chosen``.
+    """The held-out ``perplexity`` for each number of ``topics`` and ``iterations``.
 
-    A longer fit carries on from the shorter one instead of starting again.
+    The lowest is ``chosen``. A longer fit carries on from the shorter one.
     """
 
     def trials(n_topics: int) -> DataFrame:
@@ -96,11 +96,10 @@ def topic_similarities(model: TopicModel, first: str, second: str) -> DataFrame:
             F.max(F.when(F.col("corpus") == second, roots)).alias("second"),
         )
     )
-    by_topic = by_term.select(F.posexplode("first").alias("topic", "root"), "second").groupBy("topic")
+    cells = by_term.select(F.posexplode("first").alias("topic", "root"), "second")
     overlaps = (F.zeroifnull(F.sum(F.col("root") * F.col("second")[other])) for other in numbers)
-    return by_topic.agg(F.array(*overlaps).alias("overlaps")).select(
-        "topic", F.posexplode("overlaps").alias("other_topic", "similarity")
-    )
+    by_topic = cells.groupBy("topic").agg(F.array(*overlaps).alias("overlaps"))
+    return by_topic.select("topic", F.posexplode("overlaps").alias("other_topic", "similarity"))
 
 
 def match_topics(
@@ -111,35 +110,35 @@ def match_topics(
     A subject ``is_shared`` if two topics are each other's closest and similar enough. Otherwise it
     belongs to one corpus. The windows see one row per pair of topics.
     """
-
-    def is_closest(topic: str, other: str):
-        closest_first = Window.partitionBy(topic).orderBy(F.desc("similarity"), other)
-        return F.row_number().over(closest_first) == 1
-
-    def view(corpus: str, topic: str, other_corpus: str, other: str) -> DataFrame:
-        return pairs.where(f"closest_to_{topic}").select(
+    pairs = materialize(topic_similarities(model, first, second))
+    both_ways = union_all(
+        pairs.select(
             F.lit(corpus).alias("corpus"),
             F.col(topic).alias("topic"),
-            F.lit(other_corpus).alias("match_corpus"),
-            F.col(other).alias("match_topic"),
+            F.lit(match_corpus).alias("match_corpus"),
+            F.col(match_topic).alias("match_topic"),
             "similarity",
-            (mutual & (F.col("similarity") >= min_similarity)).alias("is_shared"),
         )
-
-    closest = {
-        "closest_to_topic": is_closest("topic", "other_topic"),
-        "closest_to_other_topic": is_closest("other_topic", "topic"),
-    }
-    pairs = materialize(topic_similarities(model, first, second).withColumns(closest))
-    mutual = F.col("closest_to_topic") & F.col("closest_to_other_topic")
+        for corpus, topic, match_corpus, match_topic in [
+            (first, "topic", second, "other_topic"),
+            (second, "other_topic", first, "topic"),
+        ]
+    )
+    is_shared = _is_closest("match_topic", "topic") & (F.col("similarity") >= min_similarity)
+    marks = {"is_match": _is_closest("topic", "match_topic"), "is_shared": is_shared}
     labels = materialize(model.topic_labels())
     match_labels = labels.toDF("match_corpus", "match_topic", "match_terms")
     return (
-        view(first, "topic", second, "other_topic")
-        .unionByName(view(second, "other_topic", first, "topic"))
+        both_ways.withColumns(marks)
+        .where("is_match")
         .join(labels, ["corpus", "topic"])
         .join(match_labels, ["match_corpus", "match_topic"])
         .select(
             "corpus", "topic", "top_terms", "match_topic", "match_terms", "similarity", "is_shared"
         )
     )
+
+
+def _is_closest(to_topic: str, among: str) -> Column:
+    closest_first = Window.partitionBy("corpus", to_topic).orderBy(F.desc("similarity"), among)
+    return F.row_number().over(closest_first) == 1

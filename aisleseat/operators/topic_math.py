@@ -21,6 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALL_TERMS = ""
 
+_BLOCK_BYTES = 16 * 2**20
+
 # Documents are worked off in runs of about this many occurrences, which stay in the CPU's cache.
 _RUN_LENGTH = 8192
 
@@ -99,7 +101,7 @@ class BlockMath:
             mixture = np.ones((self.topics, len(rows)))
             for _ in range(self.document_passes):
                 shares = likelihood * np.repeat(mixture, lengths[rows], axis=1)
-                shares /= shares.sum(axis=0)
+                shares *= 1 / shares.sum(axis=0)
                 mixture = np.add.reduceat(shares, starts[rows] - first, axis=1)
                 mixture += self.document_prior - 1
             yield rows, occurrences, shares, mixture
@@ -109,9 +111,9 @@ def blocks_of(
     batches: Iterable[pa.RecordBatch], model: pa.Table
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut batches of documents into blocks, each with the model's row numbers for its corpus."""
-    for batch in batches:
-        for corpus in pc.unique(batch["corpus"]):
-            block = pa.table(batch.filter(pc.equal(batch["corpus"], corpus)))
+    for documents in _gathered(batches):
+        for corpus in pc.unique(documents["corpus"]):
+            block = documents.filter(pc.equal(documents["corpus"], corpus))
             yield block, np.flatnonzero(pc.equal(model["corpus"], corpus))
 
 
@@ -122,8 +124,23 @@ def with_counts(model: pa.Table, counts: np.ndarray) -> pa.Table:
 
 def rows_in(model: pa.Table, part: pa.Table) -> np.ndarray:
     """Where the corpus and term of each row of ``part`` lie in ``model``."""
-    keys = [pc.binary_join_element_wise(rows["corpus"], rows["term"], " ") for rows in (part, model)]
-    return pc.index_in(*keys).to_numpy()
+    wanted, known = (
+        pc.binary_join_element_wise(rows["corpus"], rows["term"], " ") for rows in (part, model)
+    )
+    return pc.index_in(wanted, known).to_numpy()
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join up small batches, since part of the work on a block goes by the size of the model."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
 
 
 def _totals_row(model: pa.Table) -> int:

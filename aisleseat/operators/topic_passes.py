@@ -36,7 +36,8 @@ _BLOCK = ["corpus", *_PLACE]
 
 def corpus_totals(counts: DataFrame, topics: int) -> DataFrame:
     """Per corpus: the ``counts`` of all its terms together, and its ``vocabulary_size``."""
-    return counts.groupBy("corpus").agg(_summed_counts(topics), F.count("*").alias("vocabulary_size"))
+    size = F.count("*").alias("vocabulary_size")
+    return counts.groupBy("corpus").agg(_summed_counts(topics), size)
 
 
 def state_of(counts: DataFrame, topics: int) -> Measured:
@@ -119,7 +120,8 @@ def _count_by_broadcast(documents: DataFrame, state: pa.Table, math: BlockMath)
 
     partials = documents.mapInArrow(count, "counts binary").toArrow()["counts"]
     shared.destroy()
-    return sum((np.frombuffer(part.as_buffer()).reshape(shape) for part in partials), np.zeros(shape))
+    matrices = (np.frombuffer(partial.as_buffer()).reshape(shape) for partial in partials)
+    return sum(matrices, np.zeros(shape))
 
 
 class _JoinedBlocks:
@@ -139,7 +141,9 @@ class _JoinedBlocks:
         needed = self._documents.withColumn("terms", F.array_append(F.concat(*lists), ALL_TERMS))
         self._terms = materialize(term_occurrences(needed, _BLOCK).distinct())
 
-    def apply(self, state: DataFrame, function: BlockFunction, schema: StructType | str) -> DataFrame:
+    def apply(
+        self, state: DataFrame, function: BlockFunction, schema: StructType | str
+    ) -> DataFrame:
         def on_block(documents: pa.Table, model: pa.Table) -> pa.Table:
             return function(documents.drop_columns(_PLACE), model.drop_columns(_PLACE))
 

@@ -201,12 +201,11 @@ def _random_start(documents: DataFrame, settings: TopicSettings) -> DataFrame:
     Draws per occurrence would even out in a large corpus and leave all topics the same.
     """
     vocabulary = term_counts(documents, ["corpus"])
-    draws = F.transform(
-        F.sequence(F.lit(1), F.lit(settings.topics)),
-        lambda topic: keyed_draw(F.struct("term", topic), "topics", settings.seed) + 0.5,
-    )
-    drawn = vocabulary.withColumn("draws", draws).withColumn(
-        "scale", F.col("freq") / F.aggregate("draws", F.lit(0.0), lambda a, b: a + b)
-    )
-    counts = F.transform("draws", lambda draw: draw * F.col("scale"))
-    return drawn.select("corpus", "term", "freq", counts.alias("counts"))
+    draws = {
+        f"draw_{topic}": keyed_draw("term", f"topic {topic}", settings.seed) + 0.5
+        for topic in range(settings.topics)
+    }
+    scale = F.col("freq") / sum(map(F.col, draws))
+    counts = F.array(*(F.col(draw) * F.col("scale") for draw in draws)).alias("counts")
+    drawn = vocabulary.withColumns(draws).withColumn("scale", scale)
+    return drawn.select("corpus", "term", "freq", counts)

@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of the standard tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write
-tables or models do so in a work folder that lasts as long as the application; to keep the output,
-call the job or operator behind them with a path of your own.
+tables, models or reports also take a folder ``store`` to keep them in. Without one they write to a
+work folder that lasts as long as the application.
 
 Where plain SQL can state a query's result, a module named ``*_sql`` beside it does so for DuckDB,
 and the tests compare the two.

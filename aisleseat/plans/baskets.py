@@ -14,8 +14,7 @@ from aisleseat.functions.text import topic_terms
 from aisleseat.functions.times import month_label
 from aisleseat.operators import itemsets, rules
 from aisleseat.operators.baskets import basket_items, build_baskets
-from aisleseat.operators.components import connected_components
-from aisleseat.operators.cooccurrence import pair_counts, with_lift
+from aisleseat.operators.cooccurrence import item_families, pair_counts, with_lift
 from aisleseat.operators.joins import join_lookup
 from aisleseat.operators.staging import materialize
 from aisleseat.plans import inputs
@@ -29,9 +28,6 @@ MIN_FAMILY_LIFT = 20
 SWEEP_SUPPORTS = (0.002, 0.005, 0.01, 0.02)
 SWEEP_CONFIDENCES = (0.1, 0.3, 0.5, 0.7)
 
-# Sets a class apart from the terms in the same basket, since terms are made of letters only.
-_CLASS_MARK = "="
-
 
 def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the lines of each order into one basket."""
@@ -44,7 +40,7 @@ def order_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every set of products that is frequently bought together."""
-    frequent = itemsets.frequent_itemsets(inputs.stored_baskets(spark, data_dir))
+    frequent = _frequent_products(spark, data_dir)
     return frequent.select(
         joined("itemset").alias("itemset"), F.size("itemset").alias("n_products"), "freq", "support"
     )
@@ -52,19 +48,19 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every product rule that is frequent and confident enough, with its lift."""
-    found = rules.association_rules(itemsets.frequent_itemsets(inputs.stored_baskets(spark, data_dir)))
+    found = rules.association_rules(_frequent_products(spark, data_dir))
     return _printed(found, "freq", "support", "confidence", "lift")
 
 
 def nonredundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep only the rules that predict better than every simpler rule for the same product."""
-    found = rules.productive_rules(itemsets.frequent_itemsets(inputs.stored_baskets(spark, data_dir)))
+    found = rules.productive_rules(_frequent_products(spark, data_dir))
     return _printed(found, "freq", "confidence", "simpler_confidence")
 
 
 def named_product_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the largest frequent itemsets with product names, as candidates for bundles."""
-    frequent = itemsets.frequent_itemsets(inputs.stored_baskets(spark, data_dir))
+    frequent = _frequent_products(spark, data_dir)
     bundles = itemsets.maximal_itemsets(frequent).where(F.size("itemset") > 1)
     members = bundles.withColumn("product_id", F.explode("itemset")).join(
         read_table(spark, data_dir, "product_catalog"), "product_id", "left"
@@ -109,20 +105,8 @@ def product_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the products that are tied together, directly or through others, by a high lift."""
     baskets = inputs.stored_baskets(spark, data_dir)
-    products = itemsets.item_counts(baskets)
-    pairs = with_lift(pair_counts(baskets, min_together=MIN_EVIDENCE), products)
-    links = materialize(pairs.where(F.col("lift") >= MIN_FAMILY_LIFT).select("item", "partner"))
-
-    members = connected_components(links, "item", "partner").withColumnRenamed("node", "item")
-    sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    degrees = links.groupBy("item").agg(F.count("*").alias("degree"))
-    linked = join_lookup(members, sizes, ["component"]).join(degrees, "item")
-    return products.join(linked, "item", "left").select(
-        F.col("item").alias("product_id"),
-        F.coalesce("component", "item").alias("family_id"),
-        F.coalesce("size", F.lit(1)).alias("family_size"),
-        F.zeroifnull("degree").alias("n_links"),
-    )
+    families = item_families(baskets, MIN_EVIDENCE, MIN_FAMILY_LIFT)
+    return families.withColumnRenamed("item", "product_id")
 
 
 def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,17 +159,14 @@ def monthly_itemset_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_sentiment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine posts like baskets, to find the combinations of terms that signal each sentiment."""
-    label = F.concat(F.lit(_CLASS_MARK), SENTIMENT)
-    items = F.array_append(F.array_distinct(topic_terms("text")), label)
-    baskets = materialize(inputs.labelled_texts(spark, data_dir).select(items.alias("items")))
-    found = rules.association_rules(itemsets.frequent_itemsets(baskets, min_count=MIN_EVIDENCE))
-    return found.where(F.col("consequent").startswith(_CLASS_MARK)).select(
-        joined("antecedent", " ").alias("terms"),
-        F.substr("consequent", F.lit(len(_CLASS_MARK) + 1)).alias(SENTIMENT),
-        "freq",
-        "confidence",
-        "lift",
-    )
+    posts = inputs.labelled_texts(spark, data_dir).withColumn("items", topic_terms("text"))
+    found = rules.class_rules(posts, SENTIMENT, min_count=MIN_EVIDENCE)
+    terms = joined("antecedent", " ").alias("terms")
+    return found.select(terms, SENTIMENT, "freq", "confidence", "lift")
+
+
+def _frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return itemsets.frequent_itemsets(inputs.stored_baskets(spark, data_dir))
 
 
 def _monthly_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

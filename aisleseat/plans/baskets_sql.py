@@ -44,12 +44,14 @@ GROUP BY members, freq"""
 
 _FIRING = """
 firing AS (
-    SELECT basket, rules.* FROM rules JOIN held USING (grp, members) JOIN baskets USING (grp, basket)
+    SELECT basket, rules.*
+    FROM rules JOIN held USING (grp, members) JOIN baskets USING (grp, basket)
     WHERE NOT list_contains(items, consequent))"""
 
 BASKET_RECOMMENDATIONS = f"""
 WITH RECURSIVE {mining()}, {_FIRING}
-SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY confidence DESC, product_id)::INT AS rank
+SELECT *,
+       row_number() OVER (PARTITION BY order_id ORDER BY confidence DESC, product_id)::INT AS rank
 FROM (SELECT basket AS order_id, consequent AS product_id, count(*) AS n_rules,
              max(confidence) AS confidence
       FROM firing WHERE confidence >= 0.3 GROUP BY basket, consequent)"""

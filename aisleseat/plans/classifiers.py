@@ -32,7 +32,7 @@ from aisleseat.operators.tuning import cross_validate
 from aisleseat.operators.vocabulary import term_counts
 from aisleseat.plans import inputs
 from aisleseat.plans.inputs import SENTIMENT
-from aisleseat.sources.storage import new_work_dir
+from aisleseat.sources.storage import store_or_work_dir
 
 # The solver stops at its tolerance long before this many iterations.
 CONVERGED = Logistic(iterations=500)
@@ -125,7 +125,8 @@ def classifier_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame
     """Test whether the classifier holds up over time: train on the past, score the next month."""
     month = month_label(utc_time(F.col("tweet_created")))
     posts = inputs.labelled_texts(spark, data_dir).withColumn("test_month", month)
-    return backtest(prepare_examples(posts, SENTIMENT, keep=["test_month"]), Logistic(), "test_month")
+    examples = prepare_examples(posts, SENTIMENT, keep=["test_month"])
+    return backtest(examples, Logistic(), "test_month")
 
 
 def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,9 +145,11 @@ def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.where(contradicted).select(*keep, SENTIMENT, "prediction", "probability")
 
 
-def score_incoming_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_incoming_posts(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Train and store the classifier, then label every post of the feed with the stored model."""
-    folder = new_work_dir(spark, "scoring")
+    folder = store_or_work_dir(spark, store)
     train_sentiment_classifier(spark, data_dir).save(spark, f"{folder}/classifier")
     classifier = TextClassifier.load(spark, f"{folder}/classifier")
     chances = (
@@ -154,7 +157,8 @@ def score_incoming_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, name in enumerate(classifier.classes)
     )
     scored = classifier.classify(inputs.incoming_wordings(spark, data_dir))
-    return write_table(scored.select("tweet_id", "text", "prediction", *chances), f"{folder}/scored")
+    table = scored.select("tweet_id", "text", "prediction", *chances)
+    return write_table(table, f"{folder}/scored")
 
 
 def predicted_airline_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,8 +202,7 @@ def _predictions(posts: DataFrame, label: str, holdout: Holdout, learner: Learne
 
 def _grid_search(posts: DataFrame, job: SentimentJob, metric: str) -> DataFrame:
     scores = cross_validate(job.examples(posts).train, job.search).scores
-    per_fold = (
-        F.col("fold_scores")[fold].alias(f"{metric}_fold_{fold}") for fold in range(job.holdout.folds)
-    )
+    folds = range(job.holdout.folds)
+    per_fold = (F.col("fold_scores")[fold].alias(f"{metric}_fold_{fold}") for fold in folds)
     mean = F.col("mean_score").alias(f"mean_{metric}")
     return scores.select(*job.search.varied, *per_fold, mean, "chosen")

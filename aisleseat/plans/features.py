@@ -108,7 +108,8 @@ def hash_bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each post, with all its repeats, to training and test sets and folds, repeatably."""
-    linear, tree = (replace(job.holdout, key="tweet_id") for job in (LINEAR_SENTIMENT, TREE_SENTIMENT))
+    linear = replace(LINEAR_SENTIMENT.holdout, key="tweet_id")
+    tree = replace(TREE_SENTIMENT.holdout, key="tweet_id")
     ids = inputs.posts(spark, data_dir).groupBy("tweet_id").agg(F.count("*").alias("row_count"))
     return ids.withColumns(
         {"linear_split": linear.split(), "tree_split": tree.split(), "fold": linear.fold()}

@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aisleseat.functions import csv_text
 from aisleseat.functions.arrays import joined
 from aisleseat.jobs.itemset_store import ItemsetStore
 from aisleseat.jobs.post_archive import PostArchive
+from aisleseat.operators.export_checks import audit_post_files, infer_column_types
 from aisleseat.operators.staging import union_all
-from aisleseat.sources.exports import (
-    has_post_header,
-    parse_order_files,
-    parse_post_files,
-    write_load,
-)
-from aisleseat.sources.storage import new_work_dir
-from aisleseat.sources.tables import LABELLED_POSTS, ORDER_LINES, read_table, spread
+from aisleseat.sources.exports import parse_order_files, parse_post_files, write_load
+from aisleseat.sources.storage import store_or_work_dir
+from aisleseat.sources.tables import LABELLED_POSTS, ORDER_LINES, read_table
 
 
-def post_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_csv_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Load the post exports into a typed table, with bad files and records in quarantine."""
     records = parse_post_files(read_table(spark, data_dir, "post_files"))
-    load = write_load(records, f"{new_work_dir(spark, 'post-load')}/posts")
+    load = write_load(records, store_or_work_dir(spark, store))
     return load.accepted.select("file_id", *LABELLED_POSTS.names)
 
 
-def order_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the order exports into a typed table, and give the status of every line."""
+def order_csv_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
+    """Load the order exports into a typed table and a quarantine, and give each line's status."""
     records = parse_order_files(read_table(spark, data_dir, "order_files"))
-    load = write_load(records, f"{new_work_dir(spark, 'order-load')}/lines")
+    load = write_load(records, store_or_work_dir(spark, store))
     after_header = load.records.where(F.col("record_no") > 1)
     return after_header.select(
         "file_id", F.col("record_no").alias("line_no"), "status", *ORDER_LINES.names
@@ -39,61 +34,32 @@ def order_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_csv_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each post export: its header, its broken or multi-line records, and if it is a copy."""
-    files = read_table(spark, data_dir, "post_files")
-    records = _records(files, has_post_header("csv_text").alias("header_ok"))
-    later = F.col("position") > 0
-    sound = _is_sound(F.lit(len(LABELLED_POSTS)))
-    text = F.get("fields", LABELLED_POSTS.names.index("text"))
-    audit = records.groupBy("file_id", "header_ok").agg(
-        F.count_if(later).alias("records"),
-        F.count_if(later & ~sound).alias("malformed"),
-        F.count_if(later & sound & F.col("raw").contains("\n")).alias("multiline"),
-        F.count_if(later & sound & (text == "")).alias("no_text"),
-    )
-    originals = files.groupBy(F.sha2("csv_text", 256)).agg(F.min("file_id").alias("original"))
-    marked = audit.join(originals, F.col("file_id") == F.col("original"), "left")
-    return marked.select(*audit.columns, F.col("original").isNull().alias("resent"))
+    return audit_post_files(read_table(spark, data_dir, "post_files"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the names and types of each post export's columns, to show where a schema drifts."""
-    width = F.size(csv_text.split_fields(csv_text.first_record("csv_text"))).alias("width")
-    records = _records(read_table(spark, data_dir, "post_files"), width)
-    is_header = F.col("position") == 0
-    counted = F.when(is_header | _is_sound(F.col("width")), F.col("fields"))
-    values = records.select("file_id", "position", F.posexplode(counted).alias("column", "value"))
-
-    fitting_type = F.when(~is_header, csv_text.narrowest_type(F.col("value")))
-    columns = (
-        values.withColumn("type", fitting_type)
-        .groupBy("file_id", "column", F.when(is_header, F.col("value")).alias("name"))
-        .agg(F.max("type").alias("type"), F.count("type").alias("filled"))
-    )
-    type_name = F.get(F.lit(list(csv_text.INFERRED_TYPES)), F.max("type"))
-    return columns.groupBy("file_id", (F.col("column") + 1).alias("column_no")).agg(
-        F.max("name").alias("column_name"),
-        F.coalesce(type_name, F.lit("string")).alias("inferred_type"),
-        F.sum("filled").alias("filled"),
-    )
+    return infer_column_types(read_table(spark, data_dir, "post_files"))
 
 
 def daily_export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day what became of the records of both kinds of export, to spot a failing sender."""
+    """Count per day what became of the records of either kind of export, to spot a bad sender."""
     parsers = {"post_files": parse_post_files, "order_files": parse_order_files}
+    day = F.col("landed_at").cast("date").alias("landed_on")
     records = union_all(
-        parse(read_table(spark, data_dir, table)).select(
-            F.lit(table).alias("export"), F.col("landed_at").cast("date").alias("landed_on"), "status"
-        )
-        for table, parse in parsers.items()
+        parse(read_table(spark, data_dir, name)).select(F.lit(name).alias("export"), day, "status")
+        for name, parse in parsers.items()
     )
     counts = records.groupBy(*records.columns).agg(F.count("*").alias("records"))
     all_of_day = F.sum("records").over(Window.partitionBy("export", "landed_on"))
     return counts.withColumn("share", F.col("records") / all_of_day)
 
 
-def post_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_archive_upsert(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Merge new and re-judged posts from the exports into the archive, one row per post."""
-    archive = PostArchive(spark, new_work_dir(spark, "post-archive"))
+    archive = PostArchive(spark, store_or_work_dir(spark, store))
     archive.seed(read_table(spark, data_dir, "airline_posts"))
     archive.apply(read_table(spark, data_dir, "post_files"))
     return archive.read().select(
@@ -107,21 +73,11 @@ def post_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_itemsets(
+    spark: SparkSession, data_dir: str, *, store: str | None = None, delivery: int = 1
+) -> DataFrame:
     """Add the order exports to the stored baskets, and show which itemsets entered or left."""
-    store = ItemsetStore(spark, new_work_dir(spark, "itemset-store"))
-    store.seed(read_table(spark, data_dir, "order_lines"))
-    changes = store.apply(read_table(spark, data_dir, "order_files"), delivery=1)
+    itemsets = ItemsetStore(spark, store_or_work_dir(spark, store))
+    itemsets.seed(read_table(spark, data_dir, "order_lines"))
+    changes = itemsets.apply(read_table(spark, data_dir, "order_files"), delivery)
     return changes.withColumn("itemset", joined("itemset"))
-
-
-def _records(files: DataFrame, about_file: Column) -> DataFrame:
-    """Every ``raw`` record with its ``position`` and ``fields``. An empty file has one null row."""
-    described = files.select("file_id", "csv_text", about_file)
-    pieces = F.posexplode_outer(csv_text.split_records("csv_text")).alias("position", "raw")
-    records = spread(described.select("*", pieces).drop("csv_text"))
-    return records.withColumn("fields", csv_text.split_fields("raw"))
-
-
-def _is_sound(width: Column) -> Column:
-    return (F.size("fields") == width) & ~csv_text.has_unclosed_quote(F.col("raw"))

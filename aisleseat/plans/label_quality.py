@@ -20,7 +20,7 @@ from aisleseat.operators.reports import classification_report
 from aisleseat.operators.roc import roc_auc, roc_curve
 from aisleseat.operators.staging import materialize
 from aisleseat.plans.inputs import SCOPE, SENTIMENT, in_scopes, with_overall_row
-from aisleseat.sources.storage import new_work_dir
+from aisleseat.sources.storage import store_or_work_dir
 from aisleseat.sources.tables import read_table
 from aisleseat.sources.text_files import write_report
 
@@ -38,12 +38,12 @@ def gold_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the crowd class by class, on sentiments and on complaint reasons."""
-    judgements = (
-        F.struct(F.lit(task).alias("task"), F.col(truth).alias("truth"), F.col(guess).alias("guess"))
+    pairs = [
+        F.struct(F.col(truth).alias("truth"), F.col(guess).alias("guess")).alias(task)
         for task, (truth, guess) in TASKS.items()
-    )
-    judged = read_table(spark, data_dir, "airline_posts").select(F.inline(F.array(*judgements)))
-    return class_metrics(confusion_counts(judged, "truth", "guess", ["task"]), ["task"])
+    ]
+    judged = read_table(spark, data_dir, "airline_posts").unpivot([], pairs, "task", "pair")
+    return class_metrics(confusion_counts(judged, "pair.truth", "pair.guess", ["task"]), ["task"])
 
 
 def gold_summary_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +59,13 @@ def gold_agreement_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return chance_corrected_agreement(confusion_counts(posts, GOLD, SENTIMENT, SCOPE), SCOPE)
 
 
-def gold_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_classification_report(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Write the classifiers' text report for the crowd's labels, and return its lines."""
     matrix = materialize(gold_confusion_matrix(spark, data_dir))
     lines = materialize(classification_report(matrix))
-    write_report(lines, f"{new_work_dir(spark, 'label-quality')}/report")
+    write_report(lines, store_or_work_dir(spark, store))
     return lines
 
 
@@ -76,7 +78,8 @@ def confidence_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confidence_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the ROC curve of the crowd's confidence, to choose from where on to trust a label."""
-    return roc_curve(_judged_with_confidence(spark, data_dir), F.col("confidence"), F.col("is_right"))
+    judged = _judged_with_confidence(spark, data_dir)
+    return roc_curve(judged, F.col("confidence"), F.col("is_right"))
 
 
 def _judged_with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:

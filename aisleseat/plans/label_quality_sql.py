@@ -74,7 +74,8 @@ figures(part, label, caption, value) AS (
     FROM summary WHERE scope = 'all'),
 lines(part, label, line) AS (
     SELECT DISTINCT 1, '', 'Confusion Matrix:' FROM matrix
-    UNION ALL SELECT 2, label, string_agg(n::TEXT, ' ' ORDER BY prediction) FROM matrix GROUP BY label
+    UNION ALL SELECT 2, label, string_agg(n::TEXT, ' ' ORDER BY prediction)
+        FROM matrix GROUP BY label
     UNION ALL SELECT part, label,
         caption || coalesce(value::DECIMAL(14, 13)::DECIMAL(7, 6)::TEXT, 'NaN') FROM figures)
 SELECT row_number() OVER (ORDER BY part, label)::INT AS line_no, line FROM lines"""

@@ -20,16 +20,18 @@ from aisleseat.operators.ratings import (
     rating_rank,
     share_profile,
 )
-from aisleseat.operators.staging import write_work_table
+from aisleseat.operators.staging import write_table
 from aisleseat.operators.vocabulary import commonest_terms, distinctive_terms, term_counts
 from aisleseat.plans import inputs
 from aisleseat.plans.inputs import SENTIMENT
+from aisleseat.sources.storage import store_or_work_dir
 
 
-def post_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_ratings(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Rate every post, and store the posts with the rating in place of the sentiment label."""
     rated = rate_posts(inputs.posts(spark, data_dir))
-    write_work_table(rated.withColumn(SENTIMENT, F.col("rating")).drop("rating"), "rated-posts")
+    in_place = rated.withColumn(SENTIMENT, F.col("rating")).drop("rating")
+    write_table(in_place, store_or_work_dir(spark, store))
     return rated.select("tweet_id", "airline", SENTIMENT, "rating")
 
 
@@ -55,9 +57,9 @@ def weekly_best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the best-rated and the worst-rated airline of each week, with its mean a week before."""
     week = week_start(utc_date(F.col("tweet_created"))).alias("week_start")
     weekly = group_ratings(rate_posts(inputs.posts(spark, data_dir)), [week, "airline"])
-    week_before = Window.partitionBy("airline").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day = Window.partitionBy("airline").orderBy(F.unix_date("week_start"))
     compared = weekly.dropna(subset=["week_start", "airline"]).withColumn(
-        "previous_avg_rating", F.max("avg_rating").over(week_before)
+        "previous_avg_rating", F.max("avg_rating").over(by_day.rangeBetween(-7, -7))
     )
     return best_and_worst(compared, "airline", ["week_start"]).select(
         "week_start", "side", "airline", "rated", "avg_rating", "previous_avg_rating"

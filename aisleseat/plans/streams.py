@@ -1,7 +1,7 @@
 """The streaming jobs, each run until it has caught up with a table.
 
-These start from an empty state folder. To keep a job running, or to resume it, create it from
-``aisleseat.streaming`` on a folder of your own.
+Called again with the same ``store``, a query resumes from its checkpoint and reads only the files
+that have been added since.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aisleseat.functions.arrays import joined
 from aisleseat.plans.classifiers import train_sentiment_classifier
-from aisleseat.sources.storage import new_work_dir
+from aisleseat.sources.storage import store_or_work_dir
 from aisleseat.sources.tables import stream_table
 from aisleseat.streaming.daily_ratings import DailyRatings
 from aisleseat.streaming.daily_terms import DailyTopTerms
@@ -24,46 +24,58 @@ from aisleseat.streaming.sentiment_monitor import SentimentMonitor
 from aisleseat.streaming.topic_updates import TopicUpdates
 
 
-def stream_daily_airline_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_airline_ratings(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Keep each airline's daily mean rating up to date as labelled posts arrive."""
-    job = DailyRatings(spark, new_work_dir(spark, "daily-ratings"))
+    job = DailyRatings(spark, store_or_work_dir(spark, store))
     return job.catch_up(stream_table(spark, data_dir, "airline_posts"))
 
 
-def stream_daily_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_top_terms(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Track the ten leading terms per airline and day, without redeliveries and stale posts."""
-    job = DailyTopTerms(spark, new_work_dir(spark, "daily-terms"))
+    job = DailyTopTerms(spark, store_or_work_dir(spark, store))
     return job.catch_up(stream_table(spark, data_dir, "incoming_posts"))
 
 
-def stream_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_post_upsert(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Maintain the latest version of every post of the feed."""
-    job = LatestPosts(spark, new_work_dir(spark, "latest-posts"))
+    job = LatestPosts(spark, store_or_work_dir(spark, store))
     return job.catch_up(stream_table(spark, data_dir, "incoming_posts"))
 
 
-def stream_sentiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentiment_monitor(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Score the feed with a stored classifier, and keep hourly sentiment counts per airline."""
     train = partial(train_sentiment_classifier, spark, data_dir)
-    job = SentimentMonitor(spark, new_work_dir(spark, "sentiment-monitor"), train)
+    job = SentimentMonitor(spark, store_or_work_dir(spark, store), train)
     return job.catch_up(stream_table(spark, data_dir, "incoming_posts"))
 
 
-def stream_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_rules(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Keep the rules between pairs of products current as order lines arrive."""
-    job = PairRules(spark, new_work_dir(spark, "pair-rules"))
+    job = PairRules(spark, store_or_work_dir(spark, store))
     return job.catch_up(stream_table(spark, data_dir, "order_lines"))
 
 
-def stream_order_file_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_file_baskets(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Pick up order exports as they land, and merge their lines into a table of baskets."""
-    job = FileBaskets(spark, new_work_dir(spark, "file-baskets"))
+    job = FileBaskets(spark, store_or_work_dir(spark, store))
     return job.catch_up(stream_table(spark, data_dir, "order_files")).select(
         "order_id", joined("items").alias("basket"), F.size("items").alias("n_products"), "n_files"
     )
 
 
-def stream_topic_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_updates(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Update a topic model from the feed, and show week by week which terms newly lead a topic."""
-    job = TopicUpdates(spark, new_work_dir(spark, "topic-updates"))
+    job = TopicUpdates(spark, store_or_work_dir(spark, store))
     return job.catch_up(stream_table(spark, data_dir, "incoming_posts"))

@@ -12,7 +12,8 @@ STREAM_DAILY_TOP_TERMS = f"""
 WITH fresh AS (
     SELECT DISTINCT tweet_id, airline, tweet_created, text, {CREATED_AT} AS created_at
     FROM incoming_posts
-    WHERE text IS NOT NULL AND airline IS NOT NULL AND received_at <= created_at + INTERVAL 24 HOUR),
+    WHERE text IS NOT NULL AND airline IS NOT NULL
+        AND received_at <= created_at + INTERVAL 24 HOUR),
 counts AS (
     SELECT *, count(*) AS freq
     FROM (SELECT created_at::DATE AS created_on, airline, unnest({TERMS}) AS term FROM fresh)

@@ -17,18 +17,20 @@ from aisleseat.operators.ratings import (
     group_ratings,
     rate_posts,
 )
-from aisleseat.operators.staging import materialize, write_work_table
+from aisleseat.operators.staging import materialize, write_table
 from aisleseat.operators.topic_analysis import coherence, match_topics, select_topic_settings
 from aisleseat.operators.topics import BROAD_TOPICS, FOCUSED_TOPICS, TopicModel, fit_topics
 from aisleseat.plans import inputs
-from aisleseat.sources.storage import new_work_dir
+from aisleseat.sources.storage import store_or_work_dir
 
 
-def corpus_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def corpus_topic_model(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Fit one topic model over all posts, and store its complete topic-term table."""
     model = fit_topics(_one_corpus(inputs.texts(spark, data_dir)), BROAD_TOPICS)
     table = model.ranked_terms().select("topic", "term", "freq", "weight", "rank")
-    return write_work_table(table, "topic-terms")
+    return write_table(table, store_or_work_dir(spark, store))
 
 
 def post_topic_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +84,16 @@ def weekly_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incoming_post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def incoming_post_topics(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
     """Store a topic model of the archive, and place the feed's posts in it without refitting."""
-    path = f"{new_work_dir(spark, 'topics')}/model"
+    path = store_or_work_dir(spark, store)
     fit_topics(_one_corpus(inputs.texts(spark, data_dir)), FOCUSED_TOPICS).save(path)
     model = TopicModel.load(spark, path)
 
-    placed = model.assign(_one_corpus(inputs.incoming_wordings(spark, data_dir), "tweet_id", "text"))
+    feed = inputs.incoming_wordings(spark, data_dir)
+    placed = model.assign(_one_corpus(feed, "tweet_id", "text"))
     labels = model.topic_labels().select(F.col("topic").alias("top_topic"), "top_terms")
     unknown = (F.size("terms") - F.col("known_terms")).alias("unknown_terms")
     return join_lookup(placed, labels, ["top_topic"], "left").select(
@@ -104,7 +109,7 @@ def topic_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     split = Holdout(train_share=0.8, key="text").split().alias("split")
     documents = materialize(_one_corpus(inputs.texts(spark, data_dir), split))
     train, test = (documents.where(F.col("split") == name) for name in ("train", "test"))
-    return select_topic_settings(train, test, topics=(5, 10, 20), iterations=(5, 10, 15))
+    return select_topic_settings(train, test, topics=(5, 10, 20), iterations=(5, 10))
 
 
 def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:

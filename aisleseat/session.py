@@ -21,5 +21,5 @@ DEFAULT_SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and the checkpoint folder come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return builder.getOrCreate()
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

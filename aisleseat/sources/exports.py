@@ -35,7 +35,8 @@ def parse_post_files(files: DataFrame) -> DataFrame:
     The header is record 1. It appears only where it is wrong or missing, so that even an empty
     file leaves a rejected row behind.
     """
-    records = _numbered_pieces(files, csv_text.split_records("csv_text"), has_post_header("csv_text"))
+    header_ok = has_post_header("csv_text")
+    records = _numbered_pieces(files, csv_text.split_records("csv_text"), header_ok)
     return _validated(
         records.withColumn("fields", csv_text.split_fields("raw")),
         LABELLED_POSTS,

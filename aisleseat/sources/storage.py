@@ -77,3 +77,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder in shared storage that lasts as long as this application."""
     return Folder(spark, ensure_checkpoint_dir(spark)).new_temporary_child(purpose)
+
+
+def store_or_work_dir(spark: SparkSession, store: str | None) -> str:
+    """Where to write: ``store`` if one is given, or else a path in a fresh work folder."""
+    return store or f"{new_work_dir(spark, 'store')}/output"

@@ -18,7 +18,7 @@ def require_new_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_report(lines: DataFrame, path: str) -> None:
-    """Write the ``(line_no, line)`` rows of a report, in order, as one text file in a new folder."""
+    """Write a report's ``(line_no, line)`` rows, in order, as one text file in a new folder."""
     require_new_folder(lines.sparkSession, path)
     in_order = lines.repartition(1).sortWithinPartitions("line_no").select("line")
     in_order.write.mode("errorifexists").text(path)

@@ -22,7 +22,8 @@ class LatestPosts(StreamJob):
         self.posts = MergeTable(spark, f"{state_dir}/posts", _POSTS, _merge_deliveries)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumns({"deliveries": F.lit(1), "first_received_at": F.col("received_at")})
+        as_if_alone = {"deliveries": F.lit(1), "first_received_at": F.col("received_at")}
+        return stream.withColumns(as_if_alone)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.posts.upsert(_merge_deliveries(batch), batch_id)

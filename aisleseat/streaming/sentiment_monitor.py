@@ -45,7 +45,9 @@ class SentimentMonitor(StreamJob):
         posts = stream.dropna(subset=["text", "airline"]).select(
             "airline", hour_label(F.col("received_at")).alias("received_hour"), "text"
         )
-        per_class = (F.count_if(F.col("prediction") == name).alias(f"n_{name}") for name in SENTIMENTS)
+        per_class = (
+            F.count_if(F.col("prediction") == name).alias(f"n_{name}") for name in SENTIMENTS
+        )
         scored = self.classifier().classify(posts)
         return scored.groupBy(*_KEY).agg(F.count("*").alias("posts"), *per_class)
 

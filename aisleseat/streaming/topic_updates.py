@@ -68,7 +68,8 @@ class TopicUpdates(StreamJob):
             snapshots.append(model.top_terms().withColumn("week_start", F.lit(week)))
         if snapshots:
             self._models.publish(f"{batch_id:010d}-{model_week:%Y%m%d}", model.save)
-            self.history.upsert(union_all(snapshots).withColumn("batch_id", F.lit(batch_id)), batch_id)
+            leading = union_all(snapshots).withColumn("batch_id", F.lit(batch_id))
+            self.history.upsert(leading, batch_id)
 
     def result(self) -> DataFrame:
         """Each topic's leading terms as of the end of every week.
@@ -76,10 +77,10 @@ class TopicUpdates(StreamJob):
         ``is_new`` marks those that did not lead the topic after the update before.
         """
         update_no = F.dense_rank().over(Window.partitionBy("topic").orderBy("week_start"))
-        last_listed = F.lag("update_no").over(Window.partitionBy("topic", "term").orderBy("update_no"))
-        is_new = F.zeroifnull(last_listed) != F.col("update_no") - 1
-        numbered = self.history.read().withColumn("update_no", update_no)
-        return numbered.select("week_start", "topic", "rank", "term", "weight", is_new.alias("is_new"))
+        listings = Window.partitionBy("topic", "term").orderBy("update_no")
+        is_new = F.lag("update_no", default=0).over(listings) != F.col("update_no") - 1
+        marked = self.history.read().withColumn("update_no", update_no).withColumn("is_new", is_new)
+        return marked.drop("update_no", "batch_id")
 
     def latest_model(self, before: int | None = None) -> tuple[TopicModel | None, date | None]:
         """The model as of now or as of just before a batch, and the week that it has reached."""

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All posts, names and broken files are made up for the tests."""
+"""Small tables of awkward rows. All posts, names and broken files are made up for the tests."""
 
 import csv
 import io
@@ -24,7 +24,9 @@ TEXTS = [
 ]
 LABELS = ["negative"] * 6 + ["neutral", "positive"] * 3
 LABELS += [None, "", "Positive", " negative", "very positive", "3", "NaN", "1e999", "positived"]
-AIRLINES = ["Aero", "Aero", "AeroMax", "aero", "Blue", "Blue ", "Aero / Blue", "(A.*%_)", "Éclair", None]
+AIRLINES = ["Aero", "Aero", "AeroMax", "aero", "Blue", "Blue ", "Aero / Blue"]
+AIRLINES += ["(A.*%_)", "Éclair", None]
+GOLD_LABELS = ["negative", "neutral", "positive", "mixed", None]
 TIMES = [
     "2025-01-05 23:30:00 -0800",
     "2025-01-06 00:30:00 +0530",
@@ -53,7 +55,7 @@ def _posts(dice, count):
             "airline_sentiment_confidence": dice.choice(CONFIDENCES),
             "negativereason": dice.choice(REASONS),
             "airline": dice.choice(AIRLINES),
-            "airline_sentiment_gold": dice.choice(["negative", "neutral", "positive", "mixed", None]),
+            "airline_sentiment_gold": dice.choice(GOLD_LABELS),
             "name": dice.choice(["ada", "bo", "cy", None]),
             "negativereason_gold": dice.choice(REASONS),
             "retweet_count": dice.choice([0, 0, 3, None]),
@@ -175,7 +177,8 @@ def _post_files(dice):
 
 def _order_files(dice):
     lines = [f"{dice.randrange(950, 1100)},{dice.choice([10, 77, 78, ''])},1,0" for _ in range(200)]
-    broken = ["", "5", "5,6,7,8,9", ",1,1,1", "5,x,1,1", "5, 1,1,1", "-5,1,1,1", "2000,,,", '"5",1,1,1']
+    broken = ["", "5", "5,6,7,8,9", ",1,1,1", "5,x,1,1", "5, 1,1,1", "-5,1,1,1", "2000,,,"]
+    broken += ['"5",1,1,1']
     broken += [f"{2**63},1,1,1", f"5,1,{2**31},1", f"{2**63 - 1},007,{2**31 - 1},", ORDER_HEADER]
     texts = [
         "\n".join([ORDER_HEADER, *lines[:100]]) + "\n",

@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
+from itertools import product
 
 import numpy as np
 import pytest
@@ -69,7 +70,8 @@ def test_too_little_to_learn_from_is_no_error(spark, learner, labels, trained_on
     posts = spark.createDataFrame([("late", label) for label in labels], "text string, mood string")
     examples = prepare_examples(posts, "mood")
     classifier = fit_classifier(examples.where(F.col("mood") == trained_on), learner)
-    assert set(classifier.classify(posts).select("prediction", "probability").collect()) == {expected}
+    scored = classifier.classify(posts).select("prediction", "probability")
+    assert set(scored.collect()) == {expected}
 
 
 def test_no_row_is_scored_by_a_model_that_saw_it(spark):
@@ -171,7 +173,8 @@ def test_exported_nodes_describe_the_rows_that_reach_them(spark, medium_dir):
 
 def test_both_models_beat_the_majority_on_a_shared_test_set(spark, medium_dir):
     rows = classifiers.classifier_comparison_by_airline(spark, medium_dir).collect()
-    sizes = Counter(post["airline"] for post in _labelled(medium_dir) if post["airline"] is not None)
+    sizes = Counter(post["airline"] for post in _labelled(medium_dir))
+    del sizes[None]
     assert len(rows) == 3 * len(sizes)
     assert {row.airline: row.posts for row in rows} == sizes
     assert len({(row.airline, row.test_rows) for row in rows}) == len(sizes)
@@ -225,7 +228,7 @@ def test_machine_labels_tell_the_best_airline_from_the_worst(spark, medium_dir):
 
 def test_telling_words_name_the_buckets_of_each_sentiment(spark, medium_dir):
     rows = sorted(classifiers.sentiment_telling_words(spark, medium_dir).collect())
-    assert [row[:2] for row in rows] == [(name, rank) for name in SENTIMENTS for rank in range(1, 21)]
+    assert [row[:2] for row in rows] == list(product(SENTIMENTS, range(1, 21)))
     posts = [(set(brute_force.words(p["text"])), p) for p in _labelled(medium_dir, SENTIMENTS)]
     for row in rows:
         assert brute_force.bucket(row.top_word) == row.bucket

@@ -53,7 +53,7 @@ def test_heavy_terms_are_within_their_error(spark, data_dir):
 
 
 def test_heavy_terms_are_found_among_far_more_terms_than_counters(spark):
-    term = F.expr("CASE WHEN id % 200 = 0 THEN 'heavy' WHEN id % 300 = 1 THEN 'light' ELSE hex(id) END")
+    term = F.expr("if(id % 200 = 0, 'heavy', if(id % 300 = 1, 'light', hex(id)))")
     documents = spark.range(600_000).select(F.array(term).alias("terms"))
     (row,) = heavy_terms(documents, by=[]).collect()
     assert (row.term, row.total) == ("heavy", 600_000)
@@ -91,5 +91,5 @@ def test_shoppers_per_itemset_are_close(spark, data_dir):
     expected = brute_force.itemsets(baskets.values(), 0.005)
     assert {itemset: row.freq for itemset, row in by_itemset.items()} == expected
     for itemset, row in by_itemset.items():
-        buyers = {shopper.get(order) for order, items in baskets.items() if items.issuperset(itemset)}
-        assert row.shoppers == _about(len(buyers - {None}))
+        orders = [order for order, items in baskets.items() if items.issuperset(itemset)]
+        assert row.shoppers == _about(len(set(map(shopper.get, orders)) - {None}))

@@ -18,7 +18,8 @@ def _texts(data_dir):
 
 
 def _assert_share(flags, chance):
-    assert abs(sum(flags) - len(flags) * chance) <= 5 * math.sqrt(len(flags) * chance * (1 - chance))
+    deviation = math.sqrt(len(flags) * chance * (1 - chance))
+    assert abs(sum(flags) - len(flags) * chance) <= 5 * deviation
 
 
 def test_the_hash_of_the_tests_is_the_standard_one():
@@ -30,14 +31,11 @@ def test_posts_are_encoded_as_class_numbers_and_bucket_counts(spark, data_dir):
     posts = [post for post in _texts(data_dir) if post["airline_sentiment"] is not None]
     sizes = Counter(post["airline_sentiment"] for post in posts)
     classes = sorted(sizes, key=lambda name: (-sizes[name], name))
-    expected = [
-        (
-            post["tweet_id"],
-            classes.index(post["airline_sentiment"]),
-            " ".join(f"{b}:{n}" for b, n in sorted(brute_force.bucket_counts(post["text"]).items())),
-        )
-        for post in posts
-    ]
+    expected = []
+    for post in posts:
+        counts = brute_force.bucket_counts(post["text"])
+        entries = " ".join(f"{bucket}:{counts[bucket]}" for bucket in sorted(counts))
+        expected.append((post["tweet_id"], classes.index(post["airline_sentiment"]), entries))
     assert_same_rows(features.labelled_hashed_features(spark, data_dir).collect(), expected)
 
 
@@ -68,8 +66,8 @@ def test_splits_and_folds_have_their_shares(spark, medium_dir):
 def test_a_keyed_split_ignores_the_layout_of_the_rows(spark):
     holdout = Holdout(train_share=0.5, key="id")
     layouts = spark.range(300), spark.range(300).repartition(7)
-    first, second = (rows.select("id", holdout.split(), holdout.fold()).collect() for rows in layouts)
-    assert sorted(first) == sorted(second)
+    first, second = (rows.select("id", holdout.split(), holdout.fold()) for rows in layouts)
+    assert sorted(first.collect()) == sorted(second.collect())
 
 
 def test_without_a_key_even_identical_rows_are_split(spark):

@@ -93,8 +93,8 @@ def test_halves_are_printed_upwards_despite_floating_point_noise(check):
 
 
 def test_the_narrowest_type_is_inferred(check):
-    cases = {"+7": 0, str(-(2**31)): 0, str(2**31): 1, str(2**63): 2, "-1.5e3": 2, " 7": 3, "NaN": 3}
-    check(csv_text.narrowest_type, {**cases, "": None})
+    cases = {"+7": 0, str(-(2**31)): 0, str(2**31): 1, str(2**63): 2, "-1.5e3": 2}
+    check(csv_text.narrowest_type, {**cases, " 7": 3, "NaN": 3, "": None})
 
 
 def test_a_huge_field_full_of_quotes_is_parsed_whole(check):

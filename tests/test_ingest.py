@@ -23,7 +23,8 @@ def test_load_returns_the_sound_records(spark, data_dir):
 
 
 def test_every_record_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
-    load = write_load(parse_post_files(read_table(spark, odd_dir, "post_files")), f"{tmp_path}/load")
+    files = read_table(spark, odd_dir, "post_files")
+    load = write_load(parse_post_files(files), f"{tmp_path}/load")
     rejected = load.quarantined.collect()
     seen = Counter(row.file_id for row in load.accepted.collect() + rejected)
     for file in table_rows(odd_dir, "post_files"):
@@ -125,7 +126,7 @@ def test_files_can_reach_the_archive_in_any_order_and_repeatedly(spark, odd_dir,
     assert_same_rows(piecemeal.quarantine.read().collect(), at_once.quarantine.read().collect())
 
 
-def test_an_interrupted_itemset_delivery_can_be_applied_again(spark, odd_dir, tmp_path, monkeypatch):
+def test_an_interrupted_delivery_can_be_applied_again(spark, odd_dir, tmp_path, monkeypatch):
     lines, files = (read_table(spark, odd_dir, name) for name in ("order_lines", "order_files"))
     interrupted = ItemsetStore(spark, str(tmp_path))
     interrupted.seed(lines)

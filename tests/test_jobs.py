@@ -9,10 +9,10 @@ from aisleseat.jobs.basket_analysis import run_basket_analysis
 from aisleseat.jobs.post_archive import PostArchive
 from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, NO_CLASS, TREE_SENTIMENT
 from aisleseat.jobs.topic_contrast import run_topic_contrast
-from aisleseat.plans import ratings_sql, streams_sql
+from aisleseat.plans import label_quality_sql, ratings_sql, streams_sql
 from aisleseat.sources.tables import LABELLED_POSTS
 from aisleseat.streaming.daily_ratings import DailyRatings
-from tests.support import assert_matches_sql, report_lines
+from tests.support import assert_matches_sql, report_lines, run_sql
 
 POSTS = [
     *[("Blue", "negative", 'awful, "awful"\nflight delay')] * 90,
@@ -30,7 +30,8 @@ def posts_csv(tmp_path):
         writer = csv.DictWriter(file, LABELLED_POSTS.names)
         writer.writeheader()
         for number, post in enumerate(POSTS):
-            writer.writerow(dict(zip(["airline", "airline_sentiment", "text"], post), tweet_id=number))
+            values = dict(zip(["airline", "airline_sentiment", "text"], post))
+            writer.writerow({"tweet_id": number, **values})
     return file.name
 
 
@@ -74,7 +75,8 @@ def test_the_topic_job_reports_the_best_side_first(spark, posts_csv, tmp_path):
 
 
 def test_the_basket_job_reports_itemsets_and_then_rules(spark, tmp_path):
-    (tmp_path / "lines.csv").write_text("note,product_id,order_id\na,10,1\nb,9,1\nc,10,1\nd,10,2\ne,,3\n")
+    lines = ["note,product_id,order_id", "a,10,1", "b,9,1", "c,10,1", "d,10,2", "e,,3"]
+    (tmp_path / "lines.csv").write_text("\n".join(lines))
     main(["basket-analysis", f"{tmp_path}/lines.csv", f"{tmp_path}/report"])
     assert report_lines(tmp_path / "report") == [
         "Most frequent itemsets (products,baskets)",
@@ -113,7 +115,8 @@ def test_queries_can_be_listed_and_written(spark, small_dir, tmp_path, capsys):
     main(["list"])
     assert "airline_ratings: Rank all airlines" in capsys.readouterr().out
     main(["query", "airline_ratings", small_dir, "--output", f"{tmp_path}/out"])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), small_dir, ratings_sql.AIRLINE_RATINGS)
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert_matches_sql(written, small_dir, ratings_sql.AIRLINE_RATINGS)
 
 
 def test_stored_jobs_keep_their_tables_in_the_given_folder(spark, small_dir, tmp_path, capsys):
@@ -126,3 +129,18 @@ def test_stored_jobs_keep_their_tables_in_the_given_folder(spark, small_dir, tmp
 
     main(["refresh-itemsets", small_dir, f"{tmp_path}/itemsets", "--delivery", "1"])
     assert "kept" in capsys.readouterr().out
+
+
+def test_a_query_keeps_what_it_writes_in_the_store_and_never_overwrites(spark, small_dir, tmp_path):
+    main(["query", "post_ratings", small_dir, "--store", f"{tmp_path}/rated"])
+    rated = spark.read.parquet(f"{tmp_path}/rated")
+    assert rated.columns == LABELLED_POSTS.names
+    assert dict(rated.dtypes)["airline_sentiment"] == "double"
+
+    report = ["query", "gold_classification_report", small_dir, "--store", f"{tmp_path}/report"]
+    main(report)
+    for refused in (report, ["query", "airline_ratings", small_dir, "--store", f"{tmp_path}/none"]):
+        with pytest.raises(SystemExit):
+            main(refused)
+    _, lines = run_sql(small_dir, label_quality_sql.GOLD_CLASSIFICATION_REPORT)
+    assert report_lines(tmp_path / "report") == [line for _, line in sorted(lines)]

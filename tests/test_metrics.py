@@ -73,7 +73,8 @@ def test_the_roc_area_is_exact_across_ranges_and_ties(spark, as_if_large):
         "group string, score double, hit boolean",
     )
     areas = roc_auc(rows, F.col("score"), F.col("hit"), ["group"]).select("group", "auc").collect()
-    assert dict(areas) == pytest.approx({name: brute_force.auc(rows) for name, rows in groups.items()})
+    expected = {name: brute_force.auc(scored) for name, scored in groups.items()}
+    assert dict(areas) == pytest.approx(expected)
     assert dict(areas)[None] == 0.75
 
 

@@ -60,7 +60,8 @@ def test_a_cluster_must_name_a_shared_folder():
 class TestMergeTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        return MergeTable(spark, str(tmp_path), "id bigint, n bigint", summed(["id"], "n"), max_parts=2)
+        schema = "id bigint, n bigint"
+        return MergeTable(spark, str(tmp_path), schema, summed(["id"], "n"), max_parts=2)
 
     @pytest.fixture
     def ones(self, spark):

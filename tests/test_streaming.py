@@ -4,6 +4,7 @@ import random
 import shutil
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aisleseat.functions.arrays import joined
 from aisleseat.functions.ratings import SENTIMENTS
+from aisleseat.operators.topics import TopicSettings
 from aisleseat.plans import streams_sql
 from aisleseat.plans.classifiers import train_sentiment_classifier
 from aisleseat.plans.inputs_sql import CREATED_AT
@@ -24,7 +26,8 @@ from aisleseat.streaming.sentiment_monitor import SentimentMonitor
 from aisleseat.streaming.topic_updates import TopicUpdates
 from tests.odd_tables import ODD_TABLES
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_rows
-from tests.test_topics import TWO_TOPICS
+
+TWO_TOPICS = TopicSettings(topics=2, iterations=4, document_prior=1.1, term_prior=1.01)
 
 
 class Feed:
@@ -125,7 +128,8 @@ def test_pair_rules_are_recounted_only_for_a_newly_frequent_product(spark, tmp_p
     ]
     for delivery, watched_version in steps:
         feed.deliver(delivery)
-        assert_matches_sql(job.catch_up(feed.stream()), feed.data_dir, streams_sql.STREAM_PAIR_RULES)
+        rules = job.catch_up(feed.stream())
+        assert_matches_sql(rules, feed.data_dir, streams_sql.STREAM_PAIR_RULES)
         assert job.watched.next_version() == watched_version
     assert (8, 9, 7) in {row[:3] for row in job.result().collect()}
 
@@ -138,7 +142,7 @@ def test_the_monitor_trains_once_and_equals_scoring_in_one_go(spark, tmp_path, s
         return trained[-1]
 
     feed = Feed(spark, tmp_path, "incoming_posts")
-    job = feed.run_with_a_crash(lambda *place: SentimentMonitor(*place, train), "counts")
+    job = feed.run_with_a_crash(partial(SentimentMonitor, train=train), "counts")
     (classifier,) = trained
 
     posts = read_table(spark, feed.data_dir, feed.table).dropna(subset=["text", "airline"])
@@ -167,7 +171,7 @@ def test_a_new_complaint_shows_up_in_the_running_topic_model(spark, tmp_path):
         posts(1, "late strike strike") + posts(15, "no", None),
     ]
     feed = Feed(spark, tmp_path, "incoming_posts")
-    job = feed.run_with_a_crash(lambda *place: TopicUpdates(*place, TWO_TOPICS), "history", deliveries)
+    job = feed.run_with_a_crash(partial(TopicUpdates, settings=TWO_TOPICS), "history", deliveries)
 
     model, week = job.latest_model()
     weights = {row.term: sum(row.counts) for row in model.counts.collect()}

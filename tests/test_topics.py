@@ -14,7 +14,9 @@ from aisleseat.plans.inputs_sql import CREATED_AT, TERMS
 from tests import brute_force
 from tests.support import assert_same_rows, run_sql, table_rows
 
-FOOD, DELAYS, BAGS = ["meal", "wine", "tray"], ["late", "delay", "gate"], ["lost", "suitcase", "belt"]
+FOOD = ["meal", "wine", "tray"]
+DELAYS = ["late", "delay", "gate"]
+BAGS = ["lost", "suitcase", "belt"]
 TWO_TOPICS = TopicSettings(topics=2, iterations=4, document_prior=1.1, term_prior=1.01)
 
 
@@ -22,7 +24,8 @@ def _planted(corpus, *subjects, count=60):
     """Made-up documents that each keep to one subject, and one without terms."""
     dice = random.Random(corpus)
     chosen = (subjects[n % len(subjects)] for n in range(count))
-    return [(corpus, dice.choices(terms, k=dice.randrange(8, 20))) for terms in chosen] + [(corpus, [])]
+    documents = [dice.choices(terms, k=dice.randrange(8, 20)) for terms in chosen]
+    return [(corpus, terms) for terms in [*documents, []]]
 
 
 def _frame(spark, documents):
@@ -212,7 +215,8 @@ def test_the_feed_is_placed_in_the_topics_of_the_archive(spark, small_dir):
 
 
 def test_every_topic_of_both_sides_gets_a_match(spark, small_dir):
-    rows = {(r.side, r.topic): r for r in topics.contrast_topic_matching(spark, small_dir).collect()}
+    matches = topics.contrast_topic_matching(spark, small_dir).collect()
+    rows = {(row.side, row.topic): row for row in matches}
     assert len(rows) == 20
     for row in rows.values():
         match = rows["worst" if row.side == "best" else "best", row.match_topic]
