@@ -18,7 +18,7 @@ INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++'
 _FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+"?+)*+)'
-_QUOTED_CONTENT = r'\A"((?:[^"]++|"")*+)'
+_IN_QUOTES = r'\A"((?:[^"]++|"")*+)"?'
 _BALANCED_QUOTES = r'\A(?:[^"]++|"[^"]*+")*+\z'
 
 
@@ -81,7 +81,7 @@ def narrowest_type(value: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    content = F.replace(F.regexp_extract(field, _QUOTED_CONTENT, 1), F.lit('""'), F.lit('"'))
+    content = F.replace(F.regexp_replace(field, _IN_QUOTES, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), content).otherwise(field)
 
 

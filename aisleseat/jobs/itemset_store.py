@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from aisleseat.functions.arrays import holds_all
 from aisleseat.operators.baskets import BASKETS, basket_changes, build_baskets, merge_baskets
 from aisleseat.operators.itemsets import MIN_SUPPORT, count_itemsets, frequent_itemsets
+from aisleseat.operators.shard_mining import needed_count
 from aisleseat.operators.staging import materialize
 from aisleseat.sources.exports import Load, parse_order_files, quarantine_table
 from aisleseat.sources.merge_table import MergeTable
 
-_ITEMSETS = "itemset array<bigint>, freq bigint, n_baskets bigint, support double, anchor bigint"
+# Itemsets are tracked from this part of the minimum support on. In a small history that would let
+# in chance combinations, and mining it again is cheap, so the margin ends at a number of baskets.
+TRACKED_SHARE = 0.8
+TRACKED_FLOOR = 100
+
+_ITEMSETS = "itemset array<bigint>, freq bigint, n_baskets bigint, anchor bigint"
 
 
 class ItemsetStore:
@@ -20,10 +26,15 @@ class ItemsetStore:
 
     Deliveries are numbered by the caller, from 1. Applying one again, also after it was
     interrupted, leaves the same tables and returns the same changes.
+
+    Besides the frequent ``itemsets`` the store has ``tracked`` ones, which include the nearly
+    frequent, with the highest count that any other itemset can have. As long as that stays below
+    the threshold, a delivery is counted by itself and the history is not mined again.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: float = MIN_SUPPORT):
         self.baskets = MergeTable(spark, f"{path}/baskets", BASKETS, merge_baskets)
+        self.tracked = MergeTable(spark, f"{path}/tracked", f"{_ITEMSETS}, max_other bigint")
         self.itemsets = MergeTable(spark, f"{path}/itemsets", _ITEMSETS)
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
         self._min_support = min_support
@@ -33,8 +44,7 @@ class ItemsetStore:
         if self.baskets.next_version() == 0:
             self.baskets.upsert(build_baskets(lines), version=0)
         if self.itemsets.next_version() == 0:
-            history = self.baskets.read(before=1)
-            self.itemsets.replace(frequent_itemsets(history, self._min_support), version=0)
+            self._store(self._mine(self.baskets.read(before=1)), version=0)
 
     def apply(self, files: DataFrame, delivery: int) -> DataFrame:
         """Merge in a delivery of order exports, and compare the itemsets before and after.
@@ -45,26 +55,59 @@ class ItemsetStore:
         if not 1 <= delivery <= self.itemsets.next_version():
             raise ValueError(f"delivery {delivery} does not follow those in the store")
         load = Load(materialize(parse_order_files(files)))
-        self.quarantine.upsert(load.quarantined, delivery)
         changes = basket_changes(self.baskets, load.accepted, delivery)
-        self.baskets.upsert(changes, delivery)
-        current = materialize(self.baskets.read(before=delivery + 1))
-        self.itemsets.replace(frequent_itemsets(current, self._min_support), delivery)
-
+        if delivery == self.itemsets.next_version():
+            self.quarantine.upsert(load.quarantined, delivery)
+            self.baskets.upsert(changes, delivery)
+            self._store(self._tracked_after(changes, delivery), delivery)
         old, new = (self.itemsets.read(before=version) for version in (delivery, delivery + 1))
         return _compare(old, new, changes)
 
+    def _tracked_after(self, changes: DataFrame, delivery: int) -> DataFrame:
+        tracked = self.tracked.read(before=delivery)
+        known = tracked.first()
+        if known is not None:
+            changed, extended = changes.agg(F.count("*"), F.count("old_items")).first()
+            n_baskets, max_other = known.n_baskets + changed - extended, known.max_other + changed
+            if max_other < needed_count(self._min_support, n_baskets):
+                return tracked.join(_gains(changes, tracked), "itemset", "left").withColumns(
+                    {
+                        "freq": F.col("freq") + F.zeroifnull("gain"),
+                        "n_baskets": F.lit(n_baskets),
+                        "max_other": F.lit(max_other),
+                    }
+                )
+        return self._mine(materialize(self.baskets.read(before=delivery + 1)))
+
+    def _mine(self, baskets: DataFrame) -> DataFrame:
+        n_baskets = baskets.count()
+        support = TRACKED_SHARE * self._min_support
+        floor = min(TRACKED_FLOOR, needed_count(self._min_support, n_baskets))
+        max_other = max(needed_count(support, n_baskets), floor) - 1
+        return frequent_itemsets(baskets, support, floor).withColumn("max_other", F.lit(max_other))
+
+    def _store(self, tracked: DataFrame, version: int) -> None:
+        """The frequent itemsets are written last: they mark the version as done."""
+        self.tracked.replace(tracked, version)
+        frequent = F.col("freq") / F.col("n_baskets") >= self._min_support
+        self.itemsets.replace(self.tracked.read().where(frequent), version)
+
+
+def _gains(changes: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Per itemset, as ``gain``: the changed baskets that hold it now and did not before."""
+    held_before = F.coalesce(holds_all("old_items", "itemset"), F.lit(False))
+    gains = count_itemsets(changes, itemsets, weight=(~held_before).cast("long"))
+    return gains.withColumnRenamed("freq", "gain")
+
 
 def _compare(old: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
     """An itemset's count on the side where it is rare follows from the changed baskets alone."""
-    held_before = F.coalesce(holds_all("old_items", "itemset"), F.lit(False))
-    gains = count_itemsets(changes, old.unionByName(new), weight=(~held_before).cast("long"))
     both = old.select("itemset", F.col("freq").alias("old")).join(
         new.select("itemset", F.col("freq").alias("new")), "itemset", "full"
     )
-    was, now, gain = F.col("old"), F.col("new"), F.zeroifnull("freq")
+    was, now, gain = F.col("old"), F.col("new"), F.zeroifnull("gain")
     status = F.when(was.isNull(), "entered").when(now.isNull(), "left").otherwise("kept")
-    return both.join(gains, "itemset", "left").select(
+    return both.join(_gains(changes, old.unionByName(new)), "itemset", "left").select(
         "itemset",
         F.coalesce(was, now - gain).alias("old_freq"),
         F.coalesce(now, was + gain).alias("new_freq"),

@@ -13,7 +13,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +94,8 @@ class TextClassifier:
             return rows.withColumns(dict.fromkeys(names, even))
         outputs = dict(zip([self.model.rawPredictionCol, self.model.probabilityCol], names))
         scored = self.model.transform(rows, outputs)
-        return scored.withColumns({name: vector_to_array(name) for name in names})
+        # Both vectors are always dense, so their values can be taken as they are.
+        return scored.withColumns({name: F.unwrap_udt(name)["values"] for name in names})
 
     def classify(self, posts: DataFrame, text: str = "text") -> DataFrame:
         """Score raw texts, in a batch or in a stream. The added columns are as in ``predict``."""

@@ -1,6 +1,6 @@
 """Exact frequent itemsets in two passes, by partitioned mining (Savasere et al., 1995).
 
-Baskets are dealt at random into shards of bounded size, and each shard is mined at the same
+Baskets are hashed into shards of bounded size, and each shard is mined at the same
 relative support. An itemset that is frequent overall must be so in at least one shard. Where
 every shard reports an itemset its counts just add up; the few borderline ones are counted again
 over all baskets, by a join.
@@ -30,19 +30,24 @@ MAX_ITEMS_PER_SHARD = 4_000_000
 
 
 def frequent_itemsets(
-    baskets: DataFrame, min_support: float = MIN_SUPPORT, min_count: int = 1, by: Sequence[str] = ()
+    baskets: DataFrame,
+    min_support: float = MIN_SUPPORT,
+    min_count: int = 1,
+    by: Sequence[str] = (),
+    order: str = "order_id",
 ) -> DataFrame:
     """Every itemset in at least the share ``min_support`` and the number ``min_count`` of baskets.
 
-    Each group of the non-null columns ``by`` is mined on its own. Empty baskets count towards the
-    total. ``baskets`` is read several times, so pass stored rows.
+    Each group of the non-null columns ``by`` is mined on its own, and ``order`` identifies a basket
+    in it. Empty baskets count towards the total. The baskets are read up to three times, so it
+    pays to store them first.
 
     The result has the sorted ``itemset``, its ``freq``, the group's ``n_baskets``, the ``support``
     and, for ``baskets_holding``, one of its rarer items as ``anchor``.
     """
     if not 0 < min_support <= 1:
         raise ValueError("min_support must be above 0 and at most 1")
-    candidates = materialize(_candidates(baskets, ShardMiner(min_support, min_count), by))
+    candidates = materialize(_candidates(baskets, ShardMiner(min_support, min_count), by, order))
     borderline = candidates.where(F.col("freq").isNull())
     if not borderline.isEmpty():
         recounted = borderline.drop("freq").join(
@@ -92,7 +97,7 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(extended.distinct(), "itemset", "left_anti")
 
 
-def _candidates(baskets: DataFrame, miner: ShardMiner, by: Sequence[str]) -> DataFrame:
+def _candidates(baskets: DataFrame, miner: ShardMiner, by: Sequence[str], order: str) -> DataFrame:
     """The itemsets that are frequent in some shard. ``freq`` is null unless they are so in all."""
     cores = baskets.sparkSession.sparkContext.defaultParallelism
     for_speed = F.least(F.floor(F.count("*") / MIN_BASKETS_PER_SHARD), F.lit(cores))
@@ -101,11 +106,10 @@ def _candidates(baskets: DataFrame, miner: ShardMiner, by: Sequence[str]) -> Dat
         F.count("*").alias("n_baskets"), F.greatest(for_speed, for_memory).alias("shards")
     )
     group = [*by, "n_baskets", "shards"]
-    numbered = baskets.select(*by, "items", F.monotonically_increasing_id().alias("row"))
     # A group's shards have consecutive numbers, which places them in different tasks.
     first_shard = F.pmod(F.xxhash64(F.lit(0), *by), 2**30)
-    shard = (first_shard + F.pmod(F.xxhash64("row"), "shards")).cast("int").alias("shard")
-    dealt = join_totals(numbered, sizes, by).select(*group, shard, "items")
+    shard = (first_shard + F.pmod(F.xxhash64(order), "shards")).cast("int").alias("shard")
+    dealt = join_totals(baskets, sizes, by).select(*group, shard, "items")
 
     items = dealt.schema["items"].dataType
     schema = dealt.select(*group).schema.toNullable()

@@ -65,7 +65,8 @@ def class_rules(
     The class is mined as one more item of its row.
     """
     items = F.array_append(F.array_distinct("items"), F.concat(F.lit(_CLASS_MARK), label))
-    baskets = materialize(rows.select(items.alias("items")))
+    row_id = F.monotonically_increasing_id()
+    baskets = materialize(rows.select(row_id.alias("order_id"), items.alias("items")))
     found = association_rules(frequent_itemsets(baskets, min_support, min_count), min_confidence)
     name = F.substr("consequent", F.lit(len(_CLASS_MARK) + 1))
     return found.where(F.col("consequent").startswith(_CLASS_MARK)).withColumn(label, name)

@@ -19,6 +19,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ROWS_PER_BATCH = 100_000
 
 
+def needed_count(min_support: float, n_baskets: int) -> int:
+    """The fewest baskets that make up the support. In floating point, 0.07 × 100 is more than 7."""
+    return math.ceil(Fraction(str(min_support)) * n_baskets)
+
+
 @dataclass(frozen=True)
 class ShardMiner:
     """Finds the itemsets that reach, in one shard, the shard's part of the overall thresholds."""
@@ -29,7 +34,7 @@ class ShardMiner:
     def mine(self, shard: pa.Table, keep: Sequence[str]) -> pa.Table:
         """The columns to keep, and per ``itemset`` its rarest item, ``anchor``, and ``count``."""
         overall = shard["n_baskets"][0].as_py()
-        needed_overall = max(math.ceil(Fraction(str(self.min_support)) * overall), self.min_count)
+        needed_overall = max(needed_count(self.min_support, overall), self.min_count)
         needed = math.ceil(Fraction(needed_overall * len(shard), overall))
 
         baskets = shard["items"].combine_chunks()

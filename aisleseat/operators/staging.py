@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from aisleseat.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-CONCURRENT_FITS = 6
+CONCURRENT_FITS = 12
 
 Task = TypeVar("Task")
 Result = TypeVar("Result")

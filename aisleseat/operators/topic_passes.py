@@ -24,7 +24,9 @@ from aisleseat.operators.topic_math import ALL_TERMS, BlockMath, blocks_of, rows
 from aisleseat.operators.vocabulary import term_occurrences
 
 DOCUMENTS_PER_BLOCK = 200_000
-ITERATIONS_PER_CHECKPOINT = 2
+
+# Iterations between two checkpoints share one shuffle of the documents.
+ITERATIONS_PER_CHECKPOINT = 5
 
 STATE = "corpus string, term string, freq bigint, counts array<double>, vocabulary_size bigint"
 

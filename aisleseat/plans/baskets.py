@@ -87,7 +87,7 @@ def aisle_and_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     shelves = read_table(spark, data_dir, "product_catalog").select("product_id", *levels)
     lines = join_lookup(read_table(spark, data_dir, "order_lines"), shelves, ["product_id"], "left")
     orders = lines.groupBy("order_id").agg(*(basket_items(level).alias(level) for level in levels))
-    baskets = materialize(orders.unpivot([], levels, "level", "items"))
+    baskets = materialize(orders.unpivot("order_id", levels, "level", "items"))
     found = rules.association_rules(itemsets.frequent_itemsets(baskets, by=["level"]), by=["level"])
     antecedent = joined("antecedent", "|").alias("antecedent")
     return found.select("level", antecedent, "consequent", "freq", "confidence", "lift")

@@ -59,7 +59,7 @@ def approx_itemset_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different shoppers stand behind each frequent itemset, within 5%."""
     shoppers = read_table(spark, data_dir, "order_headers").select("order_id", "user_id")
     orders = build_baskets(read_table(spark, data_dir, "order_lines"))
-    baskets = materialize(orders.join(shoppers, "order_id", "left").select("user_id", "items"))
+    baskets = materialize(orders.join(shoppers, "order_id", "left"))
     frequent = frequent_itemsets(baskets).select("itemset", "freq", "anchor")
     estimates = (
         baskets_holding(baskets, frequent, "itemset")

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 import pytest
@@ -103,3 +104,25 @@ def test_a_huge_field_full_of_quotes_is_parsed_whole(check):
     check(csv_text.split_records, {f"{record}\r\n\n2": [record, "2"]})
     check(csv_text.split_fields, {record: ["1", field, ""]})
     check(csv_text.has_unclosed_quote, {record: False, record[:-2]: True})
+
+
+def test_random_files_are_parsed_like_character_by_character(check):
+    """Made-up files of awkward fields, each cut off at a random place."""
+    dice = random.Random(9)
+
+    def field():
+        inside = dice.choices(["a", ",", '""', "\n", "\r\n", "\\", "é"], k=dice.randrange(4))
+        return dice.choice(["", "b", " \r ", '"' + "".join(inside) + '"'])
+
+    def file():
+        text = "".join(field() + dice.choice([",", ",", "\n", "\r\n"]) for _ in range(12))
+        return text[: dice.randrange(len(text) + 1)]
+
+    def parsed(record):
+        return F.struct(csv_text.split_fields(record), csv_text.has_unclosed_quote(record))
+
+    files = [file() for _ in range(2000)]
+    check(
+        lambda text: F.transform(csv_text.split_records(text), parsed),
+        {text: brute_force.csv_records(text) for text in files},
+    )

@@ -8,8 +8,9 @@ from aisleseat.jobs.itemset_store import ItemsetStore
 from aisleseat.jobs.post_archive import PostArchive
 from aisleseat.plans import ingest
 from aisleseat.sources.exports import parse_post_files, write_load
-from aisleseat.sources.tables import LABELLED_POSTS, read_table
+from aisleseat.sources.tables import LABELLED_POSTS, LANDED_FILES, read_table
 from tests import brute_force
+from tests.odd_tables import ORDER_HEADER
 from tests.support import assert_same_rows, table_rows
 
 
@@ -146,3 +147,23 @@ def test_an_interrupted_delivery_can_be_applied_again(spark, odd_dir, tmp_path,
     assert {tuple(row.itemset): row.freq for row in store.itemsets.read().collect()} == expected
     current = changes.where(F.col("status") != "left").collect()
     assert {tuple(row.itemset): row.new_freq for row in current} == expected
+
+
+def test_the_history_is_mined_again_only_once_deliveries_add_up(spark, tmp_path, monkeypatch):
+    """Of 2,000 orders 200 hold product 1, 190 product 2 and 155 product 3; a tenth is frequent."""
+    product = "CASE WHEN id < 200 THEN 1L WHEN id < 390 THEN 2L WHEN id < 545 THEN 3L END"
+    store = ItemsetStore(spark, str(tmp_path), min_support=0.1)
+    store.seed(spark.range(2000).selectExpr("id AS order_id", f"{product} AS product_id"))
+    minings = []
+    mine = store._mine
+    monkeypatch.setattr(store, "_mine", lambda baskets: minings.append(1) or mine(baskets))
+
+    def deliver(delivery, orders, product):
+        text = "\n".join([ORDER_HEADER, *(f"{order},{product},1,0" for order in orders)])
+        files = spark.createDataFrame([(delivery, "made-up.csv", None, text)], LANDED_FILES)
+        return sorted(store.apply(files, delivery).collect())
+
+    assert deliver(1, range(1990, 2010), 2) == [([1], 200, 200, "left"), ([2], 190, 210, "entered")]
+    assert not minings
+    assert deliver(2, range(1000, 1050), 3) == [([2], 210, 210, "kept"), ([3], 155, 205, "entered")]
+    assert len(minings) == 1

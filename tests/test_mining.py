@@ -2,11 +2,16 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aisleseat.operators import components, cooccurrence, itemsets
 from aisleseat.operators.rules import association_rules, hidden_item_hits, threshold_sweep
-from aisleseat.operators.staging import materialize
+from aisleseat.operators.shard_mining import ShardMiner
+from aisleseat.operators.staging import materialize, union_all
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -37,6 +42,19 @@ def test_itemsets_and_rules_of_five_orders(spark):
     assert_same_rows(rules.collect(), [([30], 10, 1.0, 1.25), ([20], 10, 2 / 3, 5 / 6)])
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(
+    baskets=st.lists(st.sets(st.sampled_from("abcdefé")), min_size=1, max_size=30),
+    min_support=st.sampled_from([0.01, 0.2, 0.5, 1.0]),
+)
+def test_one_shard_is_mined_exactly(baskets, min_support):
+    items = pa.array(map(list, baskets), pa.list_(pa.string()))
+    shard = pa.table({"items": items, "n_baskets": [len(baskets)] * len(baskets)})
+    found = ShardMiner(min_support, min_count=1).mine(shard, keep=[]).to_pylist()
+    counts = [(tuple(row["itemset"]), row["count"]) for row in found]
+    assert sorted(counts) == sorted(brute_force.itemsets(baskets, min_support).items())
+
+
 @pytest.mark.parametrize("items_per_shard", [600, 10**6])
 def test_the_result_does_not_depend_on_the_shards(spark, monkeypatch, items_per_shard):
     monkeypatch.setattr(itemsets, "MAX_ITEMS_PER_SHARD", items_per_shard)
@@ -49,8 +67,9 @@ def test_the_result_does_not_depend_on_the_shards(spark, monkeypatch, items_per_
 def test_groups_of_unequal_size_have_their_own_thresholds(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(itemsets, "MAX_ITEMS_PER_SHARD", 1000)
     groups = {"large": _random_baskets(800), "small": _random_baskets(20, seed=3), "bare": [[]]}
-    rows = [(name, sorted(set(items))) for name, baskets in groups.items() for items in baskets]
-    frame = materialize(spark.createDataFrame(rows, "name string, items array<bigint>"))
+    frame = union_all(
+        _frame(spark, baskets).withColumn("name", F.lit(name)) for name, baskets in groups.items()
+    )
     found = itemsets.frequent_itemsets(frame, 0.02, min_count=4, by=["name"])
     for name, baskets in groups.items():
         assert _counts(found.where(found.name == name)) == brute_force.itemsets(baskets, 0.02, 4)
