@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from aisleseat.jobs.basket_analysis import run_basket_analysis
@@ -66,6 +67,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(f"aisleseat {args.command}"), args)
     except (FileExistsError, MissingColumnsError) as error:
         parser.exit(1, f"error: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"error: {error.getMessageParameters()['path']} does not exist\n")
 
 
 def _parser() -> argparse.ArgumentParser:

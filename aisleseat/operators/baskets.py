@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.functions.arrays import holds_all, union_of
-from aisleseat.operators.joins import join_lookup
+from aisleseat.operators.joins import fits_broadcast, join_lookup
 from aisleseat.operators.staging import materialize, measure
 from aisleseat.sources.merge_table import MergeTable
 
@@ -58,4 +58,9 @@ def baskets_holding(baskets: DataFrame, patterns: DataFrame, pattern: str) -> Da
     that item. The rarer the anchor, the fewer tests.
     """
     anchored = baskets.withColumn("anchor", F.explode("items"))
-    return join_lookup(anchored, patterns, ["anchor"]).where(holds_all("items", pattern))
+    measured = measure(patterns)
+    if not fits_broadcast(measured):
+        # A basket is about to be shuffled once per item, so leave out items that anchor nothing.
+        anchors = measured.rows.select("anchor").distinct()
+        anchored = join_lookup(anchored, anchors, ["anchor"], "left_semi")
+    return join_lookup(anchored, measured, ["anchor"]).where(holds_all("items", pattern))

@@ -40,6 +40,7 @@ class Holdout:
         return split_name(draw, self.train_share)
 
     def fold(self) -> Column:
+        # Hashing the draw makes the fold independent of the split, which uses the same seed.
         key = self.key or F.rand(self.seed)
         return fold_number(keyed_draw(key, "fold", self.seed), self.folds)
 
@@ -94,9 +95,11 @@ def prepare_examples(
     rows = materialize(hash_words(drawn, buckets).drop("words"))
     names = tuple(_class_names(rows, label) if classes is None else classes)
     place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col(label))
+    # Tells Spark ML how many classes there are, even if a fold happens to lack one.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
-    number = (F.nullifzero(place) - 1).cast("int").alias("label", metadata=nominal)
-    return Examples(rows.select("*", number), names, holdout.folds, tuple(stop_words))
+    numbered = rows.withColumn("label", (F.nullifzero(place) - 1).cast("int"))
+    described = numbered.withMetadata("label", nominal)
+    return Examples(described, names, holdout.folds, tuple(stop_words))
 
 
 def index_labels(rows: DataFrame, label: str) -> DataFrame:

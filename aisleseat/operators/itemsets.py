@@ -1,9 +1,9 @@
 """Exact frequent itemsets in two passes, by partitioned mining (Savasere et al., 1995).
 
-Baskets are hashed into shards of bounded size, and each shard is mined at the same
-relative support. An itemset that is frequent overall must be so in at least one shard. Where
-every shard reports an itemset its counts just add up; the few borderline ones are counted again
-over all baskets, by a join.
+Baskets are hashed into shards of bounded size, and each shard is mined at the same relative
+support. An itemset that is frequent overall must be so in at least one shard. Where every shard
+reports an itemset its counts just add up; the few borderline ones are counted again over all
+baskets, by a join.
 
 No step depends on how common an item is. Spark ML's ``FPGrowth`` instead holds all baskets of an
 item in one task's memory, has at most one task per frequent item, and mines one group at a time.

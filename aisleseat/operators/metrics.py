@@ -59,12 +59,12 @@ def class_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum(F.when(as_true & right, n).otherwise(0)).alias("hits"),
     )
     support, predicted, hits = F.col("support"), F.col("predicted"), F.col("hits")
-    others = F.sum(support).over(Window.partitionBy(*by)) - support
+    size = F.sum(support).over(Window.partitionBy(*by)) if by else counts.agg(F.sum(n)).scalar()
     return totals.where(support > 0).withColumns(
         {
             "precision": F.zeroifnull(F.try_divide(hits, predicted)),
             "recall": hits / support,
-            "fpr": F.try_divide(predicted - hits, others),
+            "fpr": F.try_divide(predicted - hits, size - support),
             "f1": 2 * hits / (support + predicted),
         }
     )

@@ -90,7 +90,9 @@ def node_table(examples: Examples, classifier: TextClassifier) -> DataFrame:
 
 def _walk(saved: Mapping[int, Row], saved_id: int = 0, number: int = 1) -> Iterator[tuple]:
     node = saved[saved_id]
-    statistics = (node.rawCount, node.impurity, int(node.prediction))
+    # The saved impurity is -1 in a leaf that no split could improve, so it is worked out anew.
+    impurity = 1 - sum((count / node.rawCount) ** 2 for count in node.impurityStats)
+    statistics = (node.rawCount, impurity, int(node.prediction))
     if node.leftChild not in saved:
         yield number, None, None, *statistics
         return

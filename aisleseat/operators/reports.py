@@ -1,7 +1,7 @@
 """Text reports, as DataFrames of ``(line_no, line)``.
 
 A report is made from a summary, such as a top ten or one row per class, and is meant to be read
-by a person. So it is numbered in a single partition.
+by a person. So it is small enough to be put in order by one task.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ _MEASURE_LINES = {
 
 def section(rows: DataFrame, lines: Sequence[Column], order: Sequence[str] = ()) -> DataFrame:
     """A part of a report: for each row in the given order, those of ``lines`` that are not null."""
-    spelled = rows.select(*order, F.posexplode(F.array(*lines)).alias("_step", "line"))
-    place = F.row_number().over(Window.orderBy(*order, "_step"))
-    return spelled.where(F.col("line").isNotNull()).select(place.alias("line_no"), "line")
+    entries = F.sort_array(F.collect_list(F.struct(*order, F.array(*lines).alias("lines"))))
+    text = rows.agg(F.array_compact(F.flatten(entries["lines"])).alias("lines"))
+    numbered = text.select(F.posexplode("lines").alias("line_no", "line"))
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
 
 
 def fixed_section(spark: SparkSession, *lines: str) -> DataFrame:
@@ -46,8 +47,7 @@ def fixed_section(spark: SparkSession, *lines: str) -> DataFrame:
 def concat_sections(*sections: DataFrame) -> DataFrame:
     """The sections one after another, numbered from 1. The result is a section itself."""
     lines = union_all(part.withColumn("_part", F.lit(at)) for at, part in enumerate(sections))
-    line_no = F.row_number().over(Window.orderBy("_part", "line_no"))
-    return lines.select(line_no.alias("line_no"), "line")
+    return section(lines, [F.col("line")], ["_part", "line_no"])
 
 
 def classification_report(matrix: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def association_rules(
         .where(F.col("confidence") >= min_confidence)
         .join(consequents, [*by, "consequent"])
         .withColumn("lift", F.col("confidence") / F.col("base_rate"))
-        .drop("matches")
+        .select(*splits.columns, "confidence", "base_rate", "lift", "anchor")
     )
 
 

@@ -58,6 +58,18 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def training_dir(request):
+    """Runs a test of a classifier on learnable and on awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small_dir", "odd_dir"])
+def corpus_dir(request):
+    """Runs a test of a topic model on ordinary and on awkward tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session settings for one test."""

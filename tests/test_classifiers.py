@@ -14,6 +14,7 @@ from aisleseat.operators.classifiers import (
     fit_classifier,
     out_of_fold_predictions,
 )
+from aisleseat.operators.comparisons import backtest, compare_learners
 from aisleseat.operators.features import Holdout, prepare_examples
 from aisleseat.operators.tuning import Search, cross_validate, margin_auc
 from aisleseat.plans import classifiers
@@ -135,12 +136,12 @@ def test_a_grid_search_chooses_its_best_mean(spark, medium_dir, query, settings)
     assert chosen.buckets > 10
 
 
-def test_exported_coefficients_minimise_the_objective(spark, medium_dir):
-    posts = _labelled(medium_dir, SENTIMENTS)
+def test_exported_coefficients_minimise_the_objective(spark, training_dir):
+    posts = _labelled(training_dir, SENTIMENTS)
     features = np.column_stack([np.ones(len(posts)), _feature_matrix(posts)])
     truth = np.array([[post["airline_sentiment"] == name for name in SENTIMENTS] for post in posts])
     weights, occurrences = np.full((2, 1001, 3), np.nan)
-    for row in classifiers.linear_model_coefficients(spark, medium_dir).collect():
+    for row in classifiers.linear_model_coefficients(spark, training_dir).collect():
         cell = row.bucket + 1, SENTIMENTS.index(row.airline_sentiment)
         weights[cell], occurrences[cell] = row.coefficient, row.occurrences
     assert (occurrences == features.T @ truth).all()
@@ -154,10 +155,10 @@ def test_exported_coefficients_minimise_the_objective(spark, medium_dir):
     assert not weights[1:][deviation[1:, 0] == 0].any()
 
 
-def test_exported_nodes_describe_the_rows_that_reach_them(spark, medium_dir):
-    posts = _labelled(medium_dir)
+def test_exported_nodes_describe_the_rows_that_reach_them(spark, training_dir):
+    posts = _labelled(training_dir)
     features, labels = _feature_matrix(posts), np.array([p["airline_sentiment"] for p in posts])
-    nodes = sorted(classifiers.tree_model_nodes(spark, medium_dir).collect())
+    nodes = sorted(classifiers.tree_model_nodes(spark, training_dir).collect())
     reaching = {1: np.ones(len(posts), bool)}
     for node in nodes:
         here = reaching.pop(node.node)
@@ -251,3 +252,40 @@ def test_the_expert_overrules_suspect_labels_far_more_often_than_others(spark, m
 
     suspects = classifiers.suspect_labels(spark, medium_dir).collect()
     assert overruled(suspects) > 2 * overruled(_labelled(medium_dir, SENTIMENTS))
+
+
+@pytest.mark.parametrize(
+    "query", [classifiers.linear_sentiment_predictions, classifiers.tree_sentiment_predictions]
+)
+def test_every_awkward_post_keeps_its_row_and_gets_a_prediction(spark, odd_dir, query):
+    rows = query(spark, odd_dir).collect()
+    posts = [(post["tweet_id"], post["airline_sentiment"]) for post in _labelled(odd_dir)]
+    classes = {label for _, label in posts}
+    assert_same_rows([row[:2] for row in rows], posts)
+    assert {row.prediction for row in rows} <= classes
+    assert all(1 / len(classes) <= row.probability <= 1 for row in rows)
+    assert len({row[3:] for row in rows}) <= len({post["text"] for post in _labelled(odd_dir)})
+
+
+def test_airlines_without_test_rows_have_no_measures(spark):
+    rows = [(f"airline {n}", *post) for n in range(10) for post in PLANTED.items()]
+    posts = spark.createDataFrame(rows, "airline string, text string, mood string")
+    holdout = Holdout(train_share=0.5, key="airline")
+    examples = prepare_examples(posts, "mood", holdout, keep=["airline"])
+    compared = compare_learners(examples, {"linear": Logistic()}, "airline").collect()
+    outcomes = {(row.model, row.posts, row.test_rows, row.accuracy) for row in compared}
+    assert len(compared) == 20
+    assert outcomes == {
+        ("linear", 3, 0, None),
+        ("linear", 3, 3, 1.0),
+        ("majority", 3, 0, None),
+        ("majority", 3, 3, 1 / 3),
+    }
+
+
+def test_a_backtest_cannot_foresee_that_a_word_changes_its_meaning(spark):
+    january = [("2025-01", "sick", "negative"), ("2025-01", "fine", "positive")] * 5
+    later = [("2025-04", "sick", "positive")] * 30 + [(None, "sick", "positive")] * 30
+    posts = spark.createDataFrame(january + later, "month string, text string, mood string")
+    result = backtest(prepare_examples(posts, "mood", keep=["month"]), Logistic(), "month")
+    assert result.collect() == [("2025-04", 10, 30, 0.0, 0.0, 0.0)]

@@ -104,6 +104,7 @@ def test_a_job_refuses_a_taken_folder_and_missing_columns(spark, tmp_path, capsy
         ([f"{tmp_path}/other.csv"], "required: output_dir"),
         ([f"{tmp_path}/other.csv", str(tmp_path)], "already exists"),
         ([f"{tmp_path}/other.csv", f"{tmp_path}/report"], "has no column"),
+        ([f"{tmp_path}/absent.csv", f"{tmp_path}/report"], "absent.csv does not exist"),
     ]:
         with pytest.raises(SystemExit) as stopped:
             main([command, *arguments])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aisleseat.functions.arrays import joined
 from aisleseat.functions.ratings import SENTIMENTS
 from aisleseat.operators.topics import TopicSettings
-from aisleseat.plans import streams_sql
+from aisleseat.plans import streams, streams_sql
 from aisleseat.plans.classifiers import train_sentiment_classifier
 from aisleseat.plans.inputs_sql import CREATED_AT
 from aisleseat.sources.tables import read_table, stream_table
@@ -25,7 +25,7 @@ from aisleseat.streaming.pair_rules import PairRules
 from aisleseat.streaming.sentiment_monitor import SentimentMonitor
 from aisleseat.streaming.topic_updates import TopicUpdates
 from tests.odd_tables import ODD_TABLES
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, write_rows, write_tables
 
 TWO_TOPICS = TopicSettings(topics=2, iterations=4, document_prior=1.1, term_prior=1.01)
 
@@ -196,3 +196,13 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
         query.stop()
     _, expected = run_sql(feed.data_dir, streams_sql.STREAM_POST_UPSERT)
     assert_same_rows(job.catch_up(feed.stream()).collect(), expected)
+
+
+def test_a_streaming_query_resumes_from_its_store(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "incoming_posts")
+    write_tables(feed.data_dir, {"airline_posts": ODD_TABLES["airline_posts"]})
+    usable = [p for p in ODD_TABLES[feed.table] if None not in (p["text"], p["airline"])]
+    for deliveries in (1, 2):
+        feed.deliver(ODD_TABLES[feed.table])
+        hours = streams.stream_sentiment_monitor(spark, feed.data_dir, store=feed.state_dir)
+        assert sum(row.posts for row in hours.collect()) == deliveries * len(usable)

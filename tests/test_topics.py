@@ -146,9 +146,9 @@ def test_priors_must_be_above_one():
         TopicSettings(document_prior=1.0)
 
 
-def test_the_topic_term_table_is_complete_and_ranked(spark, small_dir):
-    freq = Counter(term for _, terms in _term_lists(small_dir) for term in terms)
-    table = topics.corpus_topic_model(spark, small_dir).toPandas().sort_values(["topic", "rank"])
+def test_the_topic_term_table_is_complete_and_ranked(spark, corpus_dir):
+    freq = Counter(term for _, terms in _term_lists(corpus_dir) for term in terms)
+    table = topics.corpus_topic_model(spark, corpus_dir).toPandas().sort_values(["topic", "rank"])
     assert sorted(set(table.topic)) == list(range(10))
     for _, topic in table.groupby("topic"):
         assert dict(zip(topic.term, topic.freq)) == freq
@@ -172,14 +172,12 @@ def test_leading_topics_follow_the_complaint_reasons(spark, medium_dir):
     assert guessed_by_topic > max(overall.values()) + 0.15 * overall.total()
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_every_airline_has_topics_from_its_own_posts(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_every_airline_has_topics_from_its_own_posts(spark, corpus_dir):
     freq, documents = defaultdict(Counter), Counter()
-    for post, terms in _term_lists(data_dir):
+    for post, terms in _term_lists(corpus_dir):
         freq[post["airline"]].update(terms)
         documents[post["airline"]] += 1
-    table = topics.topics_per_airline(spark, data_dir).toPandas().sort_values("rank")
+    table = topics.topics_per_airline(spark, corpus_dir).toPandas().sort_values("rank")
     assert set(table.airline) == {name for name in freq if name is not None and freq[name]}
     for airline, rows in table.groupby("airline"):
         own = freq[airline]
@@ -189,10 +187,10 @@ def test_every_airline_has_topics_from_its_own_posts(spark, request, tables):
         assert rows.groupby("topic").weight.is_monotonic_decreasing.all()
 
 
-def test_an_airlines_posts_are_divided_among_all_topics(spark, small_dir):
-    totals = Counter(post["airline"] for post, terms in _term_lists(small_dir) if terms)
+def test_an_airlines_posts_are_divided_among_all_topics(spark, corpus_dir):
+    totals = Counter(post["airline"] for post, terms in _term_lists(corpus_dir) if terms)
     totals.pop(None, None)
-    table = topics.airline_topic_ratings(spark, small_dir).toPandas()
+    table = topics.airline_topic_ratings(spark, corpus_dir).toPandas()
     assert len(table) == 10 * len(totals)
     assert dict(table.groupby("airline").posts.sum()) == totals
     assert dict(zip(table.airline, table.airline_total)) == totals
@@ -200,22 +198,22 @@ def test_an_airlines_posts_are_divided_among_all_topics(spark, small_dir):
     assert len(set(zip(table.topic, table.top_terms))) == 10
 
 
-def test_the_feed_is_placed_in_the_topics_of_the_archive(spark, small_dir):
-    known = {term for _, terms in _term_lists(small_dir) for term in terms}
+def test_the_feed_is_placed_in_the_topics_of_the_archive(spark, corpus_dir):
+    known = {term for _, terms in _term_lists(corpus_dir) for term in terms}
     expected = {
         (post["tweet_id"], post["text"], hits, len(terms) - hits)
-        for post, terms in _term_lists(small_dir, "incoming_posts")
+        for post, terms in _term_lists(corpus_dir, "incoming_posts")
         for hits in [sum(term in known for term in terms)]
     }
-    rows = topics.incoming_post_topics(spark, small_dir).collect()
+    rows = topics.incoming_post_topics(spark, corpus_dir).collect()
     assert_same_rows([row[:4] for row in rows], expected)
     assert all((row[4:] == (None, None, None)) == (row.known_terms == 0) for row in rows)
     labels = {(row.top_topic, row.top_terms) for row in rows if row.known_terms}
     assert 1 < len(labels) == len(dict(labels))
 
 
-def test_every_topic_of_both_sides_gets_a_match(spark, small_dir):
-    matches = topics.contrast_topic_matching(spark, small_dir).collect()
+def test_every_topic_of_both_sides_gets_a_match(spark, corpus_dir):
+    matches = topics.contrast_topic_matching(spark, corpus_dir).collect()
     rows = {(row.side, row.topic): row for row in matches}
     assert len(rows) == 20
     for row in rows.values():
@@ -224,8 +222,8 @@ def test_every_topic_of_both_sides_gets_a_match(spark, small_dir):
         assert not row.is_shared or match.match_topic == row.topic
 
 
-def test_coherence_is_the_mean_information_of_the_leading_pairs(spark, small_dir):
-    documents = [set(terms) for _, terms in _term_lists(small_dir)]
+def test_coherence_is_the_mean_information_of_the_leading_pairs(spark, corpus_dir):
+    documents = [set(terms) for _, terms in _term_lists(corpus_dir)]
 
     def information(*pair):
         first, second, both = (
@@ -234,19 +232,27 @@ def test_coherence_is_the_mean_information_of_the_leading_pairs(spark, small_dir
         )
         return np.log(both / first / second) / -np.log(both) if both else -1
 
-    rows = topics.topic_coherence(spark, small_dir).collect()
+    rows = topics.topic_coherence(spark, corpus_dir).collect()
     assert sorted(row.topic for row in rows) == list(range(10))
     for row in rows:
         pairs = combinations(row.top_terms.split(), 2)
         assert row.coherence == pytest.approx(np.mean([information(*pair) for pair in pairs]))
 
 
-def test_the_topics_of_a_week_share_all_its_posts(spark, small_dir):
-    table = topics.weekly_topic_shares(spark, small_dir).toPandas()
+def test_the_topics_of_a_week_share_all_its_posts(spark, corpus_dir):
+    table = topics.weekly_topic_shares(spark, corpus_dir).toPandas()
     _, weeks = run_sql(
-        small_dir,
+        corpus_dir,
         f"""SELECT date_trunc('week', {CREATED_AT})::DATE AS monday, count(*) FROM airline_posts
             WHERE len({TERMS}) > 0 AND monday IS NOT NULL GROUP BY monday""",
     )
     assert dict(table.groupby("week_start").posts.sum()) == dict(weeks)
     np.testing.assert_allclose(table.groupby("week_start").share.sum(), 1)
+
+
+def test_all_topic_counts_are_scored_on_the_same_held_out_terms(spark, small_dir):
+    rows = topics.topic_count_selection(spark, small_dir).collect()
+    vocabulary = {term for _, terms in _term_lists(small_dir) for term in terms}
+    (chosen,) = [row for row in rows if row.chosen]
+    assert {row.scored_terms for row in rows} == {chosen.scored_terms}
+    assert 1 < chosen.perplexity == min(row.perplexity for row in rows) < len(vocabulary) / 2
