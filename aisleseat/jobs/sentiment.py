@@ -20,7 +20,7 @@ from aisleseat.operators.metrics import (
 from aisleseat.operators.staging import literal_rows, materialize, union_all
 from aisleseat.operators.tuning import LINEAR_SEARCH, TREE_SEARCH, Search, cross_validate
 from aisleseat.sources.csv_files import read_csv
-from aisleseat.sources.tables import LABELLED_POSTS, spread
+from aisleseat.sources.tables import LABELLED_POSTS
 from aisleseat.sources.text_files import require_new_folder, write_report
 
 NO_CLASS = -1
@@ -51,7 +51,7 @@ class SentimentJob:
         """
         require_new_folder(spark, output_dir)
         posts = read_csv(spark, input_csv, LABELLED_POSTS, required=[self.text, self.label])
-        examples = self.examples(spread(posts))
+        examples = self.examples(posts)
         classifier = cross_validate(examples.train, self.search).classifier
 
         counts = confusion_counts(classifier.predict(examples.test.rows), "label", "predicted")

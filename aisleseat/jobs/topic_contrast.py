@@ -19,7 +19,7 @@ from aisleseat.operators.reports import topic_report
 from aisleseat.operators.staging import materialize
 from aisleseat.operators.topics import BROAD_TOPICS, TopicSettings, fit_topics
 from aisleseat.sources.csv_files import read_csv
-from aisleseat.sources.tables import LABELLED_POSTS, spread
+from aisleseat.sources.tables import LABELLED_POSTS
 from aisleseat.sources.text_files import require_new_folder, write_report
 
 
@@ -44,7 +44,7 @@ def run_topic_contrast(
     rows = read_csv(spark, input_csv, LABELLED_POSTS, required=LABELLED_POSTS.names)
     posts = drop_null_text(rows)
     sides = contrast_sides(posts)
-    model = fit_topics(side_documents(spread(posts), sides), settings)
+    model = fit_topics(side_documents(posts, sides), settings)
     topics = materialize(model.top_terms(terms_per_topic).withColumnRenamed("corpus", "side"))
     write_report(topic_report(topics, sides), output_dir)
     return describe_sides(topics, sides).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import product
 from typing import ClassVar
 
 from pyspark.ml.classification import (
@@ -25,7 +26,7 @@ from aisleseat.operators.features import (
     features_column,
     hash_words,
 )
-from aisleseat.operators.staging import run_concurrently, union_all
+from aisleseat.operators.staging import cached, run_concurrently, union_all
 from aisleseat.sources.text_files import read_settings, write_settings
 
 
@@ -151,8 +152,9 @@ def out_of_fold_predictions(examples: Examples, learners: Sequence[Learner]) ->
     ``candidate`` is the position of the learner in ``learners``. Each fold is scanned once.
     """
     in_fold = [F.col("fold") == fold for fold in range(examples.folds)]
-    fits = [(examples.where(~held_out), learner) for held_out in in_fold for learner in learners]
-    fitted = fit_classifiers(fits)
+    others = [examples.where(~held_out) for held_out in in_fold]
+    with cached([training.rows for training in others]):
+        fitted = fit_classifiers(list(product(others, learners)))
     n = len(learners)
     scored = union_all(
         _scored_by_each(examples.rows.where(held_out), fitted[fold * n : (fold + 1) * n])

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.functions import csv_text
-from aisleseat.sources.exports import has_post_header
-from aisleseat.sources.tables import LABELLED_POSTS, spread
+from aisleseat.sources.exports import cut_files, has_post_header
+from aisleseat.sources.tables import LABELLED_POSTS
 
 
 def audit_post_files(files: DataFrame) -> DataFrame:
@@ -56,9 +56,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 def _records(files: DataFrame, about_file: Column) -> DataFrame:
     """Every ``raw`` record with its ``position`` and ``fields``. An empty file has one null row."""
-    described = files.select("file_id", "csv_text", about_file)
-    pieces = F.posexplode_outer(csv_text.split_records("csv_text")).alias("position", "raw")
-    records = spread(described.select("*", pieces).drop("csv_text"))
+    records = cut_files(files, csv_text.split_records("csv_text"), ["file_id", about_file])
     return records.withColumn("fields", csv_text.split_fields("raw"))
 
 

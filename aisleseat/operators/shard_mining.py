@@ -68,18 +68,29 @@ def count_partners(
     own = own[np.argsort(items[own])]
     anchors, starts = np.unique(items[own], return_index=True)
     holders = np.split(pc.list_parent_indices(baskets).to_numpy()[own], starts[1:])
+    sizes = baskets.value_lengths().to_numpy()
+    ends = np.cumsum(sizes)
 
     found, pending = [], 0
     for item, rows in zip(anchors, holders):
-        partners, together = np.unique(baskets.take(rows).flatten(), return_counts=True)
+        if len(rows) < min_together:
+            continue
+        partners, together = np.unique(items[_spans(ends[rows], sizes[rows])], return_counts=True)
         kept = np.flatnonzero((partners != item) & (together >= min_together))
         if top is not None:
             kept = kept[np.argsort(-together[kept], kind="stable")[:top]]
-        found.append(np.stack([np.full(len(kept), item), partners[kept], together[kept]]))
+        found.append((np.full(len(kept), item), partners[kept], together[kept]))
         pending += len(kept)
-        if pending >= _ROWS_PER_BATCH or item == anchors[-1]:
-            yield pa.record_batch(list(np.hstack(found)), names=["item", "partner", "together"])
+        if pending >= _ROWS_PER_BATCH:
+            yield _partner_batch(found)
             found, pending = [], 0
+    if found:
+        yield _partner_batch(found)
+
+
+def _partner_batch(found: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    columns = [np.concatenate(pieces, dtype=np.int64) for pieces in zip(*found)]
+    return pa.record_batch(columns, names=["item", "partner", "together"])
 
 
 def _grow(
@@ -96,6 +107,10 @@ def _grow(
     for item in np.flatnonzero(counts >= needed):
         here = places[stops[item] - counts[item] : stops[item]]
         yield (*prefix, item), len(here)
-        rest = ends[here] - here - 1
-        following = np.arange(rest.sum()) + np.repeat(ends[here] - np.cumsum(rest), rest)
+        following = _spans(ends[here], ends[here] - here - 1)
         yield from _grow(items, ends, following, (*prefix, item), needed)
+
+
+def _spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the runs with the given ends and sizes, one run after another."""
+    return np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)

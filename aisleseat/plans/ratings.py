@@ -58,9 +58,10 @@ def weekly_best_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     week = week_start(utc_date(F.col("tweet_created"))).alias("week_start")
     weekly = group_ratings(rate_posts(inputs.posts(spark, data_dir)), [week, "airline"])
     by_day = Window.partitionBy("airline").orderBy(F.unix_date("week_start"))
-    compared = weekly.dropna(subset=["week_start", "airline"]).withColumn(
-        "previous_avg_rating", F.max("avg_rating").over(by_day.rangeBetween(-7, -7))
-    )
+    previous = F.max("avg_rating").over(by_day.rangeBetween(-7, -7))
+    # A filter on the week would be pushed down to the posts, and parse every time once more.
+    dated = F.when(F.col("week_start").isNotNull(), F.col("avg_rating"))
+    compared = weekly.withColumn("previous_avg_rating", previous).withColumn("avg_rating", dated)
     return best_and_worst(compared, "airline", ["week_start"]).select(
         "week_start", "side", "airline", "rated", "avg_rating", "previous_avg_rating"
     )

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aisleseat.sources.tables import spread
+
+BYTES_PER_TASK = 256 * 2**20
+
 # RFC 4180: a quote inside a field is doubled, and neither backslashes nor spaces are special.
 _DIALECT = {
     "header": True,
@@ -34,14 +38,16 @@ def read_csv(
     strings. Empty fields and values that do not fit their type become null. Without a schema the
     types are inferred, which costs an extra pass over the data.
 
-    With ``multiline`` a quoted field may hold line breaks, but each file is then read by a single
-    task. Turn it off for data without such fields, and Spark splits large files.
+    With ``multiline`` a quoted field may hold line breaks. Spark cannot split such a file, so if
+    the files are few or one is large, their rows are dealt out again for the work that follows.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
     rows = reader.csv(path, inferSchema=schema is None)
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
+    if multiline:
+        rows = _evened_out(rows, path)
     declared = [column for column in schema or () if column.name in rows.columns]
     return rows.withColumns(
         {column.name: F.col(column.name).try_cast(column.dataType) for column in declared}
@@ -51,3 +57,12 @@ def read_csv(
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files that ``read_csv`` reads back."""
     rows.write.options(**_DIALECT).csv(path, mode="errorifexists")
+
+
+def _evened_out(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    if largest is None or largest <= BYTES_PER_TASK:
+        return spread(rows)
+    return rows.repartition(max(total // BYTES_PER_TASK, spark.sparkContext.defaultParallelism))

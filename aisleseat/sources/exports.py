@@ -6,6 +6,7 @@ first thing found wrong. Accepted records carry their values and rejected ones t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,11 @@ from pyspark.sql.types import StructType
 
 from aisleseat.functions import csv_text
 from aisleseat.sources.merge_table import MergeTable
-from aisleseat.sources.tables import LABELLED_POSTS, ORDER_LINES, spread
+from aisleseat.sources.tables import LABELLED_POSTS, ORDER_LINES
 
 OK = "ok"
 QUARANTINE = "file_id bigint, record_no bigint, file_name string, status string, raw string"
+PIECES_PER_RUN = 500
 
 _FILE_COLUMNS = ("file_id", "file_name", "landed_at")
 
@@ -29,6 +31,26 @@ def has_post_header(text: Column | str) -> Column:
     return has_names & ~csv_text.has_unclosed_quote(header)
 
 
+def cut_files(files: DataFrame, pieces: Column, keep: Sequence[Column | str]) -> DataFrame:
+    """One row per ``raw`` piece of each file, with its ``position`` from 0.
+
+    A file without pieces gets one row of nulls. The pieces are dealt out in short runs before
+    anything costly is done with them, so even a file with a third of all records is shared by all
+    tasks.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("pieces") - 1, F.lit(0)), F.lit(PIECES_PER_RUN))
+    slices = F.transform(starts, lambda start: F.slice("pieces", start + 1, PIECES_PER_RUN))
+    cut = files.select(*keep, pieces.alias("pieces"))
+    kept = cut.columns[:-1]
+    tasks = max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    return (
+        cut.select(*kept, F.posexplode(slices).alias("run", "pieces"))
+        .repartition(tasks, "file_id", "run")
+        .select(*kept, "run", F.posexplode_outer("pieces").alias("at", "raw"))
+        .select(*kept, (F.col("run") * PIECES_PER_RUN + F.col("at")).alias("position"), "raw")
+    )
+
+
 def parse_post_files(files: DataFrame) -> DataFrame:
     """One row per record of the post exports, numbered within its file by ``record_no``.
 
@@ -92,12 +114,10 @@ def quarantine_table(spark: SparkSession, path: str) -> MergeTable:
 
 
 def _numbered_pieces(files: DataFrame, pieces: Column, header_ok: Column) -> DataFrame:
-    """Cut files into ``raw`` pieces. The pieces, not the files, are what is dealt out to tasks."""
-    cut = files.withColumn("header_ok", header_ok).select(
-        *_FILE_COLUMNS, "header_ok", F.posexplode_outer(pieces).alias("position", "raw")
-    )
+    """The non-empty pieces after the header, and the header itself where it is wrong."""
+    cut = cut_files(files, pieces, [*_FILE_COLUMNS, header_ok.alias("header_ok")])
     wanted = F.when(F.col("position") > 0, F.col("raw") != "").otherwise(~F.col("header_ok"))
-    return spread(cut.where(wanted)).withColumns(
+    return cut.where(wanted).withColumns(
         {"record_no": F.zeroifnull("position").cast("long") + 1, "raw": F.ifnull("raw", F.lit(""))}
     )
 

@@ -29,10 +29,11 @@ class DailyRatings(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.withColumn("created_on", utc_date(F.col("tweet_created")))
-        return group_ratings(rate_posts(dated.dropna(subset=["text", *_KEY])), _KEY)
+        return group_ratings(rate_posts(dated.dropna(subset=["text", "airline"])), _KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ratings.upsert(batch, batch_id)
+        # Undated posts are left out only here, as a filter before would parse every time twice.
+        self.ratings.upsert(batch.dropna(subset=["created_on"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.ratings.read()

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from aisleseat.sources.tables import SCHEMAS
@@ -57,6 +58,10 @@ def assert_matches_sql(result, data_dir, sql):
     assert_same_rows(result.collect(), expected)
 
 
+def largest_partition(rows):
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def plan_of(rows):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:

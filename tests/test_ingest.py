@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from aisleseat.jobs.itemset_store import ItemsetStore
 from aisleseat.jobs.post_archive import PostArchive
 from aisleseat.plans import ingest
-from aisleseat.sources.exports import parse_post_files, write_load
+from aisleseat.sources.exports import parse_order_files, parse_post_files, write_load
 from aisleseat.sources.tables import LABELLED_POSTS, LANDED_FILES, read_table
 from tests import brute_force
 from tests.odd_tables import ORDER_HEADER
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, largest_partition, table_rows
 
 
 def test_load_returns_the_sound_records(spark, data_dir):
@@ -37,6 +37,13 @@ def test_every_record_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
     assert ("bad_width", "1,2") in {(row.status, row.raw) for row in rejected}
 
 
+def test_one_huge_file_is_shared_by_all_tasks_and_keeps_its_line_numbers(spark):
+    text = "\n".join([ORDER_HEADER, *(f"{line_no},1,1,0" for line_no in range(2, 20_001))])
+    lines = parse_order_files(spark.createDataFrame([(1, "made-up.csv", None, text)], LANDED_FILES))
+    assert lines.where("order_id = record_no").count() == lines.count() == 19_999
+    assert largest_partition(lines) < 8000
+
+
 def test_audit_counts_what_is_wrong_with_each_file(spark, data_dir):
     files = table_rows(data_dir, "post_files")
     expected = []

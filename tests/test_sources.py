@@ -4,12 +4,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aisleseat.sources import csv_files
 from aisleseat.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from aisleseat.sources.merge_table import MergeTable, summed
 from aisleseat.sources.storage import ensure_checkpoint_dir, new_work_dir
 from aisleseat.sources.tables import LABELLED_POSTS, ORDER_LINES, read_table, spread
 from aisleseat.sources.text_files import write_report
-from tests.support import assert_same_rows, report_lines
+from tests.support import assert_same_rows, largest_partition, report_lines
 
 
 def test_posts_survive_being_written_as_csv_and_read_back(spark, odd_dir, tmp_path):
@@ -23,13 +24,23 @@ def test_posts_survive_being_written_as_csv_and_read_back(spark, odd_dir, tmp_pa
 def test_csv_columns_are_typed_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text("note,product_id,order_id\n1.5,7,1\n2,SKU-9,2\n")
-    assert read_csv(spark, str(path), ORDER_LINES).collect() == [("1.5", 7, 1), ("2", None, 2)]
+    typed = read_csv(spark, str(path), ORDER_LINES).collect()
+    assert sorted(typed) == [("1.5", 7, 1), ("2", None, 2)]
     inferred = dict(read_csv(spark, str(path)).dtypes)
     assert inferred == {"note": "double", "product_id": "string", "order_id": "int"}
     with pytest.raises(MissingColumnsError, match="reordered"):
         read_csv(spark, str(path), ORDER_LINES, required=["order_id", "reordered"])
 
 
+def test_the_rows_of_one_large_file_among_many_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 1000)
+    for number, rows in enumerate([1000, *[10] * 9]):
+        (tmp_path / f"{number}.csv").write_text("text\n" + '"a\nb"\n' * rows)
+    posts = read_csv(spark, str(tmp_path), LABELLED_POSTS)
+    assert posts.groupBy("text").count().collect() == [("a\nb", 1090)]
+    assert largest_partition(posts) < 300
+
+
 def test_a_report_is_written_in_order_and_never_overwritten(spark, tmp_path):
     lines = spark.range(50).select((-F.col("id")).alias("line_no"), F.expr("string(id) AS line"))
     write_report(lines, f"{tmp_path}/report")
