@@ -77,7 +77,8 @@ class ItemsetStore:
                         "max_other": F.lit(max_other),
                     }
                 )
-        return self._mine(materialize(self.baskets.read(before=delivery + 1)))
+        self.baskets.compact()
+        return self._mine(self.baskets.read())
 
     def _mine(self, baskets: DataFrame) -> DataFrame:
         n_baskets = baskets.count()

@@ -62,6 +62,8 @@ def post_archive_upsert(
     archive = PostArchive(spark, store_or_work_dir(spark, store))
     archive.seed(read_table(spark, data_dir, "airline_posts"))
     archive.apply(read_table(spark, data_dir, "post_files"))
+    # Every job reads the whole archive, so it is merged once here rather than by each reader.
+    archive.posts.compact()
     return archive.read().select(
         "tweet_id",
         "action",

@@ -17,7 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,7 +29,11 @@ class Folder:
         """What lies directly in the folder. A missing folder is empty."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, because a call per entry would slow down a long-running stream.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size_of(self, name: str) -> int:
         """The bytes stored under one entry."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from aisleseat.functions.text import topic_terms
 from aisleseat.functions.times import utc_time
+from aisleseat.operators.joins import join_lookup
 from aisleseat.operators.staging import materialize
 from aisleseat.operators.vocabulary import commonest_terms, term_counts
 from aisleseat.sources.merge_table import MergeTable, summed
@@ -74,4 +75,5 @@ class DailyTopTerms(StreamJob):
         posts = materialize(posts)
         first_day, last_day = posts.agg(F.min("created_on"), F.max("created_on")).first()
         seen = self.seen.read(batch_id).where(F.col("created_on").between(first_day, last_day))
-        return posts.join(seen, "digest", "left_anti")
+        counted = join_lookup(seen, posts.select("digest"), ["digest"], "left_semi")
+        return materialize(posts.join(counted, "digest", "left_anti"))
