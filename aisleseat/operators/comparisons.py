@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.operators.classifiers import Learner, fit_classifiers
 from aisleseat.operators.features import Examples, class_name
 from aisleseat.operators.metrics import confusion_counts, summary_metrics
-from aisleseat.operators.staging import literal_rows, materialize, union_all
+from aisleseat.operators.staging import literal_rows, union_all
 
 MAJORITY = "majority"
 
@@ -52,28 +53,34 @@ def backtest(examples: Examples, learner: Learner, period: str) -> DataFrame:
     ``period`` is a string column that sorts by time, such as a month. ``baseline_accuracy`` is
     what always guessing the commonest training class would have reached.
     """
-    dated = examples.rows.dropna(subset=[period])
-    sizes = materialize(dated.groupBy(period).agg(F.count("*").alias("test_rows")))
-    periods = sorted(row[period] for row in sizes.collect())[1:]
+    baselines = list(_baselines(examples, period))
+    periods = [value for value, *_ in baselines]
     pasts = [examples.where(F.col(period) < value) for value in periods]
     classifiers = fit_classifiers([(past, learner) for past in pasts])
 
-    columns = f"{period} string, label int, predicted int, baseline int"
-    scored = [literal_rows(dated.sparkSession, [], columns)] + [
-        classifier.predict(dated.where(F.col(period) == value)).select(
-            period, "label", "predicted", majority_class(past).alias("baseline")
-        )
-        for value, past, classifier in zip(periods, pasts, classifiers)
-    ]
-    by = [period, "baseline"]
-    counts = materialize(confusion_counts(union_all(scored), "label", "predicted", by))
-    guessed = F.sum(F.when(F.col("label") == F.col("baseline"), F.col("n")).otherwise(0))
-    baseline = counts.groupBy(period).agg((guessed / F.sum("n")).alias("baseline_accuracy"))
-
-    earlier = Window.orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        sizes.withColumn("train_rows", F.sum("test_rows").over(earlier))
-        .join(baseline, period)
-        .join(summary_metrics(counts, [period]), period)
-        .select(period, "train_rows", "test_rows", "baseline_accuracy", "accuracy", "weighted_f1")
-    )
+    spark = examples.rows.sparkSession
+    scored = [literal_rows(spark, [], f"{period} string, label int, predicted int")]
+    for value, classifier in zip(periods, classifiers):
+        current = examples.rows.where(F.col(period) == value)
+        scored.append(classifier.predict(current).select(period, "label", "predicted"))
+    counts = confusion_counts(union_all(scored), "label", "predicted", [period])
+    quality = summary_metrics(counts, [period]).select(period, "accuracy", "weighted_f1")
+    columns = f"{period} string, train_rows bigint, test_rows bigint, baseline_accuracy double"
+    return literal_rows(spark, baselines, columns).join(quality, period)
+
+
+def _baselines(examples: Examples, period: str) -> Iterator[tuple[str, int, int, float]]:
+    """Per period but the first: the rows before it, its own, and the accuracy of guessing.
+
+    They follow from one count per period and class.
+    """
+    sizes = defaultdict(Counter)
+    counted = examples.rows.dropna(subset=[period, "label"]).groupBy(period, "label").count()
+    for value, label, count in counted.collect():
+        sizes[value][examples.classes[label]] = count
+    past = Counter()
+    for value, current in sorted(sizes.items()):
+        if past:
+            commonest = min(past, key=lambda name: (-past[name], name))
+            yield value, past.total(), current.total(), current[commonest] / current.total()
+        past += current

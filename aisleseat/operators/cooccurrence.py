@@ -39,7 +39,8 @@ def pair_counts(
     ``rank``; ties go to the smaller partner. ``baskets`` is read twice, so pass stored rows.
     """
     stripes = F.array_distinct(F.transform("items", lambda item: F.pmod(item, STRIPES).cast("int")))
-    copies = baskets.where(F.size("items") > 1).withColumn("stripe", F.explode(stripes))
+    with_pairs = baskets.where(F.size("items") > 1).withColumn("items", F.sort_array("items"))
+    copies = with_pairs.withColumn("stripe", F.explode(stripes))
     loads = dict(copies.groupBy("stripe").agg(F.sum(F.size("items"))).collect())
     shards = [math.ceil(loads.get(stripe, 1) / LINES_PER_TILE) for stripe in range(STRIPES)]
 

@@ -16,6 +16,8 @@ from pyspark import cloudpickle
 # Lets executors run this module's functions without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+HUGE_BASKET = 1000
+
 _ROWS_PER_BATCH = 100_000
 
 
@@ -62,7 +64,12 @@ class ShardMiner:
 def count_partners(
     baskets: pa.ListArray, stripe: int, stripes: int, min_together: int, top: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """For each ``item`` of the stripe, the baskets it is in ``together`` with each ``partner``."""
+    """For each ``item`` of the stripe, the baskets it is in ``together`` with each ``partner``.
+
+    The items of each basket must be in ascending order.
+    """
+    # How many of the partners that an item meets only once can be in the result.
+    single_meetings = 0 if min_together > 1 else top
     items = baskets.flatten().to_numpy()
     own = np.flatnonzero(items % stripes == stripe)
     own = own[np.argsort(items[own])]
@@ -75,7 +82,7 @@ def count_partners(
     for item, rows in zip(anchors, holders):
         if len(rows) < min_together:
             continue
-        partners, together = np.unique(items[_spans(ends[rows], sizes[rows])], return_counts=True)
+        partners, together = _tally(items, ends[rows], sizes[rows], single_meetings)
         kept = np.flatnonzero((partners != item) & (together >= min_together))
         if top is not None:
             kept = kept[np.argsort(-together[kept], kind="stable")[:top]]
@@ -88,6 +95,25 @@ def count_partners(
         yield _partner_batch(found)
 
 
+def _tally(
+    items: np.ndarray, ends: np.ndarray, sizes: np.ndarray, single_meetings: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The items of some baskets in ascending order, and how many of the baskets hold each.
+
+    Walking a huge basket once for each of its items would take quadratic time. Of the items that
+    are in no other basket only the smallest can qualify, so the rest of it is merely searched.
+    """
+    largest = sizes.argmax()
+    if single_meetings is None or sizes[largest] < HUGE_BASKET:
+        return np.unique(items[_spans(ends, sizes)], return_counts=True)
+    huge = items[ends[largest] - sizes[largest] : ends[largest]]
+    head, rest = np.split(huge, [single_meetings + 1])
+    others = items[_spans(np.delete(ends, largest), np.delete(sizes, largest))]
+    partners, together = np.unique(np.concatenate([head, others]), return_counts=True)
+    in_rest = np.searchsorted(rest, partners, "right") - np.searchsorted(rest, partners, "left")
+    return partners, together + in_rest
+
+
 def _partner_batch(found: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     columns = [np.concatenate(pieces, dtype=np.int64) for pieces in zip(*found)]
     return pa.record_batch(columns, names=["item", "partner", "together"])

@@ -53,31 +53,27 @@ def coherence(model: TopicModel, documents: DataFrame, n: int = 10) -> DataFrame
     ``coherence`` is their mean normalised pointwise mutual information: 1 if they only occur
     together, 0 if they are unrelated and -1 if they never meet. ``documents`` is read twice.
     """
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("leaders")
-    leaders = model.top_terms(n).groupBy("corpus", "topic").agg(ranked)
+    leaders = model.topic_labels(n).withColumn("leaders", F.split("top_terms", " "))
+    itemsets = {
+        "lighter": F.array("term"),
+        "heavier": F.array("earlier"),
+        "both": F.array("term", "earlier"),
+    }
     pairs = materialize(
-        leaders.select("*", F.posexplode("leaders").alias("at", "rarer"))
-        .withColumn("commoner", F.explode(F.slice("leaders", 1, F.col("at"))))
-        .withColumn("both", F.array("rarer", "commoner"))
-        .withColumns({name: F.array(name) for name in ("rarer", "commoner")})
+        leaders.select("*", F.posexplode("leaders").alias("at", "term"))
+        .withColumn("earlier", F.explode(F.slice("leaders", 1, F.col("at"))))
+        .withColumns(itemsets)
     )
-    parts = ["rarer", "commoner", "both"]
-    wanted = pairs.select(F.explode(F.array(*parts)).alias("itemset"))
-    baskets = documents.select("corpus", F.array_distinct("terms").alias("items"))
-    counts = count_itemsets(baskets, wanted.withColumn("anchor", F.col("itemset")[0]), ["corpus"])
-    sizes = documents.groupBy("corpus").count()
-    shares = materialize(
-        counts.join(sizes, "corpus").select("corpus", "itemset", F.col("freq") / F.col("count"))
-    )
-    for part in parts:
-        pairs = pairs.join(shares.toDF("corpus", part, f"p_{part}"), ["corpus", part], "left")
+    wanted = pairs.select(F.explode(F.array(*itemsets)).alias("itemset"))
+    shares = _document_shares(documents, wanted)
+    for name in itemsets:
+        pairs = pairs.join(shares.toDF("corpus", name, f"p_{name}"), ["corpus", name], "left")
 
     together = F.col("p_both")
-    information = F.log(together / F.col("p_rarer") / F.col("p_commoner"))
+    information = F.log(together / F.col("p_lighter") / F.col("p_heavier"))
     normalised = F.when(together < 1, information / -F.log(together)).when(together == 1, 1.0)
-    return pairs.groupBy("corpus", "topic", F.array_join("leaders", " ").alias("top_terms")).agg(
-        F.avg(normalised.otherwise(-1.0)).alias("coherence")
-    )
+    by_topic = pairs.groupBy("corpus", "topic", "top_terms")
+    return by_topic.agg(F.avg(normalised.otherwise(-1.0)).alias("coherence"))
 
 
 def topic_similarities(model: TopicModel, first: str, second: str) -> DataFrame:
@@ -139,6 +135,14 @@ def match_topics(
     )
 
 
+def _document_shares(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per corpus and wanted ``itemset`` of terms, the share of the documents that hold it."""
+    baskets = documents.select("corpus", F.array_distinct("terms").alias("items"))
+    counts = count_itemsets(baskets, wanted.withColumn("anchor", F.col("itemset")[0]), ["corpus"])
+    sized = counts.join(documents.groupBy("corpus").count(), "corpus")
+    return materialize(sized.select("corpus", "itemset", F.col("freq") / F.col("count")))
+
+
 def _is_closest(to_topic: str, among: str) -> Column:
     closest_first = Window.partitionBy("corpus", to_topic).orderBy(F.desc("similarity"), among)
     return F.row_number().over(closest_first) == 1

@@ -23,7 +23,8 @@ class TopicUpdates(StreamJob):
 
     What was learned fades by half every ``half_life_days`` of feed time, so a new complaint can
     take over a topic. A backlog is worked off week by week for that reason, and posts of a week
-    that is already over count towards the current one. Only the model is kept, not the posts.
+    that is already over count towards the current one. Only the model is kept, not the posts, so
+    a post that is delivered again in a later batch counts again.
     """
 
     def __init__(

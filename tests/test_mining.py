@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import permutations
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -8,9 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aisleseat.operators import components, cooccurrence, itemsets
+from aisleseat.operators import components, cooccurrence, itemsets, shard_mining
 from aisleseat.operators.rules import association_rules, hidden_item_hits, threshold_sweep
-from aisleseat.operators.shard_mining import ShardMiner
+from aisleseat.operators.shard_mining import ShardMiner, count_partners
 from aisleseat.operators.staging import materialize, union_all
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -113,6 +114,21 @@ def test_pair_counts_do_not_depend_on_the_tiles(spark, monkeypatch, lines_per_ti
     assert_same_rows(cooccurrence.pair_counts(frame, top=4).collect(), leading)
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(
+    baskets=st.lists(st.sets(st.integers(-4, 12), min_size=2), min_size=1, max_size=8),
+    min_together=st.integers(1, 3),
+    top=st.sampled_from([None, 1, 3, 50]),
+)
+def test_searching_a_huge_basket_gives_what_walking_it_does(baskets, min_together, top):
+    def counted(huge):
+        with mock.patch.object(shard_mining, "HUGE_BASKET", huge):
+            batches = count_partners(pa.array(map(sorted, baskets)), 0, 1, min_together, top)
+            return [row for batch in batches for row in batch.to_pylist()]
+
+    assert counted(huge=1) == counted(huge=1000)
+
+
 def test_a_long_shuffled_chain_is_one_component_after_few_steps(spark, monkeypatch):
     steps = []
     move_up = components._move_up
