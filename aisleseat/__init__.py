@@ -9,4 +9,11 @@ The package is layered; each layer imports only from those listed before it:
 - ``plans``: ready-made queries over a folder of the standard tables.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Lets executors run the package's functions without having it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

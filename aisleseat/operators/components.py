@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisleseat.operators.joins import join_lookup
-from aisleseat.operators.staging import measure, write_work_table
+from aisleseat.operators.joins import salted_join
+from aisleseat.operators.staging import write_work_table
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -14,7 +14,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     In every step each node takes its smallest neighbour as parent, and all links move up to the
     parents of their ends (Liu and Tarjan, 2019). Paths shrink geometrically, so a long chain takes
-    few steps. The loop ends when nothing moves, and each component is then a star.
+    few steps. The loop ends when nothing moves, and each component is then a star. No part of the
+    graph is broadcast, and the links of a hub are split over many tasks.
     """
     edges = write_work_table(_edges(links.withColumn("moved", F.lit(True)), left, right), "edges")
     while not edges.where("moved").isEmpty():
@@ -25,9 +26,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _move_up(edges: DataFrame) -> DataFrame:
-    parents = measure(edges.groupBy("high").agg(F.min("low").alias("above_high")))
+    parents = edges.groupBy("high").agg(F.min("low").alias("above_high"))
     of_low = parents.select(F.col("high").alias("low"), F.col("above_high").alias("above_low"))
-    known = join_lookup(join_lookup(edges, parents, ["high"]), of_low, ["low"], "left")
+    lifted = write_work_table(salted_join(edges, parents, ["high"], spread_by="low"), "edges")
+    known = salted_join(lifted, of_low, ["low"], "left", spread_by="high")
 
     # The link from a node to its own parent keeps the node, so that the node stays in the graph.
     to_parent = F.col("low") == F.col("above_high")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.operators.staging import Measured, materialize, measure
@@ -12,6 +12,9 @@ from aisleseat.operators.staging import Measured, materialize, measure
 BROADCAST_SETTING = "spark.aisleseat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+_SLICES_PER_TASK = 4
+_SLOTS_PER_SLICE = 8
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -38,7 +41,7 @@ def join_lookup(
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if fits_broadcast(measured):
         return rows.join(F.broadcast(measured.rows), list(on), how)
-    return _salted_join(rows, measured.rows, list(on), how)
+    return salted_join(rows, measured.rows, on, how)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -52,22 +55,33 @@ def join_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> D
     return packed.select(*rows.columns, "_totals.*")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Split each key with more than one task's share of the rows over as many tasks as it fills.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Shuffle both sides, and split each frequent key of ``rows`` into small slices.
 
-    There are fewer such keys than tasks, which bounds both the list of them and the number of
-    extra copies of lookup keys.
+    Keys are counted in a fixed number of hashed slots, so the count shuffles next to nothing, and
+    fewer slots can be hot than there are slices. The rows of a hot key are dealt out by the column
+    ``spread_by``, or else by the partition that they come from. ``rows`` is read twice.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    uses = materialize(rows.groupBy(*on).agg(F.count("*").alias("_uses")))
+    slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
+    keys = [F.col(name).cast(dict(rows.dtypes)[name]) for name in on]
+    slot = F.pmod(F.xxhash64(*keys), _SLOTS_PER_SLICE * slices).alias("_slot")
+    uses = materialize(rows.groupBy(slot).agg(F.count("*").alias("_uses")))
     share = F.col("_uses") / uses.agg(F.sum("_uses")).scalar()
-    ways = uses.select(*on, F.ceil(share * tasks).cast("int").alias("_ways"))
+    ways = uses.select("_slot", F.ceil(share * slices).alias("_ways"))
     hot = F.broadcast(ways.where(F.col("_ways") > 1))
 
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", slot).join(hot, "_slot", "left")
+        return marked.withColumn("_salt", salt).drop("_slot", "_ways")
+
     width = F.coalesce("_ways", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % width)
-    copied = lookup.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), width - 1))
-    )
-    joined = salted.drop("_ways").join(copied.drop("_ways").hint("merge"), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    origin = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    salted = with_salt(rows, F.pmod(origin, width))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), width - 1)))
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

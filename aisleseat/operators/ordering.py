@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisleseat.operators.joins import join_lookup
+from aisleseat.operators.joins import join_lookup, shuffle_tasks
 from aisleseat.operators.staging import materialize
 
 Order = Sequence[Column | str]
 
+COPIES_PER_RUN = 10_000
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -83,6 +85,22 @@ def number_rows(
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift") + start).alias(name))
 
 
+def number_copies(rows: DataFrame, name: str = "copy") -> DataFrame:
+    """Number the rows that are equal in every column from 0, which makes each row distinct.
+
+    The result does not depend on how the rows are laid out. Equal rows are counted before the
+    shuffle and made anew after it; very many of them are made in runs, by many tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_count"))
+    last = F.col("_count") - 1
+    runs = counted.withColumn("_run", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))))
+    many = F.col("_count") > COPIES_PER_RUN
+    dealt = runs.where(many).repartition(shuffle_tasks(rows.sparkSession), *runs.columns)
+    numbers = F.sequence("_run", F.least(F.col("_run") + COPIES_PER_RUN - 1, last))
+    spread_out = runs.where(~many).unionByName(dealt)
+    return spread_out.select(*rows.columns, F.explode(numbers).alias(name))
+
+
 def running_totals(rows: DataFrame, totals: Mapping[str, str], order: Order) -> DataFrame:
     """Add sums over all rows up to and including the current one.
 

@@ -7,17 +7,12 @@ without any term has no model rows at all.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Lets executors run this module's functions without having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALL_TERMS = ""
 

@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aisleseat.session import build_session
 from tests.odd_tables import ODD_TABLES
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,15 +32,21 @@ def spark():
     session.stop()
 
 
+def _data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Enough posts for the models to learn something."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -98,3 +105,22 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """Gathers the plan of all that is checkpointed or written, which the last plan hides."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, DataFrameWriter.parquet
+
+    def noted_checkpoint(rows, *args, **options):
+        plans.append(plan_of(rows))
+        return checkpoint(rows, *args, **options)
+
+    def noted_write(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *args, **options)
+
+    monkeypatch.setattr(frame, "checkpoint", noted_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    return plans

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -34,11 +35,9 @@ def table_rows(data_dir, name):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.sql(sql)
         return list(result.columns), result.fetchall()
 
@@ -69,6 +68,12 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+def assert_scalable(plans):
+    """No plan may join every row to every other, or call Python row by row."""
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
 def report_lines(folder):
     (part,) = Path(folder).glob("part-*")
     return part.read_text(encoding="utf-8").split("\n")[:-1]

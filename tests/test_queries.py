@@ -1,9 +1,8 @@
 """Checks that apply to many queries alike. Those on models are in the modules of their own."""
 
-import re
-
 import pytest
 
+from aisleseat.operators.staging import materialize, write_work_table
 from aisleseat.plans import (
     baskets_sql,
     features_sql,
@@ -13,7 +12,7 @@ from aisleseat.plans import (
     streams_sql,
 )
 from aisleseat.plans.catalog import all_queries
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, assert_scalable, plan_of
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -62,10 +61,18 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, name, data_dir):
+def test_query_matches_its_statement(spark, name, data_dir, stored_plans):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_scalable([*stored_plans, plan_of(result)])
+
+
+@pytest.mark.parametrize("store", [materialize, lambda rows: write_work_table(rows, "pairs")])
+def test_the_plan_guard_sees_a_cross_join_behind_a_stored_result(spark, stored_plans, store):
+    result = store(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert_scalable([plan_of(result)])
+    with pytest.raises(AssertionError):
+        assert_scalable(stored_plans)
 
 
 @pytest.mark.parametrize(
