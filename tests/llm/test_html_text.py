@@ -44,6 +44,7 @@ LAYOUTS = {
     "teasers": f"<div>{BODY}</div><div>"
     + "<article><h2><a href=/>Next story</a></h2><p>Read it here.</p></article>" * 3,
 }
+FRAGMENTS = re.split("(?=<)", "".join(LAYOUTS.values()))
 
 
 def test_the_query_returns_the_article_of_every_page(spark, medium_dir):
@@ -81,7 +82,7 @@ def test_markup_is_read_as_a_browser_would(page, text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text(max_size=5) | st.sampled_from(re.split("(?=<)", "".join(LAYOUTS.values())))))
+@given(st.lists(st.text(max_size=5) | st.sampled_from(FRAGMENTS)))
 def test_any_soup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

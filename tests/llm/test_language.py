@@ -15,7 +15,8 @@ def _ranks(texts, size):
     for text in texts:
         for word in "".join(c.lower()[0] if c.isalpha() else " " for c in text or "").split():
             counts.update(word)
-            counts.update(f" {word} "[at : at + n] for n in (2, 3) for at in range(len(word) + 3 - n))
+            for n in (2, 3):
+                counts.update(f" {word} "[at : at + n] for at in range(len(word) + 3 - n))
     ordered = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ordered[:size])}
 

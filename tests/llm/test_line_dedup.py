@@ -60,7 +60,8 @@ def test_the_query_matches_a_direct_comparison(spark, medium_dir):
 
 def test_a_passage_is_found_at_any_offset_and_other_lines_stay(spark):
     rows = _pasted()
-    cleaned = {row[0]: row[1] for row in LineDedup().remove_repeats(documents(spark, rows)).collect()}
+    result = LineDedup().remove_repeats(documents(spark, rows))
+    cleaned = dict(result.select("doc_id", "text").collect())
     assert cleaned[0] == rows[0][1]
     for doc_id, text in rows[1:]:
         left = set(cleaned[doc_id].split("\n"))
