@@ -3,14 +3,17 @@
 The counts form the matrix BᵀB of the basket-item matrix B, which is computed in tiles. Items are
 dealt into a fixed number of stripes, and a basket is sent, as one array, to each stripe that it
 has an item in. So the shuffle is linear in the input, even if one order holds the whole catalogue.
-A stripe with too many lines, such as the one with the best-selling item, is cut into shards of
-baskets. A task counts the partners of its own items, one item at a time, and emits only sums.
+
+A tile is a bounded number of baskets of one stripe and of about one size. Tiles are summed first,
+but for one of each size: those meet the sums in a last step, which has final counts and leaves out
+what cannot qualify. So the rare huge order is never expanded into its pairs, at any input size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,15 +21,18 @@ from pyspark.sql import functions as F
 
 from aisleseat.operators.components import connected_components
 from aisleseat.operators.itemsets import item_counts
-from aisleseat.operators.joins import join_lookup
+from aisleseat.operators.joins import join_lookup, shuffle_tasks
 from aisleseat.operators.ordering import top_rows
-from aisleseat.operators.shard_mining import count_partners
-from aisleseat.operators.staging import materialize, measure
+from aisleseat.operators.partner_counts import count_partners
+from aisleseat.operators.staging import materialize, measure, union_all
 
 # A prime, so that ids with a regular step still reach every stripe.
 STRIPES = 31
 LINES_PER_TILE = 4_000_000
+MIN_BASKETS_PER_TILE = 16
 
+# The largest basket of a tile is less than this many times as large as the smallest.
+_SIZE_STEP = 8.0
 _COUNTS = "item bigint, partner bigint, together bigint"
 
 
@@ -36,32 +42,66 @@ def pair_counts(
     """The baskets that an integer ``item`` and a ``partner`` are in ``together``, both ways.
 
     With ``top`` only that many of each item's commonest partners are returned, with their
-    ``rank``; ties go to the smaller partner. ``baskets`` is read twice, so pass stored rows.
+    ``rank``; ties go to the smaller partner. ``baskets`` is read three times, so pass stored rows.
     """
     stripes = F.array_distinct(F.transform("items", lambda item: F.pmod(item, STRIPES).cast("int")))
     with_pairs = baskets.where(F.size("items") > 1).withColumn("items", F.sort_array("items"))
-    copies = with_pairs.withColumn("stripe", F.explode(stripes))
-    loads = dict(copies.groupBy("stripe").agg(F.sum(F.size("items"))).collect())
-    shards = [math.ceil(loads.get(stripe, 1) / LINES_PER_TILE) for stripe in range(STRIPES)]
+    scale = F.floor(F.log(_SIZE_STEP, F.size("items"))).alias("scale")
+    copies = with_pairs.select(order, "items", scale, F.explode(stripes).alias("stripe"))
+
+    by_lines = F.sum(F.size("items")) / LINES_PER_TILE
+    shards = F.ceil(F.least(by_lines, F.count("*") / MIN_BASKETS_PER_TILE)).alias("shards")
+    # One row per stripe and scale, so a few hundred at most.
+    plan = materialize(copies.groupBy("stripe", "scale").agg(shards))
+    shard = F.pmod(F.xxhash64(order), "shards")
+    tiled = copies.join(F.broadcast(plan), ["stripe", "scale"]).withColumn("shard", shard)
+
+    most_shards = plan.agg(F.max("shards")).first()[0] or 1
+    last, others = tiled.where(F.col("shard") == 0), tiled.where(F.col("shard") > 0)
+    lanes = STRIPES * min(most_shards, math.ceil(shuffle_tasks(baskets.sparkSession) / STRIPES))
+    counts = _final_counts(last, _summed_tiles(others), lanes, min_together, top)
+    if top is None:
+        return counts
+    return top_rows(counts, top, [F.desc("together"), "partner"], ["item"])
+
+
+def _summed_tiles(tiled: DataFrame) -> DataFrame:
+    """Per ``item``: its partners in the tiles as ``items``, and how often it met each."""
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         stripe = tile["stripe"][0].as_py()
-        # Only a stripe in one piece has final counts, and may leave out what cannot qualify.
-        limits = (min_together, top) if shards[stripe] == 1 else (1, None)
-        yield from count_partners(tile["items"].combine_chunks(), stripe, STRIPES, *limits)
-
-    shard = F.pmod(F.xxhash64(order), F.lit(shards)[F.col("stripe")]).alias("shard")
-    tiles = copies.select("stripe", shard, "items").groupBy("stripe", "shard")
-    counts = (
-        tiles.applyInArrow(count_tile, _COUNTS)
-        .groupBy("item", "partner")
-        .agg(F.sum("together").alias("together"))
-        .where(F.col("together") >= min_together)
-    )
-    if top is None:
-        return counts
-    return top_rows(counts, top, [F.desc("together"), "partner"], ["item"])
+        yield from count_partners(tile["items"].combine_chunks(), stripe, STRIPES)
+
+    place = ["stripe", "scale", "shard"]
+    counted = tiled.select(*place, "items").groupBy(place).applyInArrow(count_tile, _COUNTS)
+    sums = counted.groupBy("item", "partner").agg(F.sum("together").alias("together"))
+    listed = sums.groupBy("item").agg(F.collect_list(F.struct("partner", "together")).alias("met"))
+    return listed.select("item", F.col("met.partner").alias("items"), "met.together")
+
+
+def _final_counts(
+    baskets: DataFrame, sums: DataFrame, lanes: int, min_together: int, top: int | None
+) -> DataFrame:
+    """A lane is a share of a stripe's items. It holds the last baskets, and the sums stream by."""
+
+    def count_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch.filter(batch["item"].is_null()))
+            if len(held[-1]) < len(batch):
+                break
+        if held:
+            sums = (rows.drop_null() for rows in chain([batch], batches))
+            last = pa.Table.from_batches(held)["items"].combine_chunks()
+            lane = batch["lane"][0].as_py()
+            yield from count_partners(last, lane, lanes, min_together, top, sums)
+
+    own_lanes = F.sequence("stripe", F.lit(lanes - 1), F.lit(STRIPES))
+    copied = baskets.select(F.explode(own_lanes).alias("lane"), "items")
+    dealt = union_all([copied, sums.withColumn("lane", F.pmod("item", lanes).cast("int"))])
+    ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions(F.asc_nulls_first("item"))
+    return ordered.mapInArrow(count_lane, _COUNTS)
 
 
 def with_lift(pairs: DataFrame, counts: DataFrame) -> DataFrame:

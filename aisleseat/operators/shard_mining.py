@@ -11,10 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-HUGE_BASKET = 1000
-
-_ROWS_PER_BATCH = 100_000
-
 
 def needed_count(min_support: float, n_baskets: int) -> int:
     """The fewest baskets that make up the support. In floating point, 0.07 × 100 is more than 7."""
@@ -56,64 +52,6 @@ class ShardMiner:
         )
 
 
-def count_partners(
-    baskets: pa.ListArray, stripe: int, stripes: int, min_together: int, top: int | None
-) -> Iterator[pa.RecordBatch]:
-    """For each ``item`` of the stripe, the baskets it is in ``together`` with each ``partner``.
-
-    The items of each basket must be in ascending order.
-    """
-    # How many of the partners that an item meets only once can be in the result.
-    single_meetings = 0 if min_together > 1 else top
-    items = baskets.flatten().to_numpy()
-    own = np.flatnonzero(items % stripes == stripe)
-    own = own[np.argsort(items[own])]
-    anchors, starts = np.unique(items[own], return_index=True)
-    holders = np.split(pc.list_parent_indices(baskets).to_numpy()[own], starts[1:])
-    sizes = baskets.value_lengths().to_numpy()
-    ends = np.cumsum(sizes)
-
-    found, pending = [], 0
-    for item, rows in zip(anchors, holders):
-        if len(rows) < min_together:
-            continue
-        partners, together = _tally(items, ends[rows], sizes[rows], single_meetings)
-        kept = np.flatnonzero((partners != item) & (together >= min_together))
-        if top is not None:
-            kept = kept[np.argsort(-together[kept], kind="stable")[:top]]
-        found.append((np.full(len(kept), item), partners[kept], together[kept]))
-        pending += len(kept)
-        if pending >= _ROWS_PER_BATCH:
-            yield _partner_batch(found)
-            found, pending = [], 0
-    if found:
-        yield _partner_batch(found)
-
-
-def _tally(
-    items: np.ndarray, ends: np.ndarray, sizes: np.ndarray, single_meetings: int | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The items of some baskets in ascending order, and how many of the baskets hold each.
-
-    Walking a huge basket once for each of its items would take quadratic time. Of the items that
-    are in no other basket only the smallest can qualify, so the rest of it is merely searched.
-    """
-    largest = sizes.argmax()
-    if single_meetings is None or sizes[largest] < HUGE_BASKET:
-        return np.unique(items[_spans(ends, sizes)], return_counts=True)
-    huge = items[ends[largest] - sizes[largest] : ends[largest]]
-    head, rest = np.split(huge, [single_meetings + 1])
-    others = items[_spans(np.delete(ends, largest), np.delete(sizes, largest))]
-    partners, together = np.unique(np.concatenate([head, others]), return_counts=True)
-    in_rest = np.searchsorted(rest, partners, "right") - np.searchsorted(rest, partners, "left")
-    return partners, together + in_rest
-
-
-def _partner_batch(found: Sequence[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [np.concatenate(pieces, dtype=np.int64) for pieces in zip(*found)]
-    return pa.record_batch(columns, names=["item", "partner", "together"])
-
-
 def _grow(
     items: np.ndarray, ends: np.ndarray, places: np.ndarray, prefix: tuple[int, ...], needed: int
 ) -> Iterator[tuple[tuple[int, ...], int]]:
@@ -128,10 +66,10 @@ def _grow(
     for item in np.flatnonzero(counts >= needed):
         here = places[stops[item] - counts[item] : stops[item]]
         yield (*prefix, item), len(here)
-        following = _spans(ends[here], ends[here] - here - 1)
+        following = spans(ends[here], ends[here] - here - 1)
         yield from _grow(items, ends, following, (*prefix, item), needed)
 
 
-def _spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def spans(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the runs with the given ends and sizes, one run after another."""
     return np.arange(sizes.sum()) + np.repeat(ends - np.cumsum(sizes), sizes)

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aisleseat.operators import components, cooccurrence, itemsets, shard_mining
+from aisleseat.operators import components, cooccurrence, itemsets, partner_counts
+from aisleseat.operators.partner_counts import count_partners
 from aisleseat.operators.rules import association_rules, hidden_item_hits, threshold_sweep
-from aisleseat.operators.shard_mining import ShardMiner, count_partners
+from aisleseat.operators.shard_mining import ShardMiner
 from aisleseat.operators.staging import materialize, union_all
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -88,6 +89,14 @@ def test_a_hidden_item_is_found_where_a_rule_leads_to_it(spark):
     assert hidden_item_hits(trials, rules, depths=[1]).collect() == [(1, 10, 8, 5, 0.5)]
 
 
+def test_a_hidden_item_in_second_place_counts_from_two_suggestions_on(spark):
+    """Products 1 and 2 both lead to 3 with confidence 3/5, and to each other with 2/5."""
+    history = _frame(spark, [[1, 3], [2, 3]] * 3 + [[1, 2]] * 2)
+    rules = association_rules(itemsets.frequent_itemsets(history, 0.2))
+    rates = hidden_item_hits(_frame(spark, [[1, 2]] * 3 + [[8, 9]]), rules, depths=[1, 2, 5])
+    assert sorted(rates.collect()) == [(1, 4, 3, 0, 0.0), (2, 4, 3, 3, 0.75), (5, 4, 3, 3, 0.75)]
+
+
 def test_senseless_thresholds_are_refused(spark):
     baskets = _frame(spark, [[1]])
     with pytest.raises(ValueError, match="min_support"):
@@ -97,7 +106,8 @@ def test_senseless_thresholds_are_refused(spark):
 
 
 @pytest.mark.parametrize("lines_per_tile", [150, 10**6])
-def test_pair_counts_do_not_depend_on_the_tiles(spark, monkeypatch, lines_per_tile):
+def test_pair_counts_do_not_depend_on_the_tiles(spark, monkeypatch, configure, lines_per_tile):
+    configure({"spark.sql.shuffle.partitions": "40"})
     monkeypatch.setattr(cooccurrence, "LINES_PER_TILE", lines_per_tile)
     baskets = _random_baskets(300)
     expected = Counter(pair for items in baskets for pair in permutations(set(items), 2))
@@ -114,6 +124,34 @@ def test_pair_counts_do_not_depend_on_the_tiles(spark, monkeypatch, lines_per_ti
     assert_same_rows(cooccurrence.pair_counts(frame, top=4).collect(), leading)
 
 
+@pytest.mark.parametrize("limits", [{"top": 3}, {"min_together": 2}])
+def test_a_huge_order_is_not_expanded_when_stripes_are_sharded(spark, monkeypatch, limits):
+    """The order of 20,000 products has 400 million pairs."""
+    emitted, tiles = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def watched(*arguments):
+        tiles.add(1)
+        for batch in count_partners(*arguments):
+            emitted.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(cooccurrence, "LINES_PER_TILE", 100)
+    monkeypatch.setattr(cooccurrence, "count_partners", watched)
+    ordinary, huge = _random_baskets(400), range(-3, 19_997)
+    found = cooccurrence.pair_counts(_frame(spark, [*ordinary, huge]), **limits).collect()
+    assert tiles.value > 2 * cooccurrence.STRIPES and emitted.value < 100_000
+
+    shared = Counter(pair for items in ordinary for pair in permutations(set(items), 2))
+    expected = [(*pair, n + 1) for pair, n in shared.items()]
+    if "top" in limits:
+        expected = []
+        for item in huge:
+            others = [other for other in huge[: 123 if item < 120 else 3] if other != item]
+            others.sort(key=lambda other: -shared[item, other])
+            expected += [(item, x, shared[item, x] + 1, at + 1) for at, x in enumerate(others[:3])]
+    assert_same_rows(found, expected)
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(
     baskets=st.lists(st.sets(st.integers(-4, 12), min_size=2), min_size=1, max_size=8),
@@ -122,7 +160,7 @@ def test_pair_counts_do_not_depend_on_the_tiles(spark, monkeypatch, lines_per_ti
 )
 def test_searching_a_huge_basket_gives_what_walking_it_does(baskets, min_together, top):
     def counted(huge):
-        with mock.patch.object(shard_mining, "HUGE_BASKET", huge):
+        with mock.patch.object(partner_counts, "HUGE_BASKET", huge):
             batches = count_partners(pa.array(map(sorted, baskets)), 0, 1, min_together, top)
             return [row for batch in batches for row in batch.to_pylist()]
 
