@@ -80,6 +80,12 @@ def narrowest_type(value: Column) -> Column:
     )
 
 
+def quoted(value: Column) -> Column:
+    """A text as a field: in quotes if it holds a comma, quote or line break, and empty if null."""
+    in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike('[,"\r\n]'), in_quotes).otherwise(F.coalesce(value, F.lit("")))
+
+
 def _unquoted(field: Column) -> Column:
     content = F.replace(F.regexp_replace(field, _IN_QUOTES, "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), content).otherwise(field)

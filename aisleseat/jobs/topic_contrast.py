@@ -35,14 +35,16 @@ def run_topic_contrast(
     output_dir: str,
     settings: TopicSettings = BROAD_TOPICS,
     terms_per_topic: int = 10,
+    multiline: bool = True,
 ) -> DataFrame:
     """Write the report to a new folder, and return one row per side, topic and leading term.
 
-    Each side has its own vocabulary and its own model.
+    Each side has its own vocabulary and its own model. Without ``multiline`` every line is a
+    record.
     """
     require_new_folder(spark, output_dir)
-    rows = read_csv(spark, input_csv, LABELLED_POSTS, required=LABELLED_POSTS.names)
-    posts = drop_null_text(rows)
+    rows = read_csv(spark, input_csv, LABELLED_POSTS, LABELLED_POSTS.names, multiline)
+    posts = materialize(drop_null_text(rows).select("airline", "airline_sentiment", "text"))
     sides = contrast_sides(posts)
     model = fit_topics(side_documents(posts, sides), settings)
     topics = materialize(model.top_terms(terms_per_topic).withColumnRenamed("corpus", "side"))

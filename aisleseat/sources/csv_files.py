@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from aisleseat.sources.tables import spread
-
-BYTES_PER_TASK = 256 * 2**20
+from aisleseat.functions import csv_text
+from aisleseat.sources.csv_records import CsvError, has_multiline_records, read_records
+from aisleseat.sources.storage import Folder
+from aisleseat.sources.text_files import write_report
 
 # RFC 4180: a quote inside a field is doubled, and neither backslashes nor spaces are special.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(CsvError):
     """The header of a CSV input lacks columns that a job needs."""
 
 
@@ -31,38 +27,90 @@ def read_csv(
     schema: StructType | None = None,
     required: Sequence[str] = (),
     multiline: bool = True,
+    lenient: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with one and the same header.
 
     Columns are matched to ``schema`` by name, so their order is free and other columns stay
-    strings. Empty fields and values that do not fit their type become null. Without a schema the
-    types are inferred, which costs an extra pass over the data.
+    strings. Without a schema the types are inferred, which costs an extra pass over the data.
+    Empty fields are null. A value that does not fit its type is an error, or with ``lenient`` null.
 
-    With ``multiline`` a quoted field may hold line breaks. Spark cannot split such a file, so if
-    the files are few or one is large, their rows are dealt out again for the work that follows.
+    With ``multiline`` a quoted field may hold line breaks; without, every line is a record. Either
+    way many tasks share the work on a large file, unless it is compressed as a whole.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    rows = reader.csv(path, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False)
+    spanning = multiline and has_multiline_records(spark, path)
+    rows = reader.csv(path, multiLine=spanning)
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
-    if multiline:
-        rows = _evened_out(rows, path)
-    declared = [column for column in schema or () if column.name in rows.columns]
-    return rows.withColumns(
-        {column.name: F.col(column.name).try_cast(column.dataType) for column in declared}
-    )
+    if spanning:
+        rows = read_records(spark, path).select(_fields(F.col("record"), rows.schema))
+
+    columns = _inferred_schema(rows) if schema is None else schema
+    typed = {
+        column.name: _typed(column.name, column.dataType, lenient)
+        for column in columns
+        if column.name in rows.columns and column.dataType != StringType()
+    }
+    return rows.withColumns(typed)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that ``read_csv`` reads back."""
-    rows.write.options(**_DIALECT).csv(path, mode="errorifexists")
+    """Write a new folder of CSV files, one per task, that ``read_csv`` reads back."""
+    rows.write.options(**_DIALECT, header=True).csv(path, mode="errorifexists")
+
 
+def write_csv_file(rows: DataFrame, folder: str) -> str:
+    """Write a new folder with a single CSV file in it, and return the path of that file.
+
+    All tasks format the records, but a file has one writer, through which they then stream. Prefer
+    ``write_csv`` unless the receiver needs one file.
+    """
+
+    def line(values: Iterable[Column]) -> Column:
+        return F.concat_ws(",", *(csv_text.quoted(value.cast("string")) for value in values))
 
-def _evened_out(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    files = spark.read.format("binaryFile").load(path)
-    largest, total = files.agg(F.max("length"), F.sum("length")).first()
-    if largest is None or largest <= BYTES_PER_TASK:
-        return spread(rows)
-    return rows.repartition(max(total // BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
+    header = spark.range(1).select(line(map(F.lit, rows.columns)), F.lit(0))
+    records = rows.select(line(map(_column, rows.columns)), F.lit(1))
+    write_report(header.union(records).toDF("line", "line_no"), folder)
+    (name,) = [name for name in Folder(spark, folder).names() if name.startswith("part-")]
+    return f"{folder}/{name}"
+
+
+def _fields(record: Column, header: StructType) -> Column:
+    """One column per field. As a generator this runs once, however later steps filter the rows."""
+
+    def named(fields: Column) -> Column:
+        values = (F.get(fields, at) for at in range(len(header)))
+        return F.struct(*(F.when(value != "", value) for value in values)).cast(header)
+
+    # Spark's parser is the quicker, but gives these two characters a meaning of its own.
+    confusing = record.contains("\0") | record.contains("\uffff")
+    exact = F.transform(F.array(csv_text.split_fields(record)), named)
+    quick = F.array(F.from_csv(record, header.toDDL(), _DIALECT))
+    return F.inline(F.when(confusing, exact).otherwise(quick))
+
+
+def _column(name: str) -> Column:
+    """A header may hold dots, which must not be taken for a path into a struct."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _inferred_schema(rows: DataFrame) -> StructType:
+    def widest(value: Column) -> Column:
+        return F.max(F.when(value != "", csv_text.narrowest_type(value)))
+
+    schema = StructType()
+    (places,) = rows.select(F.array(*map(widest, map(_column, rows.columns)))).first() or [[]]
+    for name, place in zip(rows.columns, places):
+        schema.add(name, DataType.fromDDL(csv_text.INFERRED_TYPES[-1 if place is None else place]))
+    return schema
+
+
+def _typed(name: str, data_type: DataType, lenient: bool) -> Column:
+    text = _column(name)
+    value = text.try_cast(data_type)
+    complaint = F.concat(F.lit(f"{name} must be {data_type.simpleString()}, but holds "), text)
+    return value if lenient else F.coalesce(value, F.when(text != "", F.raise_error(complaint)))

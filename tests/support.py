@@ -47,8 +47,8 @@ def assert_same_rows(actual, expected):
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(map(_tolerant, wanted))
-    assert len(actual) == len(expected)
+            assert got == tuple(map(_tolerant, wanted)), f"{got} is not {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def assert_matches_sql(result, data_dir, sql):

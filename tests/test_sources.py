@@ -1,10 +1,13 @@
+import csv
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from aisleseat.sources import csv_files
+from aisleseat.sources import csv_records
 from aisleseat.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from aisleseat.sources.merge_table import MergeTable, summed
 from aisleseat.sources.storage import ensure_checkpoint_dir, new_work_dir
@@ -24,7 +27,9 @@ def test_posts_survive_being_written_as_csv_and_read_back(spark, odd_dir, tmp_pa
 def test_csv_columns_are_typed_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text("note,product_id,order_id\n1.5,7,1\n2,SKU-9,2\n")
-    typed = read_csv(spark, str(path), ORDER_LINES).collect()
+    with pytest.raises(Exception, match="product_id must be bigint, but holds SKU-9"):
+        read_csv(spark, str(path), ORDER_LINES).collect()
+    typed = read_csv(spark, str(path), ORDER_LINES, lenient=True).collect()
     assert sorted(typed) == [("1.5", 7, 1), ("2", None, 2)]
     inferred = dict(read_csv(spark, str(path)).dtypes)
     assert inferred == {"note": "double", "product_id": "string", "order_id": "int"}
@@ -32,13 +37,42 @@ def test_csv_columns_are_typed_by_name_or_inferred(spark, tmp_path):
         read_csv(spark, str(path), ORDER_LINES, required=["order_id", "reordered"])
 
 
-def test_the_rows_of_one_large_file_among_many_are_dealt_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 1000)
-    for number, rows in enumerate([1000, *[10] * 9]):
-        (tmp_path / f"{number}.csv").write_text("text\n" + '"a\nb"\n' * rows)
-    posts = read_csv(spark, str(tmp_path), LABELLED_POSTS)
-    assert posts.groupBy("text").count().collect() == [("a\nb", 1090)]
-    assert largest_partition(posts) < 300
+@pytest.mark.parametrize(("split_bytes", "line_end"), [(61, "\n"), (400, "\r\n")])
+def test_one_file_is_parsed_by_many_tasks_wherever_it_is_cut(
+    spark, tmp_path, configure, split_bytes, line_end
+):
+    """The made-up fields look like headers, records and quoting, and one spans many splits."""
+    dice = random.Random(split_bytes)
+    parts = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "é🙂", "id,a,b\n", "null", "#"]
+    parts += ["\0", "\uffff"]
+    rows = [
+        (str(number), *("".join(dice.choices(parts, k=dice.randrange(5))) for _ in "ab"))
+        for number in range(120)
+    ]
+    rows[60] = ("60", 'far\n\n"too"\n' * 60, "long")
+    path = tmp_path / "posts.csv"
+    with open(path, "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "a", "b"), *rows])
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    assert csv_records._chunks(spark, str(path)).rdd.getNumPartitions() > 5
+    read = read_csv(spark, str(path), StructType())
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert_same_rows(read.collect(), [[field or None for field in row] for row in rows])
+    assert largest_partition(read) < len(rows) / 2
+
+
+def test_sloppy_quoting_is_read_as_a_single_reader_would(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "CHUNK_BYTES", 1)
+    (tmp_path / "a.csv").write_text('\nid,text\n1,a 5" screen\n\n2,"two\nlines"\n3\n4,x,extra\n')
+    (tmp_path / "b.csv").write_text('"id",text\n5,"a\n""b"""\n6,no line end')
+    (tmp_path / "c.csv").write_text("")
+    alone = spark.read.csv(str(tmp_path), header=True, multiLine=True, escape='"')
+    assert_same_rows(read_csv(spark, str(tmp_path), StructType()).collect(), alone.collect())
+    assert read_csv(spark, str(tmp_path), StructType(), multiline=False).count() == 8
+
+    (tmp_path / "d.csv").write_text("text,id\nswapped,7\n")
+    with pytest.raises(csv_records.CsvError, match="one header"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_a_report_is_written_in_order_and_never_overwritten(spark, tmp_path):
