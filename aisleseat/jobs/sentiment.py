@@ -24,6 +24,8 @@ from aisleseat.sources.tables import LABELLED_POSTS
 from aisleseat.sources.text_files import require_new_folder, write_report
 
 NO_CLASS = -1
+# What a post is drawn into a split by, besides its label and text, where the input has it.
+POST_IDENTITY = ("tweet_id", "airline")
 
 
 @dataclass(frozen=True)
@@ -38,19 +40,24 @@ class SentimentJob:
     def examples(self, posts: DataFrame) -> Examples:
         """The posts that have both a text and a label, ready for every candidate of the search."""
         complete = posts.dropna(subset=[self.text, self.label])
+        keep = [name for name in POST_IDENTITY if name in posts.columns and name != self.label]
+        buckets = self.search.buckets
         return prepare_examples(
-            complete, self.label, self.holdout, buckets=self.search.buckets, text=self.text
+            complete, self.label, self.holdout, keep=keep, buckets=buckets, text=self.text
         )
 
-    def run(self, spark: SparkSession, input_csv: str, output_dir: str) -> DataFrame:
+    def run(
+        self, spark: SparkSession, input_csv: str, output_dir: str, multiline: bool = True
+    ) -> DataFrame:
         """Write the report to a new folder, and return its figures.
 
         They come as ``(metric, label, predicted, value)``: a ``cell`` for every pair of classes,
         the measures per class and overall, and the chosen value of each tuned parameter. A class
-        number that does not apply is ``NO_CLASS``.
+        number that does not apply is ``NO_CLASS``. Without ``multiline`` every line is a record.
         """
         require_new_folder(spark, output_dir)
-        posts = read_csv(spark, input_csv, LABELLED_POSTS, required=[self.text, self.label])
+        needed = [self.text, self.label]
+        posts = read_csv(spark, input_csv, LABELLED_POSTS, needed, multiline, lenient=True)
         examples = self.examples(posts)
         classifier = cross_validate(examples.train, self.search).classifier
 

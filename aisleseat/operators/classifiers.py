@@ -26,7 +26,7 @@ from aisleseat.operators.features import (
     features_column,
     hash_words,
 )
-from aisleseat.operators.staging import cached, run_concurrently, union_all
+from aisleseat.operators.staging import DEFAULT_PARALLELISM, run_concurrently, union_all
 from aisleseat.sources.text_files import read_settings, write_settings
 
 
@@ -141,20 +141,23 @@ def fit_classifier(examples: Examples, learner: Learner = Logistic()) -> TextCla
     return TextClassifier(learner, examples.classes, examples.stop_words, model)
 
 
-def fit_classifiers(fits: Sequence[tuple[Examples, Learner]]) -> list[TextClassifier]:
-    """Run several fits side by side."""
-    return run_concurrently(lambda fit: fit_classifier(*fit), fits)
+def fit_classifiers(
+    fits: Sequence[tuple[Examples, Learner]], parallelism: int = DEFAULT_PARALLELISM
+) -> list[TextClassifier]:
+    """Run the fits, ``parallelism`` at a time. Each caches only the columns that it uses."""
+    return run_concurrently(lambda fit: fit_classifier(*fit), fits, parallelism)
 
 
-def out_of_fold_predictions(examples: Examples, learners: Sequence[Learner]) -> DataFrame:
+def out_of_fold_predictions(
+    examples: Examples, learners: Sequence[Learner], parallelism: int = DEFAULT_PARALLELISM
+) -> DataFrame:
     """Score every row once per learner, by a model that was fitted on the other folds.
 
     ``candidate`` is the position of the learner in ``learners``. Each fold is scanned once.
     """
     in_fold = [F.col("fold") == fold for fold in range(examples.folds)]
     others = [examples.where(~held_out) for held_out in in_fold]
-    with cached([training.rows for training in others]):
-        fitted = fit_classifiers(list(product(others, learners)))
+    fitted = fit_classifiers(list(product(others, learners)), parallelism)
     n = len(learners)
     scored = union_all(
         _scored_by_each(examples.rows.where(held_out), fitted[fold * n : (fold + 1) * n])

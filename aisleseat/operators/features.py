@@ -13,6 +13,7 @@ from aisleseat.functions.arrays import sparse_entries
 from aisleseat.functions.draws import DEFAULT_SEED, fold_number, keyed_draw, split_name
 from aisleseat.functions.stop_words import ENGLISH_STOP_WORDS
 from aisleseat.functions.text import classifier_words
+from aisleseat.operators.ordering import number_copies
 from aisleseat.operators.staging import materialize
 
 DEFAULT_BUCKETS = 1000
@@ -21,13 +22,16 @@ TUNING_BUCKETS = (10, 100, 1000)
 # A model holds numbers for every class. More labels than this mean that the column is free text.
 MAX_CLASSES = 10_000
 
+_LOT = "_lot"
+
 
 @dataclass(frozen=True)
 class Holdout:
     """How rows are dealt at random into a training set, a test set and folds.
 
-    Without a ``key`` every row is drawn by itself. With one, rows that share the key stay
-    together, and the assignment is the same on every run whatever the layout of the data.
+    Rows that share the column ``key`` stay together. Without a key every row is drawn by itself,
+    from its content and its number among equal rows. Either way the assignment is the same on
+    every run, whatever the order or layout of the rows.
     """
 
     train_share: float = 1.0
@@ -35,14 +39,18 @@ class Holdout:
     key: str | None = None
     seed: int = DEFAULT_SEED
 
+    def with_lots(self, rows: DataFrame) -> DataFrame:
+        """Ready ``rows`` for ``split`` and ``fold``. Without a key, all their columns count."""
+        if self.key:
+            return rows
+        lot = F.xxhash64(*sorted(rows.columns), _LOT)
+        return number_copies(rows, _LOT).withColumn(_LOT, lot)
+
     def split(self) -> Column:
-        draw = keyed_draw(self.key, "split", self.seed) if self.key else F.rand(self.seed)
-        return split_name(draw, self.train_share)
+        return split_name(keyed_draw(self.key or _LOT, "split", self.seed), self.train_share)
 
     def fold(self) -> Column:
-        # Hashing the draw makes the fold independent of the split, which uses the same seed.
-        key = self.key or F.rand(self.seed)
-        return fold_number(keyed_draw(key, "fold", self.seed), self.folds)
+        return fold_number(keyed_draw(self.key or _LOT, "fold", self.seed), self.folds)
 
 
 @dataclass(frozen=True)
@@ -72,7 +80,7 @@ class Examples:
 def prepare_examples(
     posts: DataFrame,
     label: str,
-    holdout: Holdout = Holdout(),
+    holdout: Holdout | None = None,
     *,
     keep: Sequence[str] = (),
     buckets: Sequence[int] = (DEFAULT_BUCKETS,),
@@ -83,13 +91,19 @@ def prepare_examples(
     """Tokenize, hash and split the posts once, for any number of fits.
 
     Unless ``classes`` are given they are numbered on all rows, so that every split and fold means
-    the same by a class number. Rows without a label get the split ``unlabelled``.
+    the same by a class number. Rows without a label get the split ``unlabelled``. Without a
+    ``holdout`` all others are training rows of a single fold.
     """
+    split, fold = F.lit("train"), F.lit(0)
+    if holdout:
+        used = sorted({*keep, label, text})
+        posts = holdout.with_lots(posts if holdout.key else posts.select(used))
+        split, fold = holdout.split(), holdout.fold()
     drawn = posts.select(
         *keep,
         label,
-        F.when(F.col(label).isNull(), "unlabelled").otherwise(holdout.split()).alias("split"),
-        holdout.fold().alias("fold"),
+        F.when(F.col(label).isNull(), "unlabelled").otherwise(split).alias("split"),
+        fold.alias("fold"),
         classifier_words(text, stop_words).alias("words"),
     )
     rows = materialize(hash_words(drawn, buckets).drop("words"))
@@ -99,7 +113,7 @@ def prepare_examples(
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(names)}}
     numbered = rows.withColumn("label", (F.nullifzero(place) - 1).cast("int"))
     described = numbered.withMetadata("label", nominal)
-    return Examples(described, names, holdout.folds, tuple(stop_words))
+    return Examples(described, names, holdout.folds if holdout else 1, tuple(stop_words))
 
 
 def index_labels(rows: DataFrame, label: str) -> DataFrame:

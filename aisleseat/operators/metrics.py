@@ -15,6 +15,9 @@ CLASS_MEASURES = ("precision", "recall", "fpr", "f1")
 WEIGHTED_MEASURES = ("weighted_precision", "weighted_recall", "weighted_f1", "weighted_fpr")
 OVERALL_MEASURES = ("accuracy", *WEIGHTED_MEASURES)
 
+# A matrix has the square of this in cells. More labels mean that a column is free text.
+MAX_MATRIX_CLASSES = 2000
+
 
 def confusion_counts(
     scored: DataFrame, truth: str, guess: str, by: Sequence[str] = ()
@@ -29,9 +32,12 @@ def confusion_matrix(counts: DataFrame, classes: Column | None = None) -> DataFr
     """The counts with their empty cells filled in.
 
     ``classes`` is an array of all classes. By default it holds those that are true or predicted
-    anywhere, so the cells add up to the number of rows.
+    anywhere, so the cells add up to the number of rows; ``counts`` is then read three times.
     """
     if classes is None:
+        named = counts.select(F.explode(F.array("label", "prediction"))).distinct()
+        if named.count() > MAX_MATRIX_CLASSES:
+            raise ValueError(f"a confusion matrix takes at most {MAX_MATRIX_CLASSES} classes")
         seen = F.array_union(F.collect_set("label"), F.collect_set("prediction"))
         axis = counts.agg(seen.alias("classes"))
     else:

@@ -6,9 +6,8 @@ loses none of them, and random draws in them stay what they were.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import TypeVar
@@ -22,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from aisleseat.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-CONCURRENT_FITS = 12
+# Every running fit caches its own copy of the training data.
+DEFAULT_PARALLELISM = 2
 
 Task = TypeVar("Task")
 Result = TypeVar("Result")
@@ -34,18 +34,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(frames: Sequence[DataFrame]) -> Iterator[None]:
-    """Keep selections of stored rows in the executors' cache while many jobs read them."""
-    for frame in frames:
-        frame.persist()
-    try:
-        yield
-    finally:
-        for frame in frames:
-            frame.unpersist()
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path, mode="errorifexists")
@@ -90,12 +78,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def run_concurrently(work: Callable[[Task], Result], tasks: Iterable[Task]) -> list[Result]:
+def run_concurrently(
+    work: Callable[[Task], Result], tasks: Iterable[Task], parallelism: int = DEFAULT_PARALLELISM
+) -> list[Result]:
     """Run independent series of Spark jobs side by side, in the caller's job group.
 
     An iterative fit leaves the cluster idle between its steps; other fits fill those gaps.
     """
     spark = SparkSession.active()
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(parallelism) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), task) for task in tasks]
         return [future.result() for future in running]

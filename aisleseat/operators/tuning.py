@@ -23,7 +23,7 @@ from aisleseat.operators.classifiers import (
 from aisleseat.operators.features import TUNING_BUCKETS, Examples
 from aisleseat.operators.metrics import confusion_counts, summary_metrics
 from aisleseat.operators.roc import roc_auc
-from aisleseat.operators.staging import materialize
+from aisleseat.operators.staging import DEFAULT_PARALLELISM, materialize
 
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -42,10 +42,14 @@ def weighted_f1(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Search:
-    """The settings to try, and the metric whose highest mean over the folds wins."""
+    """The settings to try, and the metric whose highest mean over the folds wins.
+
+    ``parallelism`` fits run at once. More of them keep a cluster busier, and need more memory.
+    """
 
     candidates: tuple[Learner, ...]
     metric: Metric
+    parallelism: int = DEFAULT_PARALLELISM
 
     @property
     def buckets(self) -> list[int]:
@@ -56,7 +60,7 @@ class Search:
     def varied(self) -> dict[str, list]:
         """The parameters in which the candidates differ, with each candidate's value."""
         settings = [asdict(candidate) for candidate in self.candidates]
-        values = {name: [setting[name] for setting in settings] for name in settings[0]}
+        values = {name: [setting.get(name) for setting in settings] for name in settings[0]}
         return {name: tried for name, tried in values.items() if len(set(tried)) > 1}
 
 
@@ -81,7 +85,7 @@ class Tuned:
 
 def cross_validate(examples: Examples, search: Search) -> Tuned:
     """Score every candidate on every fold, then refit the best. Ties go to the earlier one."""
-    predictions = out_of_fold_predictions(examples, search.candidates)
+    predictions = out_of_fold_predictions(examples, search.candidates, search.parallelism)
     per_fold = search.metric(predictions, ["candidate", "fold"])
     fold_scores = (
         F.max(F.when(F.col("fold") == fold, F.col("score"))) for fold in range(examples.folds)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from aisleseat.functions.text import (
     whitespace_tokens,
     word_tokens,
 )
-from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, TREE_SENTIMENT
+from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, POST_IDENTITY, TREE_SENTIMENT
 from aisleseat.operators.features import (
     DEFAULT_BUCKETS,
     TUNING_BUCKETS,
@@ -26,6 +24,7 @@ from aisleseat.operators.features import (
 )
 from aisleseat.operators.joins import join_lookup, join_totals
 from aisleseat.operators.ordering import number_rows
+from aisleseat.operators.staging import materialize
 from aisleseat.operators.vocabulary import (
     build_vocabulary,
     count_vectors,
@@ -68,9 +67,10 @@ def term_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the document-term matrix of the corpus, with numbered documents and terms."""
     order = ["tweet_id", "text"]
     numbered = number_rows(inputs.posts(spark, data_dir).select(*order), "doc_index", order)
-    vocabulary = topic_vocabulary(spark, data_dir)
     key = ["doc_index", "tweet_id"]
-    vectors = count_vectors(inputs.documents(numbered, *key), vocabulary, key)
+    documents = materialize(inputs.documents(numbered, *key))
+    vocabulary = build_vocabulary(documents)
+    vectors = count_vectors(documents, vocabulary, key)
     size = vocabulary.agg(F.count("*").alias("vocabulary_size"))
     return join_totals(vectors, size).select(
         *key, "vocabulary_size", entries_text("entries").alias("entries")
@@ -107,10 +107,12 @@ def hash_bucket_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each post, with all its repeats, to training and test sets and folds, repeatably."""
-    linear = replace(LINEAR_SENTIMENT.holdout, key="tweet_id")
-    tree = replace(TREE_SENTIMENT.holdout, key="tweet_id")
-    ids = inputs.posts(spark, data_dir).groupBy("tweet_id").agg(F.count("*").alias("row_count"))
-    return ids.withColumns(
-        {"linear_split": linear.split(), "tree_split": tree.split(), "fold": linear.fold()}
+    """Show the classifiers' training set, test set and tuning fold of every row, repeats too."""
+    linear, tree = LINEAR_SENTIMENT.holdout, TREE_SENTIMENT.holdout
+    posts = inputs.posts(spark, data_dir).select(*POST_IDENTITY, SENTIMENT, "text")
+    return linear.with_lots(posts).select(
+        *posts.columns,
+        linear.split().alias("linear_split"),
+        tree.split().alias("tree_split"),
+        linear.fold().alias("fold"),
     )

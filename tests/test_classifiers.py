@@ -1,3 +1,4 @@
+import threading
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from itertools import product
@@ -41,7 +42,11 @@ def _feature_matrix(posts):
 
 
 def _gini(labels):
-    return 1 - sum((count / len(labels)) ** 2 for count in Counter(labels).values())
+    return 1 - sum((count / len(labels)) ** 2 for count in Counter(labels.tolist()).values())
+
+
+def _decrease(labels, left):
+    return _gini(labels) - sum(side.mean() * _gini(labels[side]) for side in (left, ~left))
 
 
 @pytest.mark.parametrize("learner", [Logistic(), Tree()])
@@ -78,11 +83,28 @@ def test_too_little_to_learn_from_is_no_error(spark, learner, labels, trained_on
 def test_no_row_is_scored_by_a_model_that_saw_it(spark):
     """Every text is one word of its own, so only a leak could beat chance."""
     posts = spark.range(200).selectExpr("concat('word', id) AS text", "string(id % 2) AS mood")
-    scored = out_of_fold_predictions(prepare_examples(posts, "mood"), [Logistic()]).collect()
+    examples = prepare_examples(posts, "mood", Holdout())
+    scored = out_of_fold_predictions(examples, [Logistic()]).collect()
     assert len(scored) == 200
     assert np.mean([row.prediction == row.mood for row in scored]) < 0.7
 
 
+@pytest.mark.parametrize(("options", "expected"), [({}, 2), ({"parallelism": 3}, 3)])
+def test_only_so_many_settings_are_fitted_at_once(spark, monkeypatch, options, expected):
+    together, threads = threading.Barrier(expected, timeout=60), set()
+
+    def fit(examples, learner):
+        threads.add(threading.get_ident())
+        together.wait()
+        return TextClassifier(learner, examples.classes, (), None)
+
+    monkeypatch.setattr("aisleseat.operators.classifiers.fit_classifier", fit)
+    posts = spark.createDataFrame(list(PLANTED.items()), "text string, mood string")
+    search = Search((Logistic(),) * 3, margin_auc, **options)
+    cross_validate(prepare_examples(posts, "mood", Holdout()), search)
+    assert len(threads) == expected
+
+
 def test_fold_scores_are_those_of_separate_fits(spark, small_dir):
     posts = spark.read.parquet(f"{small_dir}/airline_posts.parquet")
     posts = posts.dropna(subset=["text", "airline_sentiment"])
@@ -168,7 +190,11 @@ def test_exported_nodes_describe_the_rows_that_reach_them(spark, training_dir):
         if node.bucket is not None:
             left = features[:, node.bucket] <= node.threshold
             reaching |= {2 * node.node: here & left, 2 * node.node + 1: here & ~left}
+            assert _decrease(labels[here], left[here]) > 0
     assert not reaching
+    cuts = (counts <= limit for counts in features.T for limit in np.unique(counts)[:-1])
+    best = max(_decrease(labels, left) for left in cuts)
+    assert _decrease(labels, features[:, nodes[0].bucket] <= nodes[0].threshold) >= 0.95 * best
     assert 3 <= nodes[-1].node < 64
 
 

@@ -8,7 +8,7 @@ from aisleseat.operators import features as feature_operators
 from aisleseat.operators.features import Holdout, prepare_examples
 from aisleseat.operators.ratings import Side, contrast_corpus
 from aisleseat.operators.vocabulary import build_vocabulary, count_vectors
-from aisleseat.plans import features
+from aisleseat.plans import classifiers, features
 from tests import brute_force
 from tests.support import assert_same_rows, table_rows
 
@@ -53,16 +53,40 @@ def test_buckets_are_profiled_at_every_size(spark, data_dir):
 
 
 def test_splits_and_folds_have_their_shares(spark, medium_dir):
-    rows = sorted(features.holdout_split(spark, medium_dir).collect())
-    assert {row.tweet_id: row.row_count for row in rows} == Counter(
-        post["tweet_id"] for post in _texts(medium_dir)
-    )
+    result = features.holdout_split(spark, medium_dir)
+    rows = sorted(result.collect(), key=lambda row: row.tweet_id)
+    posts = [[post[name] for name in result.columns[:4]] for post in _texts(medium_dir)]
+    assert_same_rows([row[:4] for row in rows], posts)
     for half in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
         _assert_share([row.linear_split == "train" for row in half], 0.8)
         _assert_share([row.tree_split == "train" for row in half], 0.7)
         _assert_share([row.fold for row in half if row.tree_split == "train"], 0.5)
 
 
+@pytest.mark.parametrize("model", ["linear", "tree"])
+def test_the_listed_split_is_the_one_that_the_classifier_uses(spark, odd_dir, model):
+    listed = features.holdout_split(spark, odd_dir).dropna(subset=["airline_sentiment"])
+    used = getattr(classifiers, f"{model}_sentiment_predictions")(spark, odd_dir)
+    assert_same_rows(
+        listed.select("tweet_id", "airline_sentiment", f"{model}_split").collect(),
+        used.select("tweet_id", "airline_sentiment", "split").collect(),
+    )
+
+
+def test_a_split_by_row_ignores_the_layout_with_a_third_of_the_rows_in_one_post(spark):
+    def dealt(partitions):
+        posts = spark.range(6000).repartition(partitions).selectExpr("id * sign(id % 3) AS post")
+        posts = posts.selectExpr("post", "'late' AS text", "'negative' AS mood")
+        examples = prepare_examples(posts, "mood", Holdout(train_share=0.8), keep=["post"])
+        return sorted(examples.rows.select("post", "split", "fold").collect())
+
+    rows = dealt(1)
+    assert rows == dealt(4) == dealt(8)
+    for part in (rows[:2000], rows[2000:]):
+        _assert_share([row.split == "train" for row in part], 0.8)
+        _assert_share([row.fold for row in part if row.split == "train"], 0.5)
+
+
 def test_a_keyed_split_ignores_the_layout_of_the_rows(spark):
     holdout = Holdout(train_share=0.5, key="id")
     layouts = spark.range(300), spark.range(300).repartition(7)

@@ -83,3 +83,10 @@ def test_calibration_adds_up_from_the_surest_band(spark):
     scored = spark.createDataFrame(rows, "probability double, label int, predicted int")
     expected = [(0.75, 3, 0.85, 2 / 3, 0.75, 2 / 3), (0.25, 1, 0.3, 0.0, 1.0, 0.5)]
     assert_same_rows(calibration(scored, bands=4).collect(), expected)
+
+
+def test_free_text_is_refused_as_the_classes_of_a_matrix(spark, monkeypatch):
+    monkeypatch.setattr("aisleseat.operators.metrics.MAX_MATRIX_CLASSES", 5)
+    scored = spark.range(3).selectExpr("id AS truth", "id + 3 AS guess")
+    with pytest.raises(ValueError, match="at most 5 classes"):
+        confusion_matrix(confusion_counts(scored, "truth", "guess"))
