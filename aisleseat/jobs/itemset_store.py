@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.functions.arrays import holds_all
-from aisleseat.operators.baskets import BASKETS, basket_changes, build_baskets, merge_baskets
+from aisleseat.jobs.deliveries import DeliveryLog
+from aisleseat.operators.baskets import basket_changes, basket_table, build_baskets
 from aisleseat.operators.itemsets import MIN_SUPPORT, count_itemsets, frequent_itemsets
 from aisleseat.operators.shard_mining import needed_count
-from aisleseat.operators.staging import materialize
+from aisleseat.operators.staging import materialize, union_all
 from aisleseat.sources.exports import Load, parse_order_files, quarantine_table
 from aisleseat.sources.merge_table import MergeTable
 
@@ -17,26 +18,35 @@ from aisleseat.sources.merge_table import MergeTable
 # in chance combinations, and mining it again is cheap, so the margin ends at a number of baskets.
 TRACKED_SHARE = 0.8
 TRACKED_FLOOR = 100
+# A delivery is mined by itself only down to this count, and to this share of the threshold.
+MIN_GAIN = 20
+MIN_GAIN_SHARE = 0.05
 
 _ITEMSETS = "itemset array<bigint>, freq bigint, n_baskets bigint, anchor bigint"
+_CHANGES = "items array<bigint>, old_items array<bigint>, delivery bigint"
 
 
 class ItemsetStore:
     """Version 0 of the tables is the order history. Each delivery is one more version.
 
-    Deliveries are numbered by the caller, from 1. Applying one again, also after it was
-    interrupted, leaves the same tables and returns the same changes.
+    The store knows its files by ``file_id``. Applying them again, also after an interruption,
+    leaves the same tables.
 
     Besides the frequent ``itemsets`` the store has ``tracked`` ones, which include the nearly
-    frequent, with the highest count that any other itemset can have. As long as that stays below
-    the threshold, a delivery is counted by itself and the history is not mined again.
+    frequent, with the highest count that any other itemset can have. Another can become frequent
+    only by gaining the difference from a delivery. So just the changed baskets are mined, and what
+    turns up there is counted in the history (Cheung et al., 1996). All baskets are mined again
+    only when many small deliveries have used up the difference.
     """
 
     def __init__(self, spark: SparkSession, path: str, min_support: float = MIN_SUPPORT):
-        self.baskets = MergeTable(spark, f"{path}/baskets", BASKETS, merge_baskets)
+        self.baskets = basket_table(spark, f"{path}/baskets")
         self.tracked = MergeTable(spark, f"{path}/tracked", f"{_ITEMSETS}, max_other bigint")
         self.itemsets = MergeTable(spark, f"{path}/itemsets", _ITEMSETS)
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
+        self._changes = MergeTable(spark, f"{path}/changes", _CHANGES)
+        self._history = MergeTable(spark, f"{path}/history", f"{_ITEMSETS}, delivery bigint")
+        self._deliveries = DeliveryLog(spark, f"{path}/deliveries")
         self._min_support = min_support
 
     def seed(self, lines: DataFrame) -> None:
@@ -46,39 +56,62 @@ class ItemsetStore:
         if self.itemsets.next_version() == 0:
             self._store(self._mine(self.baskets.read(before=1)), version=0)
 
-    def apply(self, files: DataFrame, delivery: int) -> DataFrame:
-        """Merge in a delivery of order exports, and compare the itemsets before and after.
+    def apply(self, files: DataFrame, delivery: int | None = None) -> None:
+        """Merge in the order exports that the seeded store has not seen, as its next delivery.
+
+        If a ``delivery`` number is given, it is an error for the files to belong to another.
+        """
+        for number, new_files in self._deliveries.pending(files, self.version(), delivery):
+            load = Load(materialize(parse_order_files(new_files)))
+            changes = basket_changes(self.baskets, load.accepted, number)
+            self.quarantine.upsert(load.quarantined, number)
+            self.baskets.upsert(changes, number)
+            self._changes.upsert(changes.withColumn("delivery", F.lit(number)), number)
+            self._store(self._tracked_after(changes, number), number)
+
+    def version(self) -> int:
+        """The number of deliveries that are merged in."""
+        return self.itemsets.next_version() - 1
+
+    def changes_since(self, version: int) -> DataFrame:
+        """Compare the itemsets of an earlier version with the current ones.
 
         Returns each ``itemset`` that is frequent on either side with its ``old_freq``, its
         ``new_freq`` and a ``status`` of entered, left or kept.
         """
-        if not 1 <= delivery <= self.itemsets.next_version():
-            raise ValueError(f"delivery {delivery} does not follow those in the store")
-        load = Load(materialize(parse_order_files(files)))
-        changes = basket_changes(self.baskets, load.accepted, delivery)
-        if delivery == self.itemsets.next_version():
-            self.quarantine.upsert(load.quarantined, delivery)
-            self.baskets.upsert(changes, delivery)
-            self._store(self._tracked_after(changes, delivery), delivery)
-        old, new = (self.itemsets.read(before=version) for version in (delivery, delivery + 1))
-        return _compare(old, new, changes)
+        old = self._history.read().where(F.col("delivery") == version).drop("delivery")
+        later = self._changes.read().where(F.col("delivery").between(version + 1, self.version()))
+        return _compare(old, self.itemsets.read(), later)
 
     def _tracked_after(self, changes: DataFrame, delivery: int) -> DataFrame:
         tracked = self.tracked.read(before=delivery)
         known = tracked.first()
-        if known is not None:
-            changed, extended = changes.agg(F.count("*"), F.count("old_items")).first()
-            n_baskets, max_other = known.n_baskets + changed - extended, known.max_other + changed
-            if max_other < needed_count(self._min_support, n_baskets):
-                return tracked.join(_gains(changes, tracked), "itemset", "left").withColumns(
-                    {
-                        "freq": F.col("freq") + F.zeroifnull("gain"),
-                        "n_baskets": F.lit(n_baskets),
-                        "max_other": F.lit(max_other),
-                    }
-                )
-        self.baskets.compact()
-        return self._mine(self.baskets.read())
+        if known is None:
+            return self._mine(materialize(self.baskets.read()))
+        changed, extended = changes.agg(F.count("*"), F.count("old_items")).first()
+        n_baskets = known.n_baskets + changed - extended
+        needed = needed_count(self._min_support, n_baskets)
+        freq = F.col("freq") + F.zeroifnull("gain")
+        counted = tracked.join(_gains(changes, tracked), "itemset", "left").withColumn("freq", freq)
+
+        # No itemset that stays untracked gains as much as this.
+        gain = changed + 1
+        if known.max_other + changed >= needed:
+            in_step = needed_count(TRACKED_SHARE * self._min_support, changed - extended)
+            gain = max(in_step, (needed - known.max_other) // 2)
+            if gain < max(MIN_GAIN, MIN_GAIN_SHARE * needed):
+                return self._mine(materialize(self.baskets.read()))
+            counted = union_all([counted, self._risers(changes, changed, gain, tracked)])
+        bounds = {"n_baskets": F.lit(n_baskets), "max_other": F.lit(known.max_other + gain - 1)}
+        return counted.withColumns(bounds)
+
+    def _risers(self, changes: DataFrame, changed: int, gain: int, tracked: DataFrame) -> DataFrame:
+        """The untracked itemsets of ``gain`` or more changed baskets, counted in all baskets."""
+        common = frequent_itemsets(changes, (gain - 1) / changed, min_count=gain)
+        new = materialize(common.select("itemset", "anchor").join(tracked, "itemset", "left_anti"))
+        if new.isEmpty():
+            return new
+        return new.join(count_itemsets(self.baskets.read(), new), "itemset")
 
     def _mine(self, baskets: DataFrame) -> DataFrame:
         n_baskets = baskets.count()
@@ -90,8 +123,10 @@ class ItemsetStore:
     def _store(self, tracked: DataFrame, version: int) -> None:
         """The frequent itemsets are written last: they mark the version as done."""
         self.tracked.replace(tracked, version)
-        frequent = F.col("freq") / F.col("n_baskets") >= self._min_support
-        self.itemsets.replace(self.tracked.read().where(frequent), version)
+        support = F.col("freq") / F.col("n_baskets")
+        frequent = self.tracked.read().where(support >= self._min_support)
+        self._history.upsert(frequent.withColumn("delivery", F.lit(version)), version)
+        self.itemsets.replace(frequent, version)
 
 
 def _gains(changes: DataFrame, itemsets: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aisleseat.jobs.deliveries import DeliveryLog
 from aisleseat.operators.staging import materialize
 from aisleseat.sources.exports import Load, parse_post_files, quarantine_table
 from aisleseat.sources.merge_table import MergeTable
@@ -18,13 +19,15 @@ class PostArchive:
     """A stored table of posts that exports are merged into, and its quarantine.
 
     Next to its 15 columns each row records where it came from. The winner among a post's versions
-    follows from that alone, so files can be applied in any order and any number of times.
+    follows from that alone, so files can be applied in any order. A delivery writes only its own
+    posts, and a file that was applied before is not read again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = StructType([*LABELLED_POSTS, *StructType.fromDDL(_ORIGIN)])
         self.posts = MergeTable(spark, f"{path}/posts", schema, _winning_versions)
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
+        self._deliveries = DeliveryLog(spark, f"{path}/deliveries")
 
     def seed(self, labelled_posts: DataFrame) -> None:
         """Fill a new archive with the posts that were labelled so far. Does nothing on a rerun."""
@@ -38,11 +41,16 @@ class PostArchive:
         self.posts.upsert(_winning_versions(labelled_posts.withColumns(origin)), version=0)
 
     def apply(self, files: DataFrame) -> None:
-        """Merge in the accepted records of post exports, and quarantine the others."""
-        load = Load(materialize(parse_post_files(files)))
-        self.quarantine.upsert(load.quarantined, self.quarantine.next_version())
-        delivered = load.accepted.withColumn("was_archived", F.lit(False))
-        self.posts.upsert(_winning_versions(delivered), self.posts.next_version())
+        """Merge in the accepted records of the exports not seen yet, and quarantine the others."""
+        for delivery, new_files in self._deliveries.pending(files, done=self.version()):
+            load = Load(materialize(parse_post_files(new_files)))
+            self.quarantine.upsert(load.quarantined, delivery)
+            delivered = load.accepted.withColumn("was_archived", F.lit(False))
+            self.posts.upsert(_winning_versions(delivered), delivery)
+
+    def version(self) -> int:
+        """The number of deliveries that are merged in."""
+        return max(self.posts.next_version() - 1, 0)
 
     def read(self) -> DataFrame:
         """The current posts, with the ``action`` that exports had: kept, updated or inserted."""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.functions.arrays import holds_all, union_of
-from aisleseat.operators.joins import fits_broadcast, join_lookup
+from aisleseat.operators.joins import fits_broadcast, join_lookup, near_values
 from aisleseat.operators.staging import materialize, measure
 from aisleseat.sources.merge_table import MergeTable
 
@@ -23,8 +23,8 @@ def basket_items(item: Column | str) -> Column:
 
 
 def build_baskets(lines: DataFrame, order: str = "order_id", item: str = "product_id") -> DataFrame:
-    """One basket per order. An order with only null items has an empty one."""
-    return lines.groupBy(order).agg(basket_items(item).alias("items"))
+    """One basket per non-null order. An order with only null items has an empty one."""
+    return lines.dropna(subset=[order]).groupBy(order).agg(basket_items(item).alias("items"))
 
 
 def merge_baskets(baskets: DataFrame) -> DataFrame:
@@ -32,6 +32,11 @@ def merge_baskets(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy("order_id").agg(union_of("items").alias("items"))
 
 
+def basket_table(spark: SparkSession, path: str) -> MergeTable:
+    """Stored baskets, laid out by order so that a delivery reads only the orders near its own."""
+    return MergeTable(spark, path, BASKETS, merge_baskets, sorted_by="order_id")
+
+
 def basket_changes(stored: MergeTable, lines: DataFrame, version: int) -> DataFrame:
     """The baskets that new lines start or extend, given the table as it was before ``version``.
 
@@ -39,11 +44,10 @@ def basket_changes(stored: MergeTable, lines: DataFrame, version: int) -> DataFr
     """
     delivered = materialize(build_baskets(lines))
     orders = measure(delivered.select("order_id"))
-    lowest, highest = orders.rows.agg(F.min("order_id"), F.max("order_id")).first()
+    nearby = near_values(orders.rows, "order_id")
 
     def touched(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col("order_id").between(lowest, highest))
-        return join_lookup(in_range, orders, ["order_id"], "left_semi")
+        return join_lookup(rows.where(nearby), orders, ["order_id"], "left_semi")
 
     old = stored.read(before=version, narrow=touched).withColumnRenamed("items", "old_items")
     united = F.sort_array(F.array_union("items", F.coalesce("old_items", "items")))

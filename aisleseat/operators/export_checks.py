@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.functions import csv_text
-from aisleseat.sources.exports import cut_files, has_post_header
+from aisleseat.sources.exports import OK, cut_files, has_post_header
 from aisleseat.sources.tables import LABELLED_POSTS
 
 
@@ -31,6 +33,24 @@ def audit_post_files(files: DataFrame) -> DataFrame:
     return marked.select(*audit.columns, F.col("original").isNull().alias("resent"))
 
 
+def judge_files(files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per file, by id and name: its ``records``, how many were ``rejected``, and its ``fault``.
+
+    A header is no record. The fault is ``empty`` for a file without a header, else the commonest
+    reason for rejecting the header or a record, and null for a sound file.
+    """
+    is_record, status = F.col("record_no") > 1, F.col("status")
+    reason = F.when(~is_record & (F.col("raw") == ""), "empty").otherwise(status).alias("status")
+    counts = parse(files).groupBy("file_id", reason).agg(F.count_if(is_record).alias("n"))
+    verdicts = counts.groupBy("file_id").agg(
+        F.min(F.when(status != OK, F.struct(-F.col("n"), status)))["status"].alias("fault"),
+        F.sum("n").alias("records"),
+        F.sum(F.when(status != OK, F.col("n"))).alias("rejected"),
+    )
+    named = files.select("file_id", "file_name", F.col("landed_at").cast("date").alias("landed_on"))
+    return named.join(verdicts, "file_id", "left").fillna(0, ["records", "rejected"])
+
+
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that fits the values of all sound records."""
     width = F.size(csv_text.split_fields(csv_text.first_record("csv_text"))).alias("width")

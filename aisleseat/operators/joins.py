@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +16,7 @@ from aisleseat.operators.staging import Measured, materialize, measure
 BROADCAST_SETTING = "spark.aisleseat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+_CELL_BITS = 12
 _SLICES_PER_TASK = 4
 _SLOTS_PER_SLICE = 8
 
@@ -55,6 +60,24 @@ def join_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> D
     return packed.select(*rows.columns, "_totals.*")
 
 
+def near_values(rows: DataFrame, column: str, max_ranges: int = 64) -> Column:
+    """A filter that lets through at least the values that an integer column has in ``rows``.
+
+    It is a few ranges, split at the widest gaps between the values, which Parquet can test against
+    its statistics. So one stray value adds itself to a scan and not the whole way to it.
+    """
+    value = F.col(column)
+    lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+    if lowest is None:
+        return F.lit(False)
+    cell = F.shiftright(value, max((highest - lowest).bit_length() - _CELL_BITS, 0))
+    cells = sorted(row[1:] for row in rows.groupBy(cell).agg(F.min(value), F.max(value)).collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(cells)]
+    widest = sorted(nlargest(max_ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [lowest, *chain.from_iterable(widest), highest]
+    return reduce(or_, (value.between(*bounds) for bounds in zip(ends[::2], ends[1::2])))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

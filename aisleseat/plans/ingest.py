@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.functions.arrays import joined
 from aisleseat.jobs.itemset_store import ItemsetStore
 from aisleseat.jobs.post_archive import PostArchive
-from aisleseat.operators.export_checks import audit_post_files, infer_column_types
-from aisleseat.operators.staging import union_all
+from aisleseat.operators.export_checks import audit_post_files, infer_column_types, judge_files
+from aisleseat.operators.joins import join_totals
+from aisleseat.operators.staging import materialize, union_all
+from aisleseat.sources.csv_files import read_csv, write_csv_file
 from aisleseat.sources.exports import parse_order_files, parse_post_files, write_load
 from aisleseat.sources.storage import store_or_work_dir
-from aisleseat.sources.tables import LABELLED_POSTS, ORDER_LINES, read_table
+from aisleseat.sources.tables import LABELLED_POSTS, ORDER_LINES, read_table, spread
 
 
 def post_csv_load(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
@@ -43,16 +45,29 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day what became of the records of either kind of export, to spot a bad sender."""
+    """Name each day's faulty exports, with what is wrong in them, to spot a failing sender."""
     parsers = {"post_files": parse_post_files, "order_files": parse_order_files}
-    day = F.col("landed_at").cast("date").alias("landed_on")
-    records = union_all(
-        parse(read_table(spark, data_dir, name)).select(F.lit(name).alias("export"), day, "status")
+    verdicts = union_all(
+        judge_files(read_table(spark, data_dir, name), parse).withColumn("export", F.lit(name))
         for name, parse in parsers.items()
     )
-    counts = records.groupBy(*records.columns).agg(F.count("*").alias("records"))
-    all_of_day = F.sum("records").over(Window.partitionBy("export", "landed_on"))
-    return counts.withColumn("share", F.col("records") / all_of_day)
+    files, day = materialize(verdicts), ["export", "landed_on"]
+    totals = files.groupBy(day).agg(
+        F.count("*").alias("files_of_day"),
+        F.count_if(F.col("fault").isNotNull()).alias("faulty_files_of_day"),
+        F.sum("records").alias("records_of_day"),
+        F.sum("rejected").alias("rejected_of_day"),
+    )
+    return join_totals(files, totals, day)
+
+
+def post_archive_csv_transfer(
+    spark: SparkSession, data_dir: str, *, store: str | None = None
+) -> DataFrame:
+    """Export all labelled posts as one CSV file, and load that file back with many tasks."""
+    posts = spread(read_table(spark, data_dir, "airline_posts"))
+    path = write_csv_file(posts, store_or_work_dir(spark, store))
+    return read_csv(spark, path, LABELLED_POSTS, required=LABELLED_POSTS.names)
 
 
 def post_archive_upsert(
@@ -62,8 +77,6 @@ def post_archive_upsert(
     archive = PostArchive(spark, store_or_work_dir(spark, store))
     archive.seed(read_table(spark, data_dir, "airline_posts"))
     archive.apply(read_table(spark, data_dir, "post_files"))
-    # Every job reads the whole archive, so it is merged once here rather than by each reader.
-    archive.posts.compact()
     return archive.read().select(
         "tweet_id",
         "action",
@@ -76,10 +89,13 @@ def post_archive_upsert(
 
 
 def incremental_itemsets(
-    spark: SparkSession, data_dir: str, *, store: str | None = None, delivery: int = 1
+    spark: SparkSession, data_dir: str, *, store: str | None = None, delivery: int | None = None
 ) -> DataFrame:
-    """Add the order exports to the stored baskets, and show which itemsets entered or left."""
+    """Add the order exports to the stored baskets, and show which itemsets entered or left.
+
+    The comparison is with the order history, however many calls the exports came in.
+    """
     itemsets = ItemsetStore(spark, store_or_work_dir(spark, store))
     itemsets.seed(read_table(spark, data_dir, "order_lines"))
-    changes = itemsets.apply(read_table(spark, data_dir, "order_files"), delivery)
-    return changes.withColumn("itemset", joined("itemset"))
+    itemsets.apply(read_table(spark, data_dir, "order_files"), delivery)
+    return itemsets.changes_since(0).withColumn("itemset", joined("itemset"))

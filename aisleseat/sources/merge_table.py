@@ -35,7 +35,8 @@ class MergeTable:
 
     ``merge`` turns any rows of the table's schema into one row per key. It must not matter in
     which order or grouping it meets them, which holds for sums, minima, maxima and set unions.
-    Without a merge the table simply keeps all rows.
+    Without a merge the table simply keeps all rows. With ``sorted_by``, every file holds its own
+    range of that column, so a filter on it skips most of the table.
     """
 
     def __init__(
@@ -45,12 +46,14 @@ class MergeTable:
         schema: StructType | str,
         merge: Merge = lambda rows: rows,
         max_parts: int = 16,
+        sorted_by: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge
         self._max_parts = max_parts
+        self._sorted_by = sorted_by
 
     def next_version(self) -> int:
         """The version that follows the latest one. It is 0 while nothing has been written."""
@@ -124,6 +127,8 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
+        if self._sorted_by:
+            typed = typed.sort(self._sorted_by)
         self._folder.publish(f"{first:010d}-{last:010d}", typed.write.parquet)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.operators.baskets import BASKETS, basket_changes, build_baskets, merge_baskets
+from aisleseat.operators.baskets import basket_changes, basket_table, build_baskets
 from aisleseat.operators.cooccurrence import pair_counts
 from aisleseat.operators.itemsets import MIN_SUPPORT
 from aisleseat.operators.joins import join_lookup, join_totals
@@ -39,7 +39,7 @@ class PairRules(StreamJob):
         super().__init__(spark, state_dir)
         self._min_support = min_support
         self._min_confidence = min_confidence
-        self.baskets = MergeTable(spark, f"{state_dir}/baskets", BASKETS, merge_baskets)
+        self.baskets = basket_table(spark, f"{state_dir}/baskets")
         self.items = MergeTable(
             spark, f"{state_dir}/items", "item bigint, freq bigint", summed(["item"], "freq")
         )

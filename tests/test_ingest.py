@@ -1,9 +1,11 @@
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from aisleseat.jobs.deliveries import DeliveryError
 from aisleseat.jobs.itemset_store import ItemsetStore
 from aisleseat.jobs.post_archive import PostArchive
 from aisleseat.plans import ingest
@@ -11,7 +13,17 @@ from aisleseat.sources.exports import parse_order_files, parse_post_files, write
 from aisleseat.sources.tables import LABELLED_POSTS, LANDED_FILES, read_table
 from tests import brute_force
 from tests.odd_tables import ORDER_HEADER
-from tests.support import assert_same_rows, largest_partition, table_rows
+from tests.support import assert_same_rows, largest_partition, table_rows, write_tables
+
+
+def _order_file(number, text):
+    values = (number, f"made-up-{number}.csv", datetime(2025, 4, 1), text)
+    return dict(zip(LANDED_FILES.names, values))
+
+
+def _order_export(number, lines):
+    records = (f"{order},{product},1,0" for order, product in lines)
+    return _order_file(number, "\n".join([ORDER_HEADER, *records]))
 
 
 def test_load_returns_the_sound_records(spark, data_dir):
@@ -65,14 +77,37 @@ def test_audit_counts_what_is_wrong_with_each_file(spark, data_dir):
     assert_same_rows(ingest.post_csv_audit(spark, data_dir).collect(), expected)
 
 
-def test_daily_quality_counts_the_accepted_posts_of_each_day(spark, odd_dir):
-    accepted = Counter()
-    for file in table_rows(odd_dir, "post_files"):
-        accepted[file["landed_at"].date()] += len(brute_force.accepted_posts(file["csv_text"]))
-    table = ingest.daily_export_quality(spark, odd_dir).toPandas()
-    posts = table[(table.export == "post_files") & (table.status == "ok")]
-    assert dict(zip(posts.landed_on, posts.records)) == accepted
-    assert list(table.groupby(["export", "landed_on"]).share.sum()) == pytest.approx([1] * 4)
+def test_daily_quality_counts_the_accepted_posts_of_each_file(spark, odd_dir):
+    files = table_rows(odd_dir, "post_files")
+    accepted = {f["file_id"]: len(brute_force.accepted_posts(f["csv_text"])) for f in files}
+    rows = ingest.daily_export_quality(spark, odd_dir).where("export = 'post_files'").collect()
+    assert {row.file_id: row.records - row.rejected for row in rows} == accepted
+
+
+def test_daily_quality_names_bad_files_and_counts_only_real_records(spark, tmp_path):
+    texts = ["", ORDER_HEADER, f"{ORDER_HEADER}\n1,1,1,0", "a,b\n1,2"]
+    texts.append(f"{ORDER_HEADER}\n1,1,1,0\n1,x,1,0\n,1,1,0\n,2,1,0")
+    files = [_order_file(number, text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path, {"order_files": files, "post_files": []})
+    report = ingest.daily_export_quality(spark, data_dir)
+    assert sorted(report.select("file_name", "fault", "records", "rejected").collect()) == [
+        ("made-up-0.csv", "empty", 0, 0),
+        ("made-up-1.csv", None, 0, 0),
+        ("made-up-2.csv", None, 1, 0),
+        ("made-up-3.csv", "bad_header", 1, 1),
+        ("made-up-4.csv", "no_order", 4, 3),
+    ]
+    assert {row[-4:] for row in report.collect()} == {(5, 3, 6, 4)}
+
+
+def test_the_archive_survives_its_transfer_as_one_file(spark, data_dir, tmp_path):
+    loaded = ingest.post_archive_csv_transfer(spark, data_dir, store=f"{tmp_path}/out")
+    posts = [post.values() for post in table_rows(data_dir, "airline_posts")]
+    assert loaded.schema == LABELLED_POSTS
+    assert_same_rows(loaded.collect(), [[None if x == "" else x for x in post] for post in posts])
+    (file,) = (tmp_path / "out").glob("part-*")
+    records = brute_force.csv_records(file.read_bytes().decode())
+    assert records[0] == (LABELLED_POSTS.names, False) and len(records) == len(posts) + 1
 
 
 def _inferred_type(values):
@@ -134,6 +169,34 @@ def test_files_can_reach_the_archive_in_any_order_and_repeatedly(spark, odd_dir,
     assert_same_rows(piecemeal.quarantine.read().collect(), at_once.quarantine.read().collect())
 
 
+def test_an_archive_rerun_without_new_files_writes_nothing(spark, odd_dir, tmp_path):
+    first = ingest.post_archive_upsert(spark, odd_dir, store=str(tmp_path)).collect()
+    written = set(tmp_path.rglob("*"))
+    again = ingest.post_archive_upsert(spark, odd_dir, store=str(tmp_path)).collect()
+    assert_same_rows(again, first)
+    assert set(tmp_path.rglob("*")) == written
+
+
+def test_a_file_added_between_two_runs_is_the_next_delivery(spark, tmp_path):
+    def run(*files, **options):
+        write_tables(tmp_path, {"order_files": files})
+        return sorted(ingest.incremental_itemsets(spark, str(tmp_path), **options).collect())
+
+    write_tables(tmp_path, {"order_lines": [{"order_id": 1, "product_id": 1}]})
+    one, two = _order_export(1, [(2, 2)]), _order_export(2, [(1, 2), (3, 2), (3, 7)])
+    store = tmp_path / "store"
+    assert run(one, store=str(store)) == [("1", 1, 1, "kept"), ("2", 0, 1, "entered")]
+    with pytest.raises(DeliveryError, match="with other files"):
+        run(one, two, store=str(store), delivery=1)
+
+    entered = {"1,2": 1, "2": 3, "2,7": 1, "7": 1}
+    expected = [("1", 1, 1, "kept"), *((name, 0, n, "entered") for name, n in entered.items())]
+    assert run(one, two, store=str(store)) == expected
+    written = set(store.rglob("*"))
+    assert run(one, two, store=str(store)) == expected
+    assert set(store.rglob("*")) == written
+
+
 def test_an_interrupted_delivery_can_be_applied_again(spark, odd_dir, tmp_path, monkeypatch):
     lines, files = (read_table(spark, odd_dir, name) for name in ("order_lines", "order_files"))
     interrupted = ItemsetStore(spark, str(tmp_path))
@@ -144,10 +207,14 @@ def test_an_interrupted_delivery_can_be_applied_again(spark, odd_dir, tmp_path,
 
     store = ItemsetStore(spark, str(tmp_path))
     store.seed(lines)
-    with pytest.raises(ValueError, match="does not follow"):
+    with pytest.raises(DeliveryError, match="does not follow"):
         store.apply(files, delivery=2)
-    changes = store.apply(files, delivery=1)
-    assert_same_rows(store.apply(files, delivery=1).collect(), changes.collect())
+    with pytest.raises(DeliveryError, match="are missing"):
+        store.apply(files.where("file_id > 1"))
+    store.apply(files, delivery=1)
+    changes = store.changes_since(0)
+    store.apply(files, delivery=1)
+    assert_same_rows(store.changes_since(0).collect(), changes.collect())
     assert {row.status for row in changes.collect()} == {"entered", "left", "kept"}
 
     expected = brute_force.itemsets([row.items for row in store.baskets.read().collect()], 0.005)
@@ -168,9 +235,14 @@ def test_the_history_is_mined_again_only_once_deliveries_add_up(spark, tmp_path,
     def deliver(delivery, orders, product):
         text = "\n".join([ORDER_HEADER, *(f"{order},{product},1,0" for order in orders)])
         files = spark.createDataFrame([(delivery, "made-up.csv", None, text)], LANDED_FILES)
-        return sorted(store.apply(files, delivery).collect())
+        store.apply(files, delivery)
+        return sorted(store.changes_since(delivery - 1).collect())
 
     assert deliver(1, range(1990, 2010), 2) == [([1], 200, 200, "left"), ([2], 190, 210, "entered")]
     assert not minings
     assert deliver(2, range(1000, 1050), 3) == [([2], 210, 210, "kept"), ([3], 155, 205, "entered")]
     assert len(minings) == 1
+
+    # Product 4 is new in a large delivery, which is mined by itself.
+    assert deliver(3, range(1900, 2600), 4)[-1] == ([4], 0, 700, "entered")
+    assert len(minings) == 1
