@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aisleseat.operators.itemsets import count_itemsets
 from aisleseat.operators.staging import materialize, run_concurrently, union_all
+from aisleseat.operators.topic_passes import Corpus
 from aisleseat.operators.topics import FOCUSED_TOPICS, TopicModel, TopicSettings, fit_topics
 
 # Unrelated topics still overlap by up to about this much, through terms that every post may hold.
@@ -25,14 +26,16 @@ def select_topic_settings(
 ) -> DataFrame:
     """The held-out ``perplexity`` for each number of ``topics`` and ``iterations``.
 
-    The lowest is ``chosen``. A longer fit carries on from the shorter one.
+    The lowest is ``chosen``. A longer fit carries on from the shorter one, and all share one stored
+    copy of the documents.
     """
+    corpus = Corpus(train)
 
     def trials(n_topics: int) -> DataFrame:
         first, *later = sorted(iterations)
-        models = [fit_topics(train, replace(settings, topics=n_topics, iterations=first))]
+        models = [fit_topics(corpus, replace(settings, topics=n_topics, iterations=first))]
         for total in later:
-            models.append(models[-1].refined(train, total - models[-1].settings.iterations))
+            models.append(models[-1].refined(corpus, total - models[-1].settings.iterations))
         return union_all(
             model.perplexity(test).select(
                 F.lit(n_topics).alias("topics"),

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 ALL_TERMS = ""
 
-_BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 16 * 2**20
 
 # Documents are worked off in runs of about this many occurrences, which stay in the CPU's cache.
 _RUN_LENGTH = 8192
@@ -30,24 +30,44 @@ class BlockMath:
     document_prior: float
     term_prior: float
     document_passes: int
+    tolerance: float
 
-    def expected_counts(self, documents: pa.Table, model: pa.Table) -> pa.Table:
-        """The model rows, with ``counts`` replaced by this block's occurrences per topic."""
+    def expected_counts(self, documents: pa.Table, model: pa.Table) -> np.ndarray:
+        """Per model row, this block's occurrences in each topic."""
         if len(model) == 0:
-            return model
-        terms, lengths = _encoded(documents["terms"], model)
+            return np.empty((0, self.topics))
+        encoded = _encoded(documents["terms"], model)
+        return self.share_out(*encoded, self._term_weights(model), _totals_row(model))
+
+    def share_out(
+        self, terms: np.ndarray, lengths: np.ndarray, weights: np.ndarray, totals_row: int
+    ) -> np.ndarray:
+        """``expected_counts`` for the row number of every occurrence and the documents' lengths.
+
+        Mixtures start even, so documents carry no state from one iteration to the next.
+        """
         shares = np.empty((self.topics, len(terms)))
-        for _, occurrences, run_shares, _ in self._assignments(model, terms, lengths):
+        for rows, occurrences in _runs(lengths):
+            likelihood = weights.take(terms[occurrences], axis=1)
+            mixture = np.ones((self.topics, len(rows)))
+            for _ in range(self.document_passes):
+                run_shares, mixture = self._refine(likelihood, mixture, lengths[rows])
             shares[:, occurrences] = run_shares
-        counts = np.array([np.bincount(terms, share, len(model)) for share in shares], float).T
-        counts[_totals_row(model)] = counts.sum(axis=0)
-        return with_counts(model, counts)
+        counts = np.array([np.bincount(terms, share, weights.shape[1]) for share in shares], float)
+        counts[:, totals_row] = counts.sum(axis=1)
+        return counts.T
+
+    def smoothed(self, counts: np.ndarray, totals_row: int, vocabulary_size: int) -> np.ndarray:
+        """Per topic, the smoothed probability of each row's term."""
+        smoothing = self.term_prior - 1
+        weights = (counts + smoothing) / (counts[totals_row] + smoothing * vocabulary_size)
+        return np.ascontiguousarray(weights.T)
 
     def mixtures(self, documents: pa.Table, model: pa.Table) -> pa.Table:
         """The documents with their number of ``known_terms`` and their topic ``mixture``."""
         mixture, lengths = self._mixtures(documents, model)
         known = documents.append_column("known_terms", pa.array(lengths, pa.int32()))
-        return known.append_column("mixture", _as_lists(mixture.T, missing=lengths == 0))
+        return known.append_column("mixture", as_lists(mixture.T, missing=lengths == 0))
 
     def held_out_likelihood(self, documents: pa.Table, model: pa.Table) -> pa.Table:
         """How likely the known terms in ``held_out`` are under the mixtures of ``terms``."""
@@ -62,59 +82,53 @@ class BlockMath:
         return pc.list_flatten(model["counts"]).to_numpy().reshape(-1, self.topics)
 
     def _term_weights(self, model: pa.Table) -> np.ndarray:
-        """Per topic, the smoothed probability of each model row's term."""
-        counts, smoothing = self.counts_of(model), self.term_prior - 1
-        if len(model) > 0:
-            row = _totals_row(model)
-            totals = counts[row] + smoothing * model["vocabulary_size"][row].as_py()
-            counts = (counts + smoothing) / totals
-        return np.ascontiguousarray(counts.T)
+        if len(model) == 0:
+            return np.empty((self.topics, 0))
+        row = _totals_row(model)
+        return self.smoothed(self.counts_of(model), row, model["vocabulary_size"][row].as_py())
 
     def _mixtures(self, documents: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        terms, lengths = _encoded(documents["terms"], model)
-        mixture = np.ones((self.topics, len(lengths)))
-        for rows, _, _, run_mixture in self._assignments(model, terms, lengths):
-            mixture[:, rows] = run_mixture
-        return mixture / mixture.sum(axis=0), lengths
+        """Refine each mixture until no topic gains or loses more than ``tolerance`` occurrences.
 
-    def _assignments(
-        self, model: pa.Table, terms: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
-        """Share out every occurrence among the topics, refining each document's mixture.
-
-        Yields per run: its documents, its occurrences, the occurrences' shares and the documents'
-        unscaled mixtures. Mixtures start even, so documents carry no state between iterations.
+        The posterior is concave, so that always happens. A settled document takes no more passes.
         """
-        weights = self._term_weights(model)
-        filled = np.flatnonzero(lengths)
-        starts = np.cumsum(lengths) - lengths
-        breaks = np.flatnonzero(np.diff(starts[filled] // _RUN_LENGTH)) + 1
-        for rows in np.split(filled, breaks) if len(filled) else ():
-            first = starts[rows[0]]
-            occurrences = slice(first, first + lengths[rows].sum())
+        terms, lengths = _encoded(documents["terms"], model)
+        weights, mixture = self._term_weights(model), np.ones((self.topics, len(lengths)))
+        for rows, occurrences in _runs(lengths):
             likelihood = weights.take(terms[occurrences], axis=1)
-            mixture = np.ones((self.topics, len(rows)))
-            for _ in range(self.document_passes):
-                shares = likelihood * np.repeat(mixture, lengths[rows], axis=1)
-                shares *= 1 / shares.sum(axis=0)
-                mixture = np.add.reduceat(shares, starts[rows] - first, axis=1)
-                mixture += self.document_prior - 1
-            yield rows, occurrences, shares, mixture
+            while len(rows):
+                before = mixture[:, rows]
+                _, mixture[:, rows] = self._refine(likelihood, before, lengths[rows])
+                moving = np.abs(mixture[:, rows] - before).max(axis=0) > self.tolerance
+                likelihood = likelihood.compress(np.repeat(moving, lengths[rows]), axis=1)
+                rows = rows[moving]
+        return mixture / mixture.sum(axis=0), lengths
 
+    def _refine(
+        self, likelihood: np.ndarray, mixture: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One pass: each occurrence's shares of the topics, and the unscaled mixtures they give."""
+        shares = likelihood * np.repeat(mixture, lengths, axis=1)
+        shares *= 1 / shares.sum(axis=0)
+        sums = np.add.reduceat(shares, np.cumsum(lengths) - lengths, axis=1)
+        return shares, sums + (self.document_prior - 1)
 
-def blocks_of(
-    batches: Iterable[pa.RecordBatch], model: pa.Table
-) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Cut batches of documents into blocks, each with the model's row numbers for its corpus."""
+
+def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches of documents into blocks of bounded size, each of a single corpus."""
     for documents in _gathered(batches):
         for corpus in pc.unique(documents["corpus"]):
-            block = documents.filter(pc.equal(documents["corpus"], corpus))
-            yield block, np.flatnonzero(pc.equal(model["corpus"], corpus))
+            yield documents.filter(pc.equal(documents["corpus"], corpus))
+
+
+def rows_for(model: pa.Table, block: pa.Table) -> np.ndarray:
+    """The numbers of the model's rows for the corpus of a block."""
+    return np.flatnonzero(pc.equal(model["corpus"], block["corpus"][0]))
 
 
 def with_counts(model: pa.Table, counts: np.ndarray) -> pa.Table:
     """The same model rows with other ``counts``."""
-    return model.set_column(model.column_names.index("counts"), "counts", _as_lists(counts))
+    return model.set_column(model.column_names.index("counts"), "counts", as_lists(counts))
 
 
 def rows_in(model: pa.Table, part: pa.Table) -> np.ndarray:
@@ -125,13 +139,22 @@ def rows_in(model: pa.Table, part: pa.Table) -> np.ndarray:
     return pc.index_in(wanted, known).to_numpy()
 
 
+def _runs(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """Runs of the documents that have terms, each with the slice of its occurrences."""
+    filled = np.flatnonzero(lengths)
+    starts = np.cumsum(lengths) - lengths
+    breaks = np.flatnonzero(np.diff(starts[filled] // _RUN_LENGTH)) + 1
+    for rows in np.split(filled, breaks) if len(filled) else ():
+        yield rows, slice(starts[rows[0]], starts[rows[0]] + lengths[rows].sum())
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Join up small batches, since part of the work on a block goes by the size of the model."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.nbytes
-        if size >= _BLOCK_BYTES:
+        if size >= BLOCK_BYTES:
             yield pa.Table.from_batches(pending)
             pending, size = [], 0
     if pending:
@@ -150,7 +173,7 @@ def _encoded(term_lists: pa.ChunkedArray, model: pa.Table) -> tuple[np.ndarray,
     return rows.drop_null().to_numpy(), np.bincount(owners.to_numpy(), minlength=len(lists))
 
 
-def _as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
+def as_lists(matrix: np.ndarray, missing: np.ndarray | None = None) -> pa.ListArray:
     offsets = pa.array(np.arange(0, matrix.size + 1, matrix.shape[1]), pa.int32())
     mask = None if missing is None else pa.array(missing)
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=mask)

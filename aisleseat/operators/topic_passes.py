@@ -3,14 +3,14 @@
 The *state* of a model has one row per corpus and term, and one with each corpus's totals.
 
 A small state is broadcast, and the documents stay where they are. A large one is never held in
-one place: documents are cut into blocks of bounded size, a join hands each block the rows of its
-own terms, and a grouping adds up what the blocks return. However frequent a term is, it then
-moves as one row per block. Both ways run the same arithmetic and give the same model.
+one place: documents are cut into blocks of bounded size, and each block is handed only the counts
+of its own terms. Both ways run the same arithmetic and give the same model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aisleseat.operators.joins import broadcast_limit, fits_broadcast
-from aisleseat.operators.staging import Measured, materialize, measure
-from aisleseat.operators.topic_math import ALL_TERMS, BlockMath, blocks_of, rows_in, with_counts
-from aisleseat.operators.vocabulary import term_occurrences
+from aisleseat.operators.staging import Measured, materialize, measure, union_all
+from aisleseat.operators.topic_exchange import EncodedCorpus
+from aisleseat.operators.topic_math import (
+    ALL_TERMS,
+    BlockMath,
+    blocks_of,
+    rows_for,
+    rows_in,
+    with_counts,
+)
+from aisleseat.operators.vocabulary import term_counts, term_occurrences
 
 DOCUMENTS_PER_BLOCK = 200_000
 
-# Iterations between two checkpoints share one shuffle of the documents.
-ITERATIONS_PER_CHECKPOINT = 5
-
 STATE = "corpus string, term string, freq bigint, counts array<double>, vocabulary_size bigint"
 
 BlockFunction = Callable[[pa.Table, pa.Table], pa.Table]
@@ -36,6 +41,22 @@ _PLACE = ["_partition", "_chunk"]
 _BLOCK = ["corpus", *_PLACE]
 
 
+class Corpus:
+    """Documents and their vocabulary, stored once for any number of fits."""
+
+    def __init__(self, documents: DataFrame):
+        self.documents = materialize(documents.select("corpus", "terms"))
+        self.vocabulary = materialize(term_counts(self.documents, ["corpus"]))
+
+    @classmethod
+    def of(cls, documents: DataFrame | Corpus) -> Corpus:
+        return documents if isinstance(documents, Corpus) else cls(documents)
+
+    @cached_property
+    def encoded(self) -> EncodedCorpus:
+        return EncodedCorpus(self.documents, self.vocabulary)
+
+
 def corpus_totals(counts: DataFrame, topics: int) -> DataFrame:
     """Per corpus: the ``counts`` of all its terms together, and its ``vocabulary_size``."""
     size = F.count("*").alias("vocabulary_size")
@@ -54,45 +75,36 @@ def one_pass(
     """Apply ``function`` to every block of the documents and the state's rows for it."""
     if not fits_broadcast(state):
         return _JoinedBlocks(documents).apply(state.rows, function, schema)
-    shared = documents.sparkSession.sparkContext.broadcast(state.rows.toArrow())
+    # Spark broadcasts a large closure by itself, and frees it together with the plan.
+    model = state.rows.toArrow()
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in blocks_of(batches, shared.value):
-            yield from function(block, shared.value.take(rows)).to_batches()
+        for block in blocks_of(batches):
+            yield from function(block, model.take(rows_for(model, block))).to_batches()
 
     return documents.mapInArrow(apply, schema)
 
 
 def iterate(
-    documents: DataFrame, state: Measured, math: BlockMath, iterations: int, past: Measured | None
+    corpus: Corpus, state: Measured, math: BlockMath, iterations: int, past: Measured | None
 ) -> DataFrame:
-    """The state after some iterations of expectation-maximisation over stored documents.
+    """The state after some iterations of expectation-maximisation.
 
     The counts of the state ``past`` are added to those of the documents in every iteration.
     """
+    documents = corpus.documents
     returned_bytes = documents.rdd.getNumPartitions() * state.count * math.topics * 8
     if fits_broadcast(state) and returned_bytes <= broadcast_limit(documents.sparkSession):
         return _iterate_by_broadcast(documents, state, math, iterations, past)
-    return _iterate_by_join(documents, state, math, iterations, past)
-
 
-def _iterate_by_join(
-    documents: DataFrame, start: Measured, math: BlockMath, iterations: int, past: Measured | None
-) -> DataFrame:
-    blocks = _JoinedBlocks(documents)
-    state = start.rows
-    for done in range(1, iterations + 1):
-        shares = blocks.apply(state, math.expected_counts, STATE)
-        if past is not None:
-            shares = shares.unionByName(past.rows)
-        state = shares.groupBy("corpus", "term").agg(
-            F.max("freq").alias("freq"),
-            _summed_counts(math.topics),
-            F.max("vocabulary_size").alias("vocabulary_size"),
-        )
-        if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-            state = materialize(state)
-    return state
+    shares = corpus.encoded.expected_counts(state.rows, math, iterations, past and past.rows)
+    parts = union_all([state.rows.drop("counts"), shares, *([past.rows] if past else [])])
+    summed = parts.groupBy("corpus", "term").agg(
+        F.max("freq").alias("freq"),
+        _summed_counts(math.topics),
+        F.max("vocabulary_size").alias("vocabulary_size"),
+    )
+    return materialize(summed)
 
 
 def _iterate_by_broadcast(
@@ -116,8 +128,9 @@ def _count_by_broadcast(documents: DataFrame, state: pa.Table, math: BlockMath)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
-        for block, rows in blocks_of(batches, shared.value):
-            counts[rows] += math.counts_of(math.expected_counts(block, shared.value.take(rows)))
+        for block in blocks_of(batches):
+            rows = rows_for(shared.value, block)
+            counts[rows] += math.expected_counts(block, shared.value.take(rows))
         yield pa.record_batch({"counts": [counts.tobytes()]})
 
     partials = documents.mapInArrow(count, "counts binary").toArrow()["counts"]
@@ -160,5 +173,5 @@ class _JoinedBlocks:
 
 
 def _summed_counts(topics: int) -> Column:
-    sums = ", ".join(f"sum(counts[{topic}])" for topic in range(topics))
+    sums = ", ".join(f"coalesce(sum(counts[{topic}]), 0D)" for topic in range(topics))
     return F.expr(f"array({sums})").alias("counts")

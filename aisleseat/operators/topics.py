@@ -19,24 +19,29 @@ from pyspark.sql.types import StructType
 from aisleseat.functions.draws import DEFAULT_SEED, keyed_draw
 from aisleseat.operators.joins import join_lookup
 from aisleseat.operators.ordering import number_rows, top_rows
-from aisleseat.operators.staging import Measured, materialize, measure
+from aisleseat.operators.staging import Measured, measure
 from aisleseat.operators.topic_math import ALL_TERMS, BlockMath
-from aisleseat.operators.topic_passes import corpus_totals, iterate, one_pass, state_of
-from aisleseat.operators.vocabulary import term_counts
+from aisleseat.operators.topic_passes import Corpus, corpus_totals, iterate, one_pass, state_of
 from aisleseat.sources.text_files import read_settings, write_settings
 
 _COUNTS = "corpus string, term string, freq bigint, counts array<double>"
+_ITERATIONS_PER_CHECK = 2
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """``document_passes`` is how often a document's mixture is refined within one iteration."""
+    """``document_passes`` is how often a document's mixture is refined within one iteration.
+
+    When documents are placed in a fitted model, their mixtures are refined until they change by
+    less than ``tolerance`` occurrences.
+    """
 
     topics: int = 10
     iterations: int = 10
     document_prior: float = 6.0
     term_prior: float = 1.1
     document_passes: int = 4
+    tolerance: float = 1e-6
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -44,10 +49,14 @@ class TopicSettings:
             raise ValueError("topics, iterations and document_passes must be at least 1")
         if min(self.document_prior, self.term_prior) <= 1:
             raise ValueError("both priors must be above 1")
+        if self.tolerance <= 0:
+            raise ValueError("tolerance must be positive")
 
     @property
     def math(self) -> BlockMath:
-        return BlockMath(self.topics, self.document_prior, self.term_prior, self.document_passes)
+        return BlockMath(
+            self.topics, self.document_prior, self.term_prior, self.document_passes, self.tolerance
+        )
 
 
 # The customary document prior of 50 / topics + 1. It outweighs the few terms of a short post, so
@@ -122,23 +131,24 @@ class TopicModel:
         perplexity = F.exp(-F.try_divide(F.sum("log_likelihood"), scored))
         return sums.agg(scored.alias("scored_terms"), perplexity.alias("perplexity"))
 
-    def refined(self, documents: DataFrame, iterations: int) -> TopicModel:
+    def refined(self, documents: DataFrame | Corpus, iterations: int) -> TopicModel:
         """The model after more iterations on the documents that it was fitted on."""
-        counts = _learn(_stored(documents), self._state, self.settings, iterations)
+        counts = _learn(Corpus.of(documents), self._state, self.settings, iterations)
         done = self.settings.iterations + iterations
         return TopicModel(counts, replace(self.settings, iterations=done))
 
-    def updated(self, documents: DataFrame, retained: float, iterations: int) -> TopicModel:
+    def updated(self, documents: DataFrame, retained: float, settled: float = 0.02) -> TopicModel:
         """Learn from new documents alone, on top of the share ``retained`` of what is known.
 
-        Topics keep their numbers, and new terms join the vocabulary.
+        Topics keep their numbers, and new terms join the vocabulary. Iterations go on until they
+        move less than the share ``settled`` of the new occurrences to other topics.
         """
-        documents = _stored(documents)
+        corpus, topics = Corpus(documents), self.settings.topics
         faded = F.transform("counts", lambda count: count * retained)
         past = self.counts.withColumn("counts", faded)
-        start = (
+        counts = (
             past.alias("past")
-            .join(_random_start(documents, self.settings).alias("new"), ["corpus", "term"], "full")
+            .join(_random_start(corpus, self.settings).alias("new"), ["corpus", "term"], "full")
             .select(
                 "corpus",
                 "term",
@@ -146,8 +156,13 @@ class TopicModel:
                 F.coalesce("past.counts", "new.counts").alias("counts"),
             )
         )
-        state, carried = (state_of(counts, self.settings.topics) for counts in (start, past))
-        return replace(self, counts=_learn(documents, state, self.settings, iterations, carried))
+        carried = state_of(past, topics)
+        occurrences = corpus.vocabulary.agg(F.zeroifnull(F.sum("freq"))).first()[0]
+        while True:
+            before, state = counts, state_of(counts, topics)
+            counts = _learn(corpus, state, self.settings, _ITERATIONS_PER_CHECK, carried)
+            if _moved(before, counts) <= settled * occurrences * _ITERATIONS_PER_CHECK:
+                return replace(self, counts=counts)
 
     def save(self, path: str) -> None:
         """Store the model, vocabulary included, in a new folder."""
@@ -169,43 +184,45 @@ class TopicModel:
         return measure(totals.withColumnRenamed("counts", "totals"))
 
 
-def fit_topics(documents: DataFrame, settings: TopicSettings = BROAD_TOPICS) -> TopicModel:
+def fit_topics(documents: DataFrame | Corpus, settings: TopicSettings = BROAD_TOPICS) -> TopicModel:
     """Fit one model per corpus, each over its complete vocabulary.
 
     The start is drawn from the terms and the seed alone, so the result does not depend on how
     the documents are partitioned.
     """
-    documents = _stored(documents)
-    start = state_of(materialize(_random_start(documents, settings)), settings.topics)
-    return TopicModel(_learn(documents, start, settings, settings.iterations), settings)
-
-
-def _stored(documents: DataFrame) -> DataFrame:
-    return materialize(documents.select("corpus", "terms"))
+    corpus = Corpus.of(documents)
+    start = state_of(_random_start(corpus, settings), settings.topics)
+    return TopicModel(_learn(corpus, start, settings, settings.iterations), settings)
 
 
 def _learn(
-    documents: DataFrame,
+    corpus: Corpus,
     start: Measured,
     settings: TopicSettings,
     iterations: int,
     past: Measured | None = None,
 ) -> DataFrame:
-    state = iterate(documents, start, settings.math, iterations, past)
+    state = iterate(corpus, start, settings.math, iterations, past)
     return state.where(F.col("term") != ALL_TERMS).drop("vocabulary_size")
 
 
-def _random_start(documents: DataFrame, settings: TopicSettings) -> DataFrame:
+def _moved(before: DataFrame, after: DataFrame) -> float:
+    """How many occurrences two tables of counts give to different topics."""
+    both = after.join(before.withColumnRenamed("counts", "former"), ["corpus", "term"])
+    changes = both.select(F.explode(F.zip_with("counts", "former", lambda new, old: new - old)))
+    return changes.agg(F.zeroifnull(F.sum(F.abs("col")))).first()[0] / 2
+
+
+def _random_start(corpus: Corpus, settings: TopicSettings) -> DataFrame:
     """Divide each term's occurrences among the topics, roughly but not quite evenly.
 
     Draws per occurrence would even out in a large corpus and leave all topics the same.
     """
-    vocabulary = term_counts(documents, ["corpus"])
     draws = {
         f"draw_{topic}": keyed_draw("term", f"topic {topic}", settings.seed) + 0.5
         for topic in range(settings.topics)
     }
     scale = F.col("freq") / sum(map(F.col, draws))
     counts = F.array(*(F.col(draw) * F.col("scale") for draw in draws)).alias("counts")
-    drawn = vocabulary.withColumns(draws).withColumn("scale", scale)
+    drawn = corpus.vocabulary.withColumns(draws).withColumn("scale", scale)
     return drawn.select("corpus", "term", "freq", counts)

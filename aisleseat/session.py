@@ -6,9 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CLEANUP_SETTING = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 DEFAULT_SETTINGS = {
     # Iterative operators checkpoint every step; this drops a step's files once nothing uses them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    CLEANUP_SETTING: "true",
     # Fits and streams run the same plans over and over, more of them than Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams accept rows of any age, so their state belongs on disk and not on the heap.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import warnings
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aisleseat.session import CLEANUP_SETTING
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are merged into tables.
@@ -37,6 +40,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
+        cleans_up = self.spark.conf.get(CLEANUP_SETTING, "false") == "true"
+        if not cleans_up and "availableNow" not in trigger:
+            warnings.warn(f"set {CLEANUP_SETTING}, or every batch's checkpoints stay", stacklevel=2)
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.state_dir}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self.apply).start()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aisleseat.functions.text import topic_terms
 from aisleseat.functions.times import week_start
+from aisleseat.operators.joins import near_values
 from aisleseat.operators.staging import materialize, union_all
 from aisleseat.operators.topics import FOCUSED_TOPICS, TopicModel, TopicSettings, fit_topics
 from aisleseat.sources.merge_table import MergeTable, greatest
@@ -16,6 +17,7 @@ from aisleseat.sources.storage import Folder
 from aisleseat.streaming.base import StreamJob
 
 _HISTORY = "week_start date, topic int, rank int, term string, weight double, batch_id bigint"
+_SEEN = "tweet_id bigint, digest binary"
 
 
 class TopicUpdates(StreamJob):
@@ -23,8 +25,8 @@ class TopicUpdates(StreamJob):
 
     What was learned fades by half every ``half_life_days`` of feed time, so a new complaint can
     take over a topic. A backlog is worked off week by week for that reason, and posts of a week
-    that is already over count towards the current one. Only the model is kept, not the posts, so
-    a post that is delivered again in a later batch counts again.
+    that is already over count towards the current one. A post counts once per wording, in the
+    week of its first delivery, however often and in whichever batch it is delivered again.
     """
 
     def __init__(
@@ -33,15 +35,14 @@ class TopicUpdates(StreamJob):
         state_dir: str,
         settings: TopicSettings = FOCUSED_TOPICS,
         half_life_days: float = 7.0,
-        update_iterations: int = 2,
     ):
         super().__init__(spark, state_dir)
         self._settings = settings
         self._half_life_days = half_life_days
-        self._update_iterations = update_iterations
         self._models = Folder(spark, f"{state_dir}/models")
         latest = greatest(["week_start", "topic", "rank"], "batch_id")
         self.history = MergeTable(spark, f"{state_dir}/history", _HISTORY, latest)
+        self.seen = MergeTable(spark, f"{state_dir}/seen", _SEEN, sorted_by="tweet_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         week = week_start(F.col("received_at")).alias("week_start")
@@ -49,8 +50,10 @@ class TopicUpdates(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         model, model_week = self.latest_model(before=batch_id)
+        new_posts = self._not_yet_learned(batch, batch_id)
+        self.seen.upsert(new_posts, batch_id)
         documents = materialize(
-            batch.distinct().select(
+            new_posts.select(
                 F.greatest("week_start", F.lit(model_week).cast("date")).alias("week_start"),
                 F.lit("feed").alias("corpus"),
                 topic_terms("text").alias("terms"),
@@ -64,7 +67,7 @@ class TopicUpdates(StreamJob):
                 model = fit_topics(posts, self._settings)
             else:
                 retained = 0.5 ** ((week - model_week).days / self._half_life_days)
-                model = model.updated(posts, retained, self._update_iterations)
+                model = model.updated(posts, retained)
             model_week = week
             snapshots.append(model.top_terms().withColumn("week_start", F.lit(week)))
         if snapshots:
@@ -91,3 +94,9 @@ class TopicUpdates(StreamJob):
                 model = TopicModel.load(self.spark, f"{self._models.path}/{name}")
                 return model, date.fromisoformat(week)
         return None, None
+
+    def _not_yet_learned(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        first = rows.groupBy("tweet_id", "text").agg(F.min("week_start").alias("week_start"))
+        posts = materialize(first.withColumn("digest", F.unhex(F.sha2("text", 256))))
+        seen = self.seen.read(batch_id).where(near_values(posts, "tweet_id"))
+        return materialize(posts.join(seen, ["tweet_id", "digest"], "left_anti"))

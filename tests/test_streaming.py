@@ -161,7 +161,7 @@ def test_a_new_complaint_shows_up_in_the_running_topic_model(spark, tmp_path):
     def posts(day, *texts):
         """Made-up posts, twenty of each text."""
         return [
-            {"tweet_id": number, "text": text, "received_at": datetime(2025, 4, day)}
+            {"tweet_id": 100 * day + number, "text": text, "received_at": datetime(2025, 4, day)}
             for number, text in enumerate(texts * 20)
         ]
 
@@ -182,6 +182,37 @@ def test_a_new_complaint_shows_up_in_the_running_topic_model(spark, tmp_path):
     assert "strike" in {row.term for row in rows if row.rank == 1}
 
 
+@pytest.mark.parametrize("cut", [1, 3])
+def test_a_redelivered_post_teaches_the_topics_once_however_it_is_batched(spark, tmp_path, cut):
+    rows = [
+        {"tweet_id": number, "text": "delay delay", "received_at": datetime(2025, 4, day)}
+        for number, day in [(1, 7), (1, 15), (2, 8)]
+    ]
+    feed = Feed(spark, tmp_path, "incoming_posts")
+    job = TopicUpdates(spark, feed.state_dir, TWO_TOPICS)
+    for delivery in filter(None, [rows[:cut], rows[cut:]]):
+        feed.deliver(delivery)
+        job.catch_up(feed.stream())
+    (row,) = job.latest_model()[0].counts.collect()
+    assert (row.freq, sum(row.counts)) == (4, pytest.approx(4))
+
+
+def test_a_late_line_does_not_make_a_batch_read_the_orders_between(spark, tmp_path, as_if_large):
+    """The files in between are overwritten with made-up junk, so reading their rows would fail."""
+    job = PairRules(spark, str(tmp_path))
+    lines = spark.range(40_000).selectExpr("id AS order_id", "explode(array(1L, 2L)) AS product_id")
+    job.apply(lines, 0)
+    files = sorted((tmp_path / "baskets").glob("*/*.parquet"))
+    assert len(files) == 4
+    for file in files[1:3]:
+        with open(file, "r+b") as stored:
+            stored.write(b"junk" * 100)
+
+    late = [(5, 3), *((order, 1) for order in range(39_990, 40_100))]
+    job.apply(spark.createDataFrame(late, "order_id bigint, product_id bigint"), 1)
+    assert (2, 1, 40_000, 1.0, 40_100) in job.result().collect()
+
+
 def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
     feed = Feed(spark, tmp_path, "incoming_posts")
     feed.deliver(ODD_TABLES["incoming_posts"][:100])

@@ -6,9 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from aisleseat.operators import topic_passes
+from aisleseat.operators import topic_exchange, topic_passes
 from aisleseat.operators.topic_analysis import match_topics, select_topic_settings
-from aisleseat.operators.topics import TopicModel, TopicSettings, fit_topics
+from aisleseat.operators.topics import FOCUSED_TOPICS, TopicModel, TopicSettings, fit_topics
 from aisleseat.plans import topics
 from aisleseat.plans.inputs_sql import CREATED_AT, TERMS
 from tests import brute_force
@@ -92,11 +92,12 @@ def test_joined_and_broadcast_models_are_the_same(spark, request, monkeypatch):
     def outcomes(documents):
         model = fit_topics(documents, replace(TWO_TOPICS, iterations=3))
         placed = model.assign(new).drop("mixture").collect() + model.perplexity(new).collect()
-        return _counts(model), _counts(model.updated(new, retained=0.5, iterations=1)), placed
+        return _counts(model), _counts(model.updated(new, retained=0.5)), placed
 
     broadcast = outcomes(old)
     request.getfixturevalue("as_if_large")
     monkeypatch.setattr(topic_passes, "DOCUMENTS_PER_BLOCK", 16)
+    monkeypatch.setattr(topic_exchange, "ITERATIONS_PER_CHECKPOINT", 2)
     joined = outcomes(old.repartition(3))
     _assert_same_counts(joined[0], broadcast[0])
     _assert_same_counts(joined[1], broadcast[1])
@@ -116,7 +117,7 @@ def test_a_stored_model_places_new_documents(spark, planted_model, tmp_path):
 
 def test_an_update_fades_the_past_and_adds_new_terms(spark, planted_model):
     before = _counts(planted_model)
-    after = _counts(planted_model.updated(_frame(spark, [("a", ["meal", "soup"] * 5)]), 0.5, 2))
+    after = _counts(planted_model.updated(_frame(spark, [("a", ["meal", "soup"] * 5)]), 0.5))
     assert sum(after["a", "gate"]) == pytest.approx(sum(before["a", "gate"]) / 2)
     assert sum(after["a", "meal"]) == pytest.approx(sum(before["a", "meal"]) / 2 + 5)
     assert np.argmax(after["a", "soup"]) == np.argmax(before["a", "meal"])
@@ -172,6 +173,15 @@ def test_leading_topics_follow_the_complaint_reasons(spark, medium_dir):
     assert guessed_by_topic > max(overall.values()) + 0.15 * overall.total()
 
 
+def test_more_passes_change_no_leading_topic(spark, medium_dir):
+    documents = _frame(spark, [("posts", terms) for _, terms in _term_lists(medium_dir) if terms])
+    model = fit_topics(documents, FOCUSED_TOPICS)
+    stricter = TopicModel(model.counts, replace(FOCUSED_TOPICS, tolerance=1e-10))
+    usual, exact = (each.assign(documents).toPandas() for each in (model, stricter))
+    assert (usual.top_topic == exact.top_topic).all()
+    np.testing.assert_allclose(usual.top_share, exact.top_share, atol=1e-5)
+
+
 def test_every_airline_has_topics_from_its_own_posts(spark, corpus_dir):
     freq, documents = defaultdict(Counter), Counter()
     for post, terms in _term_lists(corpus_dir):
