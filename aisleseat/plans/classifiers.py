@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleseat.functions.ratings import SENTIMENTS, sentiment_rating
 from aisleseat.functions.text import classifier_words
 from aisleseat.functions.times import month_label, utc_time
-from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, TREE_SENTIMENT, SentimentJob
+from aisleseat.jobs.retraining import Retraining
+from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, POST_IDENTITY, TREE_SENTIMENT, SentimentJob
 from aisleseat.operators.classifiers import (
     Learner,
     Logistic,
@@ -27,12 +30,13 @@ from aisleseat.operators.model_tables import (
     telling_words,
 )
 from aisleseat.operators.ratings import rating_rank
-from aisleseat.operators.staging import write_table
+from aisleseat.operators.staging import DEFAULT_PARALLELISM, write_table
 from aisleseat.operators.tuning import cross_validate
 from aisleseat.operators.vocabulary import term_counts
 from aisleseat.plans import inputs
 from aisleseat.plans.inputs import SENTIMENT
 from aisleseat.sources.storage import store_or_work_dir
+from aisleseat.sources.tables import read_table
 
 # The solver stops at its tolerance long before this many iterations.
 CONVERGED = Logistic(iterations=500)
@@ -67,12 +71,12 @@ def complaint_reason_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 def linear_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each feature size and penalty scores in the logistic model's cross-validation."""
-    return _grid_search(inputs.texts(spark, data_dir), LINEAR_SENTIMENT, "auc")
+    return _grid_search(inputs.posts(spark, data_dir), LINEAR_SENTIMENT, "auc")
 
 
 def tree_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each feature size scores in the decision tree's cross-validation."""
-    return _grid_search(inputs.texts(spark, data_dir), TREE_SENTIMENT, "f1")
+    return _grid_search(inputs.posts(spark, data_dir), TREE_SENTIMENT, "f1")
 
 
 def linear_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +121,7 @@ def tree_model_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_comparison_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the logistic model, the tree and a majority guess on one test set, per airline."""
     posts = inputs.labelled_texts(spark, data_dir)
-    examples = prepare_examples(posts, SENTIMENT, Holdout(train_share=0.8), keep=["airline"])
+    examples = prepare_examples(posts, SENTIMENT, LINEAR_SENTIMENT.holdout, keep=POST_IDENTITY)
     return compare_learners(examples, {"linear": Logistic(), "tree": Tree()}, "airline")
 
 
@@ -161,6 +165,20 @@ def score_incoming_posts(
     return write_table(table, f"{folder}/scored")
 
 
+def sentiment_retraining_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store: str | None = None,
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> DataFrame:
+    """Take in the labelled exports, retrain, and put the new model to use only if it is better."""
+    job = Retraining(spark, store_or_work_dir(spark, store), parallelism)
+    job.archive.seed(read_table(spark, data_dir, "airline_posts"))
+    job.archive.apply(read_table(spark, data_dir, "post_files"))
+    return job.run(partial(train_sentiment_classifier, spark, data_dir))
+
+
 def predicted_airline_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether machine labels would rank the airlines as the hand labels do."""
     labelled, predicted = F.col(SENTIMENT), F.col("prediction")
@@ -195,7 +213,7 @@ def _out_of_fold_sentiments(spark: SparkSession, data_dir: str, keep: list[str])
 
 
 def _predictions(posts: DataFrame, label: str, holdout: Holdout, learner: Learner) -> DataFrame:
-    examples = prepare_examples(posts, label, holdout, keep=["tweet_id"])
+    examples = prepare_examples(posts, label, holdout, keep=POST_IDENTITY)
     scored = fit_classifier(examples.train, learner).predict(examples.rows)
     return scored.select("tweet_id", label, "split", "prediction", "probability")
 
