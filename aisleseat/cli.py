@@ -5,19 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from aisleseat.jobs.basket_analysis import run_basket_analysis
+from aisleseat.jobs.deliveries import DeliveryError
 from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, TREE_SENTIMENT
 from aisleseat.jobs.topic_contrast import run_topic_contrast
+from aisleseat.operators.staging import DEFAULT_PARALLELISM
 from aisleseat.plans.catalog import all_queries
-from aisleseat.plans.classifiers import train_sentiment_classifier
+from aisleseat.plans.classifiers import sentiment_retraining_job, train_sentiment_classifier
 from aisleseat.plans.ingest import incremental_itemsets, post_archive_upsert
 from aisleseat.session import build_session
-from aisleseat.sources.csv_files import MissingColumnsError
+from aisleseat.sources.csv_records import CsvError
 from aisleseat.sources.tables import stream_table
 from aisleseat.streaming.daily_ratings import DailyRatings
 from aisleseat.streaming.daily_terms import DailyTopTerms
@@ -27,9 +30,11 @@ from aisleseat.streaming.pair_rules import PairRules
 from aisleseat.streaming.sentiment_monitor import SentimentMonitor
 from aisleseat.streaming.topic_updates import TopicUpdates
 
+CLASSIFIERS = {
+    "linear-sentiment": (LINEAR_SENTIMENT, "report on a tuned logistic sentiment classifier"),
+    "tree-sentiment": (TREE_SENTIMENT, "report on a tuned decision-tree sentiment classifier"),
+}
 REPORTS = {
-    "linear-sentiment": (LINEAR_SENTIMENT.run, "report on a tuned logistic sentiment classifier"),
-    "tree-sentiment": (TREE_SENTIMENT.run, "report on a tuned decision-tree sentiment classifier"),
     "topic-contrast": (run_topic_contrast, "report the topics of the best and the worst airline"),
     "basket-analysis": (run_basket_analysis, "report the leading itemsets and rules of orders"),
 }
@@ -65,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.name} stores nothing; use --output to keep its result")
     try:
         args.run(build_session(f"aisleseat {args.command}"), args)
-    except (FileExistsError, MissingColumnsError) as error:
+    except (FileExistsError, CsvError, DeliveryError) as error:
         parser.exit(1, f"error: {error}\n")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -86,12 +91,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path, help=_ARGUMENTS[path])
         return added
 
+    def tuning(added: argparse.ArgumentParser) -> None:
+        about = "how many settings are tried at once (default: %(default)s)"
+        added.add_argument("--parallelism", type=int, default=DEFAULT_PARALLELISM, help=about)
+
+    def report(name: str, run: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = command(name, run, purpose, "input_csv", "output_dir")
+        about = "take every line as a record, even one that ends inside quotes"
+        added.add_argument("--line-by-line", dest="multiline", action="store_false", help=about)
+        return added
+
+    for name, (_, purpose) in CLASSIFIERS.items():
+        tuning(report(name, _classify, purpose))
     for name, (_, purpose) in REPORTS.items():
-        command(name, _report, purpose, "input_csv", "output_dir")
+        report(name, _report, purpose)
     stored = ("data_dir", "state_dir")
     command("archive-posts", _archive_posts, "merge the post exports into the archive", *stored)
-    refresh = command("refresh-itemsets", _refresh_itemsets, "apply the order exports", *stored)
-    refresh.add_argument("--delivery", type=int, required=True, help="its number, counted from 1")
+    tuning(command("retrain", _retrain, "retrain on the post exports; keep the better", *stored))
+    refresh = command("refresh-itemsets", _refresh_itemsets, "apply new order exports", *stored)
+    refresh.add_argument("--delivery", type=int, help="fail unless this is their number, from 1")
     stream = command("stream", _stream, "start or resume a stream", *stored, names=list(STREAMS))
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' for example")
     query = command("query", _query, "run one query", "data_dir", names=list(all_queries()))
@@ -103,7 +121,20 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     job, _ = REPORTS[args.command]
-    job(spark, args.input_csv, args.output_dir)
+    job(spark, args.input_csv, args.output_dir, multiline=args.multiline)
+
+
+def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
+    job, _ = CLASSIFIERS[args.command]
+    job = replace(job, search=replace(job.search, parallelism=args.parallelism))
+    job.run(spark, args.input_csv, args.output_dir, multiline=args.multiline)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    posts = sentiment_retraining_job(
+        spark, args.data_dir, store=args.state_dir, parallelism=args.parallelism
+    )
+    posts.select("family", "buckets", "penalty", "promoted").limit(1).show()
 
 
 def _archive_posts(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,10 +12,14 @@ from aisleseat.operators.itemsets import MIN_SUPPORT, frequent_itemsets, top_ite
 from aisleseat.operators.reports import basket_report
 from aisleseat.operators.rules import MIN_CONFIDENCE, association_rules, top_rules
 from aisleseat.operators.staging import materialize
-from aisleseat.sources.csv_files import read_csv
-from aisleseat.sources.tables import ORDER_LINES
+from aisleseat.sources.csv_files import read_csv, write_csv
 from aisleseat.sources.text_files import require_new_folder, write_report
 
+# The underscore hides this subfolder from whoever reads the report with Spark.
+SET_ASIDE = "_set_aside"
+
+_IDS = ("order_id", "product_id")
+
 
 def basket_leaders(
     lines: DataFrame,
@@ -25,16 +29,21 @@ def basket_leaders(
 ) -> DataFrame:
     """The ``n`` most frequent itemsets and the ``n`` most confident rules, as two sections.
 
-    In the section ``rules`` the column ``itemset`` holds the antecedent.
+    In the section ``rules`` the column ``itemset`` holds the antecedent. Numbers in it are joined
+    by commas, and texts by ``|``.
     """
+    separator = "|" if dict(lines.dtypes)["product_id"] == "string" else ","
     itemsets = frequent_itemsets(materialize(build_baskets(lines)), min_support)
     frequent = top_itemsets(itemsets, n).select(
-        F.lit("itemsets").alias("section"), "rank", joined("itemset").alias("itemset"), "freq"
+        F.lit("itemsets").alias("section"),
+        "rank",
+        joined("itemset", separator).alias("itemset"),
+        "freq",
     )
     confident = top_rules(association_rules(itemsets, min_confidence), n).select(
         F.lit("rules").alias("section"),
         "rank",
-        joined("antecedent").alias("itemset"),
+        joined("antecedent", separator).alias("itemset"),
         "consequent",
         "freq",
         "confidence",
@@ -48,15 +57,29 @@ def run_basket_analysis(
     output_dir: str,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
-    schema: StructType | None = ORDER_LINES,
+    multiline: bool = True,
 ) -> DataFrame:
     """Write the report to a new folder, and return its rows as ``basket_leaders`` does.
 
-    Pass ``schema=None`` to have the types inferred, for example where ids are not numbers.
+    An id column is read as numbers if all of it is whole numbers written plainly, and else as
+    text, so ``007`` and ``7`` stay apart. Records without an order id are in no basket: the report
+    counts them, and they are written to ``SET_ASIDE`` in the output folder. Without ``multiline``
+    every line is a record.
     """
     require_new_folder(spark, output_dir)
-    needed = ["order_id", "product_id"]
-    lines = read_csv(spark, input_csv, schema, required=needed, multiline=False)
-    leaders = materialize(basket_leaders(lines, min_support, min_confidence))
-    write_report(basket_report(leaders), output_dir)
+    records = read_csv(spark, input_csv, StructType(), _IDS, multiline)
+    orphaned = F.col("order_id").isNull()
+    lines = materialize(records.select(*_IDS))
+    orphans, *wordy = lines.agg(F.count_if(orphaned), *map(_count_texts, _IDS)).first()
+    numbers = {name: F.col(name).cast("bigint") for name, texts in zip(_IDS, wordy) if not texts}
+
+    leaders = materialize(basket_leaders(lines.withColumns(numbers), min_support, min_confidence))
+    write_report(basket_report(leaders, orphans), output_dir)
+    if orphans:
+        write_csv(records.where(orphaned), f"{output_dir}/{SET_ASIDE}")
     return leaders
+
+
+def _count_texts(name: str) -> Column:
+    """Aggregate: the values that would not come back unchanged from a ``bigint``."""
+    return F.count_if(~F.col(name).try_cast("bigint").cast("string").eqNullSafe(F.col(name)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisleseat.functions.arrays import joined
+from aisleseat.functions.csv_text import quoted
 from aisleseat.functions.numeric import six_decimals
 from aisleseat.operators.metrics import measure_list
 from aisleseat.operators.ratings import Side
@@ -85,14 +86,18 @@ def topic_report(topics: DataFrame, sides: Sequence[Side]) -> DataFrame:
     return concat_sections(*parts)
 
 
-def basket_report(leaders: DataFrame) -> DataFrame:
+def basket_report(leaders: DataFrame, set_aside: int = 0) -> DataFrame:
     """The leading itemsets, then the leading rules, each under a heading and comma-joined."""
     spark = leaders.sparkSession
     confidence = F.when(F.col("confidence").isNotNull(), six_decimals("confidence"))
-    line = F.concat_ws(",", F.format_string("[%s]", "itemset"), "consequent", "freq", confidence)
+    named = F.col("consequent").cast("string")
+    consequent = F.when(named.isNotNull(), quoted(named))
+    line = F.concat_ws(",", F.format_string("[%s]", "itemset"), consequent, "freq", confidence)
+    notes = [f"Records set aside for lack of an order id: {set_aside}"] if set_aside else []
     return concat_sections(
         fixed_section(spark, "Most frequent itemsets (products,baskets)"),
         section(leaders.where(F.col("section") == "itemsets"), [line], ["rank"]),
         fixed_section(spark, "Most confident rules (antecedent,consequent,baskets,confidence)"),
         section(leaders.where(F.col("section") == "rules"), [line], ["rank"]),
+        fixed_section(spark, *notes),
     )

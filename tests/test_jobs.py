@@ -5,14 +5,14 @@ import csv
 import pytest
 
 from aisleseat.cli import main
-from aisleseat.jobs.basket_analysis import run_basket_analysis
+from aisleseat.jobs.basket_analysis import SET_ASIDE
 from aisleseat.jobs.post_archive import PostArchive
 from aisleseat.jobs.sentiment import LINEAR_SENTIMENT, NO_CLASS, TREE_SENTIMENT
 from aisleseat.jobs.topic_contrast import run_topic_contrast
 from aisleseat.plans import label_quality_sql, ratings_sql, streams_sql
 from aisleseat.sources.tables import LABELLED_POSTS
 from aisleseat.streaming.daily_ratings import DailyRatings
-from tests.support import assert_matches_sql, report_lines, run_sql
+from tests.support import assert_matches_sql, plan_of, report_lines, run_sql
 
 POSTS = [
     *[("Blue", "negative", 'awful, "awful"\nflight delay')] * 90,
@@ -89,10 +89,38 @@ def test_the_basket_job_reports_itemsets_and_then_rules(spark, tmp_path):
     ]
 
 
-def test_the_basket_job_takes_products_by_name(spark, tmp_path):
-    (tmp_path / "lines.csv").write_text("order_id,product_id\nA,tea\nA,milk\nB,tea\n")
-    leaders = run_basket_analysis(spark, f"{tmp_path}/lines.csv", f"{tmp_path}/report", schema=None)
-    assert ("rules", 1, "milk", "tea", 1, 1.0) in leaders.collect()
+@pytest.mark.parametrize(
+    ("records", "itemsets", "rules"),
+    [
+        (["A1,1", "A2,10", "A3,2"], ["[1],1", "[2],1", "[10],1"], []),
+        (["7,7", "007,007"], ["[007],1", "[7],1"], []),
+        (
+            ['1,"tea, ""green"""', "1,milk", "2,milk", "3,milk", "4,milk"],
+            ["[milk],4", '[milk|tea, "green"],1', '[tea, "green"],1'],
+            ['[tea, "green"],milk,1,1.000000'],
+        ),
+    ],
+    ids=["text orders", "padded numbers", "text products"],
+)
+def test_the_basket_job_loses_no_id_to_its_type(spark, tmp_path, records, itemsets, rules):
+    (tmp_path / "lines.csv").write_text("\n".join(["order_id,product_id", *records]))
+    main(["basket-analysis", f"{tmp_path}/lines.csv", f"{tmp_path}/report"])
+    lines = report_lines(tmp_path / "report")
+    assert [line for line in lines if not line.startswith("Most ")] == itemsets + rules
+
+
+def test_records_without_an_order_form_no_basket_and_are_counted(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text('order_id,product_id\n,1\n"",2\n5,3\n')
+    main(["basket-analysis", "--line-by-line", f"{tmp_path}/lines.csv", f"{tmp_path}/report"])
+    _, itemset, _, note = report_lines(tmp_path / "report")
+    assert (itemset, note) == ("[3],1", "Records set aside for lack of an order id: 2")
+    (kept,) = (tmp_path / "report" / SET_ASIDE).glob("*.csv")
+    assert kept.read_text().split() == ["order_id,product_id", ",1", ",2"]
+
+
+def test_the_topic_job_parses_its_input_once(spark, posts_csv, tmp_path, stored_plans):
+    result = run_topic_contrast(spark, posts_csv, f"{tmp_path}/report")
+    assert sum("from_csv" in plan for plan in [*stored_plans, plan_of(result)]) == 1
 
 
 @pytest.mark.parametrize(
