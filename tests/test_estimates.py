@@ -83,6 +83,19 @@ def test_a_sample_of_whole_orders_estimates_the_supports(spark):
     assert rows[0].n_sampled == pytest.approx(wanted, rel=0.05)
 
 
+def test_the_preview_of_a_large_history_keeps_its_error_bounds(spark, tmp_path):
+    """Order n holds the divisors of n among the products, which are coprime."""
+    products, orders = [2, 51, 163, 251], 1_000_000
+    lines = spark.range(orders).withColumn("divisor", F.explode(F.lit(products)))
+    lines = lines.selectExpr("id AS order_id", "long(if(id % divisor = 0, divisor, NULL))")
+    lines.toDF("order_id", "product_id").write.parquet(f"{tmp_path}/order_lines.parquet")
+    rows = estimates.sampled_frequent_itemsets(spark, str(tmp_path)).collect()
+    exact = {"2": 1 / 2, "51": 1 / 51, "2,51": 1 / 102, "163": 1 / 163}
+    supports = {row.itemset: row.estimated_support for row in rows}
+    assert supports == pytest.approx(exact, abs=0.001, rel=0.05)
+    assert rows[0].n_baskets == orders and rows[0].n_sampled < 0.75 * orders
+
+
 def test_shoppers_per_itemset_are_close(spark, data_dir):
     baskets = _baskets(data_dir)
     shopper = {row["order_id"]: row["user_id"] for row in table_rows(data_dir, "order_headers")}
