@@ -98,8 +98,11 @@ class LanguageProfiles:
     ) -> DataFrame:
         """The rows, with all their columns, that are in one of ``languages``: by default any.
 
-        Texts without letters go, and so do those that fit no profile, as in an unknown script.
+        Texts without letters go, and so do those that fit no profile, as in an unknown script. If
+        no language was learned or asked for, there is nothing to fit, and all with letters stay.
         """
+        if not self.languages and languages is None:
+            return docs.where(F.col(text_col).rlike(r"\p{L}"))
         wanted = set(self.languages if languages is None else languages)
 
         def recognised(text: bytes) -> bool:

@@ -69,9 +69,11 @@ def test_unknown_scripts_and_unwanted_languages_go(spark):
     assert [row.doc_id for row in profiles.keep_recognised(docs, ["bb"]).collect()] == [1]
 
 
-def test_without_labels_every_text_is_undetermined(spark):
-    docs = documents(spark, [(1, "some words")])
-    assert learn_profiles(docs).identify(docs).collect() == [(1, "und", 0.0, 0.0)]
+def test_without_labels_every_text_is_undetermined_and_words_stay(spark):
+    docs = documents(spark, [(1, "some words"), (2, "42")])
+    profiles = learn_profiles(docs)
+    assert {row[1:] for row in profiles.identify(docs).collect()} == {("und", 0.0, 0.0)}
+    assert [row.doc_id for row in profiles.keep_recognised(docs).collect()] == [1]
 
 
 def test_a_column_with_too_many_languages_is_refused(spark, monkeypatch):
