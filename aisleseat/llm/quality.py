@@ -5,7 +5,7 @@ lists and stuttering in any language. Each indicator is scaled by its log-count
 two classes, and a linear model with hinge loss is fitted to the scaled rows.
 
 The ratios are counted over all labelled documents. The weights are fitted in one task, on a sample
-of at most ``max_rows`` of them. Scoring is a single pass without a shuffle.
+of bounded size. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from aisleseat.operators.joins import join_lookup
 from aisleseat.operators.staging import materialize
 
 _FOLDS = 3
+_MODEL = "ratios array<double>, weights array<double>, bias double, slope double, offset double"
 # Turns a word into its shape: "Café42!" becomes "Aaaaa00!".
 _SHAPES = bytes.maketrans(
     f"{ascii_uppercase}{digits}{ascii_lowercase}".encode() + bytes(range(128, 256)),
@@ -76,6 +77,9 @@ class QualityTrainer:
     ``smoothing`` is the number of imagined uses of each feature, shared between the classes by
     their sizes. ``cost`` weighs the hinge loss against the penalty. ``trust`` is the share of the
     fitted weights in the final ones; the rest is their mean size, which leans to plain naive Bayes.
+
+    The weights see a random sample of the labelled documents, which ends at ``max_rows`` documents
+    or once these have ``max_features`` non-zero features between them, at 12 bytes each.
     """
 
     bits: int = 18
@@ -83,6 +87,7 @@ class QualityTrainer:
     cost: float = 1.0
     trust: float = 0.75
     max_rows: int = 10_000
+    max_features: int = 15_000_000
     seed: int = DEFAULT_SEED
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -109,9 +114,9 @@ class QualityTrainer:
             return QualityModel(nothing, nothing, offset=math.log((ones + 1) / (total - ones + 1)))
 
         counts = self._count(join_lookup(texts, known, ["id"]))
-        lot = keyed_draw("id", "quality sample", self.seed)
-        chosen = F.broadcast(known.orderBy(lot).limit(self.max_rows))
-        sample = texts.join(chosen, "id").groupBy("id", "positive").agg(F.min("text").alias("text"))
+        drawn = known.withColumn("lot", keyed_draw("id", "quality sample", self.seed))
+        chosen = texts.join(F.broadcast(drawn.orderBy("lot").limit(self.max_rows)), "id")
+        sample = chosen.groupBy(drawn.columns).agg(F.min("text").alias("text"))
         return self._fit_sample(sample, counts)
 
     def _count(self, examples: DataFrame) -> np.ndarray:
@@ -133,17 +138,22 @@ class QualityTrainer:
 
     def _fit_sample(self, sample: DataFrame, counts: np.ndarray) -> QualityModel:
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            examples = pa.Table.from_batches(batches).sort_by("id")
-            rows = [buckets.values.to_numpy() for buckets in examples["buckets"]]
-            model = self._fit_calibrated(rows, examples["positive"].to_numpy(), counts)
-            fitted = [model.weights, model.bias, model.slope, model.offset]
-            yield pa.record_batch([[value] for value in fitted], names=list("wbso"))
+            rows, positive = zip(*self._within_budget(batches))
+            model = self._fit_calibrated(rows, np.array(positive), counts)
+            yield pa.record_batch({name: [value] for name, value in vars(model).items()})
 
         buckets = map_texts("text", lambda text: ngram_buckets(text, self.bits), "array<int>")
-        together = sample.select("id", "positive", buckets.alias("buckets")).repartition(1)
-        fitted = together.mapInArrow(fit, "w array<double>, b double, s double, o double")
-        ((weights, *others),) = fitted.collect()
-        return QualityModel(log_count_ratios(counts, self.smoothing), np.array(weights), *others)
+        together = sample.select("lot", "positive", buckets.alias("buckets")).repartition(1)
+        (fitted,) = together.sortWithinPartitions("lot").mapInArrow(fit, _MODEL).collect()
+        return QualityModel(np.array(fitted.ratios), np.array(fitted.weights), *fitted[2:])
+
+    def _within_budget(self, sample: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, bool]]:
+        room = self.max_features
+        for batch in sample:
+            for buckets, positive in zip(batch["buckets"], batch["positive"].to_pylist()):
+                if room > 0:
+                    room -= len(buckets)
+                    yield buckets.values.to_numpy(), positive
 
     def _fit_calibrated(
         self, rows: Sequence[np.ndarray], positive: np.ndarray, counts: np.ndarray
