@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from aisleseat.llm.batches import map_texts
 from aisleseat.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_lines
 
-# What text counts for outside a declared article: if that is surely the page's own, and if it may
-# be just a teaser.
-_BESIDE_ARTICLE, _BESIDE_TEASER = 1e-6, 0.3
+# What text counts for if the article is surely, or just likely, in another part of the page.
+_SURELY_ELSEWHERE, _LIKELY_ELSEWHERE = 1e-6, 0.2
+# An element with the headline, a few lines and this share of the text is likely the article.
+_BODY_SHARE = 0.15
 # A line with this share of its text in links is a menu entry.
 _MENU_LINK_SHARE = 0.7
 # A block of running text is one only if it has this many links.
@@ -62,7 +63,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not any(usable):
         return ""
 
-    sizes = _text_sizes(lines, usable)
+    sizes = _text_sizes(lines, usable, blocks)
     ratios = smooth(sizes / [max(line.tags, 1) for line in lines], sigma)
     dense = (ratios >= min(two_means_threshold(ratios), ratios[usable].max())) & usable
     article = _article(blocks, _totals(lines, sizes * dense, blocks))
@@ -101,13 +102,33 @@ def _is_prose(line: Line) -> bool:
     return line.link_chars < _MENU_LINK_SHARE * len(line.text)
 
 
-def _text_sizes(lines: Sequence[Line], usable: Sequence[bool]) -> np.ndarray:
+def _text_sizes(
+    lines: Sequence[Line], usable: Sequence[bool], blocks: Sequence[Element]
+) -> np.ndarray:
+    """The characters outside links, discounted where the markup places the article elsewhere."""
     sizes = np.array([max(len(line.text) - line.link_chars, 1) for line in lines], float) * usable
     declared = np.array([line.block.declared for line in lines])
     headline = np.array([line.block.tag == "h1" for line in lines]) & usable
     linked = np.array([line.block.tag in HEADINGS and line.links > 0 for line in lines])
     own = (headline & declared).any() or not (headline | linked & declared).any()
-    return np.where(declared, sizes, sizes * (_BESIDE_ARTICLE if own else _BESIDE_TEASER))
+    sizes = np.where(declared, sizes, sizes * (_SURELY_ELSEWHERE if own else _LIKELY_ELSEWHERE))
+
+    chars, counts, headlines = (_totals(lines, each, blocks) for each in (sizes, usable, headline))
+    enough = _BODY_SHARE * sizes.sum()
+    headed = [
+        block
+        for block in blocks[1:]
+        if headlines[block]
+        if block.tag == "article" or counts[block] > 2 and chars[block] > enough
+    ]
+    innermost = set(headed) - {block.parent for block in headed}
+    if not innermost:
+        return sizes
+    body = max((block for block in headed if block in innermost), key=chars.get)
+    sure = body.tag == "article" and len(innermost) == 1
+    within = _descendants({body}, blocks)
+    discount = _SURELY_ELSEWHERE if sure else _LIKELY_ELSEWHERE
+    return sizes * [1 if line.block in within else discount for line in lines]
 
 
 def _totals(

@@ -30,6 +30,10 @@ LAYOUTS = {
     "unnamed comments": f'<div class="a1">{LINKS}</div><div class="b2">{BODY}</div><div class="c3">'
     + f'<div class="d4"><b>Reader</b><p>{CHATTER}</p><a href="#">Answer</a></div>' * 8
     + "</div>",
+    "long unnamed comments": f"<div><h1>Site</h1><p>A motto</p></div><div>{BODY}</div><div>"
+    + f"<div><p>{prose(5, 60)}</p></div>" * 6
+    + "</div>",
+    "comments in main": f"<main><article>{BODY}</article><div><p>{RANT}<p>{RANT}</div></main>",
     "only divs": f"<div>{LINKS}</div><div>{DIVS}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now<tr><td>All rights reserved</table>",
     "line breaks": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>Buy now</table>",
