@@ -21,17 +21,15 @@ from aisleseat.llm.columns import let
 from aisleseat.llm.tokenizing import ID_TYPE, tokenize
 from aisleseat.operators.joins import shuffle_tasks
 from aisleseat.operators.ordering import number_copies
-from aisleseat.operators.staging import write_work_table
 
 
 @dataclass(frozen=True)
 class Packing:
     """Packs the token ids of documents, each followed by ``end_id``, into ``window`` tokens.
 
-    ``sequences(place(pieces(docs)))`` does it all. Ids are binary columns of unsigned 32-bit
-    little-endian integers. A null or empty text is the end token alone. Every row is packed, also
-    one with a null id; the pieces of repeated rows are told apart by their ``copy`` number. The
-    result does not depend on the order or layout of the rows.
+    Ids are binary columns of unsigned 32-bit little-endian integers. A null or empty text is the
+    end token alone. Every row is packed, also one with a null id; the pieces of repeated rows are
+    told apart by their ``copy`` number. The result does not depend on the layout of the rows.
     """
 
     tokenizer_file: str
@@ -45,6 +43,15 @@ class Packing:
         if min(self.window, self.pieces_per_shard) < 1:
             raise ValueError("window and pieces_per_shard must be positive")
 
+    def pack(self, docs: DataFrame) -> DataFrame:
+        """The ``pieces`` of all documents, each with its place. ``sequences`` joins them up."""
+        return self.place(self.pieces(docs), self.shards_for(docs))
+
+    def shards_for(self, docs: DataFrame) -> int:
+        """Enough shards even if every byte were a token, so nothing has to be tokenized twice."""
+        pieces = F.floor(F.zeroifnull(F.octet_length(self.text_col)) / self.window) + 1
+        return math.ceil((docs.agg(F.sum(pieces)).first()[0] or 1) / self.pieces_per_shard)
+
     def pieces(self, docs: DataFrame) -> DataFrame:
         """Per piece: the document's id and ``doc_tokens``, and ``start``, ``length``, ``ids``."""
         width = ID_TYPE.itemsize
@@ -66,14 +73,12 @@ class Packing:
         tokens = tokenize(docs, self.tokenizer_file, self.end_id, self.id_col, self.text_col)
         return tokens.select(F.col("id").alias(self.id_col), F.inline(let(F.col("ids"), cut)))
 
-    def place(self, pieces: DataFrame) -> DataFrame:
+    def place(self, pieces: DataFrame, shards: int) -> DataFrame:
         """Add each piece's ``copy`` number, its ``sequence_id`` and its ``offset`` there.
 
         Only ``length`` is needed, so leave out ``ids`` to plan a packing without moving tokens.
         """
-        stored = write_work_table(pieces, "pieces")
-        shards = max(math.ceil(stored.count() / self.pieces_per_shard), 1)
-        numbered = number_copies(stored)
+        numbered = number_copies(pieces)
         placement = StructType.fromDDL("sequence_id bigint, offset bigint")
         columns, window = numbered.columns, self.window
 

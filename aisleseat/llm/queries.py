@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from aisleseat.llm import settings
 from aisleseat.llm.html_text import extract_text
 from aisleseat.llm.language import learn_profiles
-from aisleseat.llm.packing import Packing
 from aisleseat.llm.quality import QualityTrainer
 from aisleseat.llm.url_filter import UrlFilter, rule_table
 from aisleseat.sources.tables import spread
 
+PIECE_COLUMNS = "doc_id start length ids_crc32 doc_tokens sequence_id offset copy".split()
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``pages`` or ``embeddings``: a Parquet file or folder."""
@@ -49,17 +50,10 @@ def source_mix_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences, and list where each piece lies."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return packing_manifest(docs, settings.packing())
-
-
-def packing_manifest(docs: DataFrame, packing: Packing) -> DataFrame:
-    """The place of every piece, with a checksum for its token ids."""
+    """Pack all documents into training sequences, and list each piece's place and checksum."""
+    docs, packing = read_corpus_table(spark, data_dir, "documents"), settings.packing()
     pieces = packing.pieces(spread(docs)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place(pieces).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy"
-    )
+    return packing.place(pieces, packing.shards_for(docs)).select(*PIECE_COLUMNS)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aisleseat.llm import settings
 from aisleseat.llm.language import learn_profiles
-from aisleseat.llm.queries import packing_manifest, read_corpus_table
+from aisleseat.llm.queries import PIECE_COLUMNS, read_corpus_table
 from aisleseat.session import build_session
 from aisleseat.sources.storage import Folder, store_or_work_dir
 from aisleseat.sources.tables import spread
@@ -47,8 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence; ``copy`` tells the repeats of a mix apart."""
-    return packing_manifest(docs, settings.packing())
+    """Return every piece of every row with its token ``ids`` and its place in a sequence.
+
+    ``copy`` tells the repeats of a document apart.
+    """
+    packed = settings.packing().pack(spread(docs))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(*PIECE_COLUMNS, "ids")
 
 
 STAGES = [

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from aisleseat.llm import queries, settings, tokenizing
 from aisleseat.llm.packing import best_fit
 from tests.llm.corpus import AWKWARD, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, plan_of, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -80,16 +80,18 @@ def test_the_query_places_every_token_once_with_little_padding(spark, medium_dir
         for at in range(0, len(ids), 4 * 4096)
         for part in [ids[at : at + 4 * 4096]]
     ]
-    pieces = queries.packed_pieces(spark, medium_dir).collect()
+    result = queries.packed_pieces(spark, medium_dir)
+    pieces = result.collect()
+    assert plan_of(result).split("Initial Plan")[0].count("MapInArrow") == 1
     assert_same_rows([piece[:5] for piece in pieces], expected)
     assert np.mean(assert_gapless(pieces, 4096)) > 0.99 * 4096
 
 
 def test_awkward_documents_can_be_read_back_from_the_sequences(spark, packing):
     small = replace(packing, window=100, pieces_per_shard=500)
-    pieces = small.pieces(with_clashing_columns(documents(spark, AWKWARD)))
+    pieces = small.pack(with_clashing_columns(documents(spark, AWKWARD)))
     found = []
-    for sequence in small.sequences(small.place(pieces), pad_id=7).collect():
+    for sequence in small.sequences(pieces, pad_id=7).collect():
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) == (sequence.n_tokens if sequence.n_tokens.bit_count() == 1 else 100)
         assert set(ids[sequence.n_tokens :]) <= {7}
@@ -107,7 +109,7 @@ def test_awkward_documents_can_be_read_back_from_the_sequences(spark, packing):
 def test_repeated_rows_spread_over_all_shards_in_any_layout(spark, packing):
     small = replace(packing, window=64, pieces_per_shard=100)
     rows = [(0, "again and again")] * 300 + [(at, prose(at, at % 9)) for at in range(1, 301)]
-    one, many = (small.place(small.pieces(documents(spark, rows, n))).collect() for n in (1, 5))
+    one, many = (small.pack(documents(spark, rows, n)).collect() for n in (1, 5))
     assert_same_rows(one, many)
     assert_gapless(one, 64)
     assert {piece.copy for piece in one if piece.doc_id == 0} == set(range(300))

@@ -80,7 +80,7 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_none(spark, tmp_path, monk
     assert given - known == Counter([None, 6, 7, 8, 9, 202])
     assert known - distinct == Counter([1, 1, 100])
     assert distinct - apart == Counter([201])
-    assert set(mixed) < set(apart) and max(mixed.values()) == 3
+    assert set(mixed) < set(apart) and 1 < max(mixed[doc] / apart[doc] for doc in apart) <= 3
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == mixed
     assert_gapless(pieces, 4096)
 
