@@ -14,12 +14,22 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")).alias("key")
 
 
-def keep_documents(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``key`` of ``keys``.
+def distinct_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One whole ``row`` per document, beside the ``key`` that it is partitioned by.
 
     Of rows that share id and text, the one whose other columns come first as JSON stays.
     """
     packed = docs.select(document_key(id_col, text_col), F.struct("*").alias("row"))
     others = F.to_json(F.col("row").dropFields(text_col))
-    distinct = packed.groupBy("key").agg(F.min_by("row", others).alias("row"))
-    return distinct.join(keys.select("key"), "key", "left_semi").select("row.*")
+    # Typed like a key from Parquet. Otherwise a join would cast it, and shuffle the texts again.
+    key = F.col("key").cast(packed.schema["key"].dataType.toNullable()).alias("key")
+    return packed.groupBy(key).agg(F.min_by("row", others).alias("row"))
+
+
+def pick_documents(distinct: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The original rows of the ``distinct_documents`` with a ``key`` in ``keys``, or without.
+
+    The join merges on the partitioning that is there already, so any number of picks within one
+    query share a single shuffle of the texts.
+    """
+    return distinct.join(keys.select("key").hint("merge"), "key", how).select("row.*")

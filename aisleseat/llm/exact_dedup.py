@@ -1,8 +1,8 @@
 """Exact copies: documents are grouped by a 128-bit hash, and then compared byte by byte.
 
-Only hashes are shuffled to find the groups. The texts of groups with several members are then
-fetched and compared, so a hash collision never merges different texts. Large groups are summed
-before each shuffle and split by salting in each join.
+The groups are found from the hashes alone. The texts are shuffled once, by document, to fetch and
+compare those of groups with several members, so a hash collision never merges different texts.
+Large groups are summed before each shuffle and split by salting in each join.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.llm.columns import ascii_lower, text_or_empty
-from aisleseat.llm.documents import document_key, keep_documents
+from aisleseat.llm.documents import distinct_documents, document_key, pick_documents
 from aisleseat.operators.joins import salted_join
 from aisleseat.operators.staging import write_work_table
 
@@ -46,7 +46,19 @@ class ExactDedup:
 
         The digest, of the text as compared, names the group in a way that outlasts the ids.
         """
-        return self._judge(docs).select(
+        texts = docs.select(self.id_col, self.text_col)
+        digest = F.sha2("content", 256).alias("text_sha256")
+        hashes = write_work_table(self._hashed(texts).select("key", "hash", digest), "hashes")
+        suspects = _suspects(hashes)
+        alone = hashes.join(suspects.hint("merge"), "key", "left_anti").withColumns(
+            {"keeper": F.col("key"), "group_size": F.lit(1).cast("bigint")}
+        )
+
+        fetched = pick_documents(distinct_documents(texts, self.id_col, self.text_col), suspects)
+        contents = write_work_table(self._hashed(fetched), "contents")
+        classes = self._classes(contents).select("*", digest)
+        compared = salted_join(contents, classes, ["hash", "content"], spread_by="key")
+        return alone.unionByName(compared.drop("content")).select(
             F.col("key.id").alias(self.id_col),
             F.col("keeper.id").alias("keep_id"),
             "group_size",
@@ -56,28 +68,11 @@ class ExactDedup:
 
     def drop_copies(self, docs: DataFrame) -> DataFrame:
         """The rows that stay, with all their columns."""
-        kept = self._judge(docs).where(F.col("key") == F.col("keeper"))
-        return keep_documents(docs, kept, self.id_col, self.text_col)
-
-    def _judge(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(self.id_col, self.text_col)
-        digest = F.sha2("content", 256).alias("text_sha256")
-        hashes = write_work_table(self._hashed(texts).select("key", "hash", digest), "hashes")
-
-        shared = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-        members = salted_join(hashes, shared, ["hash"], "left_semi", spread_by="key")
-        suspects = write_work_table(members.select("key").distinct(), "suspects")
-        alone = hashes.join(suspects, "key", "left_anti").withColumns(
-            {"keeper": F.col("key"), "group_size": F.lit(1).cast("bigint")}
-        )
-
-        fetched = keep_documents(texts, suspects, self.id_col, self.text_col)
-        contents = write_work_table(self._hashed(fetched), "contents")
-        classes = contents.groupBy("hash", "content").agg(
-            self._keeper().alias("keeper"), F.count("*").alias("group_size"), digest
-        )
-        compared = salted_join(contents, classes, ["hash", "content"], spread_by="key")
-        return alone.unionByName(compared.drop("content"))
+        suspects = _suspects(write_work_table(self._hashed(docs).drop("content"), "hashes"))
+        distinct = distinct_documents(docs, self.id_col, self.text_col)
+        classes = self._classes(self._hashed(pick_documents(distinct, suspects)))
+        losers = suspects.join(classes.select(F.col("keeper").alias("key")), "key", "left_anti")
+        return pick_documents(distinct, losers, "left_anti")
 
     def _hashed(self, texts: DataFrame) -> DataFrame:
         text = text_or_empty(self.text_col)
@@ -85,7 +80,17 @@ class ExactDedup:
         keyed = texts.select(document_key(self.id_col, self.text_col), content.alias("content"))
         return keyed.withColumn("hash", content_hash(F.col("content")))
 
-    def _keeper(self) -> Column:
-        if self.keep == "largest":
-            return F.max("key")
-        return F.min_by("key", F.struct(F.col("key.id").isNull(), "key"))
+    def _classes(self, contents: DataFrame) -> DataFrame:
+        """Within each ``hash``, the ``keeper`` and ``group_size`` of each distinct ``content``."""
+        smallest = F.min_by("key", F.struct(F.col("key.id").isNull(), "key"))
+        keeper = F.max("key") if self.keep == "largest" else smallest
+        return contents.groupBy("hash", "content").agg(
+            keeper.alias("keeper"), F.count("*").alias("group_size")
+        )
+
+
+def _suspects(hashes: DataFrame) -> DataFrame:
+    """The ``key`` of every document whose hash is in more than one row."""
+    shared = hashes.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    members = salted_join(hashes, shared, ["hash"], "left_semi", spread_by="key")
+    return write_work_table(members.select("key").distinct(), "suspects")

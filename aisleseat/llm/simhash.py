@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from aisleseat.llm.batches import map_texts, segments
 from aisleseat.llm.clusters import name_components
-from aisleseat.llm.documents import document_key, keep_documents
+from aisleseat.llm.documents import distinct_documents, document_key, pick_documents
 from aisleseat.llm.hamming_join import BITS, hamming_links
 from aisleseat.operators.joins import salted_join
 from aisleseat.operators.staging import write_work_table
@@ -60,8 +60,9 @@ class SimHashDedup:
 
         Of rows that repeat both id and text, one stays.
         """
-        first = self._grouped(docs).where(F.col("key.id").eqNullSafe(F.col("component_id")))
-        return keep_documents(docs, first.select("key").distinct(), self.id_col, self.text_col)
+        later = self._grouped(docs).where(~F.col("key.id").eqNullSafe(F.col("component_id")))
+        distinct = distinct_documents(docs, self.id_col, self.text_col)
+        return pick_documents(distinct, later.select("key").distinct(), "left_anti")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         of_text = partial(fingerprint, shingle_words=self.shingle_words, seed=self.seed)

@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from aisleseat.llm import exact_dedup, queries, queries_sql
 from aisleseat.llm.exact_dedup import ExactDedup
 from tests.llm.corpus import AWKWARD, documents, with_clashing_columns
-from tests.support import assert_matches_sql, assert_same_rows, largest_partition
+from tests.support import assert_matches_sql, assert_same_rows, largest_partition, plan_of
 
 CASES = [(1, "Tea"), (2, "tea"), (3, "Tea"), (4, "TÉA"), (5, "téa"), (6, "tÉa"), (7, None), (8, "")]
 
@@ -52,6 +53,14 @@ def test_dropping_copies_leaves_each_text_once_with_all_columns(spark):
     assert sorted(texts) == sorted({(row[1] or "").encode().lower() for row in AWKWARD})
 
 
+def test_dropping_copies_shuffles_the_texts_only_once(spark, small_dir):
+    left = ExactDedup().drop_copies(queries.read_corpus_table(spark, small_dir, "documents"))
+    left.collect()
+    plan = plan_of(left).split("Initial Plan")[0]
+    assert plan.count("FileScan parquet [doc_id") == 1
+    assert not re.search(r"Exchange .*\n.*SortAggregate.*functions=\[min_by\(row", plan)
+
+
 def test_a_third_of_the_rows_in_one_group_is_spread_over_tasks(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "16"})
     text = F.when(F.col("id") % 3 == 0, "again").otherwise(F.col("id").cast("string"))
