@@ -1,8 +1,8 @@
 """Repeated passages: texts are cut into chunks of lines, and chunks seen before are removed.
 
-A chunk ends wherever a rolling hash over the last few line hashes is divisible by the average
-chunk length. So the cuts depend on nearby lines only, and a passage is cut alike wherever it is
-pasted, apart from its first and last chunk, which may take in neighbouring lines.
+A chunk ends wherever a rolling hash over the last few line hashes is smaller than at the lines next
+to it (Bjørner, Blass and Gurevich, 2010). So no chunk is a single line, and the cuts depend on
+nearby lines only: a passage is cut alike wherever it is pasted, apart from its two ends.
 
 Everything is a built-in Spark expression. Chunks are counted by their hashes; only those whose
 hash recurs are compared by their bytes. The texts are shuffled once, by document.
@@ -28,25 +28,26 @@ def chunk_hash(lines: Column) -> Column:
 
 @dataclass(frozen=True)
 class LineDedup:
-    """Removes chunks of ``min_lines`` or more non-blank lines that recur anywhere in the corpus.
+    """Removes the chunks that recur anywhere in the corpus.
 
-    The rolling hash covers ``window`` lines. With ``keep_first``, the occurrence in the document
-    with the smallest id stays, and there the earliest; a null id counts as the smallest.
+    A chunk has at least ``min_lines`` lines, and on average one less than twice as many. Blank
+    lines do not count, and go with the line before. The rolling hash covers ``window`` lines. With
+    ``keep_first``, the occurrence in the document with the smallest id stays, and there the
+    earliest; a null id counts as the smallest.
 
     Lines end at a line feed, and are compared as they are. A null text stays null and an empty one
     empty. Rows that repeat both id and text are one document, and each gets the same result.
     """
 
     window: int = 2
-    average_lines: int = 3
     min_lines: int = 2
     keep_first: bool = True
     id_col: str = "doc_id"
     text_col: str = "text"
 
     def __post_init__(self) -> None:
-        if not 1 <= self.window <= 64 or min(self.average_lines, self.min_lines) < 1:
-            raise ValueError("window must be 1 to 64, and the numbers of lines at least 1")
+        if not 1 <= self.window <= 64 or self.min_lines < 1:
+            raise ValueError("window must be 1 to 64, and min_lines at least 1")
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, the text that is left, and the ``removed_lines``, numbered from 0."""
@@ -66,35 +67,46 @@ class LineDedup:
         )
 
     def chunks(self, lines: Column) -> Column:
-        """The chunks that may be removed: each one's ``start`` from 0, ``size`` and ``hash``."""
+        """The chunks of an array of lines: each one's ``start`` from 0, ``size`` and ``hash``."""
 
-        def between(ends: Column) -> Column:
-            def chunk(end: Column, index: Column) -> Column:
-                start = F.zeroifnull(F.get(ends, index - 1))
-                return F.struct(start.alias("start"), (end - start).alias("size"))
+        def among(written: Column) -> Column:
+            def between(ends: Column) -> Column:
+                def chunk(end: Column, index: Column) -> Column:
+                    start = written[F.zeroifnull(F.get(ends, index - 1))]
+                    stop = F.coalesce(F.get(written, end), written[end - 1] + 1)
+                    span = F.struct(start.alias("start"), (stop - start).alias("size"))
+                    return span.withField("hash", chunk_hash(_lines_of(lines, span)))
 
-            return F.transform(ends, chunk)
+                return F.transform(ends, chunk)
 
-        def long_enough(chunk: Column) -> Column:
-            written = F.filter(_lines_of(lines, chunk), lambda line: line.rlike(r"\S"))
-            return F.size(written) >= self.min_lines
+            hashes = F.transform(written, lambda number: F.xxhash64(lines[number]))
+            return let(let(let(hashes, self._rolled), self._ends), between)
 
-        ends = let(F.transform(lines, lambda line: F.xxhash64(line)), self._ends)
-        return F.transform(
-            F.filter(let(ends, between), long_enough),
-            lambda chunk: chunk.withField("hash", chunk_hash(_lines_of(lines, chunk))),
-        )
+        numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+        return let(F.filter(numbers, lambda number: lines[number].rlike(r"\S")), among)
 
-    def _ends(self, hashes: Column) -> Column:
-        """How many lines lie before each cut. The rolling hash is a cyclic polynomial."""
+    def _rolled(self, hashes: Column) -> Column:
+        """The rolling hash at each line, as a cyclic polynomial."""
 
-        def is_cut(end: Column) -> Column:
-            recent = [F.zeroifnull(F.get(hashes, end - 1 - age)) for age in range(self.window)]
+        def at(_: Column, index: Column) -> Column:
+            recent = [F.zeroifnull(F.get(hashes, index - age)) for age in range(self.window)]
             turned = (_rotate_left(value, age) for age, value in enumerate(recent))
-            rolling = reduce(lambda left, right: left.bitwiseXOR(right), turned)
-            return (F.pmod(rolling, self.average_lines) == 0) | (end == F.size(hashes))
+            return reduce(lambda left, right: left.bitwiseXOR(right), turned)
+
+        return F.transform(hashes, at)
+
+    def _ends(self, rolled: Column) -> Column:
+        """How many lines lie before each cut. Of equal hashes only the first is a minimum."""
+        total = F.size(rolled)
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_cut)
+        def end(value: Column, index: Column) -> Column:
+            cuts = total - index > self.min_lines
+            for away in range(1, self.min_lines):
+                cuts &= value < F.get(rolled, index - away)
+                cuts &= value <= F.get(rolled, index + away)
+            return F.when((index + 1 >= self.min_lines) & (cuts | (index + 1 == total)), index + 1)
+
+        return F.array_compact(F.transform(rolled, end))
 
     def _suspects(self, texts: DataFrame) -> DataFrame:
         """Per document that has any: the ``chunks`` whose hash occurs more than once."""
@@ -130,13 +142,17 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _numbers_of(chunk: Column) -> Column:
+    return F.sequence(chunk["start"], chunk["start"] + chunk["size"] - 1)
+
+
 def _lines_of(lines: Column, chunk: Column) -> Column:
-    return F.slice(lines, chunk["start"] + 1, chunk["size"])
+    """Within an array loop, ``slice`` would copy all lines of the text for every chunk."""
+    return F.transform(_numbers_of(chunk), lambda number: lines[number])
 
 
 def _line_numbers(chunks: str) -> Column:
-    runs = F.transform(chunks, lambda at: F.sequence(at["start"], at["start"] + at["size"] - 1))
-    return F.coalesce(F.flatten(runs), F.array())
+    return F.coalesce(F.flatten(F.transform(chunks, _numbers_of)), F.array())
 
 
 def _without(lines: Column, numbers: Column) -> Column:

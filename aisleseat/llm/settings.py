@@ -12,7 +12,7 @@ from aisleseat.llm.packing import Packing
 from aisleseat.llm.simhash import SimHashDedup
 from aisleseat.llm.url_filter import ALLOW, BLOCK
 
-REPEATED_LINES = LineDedup(window=2, average_lines=3, min_lines=2)
+REPEATED_LINES = LineDedup(window=2, min_lines=2)
 EXACT_COPIES = ExactDedup(keep="largest", fold_case=True)
 NEAR_COPIES = SimHashDedup(shingle_words=3, max_distance=2)
 NEAR_EMBEDDINGS = EmbeddingDedup(min_cosine=0.98, label_col="label")

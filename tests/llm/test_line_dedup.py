@@ -1,4 +1,5 @@
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,16 +14,20 @@ PASSAGE = [prose(f"shared {line}", 8) for line in range(40)]
 
 
 def _chunks(lines, dedup):
-    hashes, start = [xxh64_intdigest(line.encode(), 42) for line in lines], 0
-    for end in range(1, len(lines) + 1):
-        rolling = 0
-        for age, value in enumerate(reversed(hashes[max(end - dedup.window, 0) : end])):
-            rolling ^= (value << age | value >> (64 - age)) % 2**64
-        signed = rolling - 2**64 * (rolling >= 2**63)
-        if signed % dedup.average_lines == 0 or end == len(lines):
-            if sum(bool(line.encode().strip()) for line in lines[start:end]) >= dedup.min_lines:
-                yield start, end
-            start = end
+    written = [at for at, line in enumerate(lines) if line.encode().strip()]
+    hashes, rolled = [xxh64_intdigest(lines[at].encode(), 42) for at in written], []
+    for end in range(1, len(hashes) + 1):
+        value = 0
+        for age, one in enumerate(reversed(hashes[max(end - dedup.window, 0) : end])):
+            value ^= (one << age | one >> (64 - age)) % 2**64
+        rolled.append(value - 2**64 * (value >= 2**63))
+    reach = dedup.min_lines - 1
+    cuts = [
+        written[at + 1]
+        for at in range(reach, len(written) - dedup.min_lines)
+        if min(range(at - reach, at + reach + 1), key=rolled.__getitem__) == at
+    ]
+    return pairwise([written[0], *cuts, written[-1] + 1] if len(written) > reach else [])
 
 
 def _by_hand(rows, dedup):
@@ -65,11 +70,11 @@ def test_a_passage_is_found_at_any_offset_and_other_lines_stay(spark):
     assert cleaned[0] == rows[0][1]
     for doc_id, text in rows[1:]:
         left = set(cleaned[doc_id].split("\n"))
-        assert len(left & set(PASSAGE)) < len(PASSAGE) / 3
+        assert left.isdisjoint(PASSAGE[6:-6])
         assert left >= set(text.split("\n")) - set(PASSAGE)
 
 
-@pytest.mark.parametrize("dedup", [LineDedup(), LineDedup(3, 4, 3, keep_first=False)])
+@pytest.mark.parametrize("dedup", [LineDedup(), LineDedup(3, 4, keep_first=False)])
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch, as_if_large, dedup):
     monkeypatch.setattr(line_dedup, "chunk_hash", lambda lines: F.size(lines) % 2)
     found = dedup.remove_repeats(documents(spark, _pasted())).collect()
@@ -84,6 +89,12 @@ def test_awkward_rows_and_repeats_within_a_document(spark):
     assert {row.doc_id for row in found if row.removed_lines} == {20, 2**62}
 
 
+def test_a_copy_of_very_many_paragraphs_is_removed_entirely(spark):
+    text = "\n\n".join(map(str, range(100_000)))
+    cleaned = LineDedup().remove_repeats(documents(spark, [(1, text), (2, text)]))
+    assert dict(cleaned.select("doc_id", "text").collect()) == {1: text, 2: ""}
+
+
 def test_the_texts_are_shuffled_only_once(spark, small_dir, as_if_large):
     result = queries.texts_without_repeats(spark, small_dir)
     result.collect()
