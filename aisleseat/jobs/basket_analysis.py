@@ -67,16 +67,15 @@ def run_basket_analysis(
     every line is a record.
     """
     require_new_folder(spark, output_dir)
-    records = read_csv(spark, input_csv, StructType(), _IDS, multiline)
+    lines = read_csv(spark, input_csv, StructType(), _IDS, multiline)
     orphaned = F.col("order_id").isNull()
-    lines = materialize(records.select(*_IDS))
     orphans, *wordy = lines.agg(F.count_if(orphaned), *map(_count_texts, _IDS)).first()
     numbers = {name: F.col(name).cast("bigint") for name, texts in zip(_IDS, wordy) if not texts}
 
     leaders = materialize(basket_leaders(lines.withColumns(numbers), min_support, min_confidence))
     write_report(basket_report(leaders, orphans), output_dir)
     if orphans:
-        write_csv(records.where(orphaned), f"{output_dir}/{SET_ASIDE}")
+        write_csv(lines.where(orphaned), f"{output_dir}/{SET_ASIDE}")
     return leaders
 
 

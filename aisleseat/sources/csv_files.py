@@ -13,6 +13,8 @@ from aisleseat.sources.csv_records import CsvError, has_multiline_records, read_
 from aisleseat.sources.storage import Folder
 from aisleseat.sources.text_files import write_report
 
+BYTES_PER_TASK = 256 * 2**20
+
 # RFC 4180: a quote inside a field is doubled, and neither backslashes nor spaces are special.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -44,7 +46,7 @@ def read_csv(
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"{path} has no column {', '.join(missing)}")
-    if spanning:
+    if spanning and _needs_splitting(spark, path):
         rows = read_records(spark, path).select(_fields(F.col("record"), rows.schema))
 
     columns = _inferred_schema(rows) if schema is None else schema
@@ -79,6 +81,13 @@ def write_csv_file(rows: DataFrame, folder: str) -> str:
     return f"{folder}/{name}"
 
 
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    """Many files of modest size keep all cores busy as they are, at one task to a file."""
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    return largest > min(BYTES_PER_TASK, 2 * total / spark.sparkContext.defaultParallelism)
+
+
 def _fields(record: Column, header: StructType) -> Column:
     """One column per field. As a generator this runs once, however later steps filter the rows."""
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aisleseat.sources import csv_records
+from aisleseat.sources import csv_files, csv_records
 from aisleseat.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from aisleseat.sources.merge_table import MergeTable, summed
 from aisleseat.sources.storage import ensure_checkpoint_dir, new_work_dir
@@ -62,6 +62,7 @@ def test_one_file_is_parsed_by_many_tasks_wherever_it_is_cut(
 
 
 def test_sloppy_quoting_is_read_as_a_single_reader_would(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 1)
     monkeypatch.setattr(csv_records, "CHUNK_BYTES", 1)
     (tmp_path / "a.csv").write_text('\nid,text\n1,a 5" screen\n\n2,"two\nlines"\n3\n4,x,extra\n')
     (tmp_path / "b.csv").write_text('"id",text\n5,"a\n""b"""\n6,no line end')
