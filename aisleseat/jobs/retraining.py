@@ -27,36 +27,36 @@ from aisleseat.sources.text_files import read_settings, write_settings
 
 _LABEL = "airline_sentiment"
 _SIDES = ("old", "new")
-# By post, so a post that tests one round's models is never trained on in a later round.
+# By post, so a post that tests one trial's models is never trained on in a later trial.
 _HOLDOUT = Holdout(train_share=0.8, key="tweet_id")
 
 
 class Retraining:
-    """An archive of labelled posts, and one round of training for each of its versions.
+    """An archive of labelled posts, and one trial of training for each of its versions.
 
-    A round tunes a new model over all linear and tree settings, ``parallelism`` at a time, and
+    A trial tunes a new model over all linear and tree settings, ``parallelism`` at a time, and
     tests it against the model in use on posts that neither has seen: a fifth of those that came
-    only in exports. Both models are kept with their scores. A round counts once all of it is
+    only in exports. Both models are kept with their scores. A trial counts once all of it is
     stored, so a rerun, also after a stop, leaves the same model in use.
     """
 
     def __init__(self, spark: SparkSession, path: str, parallelism: int = DEFAULT_PARALLELISM):
         self.archive = PostArchive(spark, f"{path}/archive")
         self._spark = spark
-        self._rounds = Folder(spark, f"{path}/rounds")
+        self._trials = Folder(spark, f"{path}/trials")
         candidates = LINEAR_SEARCH.candidates + TREE_SEARCH.candidates
         self._search = Search(candidates, weighted_f1, parallelism)
 
     def run(self, first_model: Callable[[], TextClassifier]) -> DataFrame:
-        """Hold the round for the archive as it stands, and return both predictions for each post.
+        """Hold the trial for the archive as it stands, and return both predictions for each post.
 
-        ``first_model`` makes the model to beat while there has been no round.
+        ``first_model`` makes the model to beat while there has been no trial.
         """
         examples, prefix = self._examples(), f"{self.archive.version():010d}"
-        if not any(name.startswith(prefix) for name in self._rounds.published()):
+        if not any(name.startswith(prefix) for name in self._trials.published()):
             old = self.model_in_use() or first_model()
             new = cross_validate(examples.train, self._search).classifier
-            self._rounds.publish(prefix, partial(self._keep, examples, [old, new]))
+            self._trials.publish(prefix, partial(self._keep, examples, [old, new]))
 
         old, new = (TextClassifier.load(self._spark, self._latest(side)) for side in _SIDES)
         linear = isinstance(new.learner, Logistic)
@@ -73,13 +73,13 @@ class Retraining:
         )
 
     def model_in_use(self) -> TextClassifier | None:
-        """The winner of the latest round, or None before the first."""
-        if not self._rounds.published():
+        """The winner of the latest trial, or None before the first."""
+        if not self._trials.published():
             return None
         return TextClassifier.load(self._spark, self._latest(self._winner()))
 
     def _latest(self, side: str) -> str:
-        return f"{self._rounds.path}/{self._rounds.published()[-1]}/{side}"
+        return f"{self._trials.path}/{self._trials.published()[-1]}/{side}"
 
     def _winner(self) -> str:
         scores = (read_settings(self._spark, f"{self._latest(side)}/scores") for side in _SIDES)

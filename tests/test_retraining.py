@@ -1,4 +1,4 @@
-"""Rounds of retraining on made-up posts whose class follows from one word."""
+"""Retraining on made-up posts whose class follows from one word."""
 
 from datetime import datetime
 
