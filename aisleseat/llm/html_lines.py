@@ -42,10 +42,11 @@ _FURNITURE_ROLES = _names(
 )
 # Words in a class or id that name the furniture of a page.
 _FURNITURE_WORDS = _names(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment"
-    " comments consent cookie cookies copyright disqus footer gdpr masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply share sharing"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad adbox ads adsense adslot advert advertisement advertising adverts aside banner breadcrumb"
+    " breadcrumbs comment commentlist comments consent cookie cookies copyright cta disqus foot"
+    " footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay pager"
+    " pagination popup promo recommended related replies reply respond share sharing sidebar signup"
+    " social sponsor sponsored subscribe toolbar topbar widget"
 )
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIBING_WORDS = _names("category has no tag with without")

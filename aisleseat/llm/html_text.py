@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from itertools import compress
+from itertools import compress, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -68,13 +68,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     dense = (ratios >= min(two_means_threshold(ratios), ratios[usable].max())) & usable
     article = _article(blocks, _totals(lines, sizes * dense, blocks))
 
-    if article.parent is None:
-        chosen = _grown_region(lines, usable, np.flatnonzero(dense))
-    else:
-        inside = _descendants({article}, blocks)
-        chosen = [at for at in compress(range(len(lines)), usable) if lines[at].block in inside]
-        chosen = _with_headline(lines, usable, chosen)
-    return "\n".join(lines[at].text for at in chosen)
+    inside = _descendants({article}, blocks)
+    chosen = [at for at in compress(range(len(lines)), usable) if lines[at].block in inside]
+    visible = [line.block in inside for line in lines if line.text]
+    wraps_page = all(visible) and len(visible) > len(chosen) and not article.declared
+    if wraps_page or article is blocks[0]:
+        chosen = _grown_region(lines, chosen, dense)
+    return "\n".join(lines[at].text for at in _with_headline(lines, usable, chosen))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -190,20 +190,20 @@ def _article(blocks: Sequence[Element], dense: Counter[Element]) -> Element:
     return blocks[0]
 
 
-def _grown_region(lines: Sequence[Line], usable: Sequence[bool], dense: np.ndarray) -> list[int]:
-    """Where no element bounds the article: the span of dense lines, and the prose next to it."""
+def _grown_region(lines: Sequence[Line], usable: list[int], dense: np.ndarray) -> list[int]:
+    """Where no element bounds the article: the span of dense lines, and their like next to it."""
 
-    def continues(at: int, edge: int) -> bool:
-        if not (0 <= at < len(lines) and usable[at]):
-            return False
-        return lines[at].block is lines[edge].block or lines[at].block.tag not in CONTAINERS
+    def setting(at: int) -> object:
+        block = lines[at].block
+        while block.tag not in CONTAINERS:
+            block = block.parent
+        return (block.parent, block.tag, block.classes) if block.classes else block
 
-    first, last = dense[0], dense[-1]
-    while continues(first - 1, first):
-        first -= 1
-    while continues(last + 1, last):
-        last += 1
-    return [at for at in range(first, last + 1) if usable[at]]
+    first, last = np.flatnonzero(dense)[[0, -1]]
+    before = takewhile(lambda at: setting(at) == setting(first), usable[usable.index(first) :: -1])
+    after = takewhile(lambda at: setting(at) == setting(last), usable[usable.index(last) :])
+    start, stop = min(before), max(after)
+    return [at for at in usable if start <= at <= stop]
 
 
 def _with_headline(lines: Sequence[Line], usable: Sequence[bool], chosen: list[int]) -> list[int]:

@@ -38,6 +38,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now<tr><td>All rights reserved</table>",
     "line breaks": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>Buy now</table>",
     "flat": f"<div>Welcome</div>{LINKS}{BODY}<div>All rights reserved</div>",
+    "flat in a wrapper": f'<div><div>Welcome</div>{LINKS}{BODY}<div class="ad">{CHATTER}</div>'
+    "<div><p>All rights reserved</p></div></div>",
     "in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div></form><form><p>{CHATTER}</p></form>",
     "interrupted": f"<article><header><h1>{BLOCKS[0]}</h1></header><p>{BLOCKS[1]}"
     f'<div class="ad">{CHATTER}</div><p>{BLOCKS[2]}<button>Like</button><p hidden>{CHATTER}'
