@@ -34,7 +34,7 @@ def tokenize(
 ) -> DataFrame:
     """Per row: its ``id``, and as binary the ``ids`` of its text followed by ``end_id``.
 
-    A null text counts as empty. The file is read on the driver and sent to the executors.
+    A null text counts as empty. The file is read here and sent to the executors.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     # A worker keeps a broadcast value from task to task, and with it the words it has learned.

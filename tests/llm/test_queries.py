@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from aisleseat.llm import queries
+from aisleseat.llm.__main__ import main
 from tests.llm.corpus import AWKWARD, prose, write_corpus
 from tests.llm.test_packing import assert_gapless
 from tests.support import assert_same_rows, assert_scalable, plan_of
@@ -92,3 +93,9 @@ def test_every_stage_takes_effect_and_a_rerun_repeats_none(spark, tmp_path, monk
 def test_the_pipeline_copes_with_an_empty_corpus(spark, tmp_path, stored_plans):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
     assert_scalable(stored_plans)
+
+
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
+    main(["page_texts", small_dir, f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert_same_rows(written.collect(), queries.page_texts(spark, small_dir).collect())
