@@ -27,6 +27,7 @@ from aisleseat.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_l
 _SURELY_ELSEWHERE, _LIKELY_ELSEWHERE = 1e-6, 0.2
 # An element with the headline, a few lines and this share of the text is likely the article.
 _BODY_SHARE = 0.15
+_LEAD_LINES = 4
 # A line with this share of its text in links is a menu entry.
 _MENU_LINK_SHARE = 0.7
 # A block of running text is one only if it has this many links.
@@ -207,10 +208,11 @@ def _grown_region(lines: Sequence[Line], usable: list[int], dense: np.ndarray) -
 
 
 def _with_headline(lines: Sequence[Line], usable: Sequence[bool], chosen: list[int]) -> list[int]:
-    """Take in a headline that stands right before a body that has none."""
-    before = chosen[0] - 1
-    has_own = any(lines[at].block.tag == "h1" for at in chosen)
-    headed = has_own or lines[chosen[0]].block.tag in HEADINGS
-    if before >= 0 and usable[before] and lines[before].block.tag == "h1" and not headed:
-        return [before, *chosen]
+    """For a body without a headline, take in one that stands shortly before, and the lead."""
+    first = chosen[0]
+    if lines[first].block.tag in HEADINGS or any(lines[at].block.tag == "h1" for at in chosen):
+        return chosen
+    for at in takewhile(usable.__getitem__, reversed(range(first)[-_LEAD_LINES:])):
+        if lines[at].block.tag == "h1":
+            return [*range(at, first), *chosen]
     return chosen

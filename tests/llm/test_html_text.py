@@ -47,6 +47,8 @@ LAYOUTS = {
     f'<section class="comments"><article><p>{RANT}</p></article></section></article>',
     "in parts": f'{LINKS}<div><h1>{BLOCKS[0]}</h1><div class="part"><p>{BLOCKS[1]}</p></div>'
     f'<div class="part"><p>{BLOCKS[2]}<p>{BLOCKS[3]}<p>{BLOCKS[4]}</div></div><div>Imprint</div>',
+    "head apart": f'{LINKS}<div class="a"><h1>{BLOCKS[0]}</h1></div>'
+    f'<div class="b">{BODY.partition("</h1>")[2]}</div><div>Imprint</div>',
     "teasers": f"<div>{BODY}</div><div>"
     + "<article><h2><a href=/>Next story</a></h2><p>Read it here.</p></article>" * 3,
 }
