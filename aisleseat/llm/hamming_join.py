@@ -35,8 +35,7 @@ def hamming_links(prints: DataFrame, budget: int, subtrie_size: int = SUBTRIE_SI
     ``prints`` is a stored table of distinct fingerprints in the column ``node``. No task holds more
     than two subtries of ``subtrie_size`` fingerprints at a time.
     """
-    root = F.lit(0).cast("bigint")
-    pairs = prints.sparkSession.range(1).select(root.alias("left"), root.alias("right"))
+    pairs = prints.sparkSession.range(1, numPartitions=1).select("id", "id").toDF("left", "right")
     below, links = prints.select("node"), []
     for depth in range(_STRIDE, BITS + 1, _STRIDE):
         placed = below.select("node", F.shiftrightunsigned("node", BITS - depth).alias("path"))
@@ -72,8 +71,7 @@ def _step_down(pairs: DataFrame, sizes: DataFrame, budget: int) -> DataFrame:
 
 
 def _under(placed: DataFrame, pairs: DataFrame) -> DataFrame:
-    paths = pairs.select(F.explode(F.array("left", "right")).alias("path")).distinct()
-    return join_lookup(placed, paths, ["path"], "left_semi")
+    return join_lookup(placed, pairs.select(_either_path()).distinct(), ["path"], "left_semi")
 
 
 def _join_subtries(placed: DataFrame, pairs: DataFrame, depth: int, budget: int) -> DataFrame:
