@@ -14,17 +14,24 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     In every step each node takes its smallest neighbour as parent, and all links move up to the
     parents of their ends (Liu and Tarjan, 2019). Paths shrink geometrically, so a long chain takes
-    few steps. The loop ends when nothing moves, and each component is then a star. No part of the
-    graph is broadcast, and the links of a hub are split over many tasks.
+    few steps. The loop ends when every component is a star. No part of the graph is broadcast, and
+    the links of a hub are split over many tasks.
     """
-    edges = write_work_table(_edges(links.withColumn("moved", F.lit(True)), left, right), "edges")
-    while not edges.where("moved").isEmpty():
+    edges = write_work_table(_edges(links, left, right), "edges")
+    while not _all_stars(edges):
         edges = write_work_table(_move_up(edges), "edges")
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = members.select(F.col("component").alias("node"), "component").distinct()
     return members.unionByName(centres)
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other link."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("end", "node"))
+    unsettled = (F.max("end") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+
+
 def _move_up(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low").alias("above_high"))
     of_low = parents.select(F.col("high").alias("low"), F.col("above_high").alias("above_low"))
@@ -36,15 +43,11 @@ def _move_up(edges: DataFrame) -> DataFrame:
     moved = known.select(
         F.when(to_parent, F.col("high")).otherwise(F.col("above_high")).alias("one"),
         F.coalesce("above_low", "low").alias("other"),
-        (~to_parent | F.col("above_low").isNotNull()).alias("moved"),
     )
     return _edges(moved, "one", "other")
 
 
 def _edges(links: DataFrame, left: str, right: str) -> DataFrame:
     """Each link once, from its ``high`` end to its ``low`` end, without loops."""
-    return (
-        links.where(F.col(left) != F.col(right))
-        .groupBy(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-        .agg(F.max("moved").alias("moved"))
-    )
+    ends = [F.greatest(left, right).alias("high"), F.least(left, right).alias("low")]
+    return links.where(F.col(left) != F.col(right)).select(ends).distinct()
