@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from heapq import nlargest
 from itertools import chain, pairwise
@@ -11,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleseat.operators.staging import Measured, materialize, measure
+from aisleseat.operators.staging import Measured, measure
 
 BROADCAST_SETTING = "spark.aisleseat.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -19,6 +21,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _CELL_BITS = 12
 _SLICES_PER_TASK = 4
 _SLOTS_PER_SLICE = 8
+_MIN_SLICE_ROWS = 32
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -87,24 +90,28 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle both sides, and split each frequent key of ``rows`` into small slices.
 
-    Keys are counted in a fixed number of hashed slots, so the count shuffles next to nothing, and
-    fewer slots can be hot than there are slices. The rows of a hot key are dealt out by the column
-    ``spread_by``, or else by the partition that they come from. ``rows`` is read twice.
+    Keys are counted in a number of hashed slots that follows from the number of tasks, which bounds
+    both the shuffle for the count and what is collected. The rows of a hot key are dealt out by the
+    column ``spread_by``, or else by the partition that they come from. ``rows`` is read twice.
     """
     slices = _SLICES_PER_TASK * shuffle_tasks(rows.sparkSession)
     keys = [F.col(name).cast(dict(rows.dtypes)[name]) for name in on]
     slot = F.pmod(F.xxhash64(*keys), _SLOTS_PER_SLICE * slices).alias("_slot")
-    uses = materialize(rows.groupBy(slot).agg(F.count("*").alias("_uses")))
-    share = F.col("_uses") / uses.agg(F.sum("_uses")).scalar()
-    ways = uses.select("_slot", F.ceil(share * slices).alias("_ways"))
-    hot = F.broadcast(ways.where(F.col("_ways") > 1))
+    ways = _ways(dict(rows.groupBy(slot).count().collect()), slices)
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", slot).join(hot, "_slot", "left")
-        return marked.withColumn("_salt", salt).drop("_slot", "_ways")
-
-    width = F.coalesce("_ways", F.lit(1))
     origin = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
-    salted = with_salt(rows, F.pmod(origin, width))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), width - 1)))
-    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    salted = rows.select("*", slot).withColumn("_salt", F.pmod(origin, ways))
+    copied = lookup.select("*", slot).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    joined = salted.drop("_slot").join(copied.drop("_slot").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def _ways(uses: Mapping[int, int], slices: int) -> Column:
+    """Into how many slices a ``_slot`` is split. As a power of two, it takes few tests to find."""
+    slice_size = max(sum(uses.values()) / slices, _MIN_SLICE_ROWS)
+    hot = defaultdict(list)
+    for slot, count in sorted(uses.items()):
+        if count > slice_size:
+            hot[2 ** math.ceil(math.log2(count / slice_size))].append(str(slot))
+    tests = (F.when(F.expr(f"_slot IN ({', '.join(slots)})"), ways) for ways, slots in hot.items())
+    return F.coalesce(*tests, F.lit(1))
