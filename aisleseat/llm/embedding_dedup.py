@@ -1,13 +1,7 @@
-"""Near copies by the cosine of their embeddings, found by random-hyperplane hashing.
+"""Near copies by the cosine of their embeddings.
 
-Each table hashes a vector to the signs of its projections on a few random directions. Vectors that
-share a bucket in any table are compared exactly, and the links are closed into components.
-
-- Equal vectors are hashed and compared once, with their number as a weight.
-- Only signatures are shuffled to find the buckets; a vector goes only to those that it shares.
-- A large bucket is cut into blocks, and each pair of blocks is a matrix product in its own tile.
-- A tile emits a count and one link per vector, never the pairs. It counts a pair only in the first
-  table that brings the two together, so the counts add up exactly.
+Equal vectors are merged first, with their number as a weight. Random-hyperplane tables then bring
+the close ones together for an exact comparison, and the links are closed into components.
 """
 
 from __future__ import annotations
@@ -15,22 +9,15 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleseat.functions.draws import DEFAULT_SEED
-from aisleseat.llm.batches import equal_runs
-from aisleseat.llm.clusters import name_components, unite
-from aisleseat.operators.joins import salted_join, shuffle_tasks
+from aisleseat.llm.clusters import name_components
+from aisleseat.llm.cosine_join import CosineJoin
+from aisleseat.operators.joins import salted_join
 from aisleseat.operators.staging import write_work_table
 
-# With these bits beyond the logarithm of their number, few unrelated vectors share a bucket.
-_SPARE_BITS = 2
-_MAX_TABLES = 256
-_BUCKET = ["scope", "table", "signature"]
-
 
 @dataclass(frozen=True)
 class EmbeddingDedup:
@@ -67,13 +54,17 @@ class EmbeddingDedup:
         distinct = usable.groupBy("scope", "vector").agg(
             F.min("id").alias("first_id"), F.count("*").alias("weight")
         )
-        numbered = distinct.withColumn("node", F.monotonically_increasing_id())
+        # Rows find their node again by 128 bits of hash, which spares a shuffle of the vectors.
+        digest = F.struct(*(F.xxhash64(F.lit(half), "scope", "vector") for half in range(2)))
+        numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "digest": digest})
         nodes = write_work_table(numbered, "nodes")
 
-        found = write_work_table(self._compare(nodes), "links")
-        degrees = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-        named = name_components(nodes, found).join(degrees, "node", "left")
-        members = salted_join(usable, named, ["scope", "vector"], spread_by="id")
+        join = CosineJoin(self.min_cosine, self.miss_rate, self.block_size, self.seed)
+        links = write_work_table(join.links(nodes.drop("first_id", "digest")), "links")
+        degrees = links.groupBy("node").agg(F.sum("partners").alias("partners"))
+        named = name_components(nodes, links).join(degrees, "node", "left")
+        digested = usable.select("id", digest.alias("digest"))
+        members = salted_join(digested, named, ["digest"], spread_by="id")
         n_links = F.zeroifnull("partners") + F.col("weight") - 1
         linked = members.select("id", n_links.alias("n_links"), "component_id")
         apart = rows.where(~F.col("usable")).select("id", F.lit(0), "id")
@@ -84,15 +75,6 @@ class EmbeddingDedup:
             F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
         )
 
-    def table_shape(self, count: int) -> tuple[int, int]:
-        """The number of tables and of bits in each, for ``count`` distinct vectors."""
-        same_sign = 1 - math.acos(self.min_cosine) / math.pi
-        for bits in range(count.bit_length() + _SPARE_BITS, 0, -1):
-            tables = math.ceil(math.log(self.miss_rate) / math.log1p(-(same_sign**bits)))
-            if tables <= _MAX_TABLES:
-                break
-        return tables, bits
-
     def _rows(self, vectors: DataFrame) -> DataFrame:
         vector = F.col(self.vector_col)
         label = F.col(self.label_col) if self.label_col else F.lit(0)
@@ -104,92 +86,3 @@ class EmbeddingDedup:
             vector.alias("vector"),
             F.coalesce(usable, F.lit(False)).alias("usable"),
         )
-
-    def _signatures(self, count: int) -> Column:
-        (tables, bits), seed = self.table_shape(count), self.seed
-
-        def sign(vectors: pa.Array) -> pa.Array:
-            widths = vectors.value_lengths().to_numpy()
-            signatures = np.empty((len(vectors), tables), np.int64)
-            for width in np.unique(widths):
-                units = _unit_vectors(vectors.filter(widths == width))
-                planes = np.random.default_rng(seed).standard_normal((tables, width, bits))
-                signs = [(units @ table > 0) @ (1 << np.arange(bits)) for table in planes]
-                signatures[widths == width] = np.transpose(signs)
-            return pa.array(list(signatures), pa.list_(pa.int64()))
-
-        return F.arrow_udf(sign, "array<bigint>")("vector")
-
-    def _compare(self, nodes: DataFrame) -> DataFrame:
-        """Rows of a ``node``, a ``root`` that it is connected to, and new ``partners`` of it."""
-        signatures = self._signatures(nodes.count()).alias("signatures")
-        signed = write_work_table(nodes.select("node", "scope", signatures), "signatures")
-        entries = signed.select("node", "scope", F.posexplode("signatures").alias(*_BUCKET[1:]))
-        shared = entries.groupBy(_BUCKET).count().where(F.col("count") > 1)
-        blocks = F.ceil(F.col("count") / self.block_size)
-        numbered = shared.withColumns({"bucket": F.monotonically_increasing_id(), "blocks": blocks})
-        buckets = write_work_table(numbered, "buckets")
-
-        visits = salted_join(entries, buckets, _BUCKET, spread_by="node").groupBy("node")
-        visitors = visits.agg(F.collect_list(F.struct("bucket", "table", "blocks")).alias("visits"))
-        loaded = visitors.join(nodes, "node").join(signed.drop("scope"), "node")
-        placed = loaded.select("node", "weight", "vector", "signatures", F.inline("visits"))
-        paired = placed.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
-            "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        )
-        tile = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-        tiled = paired.withColumn("tile", tile).drop("blocks")
-
-        # Most tiles hold two vectors, so they go to Python in parcels of about two blocks' size.
-        (total,) = buckets.agg(F.sum(F.col("count") * F.col("blocks"))).first()
-        parcels = math.ceil((total or 1) / (2 * self.block_size))
-        parcel = F.pmod(F.xxhash64("bucket", "tile"), parcels).alias("parcel")
-        dealt = tiled.select("*", parcel).repartition(shuffle_tasks(nodes.sparkSession), "parcel")
-        min_cosine = self.min_cosine
-
-        def compare(rows: pa.Table) -> pa.Table:
-            return _compare_tiles(rows, min_cosine)
-
-        returns = "node bigint, root bigint, partners bigint"
-        return dealt.groupBy("parcel").applyInArrow(compare, returns)
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
-def _unit_vectors(vectors: pa.Array) -> np.ndarray:
-    """Scaled by a power of two first, which is exact and keeps the squares within range."""
-    matrix = _matrix(vectors).astype(np.float64)
-    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    matrix = np.ldexp(matrix, -exponents)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _compare_tiles(rows: pa.Table, min_cosine: float) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in ("bucket", "tile", "node")])
-    names = ("node", "weight", "bucket", "tile", "table", "block", "other")
-    nodes, weights, buckets, tiles, tables, own, other = (rows[name].to_numpy() for name in names)
-    vectors = rows["vector"].combine_chunks()
-    signatures = _matrix(rows["signatures"].combine_chunks())
-    roots, partners = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for start, stop in equal_runs(buckets, tiles):
-        places = np.arange(start, stop)
-        left, right = places[own[places] <= other[places]], places[own[places] >= other[places]]
-        earlier = signatures[:, : tables[start]]
-        new = (earlier[left, None] != earlier[right]).all(axis=2)
-        if own[start] == other[start]:
-            new &= left[:, None] < right
-        if not new.any():
-            continue
-        units = _unit_vectors(vectors[start:stop])
-        cosines = units[left - start] @ units[right - start].T
-        ones, others = np.nonzero(new & (cosines >= min_cosine))
-        left, right = left[ones], right[others]
-        np.add.at(partners, left, weights[right])
-        np.add.at(partners, right, weights[left])
-        roots = unite(roots, left, right)
-    linked = np.flatnonzero(partners)
-    return pa.table(
-        {"node": nodes[linked], "root": nodes[roots[linked]], "partners": partners[linked]}
-    )

@@ -3,6 +3,9 @@ import math
 import numpy as np
 import pytest
 
+from aisleseat.llm import cosine_join
+from aisleseat.llm.cosine_join import CosineJoin
+from aisleseat.llm.cosine_tiles import compare_tiles
 from aisleseat.llm.embedding_dedup import EmbeddingDedup
 from aisleseat.operators.staging import literal_rows
 from tests.llm.corpus import components, with_clashing_columns
@@ -17,9 +20,9 @@ def _table(spark, rows):
 
 
 def _planted():
-    """Scattered vectors, a cloud that straddles the threshold, a long chain, and exact copies."""
+    """Scattered vectors, a cloud from tight to beyond the threshold, a chain, and copies."""
     random = np.random.default_rng(5)
-    cloud = np.ones(16) + random.normal(scale=0.15, size=(150, 16))
+    cloud = np.ones(16) + random.normal(size=(150, 16)) * np.repeat([0.02, 0.15], 75)[:, None]
     angles = np.arange(25) * 0.15
     chain = np.column_stack([np.cos(angles), np.sin(angles), np.zeros((25, 14))])
     vectors = np.vstack([random.normal(size=(150, 16)), cloud, chain, cloud[:9], 3 * chain[:4]])
@@ -41,6 +44,23 @@ def test_links_and_components_match_all_pairs(spark, as_if_large, block_size):
     assert_same_rows(dedup.groups(_table(spark, rows)).collect(), expected)
 
 
+def test_a_tight_cloud_of_a_third_of_the_rows_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tiled = spark.sparkContext.accumulator(0)
+
+    def watched(rows, min_cosine):
+        tiled.add(len(rows))
+        return compare_tiles(rows, min_cosine)
+
+    monkeypatch.setattr(cosine_join, "compare_tiles", watched)
+    vectors = np.random.default_rng(6).normal(size=(6000, 32))
+    vectors[:2000] = 1 + 0.02 * vectors[:2000]
+    table = _table(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())])
+    found = EmbeddingDedup(block_size=100).groups(table).where("n_links > 0")
+    assert found.groupBy("n_links", "component_id").count().collect() == [(1999, 0, 2000)]
+    # In each of over 30 tables the cloud meets strays at most; its own tiles would be 20 times it.
+    assert tiled.value < 30 * 2000
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [(at, vector, 0) for at, vector in enumerate(unusable * 2)]
@@ -59,6 +79,6 @@ def test_without_a_label_column_all_vectors_are_compared(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 10**3, 10**7, 10**11])
 def test_the_chance_of_a_miss_is_the_same_at_every_size(count):
-    tables, bits = BY_LABEL.table_shape(count)
+    tables, bits = CosineJoin(0.98, 1e-6, block_size=512, seed=0).table_shape(count)
     assert 2**bits > count
-    assert (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** tables <= BY_LABEL.miss_rate
+    assert (1 - (1 - math.acos(0.98) / math.pi) ** bits) ** tables <= 1e-6
