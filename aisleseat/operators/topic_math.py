@@ -20,6 +20,7 @@ BLOCK_BYTES = 16 * 2**20
 
 # Documents are worked off in runs of about this many occurrences, which stay in the CPU's cache.
 _RUN_LENGTH = 8192
+_PASSES_BEFORE_NEWTON = 150
 
 
 @dataclass(frozen=True)
@@ -90,20 +91,34 @@ class BlockMath:
     def _mixtures(self, documents: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Refine each mixture until no topic gains or loses more than ``tolerance`` occurrences.
 
-        The posterior is concave, so that always happens. A settled document takes no more passes.
+        A settled document takes no more passes, and a slow one is finished by Newton's method.
         """
         terms, lengths = _encoded(documents["terms"], model)
         weights, mixture = self._term_weights(model), np.ones((self.topics, len(lengths)))
         for rows, occurrences in _runs(lengths):
             likelihood = weights.take(terms[occurrences], axis=1)
-            while len(rows):
+            for _ in range(_PASSES_BEFORE_NEWTON):
                 before = mixture[:, rows]
                 _, mixture[:, rows] = self._refine(likelihood, before, lengths[rows])
                 moving = np.abs(mixture[:, rows] - before).max(axis=0) > self.tolerance
                 likelihood = likelihood.compress(np.repeat(moving, lengths[rows]), axis=1)
-                rows = rows[moving]
+                if not len(rows := rows[moving]):
+                    break
+            for row, own in zip(rows, np.split(likelihood, np.cumsum(lengths[rows]), axis=1)):
+                mixture[:, row] = self._maximised(own, mixture[:, row])
         return mixture / mixture.sum(axis=0), lengths
 
+    def _maximised(self, likelihood: np.ndarray, mixture: np.ndarray) -> np.ndarray:
+        """One document's mixture. Its posterior is concave, so damped steps always get there."""
+        prior = self.document_prior - 1
+        while True:
+            shares = likelihood * mixture[:, None] / (mixture @ likelihood)
+            gains = shares.sum(axis=1) + prior - mixture
+            if np.abs(gains).max() <= self.tolerance:
+                return mixture
+            step = np.linalg.solve(shares @ shares.T + prior * np.eye(self.topics), gains)
+            mixture = mixture * (1 + step / (1 + np.abs(step).max()))
+
     def _refine(
         self, likelihood: np.ndarray, mixture: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
