@@ -87,7 +87,7 @@ def test_the_preview_of_a_large_history_keeps_its_error_bounds(spark, tmp_path):
     """Order n holds the divisors of n among the products, which are coprime."""
     products, orders = [2, 51, 163, 251], 1_000_000
     lines = spark.range(orders).withColumn("divisor", F.explode(F.lit(products)))
-    lines = lines.selectExpr("id AS order_id", "long(if(id % divisor = 0, divisor, NULL))")
+    lines = lines.selectExpr("id AS order_id", "bigint(if(id % divisor = 0, divisor, NULL))")
     lines.toDF("order_id", "product_id").write.parquet(f"{tmp_path}/order_lines.parquet")
     rows = estimates.sampled_frequent_itemsets(spark, str(tmp_path)).collect()
     exact = {"2": 1 / 2, "51": 1 / 51, "2,51": 1 / 102, "163": 1 / 163}
