@@ -32,7 +32,7 @@ _HOLDOUT = Holdout(train_share=0.8, key="tweet_id")
 
 
 class Retraining:
-    """An archive of labelled posts, and one trial of training for each of its versions.
+    """An archive of labelled posts, and one trial of a new model for each of its versions.
 
     A trial tunes a new model over all linear and tree settings, ``parallelism`` at a time, and
     tests it against the model in use on posts that neither has seen: a fifth of those that came
