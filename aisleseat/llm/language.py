@@ -30,6 +30,7 @@ _CODE_BITS = 21
 # Unicode has no letters beyond its first four planes.
 _LETTER_CODES = 0x40000
 _COUNTED_BYTES = 2**22
+_RANKING_PARTS = 256
 
 
 def learn_profiles(
@@ -58,7 +59,10 @@ def learn_profiles(
     )
     counted = labelled.mapInArrow(count, "lang string, gram bigint, count bigint")
     totals = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    leading = top_rows(totals, language_size, [F.desc("count"), "gram"], ["lang"])
+    # Ranked in parts first, so that no task gets all n-grams of a language with many letters.
+    leading = totals.withColumn("part", F.pmod(F.xxhash64("gram"), _RANKING_PARTS))
+    for within in (["lang", "part"], ["lang"]):
+        leading = top_rows(leading, language_size, [F.desc("count"), "gram"], within)
     entries = leading.orderBy("gram", "lang").limit(MAX_PROFILE_ENTRIES + 1).toArrow()
     if len(entries) > MAX_PROFILE_ENTRIES:
         raise ValueError(f"{lang_col} has too many values for profiles of {language_size} n-grams")
