@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import product
 from typing import ClassVar
 
 from pyspark.ml.classification import (
@@ -26,7 +25,7 @@ from aisleseat.operators.features import (
     features_column,
     hash_words,
 )
-from aisleseat.operators.staging import DEFAULT_PARALLELISM, run_concurrently, union_all
+from aisleseat.operators.staging import DEFAULT_PARALLELISM, cached, run_concurrently, union_all
 from aisleseat.sources.text_files import read_settings, write_settings
 
 
@@ -39,7 +38,7 @@ class Logistic:
     iterations: int = 10
 
     model_type: ClassVar = LogisticRegressionModel
-    min_rows_per_task: ClassVar = 32_000
+    min_rows_per_task: ClassVar = 14_000
 
     def estimator(self) -> LogisticRegression:
         return LogisticRegression(
@@ -131,13 +130,14 @@ def fit_classifier(examples: Examples, learner: Learner = Logistic()) -> TextCla
     With no rows, or with fewer than two classes, the classifier finds all classes equally likely.
     """
     features = features_column(learner.buckets)
-    rows = examples.rows.select("label", features)
-    size = rows.count()
     model = None
-    if len(examples.classes) > 1 and size > 0:
-        # Every step of a fit is a job, so tasks with few rows would cost more than they save.
-        rows = rows.coalesce(math.ceil(size / learner.min_rows_per_task))
-        model = learner.estimator().setFeaturesCol(features).setPredictionCol("").fit(rows)
+    with cached(examples.rows.select("label", features)) as rows:
+        size = rows.count()
+        if len(examples.classes) > 1 and size > 0:
+            # Every step of a fit is a job, so tasks with few rows would cost more than they save.
+            tasks = math.ceil(size / learner.min_rows_per_task)
+            estimator = learner.estimator().setFeaturesCol(features).setPredictionCol("")
+            model = estimator.fit(rows.coalesce(tasks))
     return TextClassifier(learner, examples.classes, examples.stop_words, model)
 
 
@@ -156,11 +156,11 @@ def out_of_fold_predictions(
     ``candidate`` is the position of the learner in ``learners``. Each fold is scanned once.
     """
     in_fold = [F.col("fold") == fold for fold in range(examples.folds)]
-    others = [examples.where(~held_out) for held_out in in_fold]
-    fitted = fit_classifiers(list(product(others, learners)), parallelism)
-    n = len(learners)
+    # Fits that run side by side then differ in their fold, and do not drop each other's cache.
+    fits = [(examples.where(~held_out), learner) for learner in learners for held_out in in_fold]
+    fitted = fit_classifiers(fits, parallelism)
     scored = union_all(
-        _scored_by_each(examples.rows.where(held_out), fitted[fold * n : (fold + 1) * n])
+        _scored_by_each(examples.rows.where(held_out), fitted[fold :: examples.folds])
         for fold, held_out in enumerate(in_fold)
     )
     return _with_likeliest(scored, examples.classes)

@@ -6,8 +6,9 @@ loses none of them, and random draws in them stay what they were.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import TypeVar
@@ -34,6 +35,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a selection of stored rows in the executors' cache while several jobs read it."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back."""
     rows.write.parquet(path, mode="errorifexists")
