@@ -4,29 +4,33 @@ from __future__ import annotations
 
 import os
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from aisleseat.llm.batches import SEGMENT_BYTES, portions, segments
+from aisleseat.llm.batches import portions, segments
 from aisleseat.llm.columns import text_bytes
 
 # Ids are stored as unsigned 32-bit little-endian integers, one after another.
 ID_TYPE = np.dtype("<u4")
-# About 170 MB in each Python worker.
-REMEMBERED_WORDS = 1_200_000
+# About 100 MB in each Python worker.
+REMEMBERED_WORDS = 600_000
 
+_PORTION_BYTES = 2**21
 _WORD_BREAK = "\n"
 _WORDS_PER_CALL = 200
-# Shows whether a tokenizer sees white space only as a boundary between words.
-_PROBE = " It's 42  o'Clock,\tsaid\nthe café\r\n\n\v\f\N{COMBINING ACUTE ACCENT}x 世界 ... end "
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# Shows whether a tokenizer sees white space only as a boundary between words, and whether it also
+# ignores case and sets punctuation apart.
+_PROBE = " It's 42  o'Clock,\tSaid,\nTHE Café.\r\n\n\v\f\N{COMBINING ACUTE ACCENT}x 世界 ... end "
 
 
 def tokenize(
@@ -42,7 +46,7 @@ def tokenize(
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in portions(batches, "text", SEGMENT_BYTES):
+        for rows in portions(batches, "text", _PORTION_BYTES):
             ids = [ids + end for ids in shared.value.encode(rows["text"].to_pylist())]
             yield pa.record_batch([rows["id"], pa.array(ids, pa.binary())], names=["id", "ids"])
 
@@ -70,6 +74,7 @@ class _Encoder:
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
         self._break_id: int | None = None
+        self._simplifies = False
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
@@ -77,7 +82,7 @@ class _Encoder:
             self._load()
         if self._break_id is None:
             return [self._ids([text]).tobytes() for text in texts]
-        if max(map(len, texts)) <= SEGMENT_BYTES:
+        if max(map(len, texts)) <= _PORTION_BYTES:
             return self._by_words(texts)
         return [b"".join(self._by_words([part])[0] for part in segments(text)) for text in texts]
 
@@ -88,7 +93,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = _PROBE.encode()
-        if np.array_equal(self._ids([probe]), self._ids(probe.split())):
+        whole = self._ids([probe])
+        if np.array_equal(whole, self._ids(probe.split())):
+            simple = " ".join(_simplified(pa.array(_PROBE.split())).to_pylist()).encode()
+            self._simplifies = np.array_equal(whole, self._ids([simple]))
             self._tokenizer.add_tokens([AddedToken(_WORD_BREAK, normalized=False)])
             self._break_id = self._tokenizer.token_to_id(_WORD_BREAK)
 
@@ -98,14 +106,21 @@ class _Encoder:
         return np.fromiter(chain.from_iterable(each.ids for each in encoded), ID_TYPE)
 
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
+        def by_parts(words: pa.Array) -> pa.Array:
+            return _word_by_word(_simplified(words), self._recall)
+
+        strings = pa.array(texts, pa.binary()).view(pa.string())
+        return _word_by_word(strings, by_parts if self._simplifies else self._recall).to_pylist()
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
         known = self._known
         # The words learned last are the rarest, on the whole.
         if len(known) > REMEMBERED_WORDS:
             for _ in range(len(known) // 4):
                 known.popitem()
-        worded = [text.split() for text in texts]
-        self._learn(list(set(filterfalse(known.__contains__, chain.from_iterable(worded)))))
-        return [b"".join(map(known.__getitem__, words)) for words in worded]
+        words = distinct.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        self._learn(list(filterfalse(known.__contains__, words)))
+        return pa.array(list(map(known.__getitem__, words)), pa.binary())
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode many words per call, each followed by a token that marks where it ends."""
@@ -115,3 +130,19 @@ class _Encoder:
         marks = [-width, *(np.flatnonzero(ids == self._break_id) * width).tolist()]
         encoded = [packed[before + width : after] for before, after in pairwise(marks)]
         self._known.update(zip(words, encoded, strict=True))
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Per text, the ids of its words in a row. ``encode`` sees each distinct word once."""
+    worded = pc.ascii_split_whitespace(texts)
+    numbered = worded.flatten().dictionary_encode()
+    ids = encode(numbered.dictionary).take(numbered.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"")
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,``, which leaves far fewer words to learn."""
+    apart = pc.ascii_lower(words)
+    for mark in ".,":
+        apart = pc.replace_substring(apart, mark, f" {mark}")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words)

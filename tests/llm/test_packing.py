@@ -16,6 +16,8 @@ from aisleseat.llm.packing import best_fit
 from tests.llm.corpus import AWKWARD, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, table_rows
 
+TRICKY = [*" \n.,JéΣ×\u030c", "'s", " Word", "ÉTÉ. ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 @pytest.fixture(scope="module")
 def packing():
@@ -57,7 +59,7 @@ def test_the_tree_finds_the_tightest_window(case):
 
 
 @hypothesis_settings(deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "\u0301", "Σ"])))
+@given(st.lists(st.text() | st.sampled_from(TRICKY)))
 def test_remembering_words_gives_the_ids_of_the_whole_text(encoders, parts):
     (encoder, tokenizer), text = encoders, "".join(parts)
     ids = np.frombuffer(encoder.encode([text.encode()])[0], "<u4")
