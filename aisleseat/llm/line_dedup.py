@@ -4,8 +4,12 @@ A chunk ends wherever a rolling hash over the last few line hashes is smaller th
 to it (Bjørner, Blass and Gurevich, 2010). So no chunk is a single line, and the cuts depend on
 nearby lines only: a passage is cut alike wherever it is pasted, apart from its two ends.
 
-Everything is a built-in Spark expression. Chunks are counted by their hashes; only those whose
-hash recurs are compared by their bytes. The texts are shuffled once, by document.
+Those ends, and passages too short to hold a whole chunk, are found by chunking twice (Kruus,
+Ungureanu and Dubnicki, 2010): a chunk that is new is cut again, into overlapping *slivers* of the
+least size. Copies are settled by the chunk, and only the slivers across their cuts are looked at.
+
+Everything is a built-in Spark expression. Chunks and slivers are counted by their hashes; only
+those whose hash recurs are compared by their bytes. The texts are shuffled once, by document.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ def chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
+def sliver_hash(*line_hashes: Column) -> Column:
+    return F.xxhash64(*line_hashes)
+
+
 @dataclass(frozen=True)
 class LineDedup:
     """Removes the chunks that recur anywhere in the corpus.
@@ -35,6 +43,10 @@ class LineDedup:
     ``keep_first``, the occurrence in the document with the smallest id stays, and there the
     earliest; a null id counts as the smallest.
 
+    Recurring slivers go only where the recurring lines around them run to over ``passage_words``
+    words. So a repeated passage that long goes entirely, wherever the cuts fall, if it is a single
+    line, a whole text or at least ``min_lines`` lines. A shorter one loses just its whole chunks.
+
     Lines end at a line feed, and are compared as they are. A null text stays null and an empty one
     empty. Rows that repeat both id and text are one document, and each gets the same result.
     """
@@ -44,46 +56,87 @@ class LineDedup:
     keep_first: bool = True
     id_col: str = "doc_id"
     text_col: str = "text"
+    passage_words: int = 50
 
     def __post_init__(self) -> None:
         if not 1 <= self.window <= 64 or self.min_lines < 1:
             raise ValueError("window must be 1 to 64, and min_lines at least 1")
+        if self.passage_words < 0:
+            raise ValueError("passage_words must not be negative")
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Per row: its id, the text that is left, and the ``removed_lines``, numbered from 0."""
         key = document_key(self.id_col, self.text_col)
         texts = docs.select(key, F.col(self.text_col).alias("text"))
         suspects = self._suspects(texts)
-        spared = self._spared(texts, suspects)
-        doomed = F.array_except(_line_numbers("chunks"), _line_numbers("spared"))
-        removals = suspects.join(spared, "key", "left").select("key", doomed.alias("removed"))
-
-        removed = F.coalesce("removed", F.array())
-        cleaned = let(_lines(), lambda lines: _without(lines, removed))
-        return texts.join(removals, "key", "left").select(
-            F.col("key.id").alias(self.id_col),
-            F.when(F.size(removed) > 0, cleaned).otherwise(F.col("text")).alias(self.text_col),
-            F.sort_array(removed).alias("removed_lines"),
+        repeats = suspects.join(self._spared(texts, suspects), "key", "left").select(
+            "key",
+            _repeated_lines(whole=True).alias("in_chunks"),
+            F.sort_array(F.array_union(*map(_repeated_lines, (True, False)))).alias("repeated"),
         )
 
+        def cleaned(lines: Column) -> Column:
+            def without(removed: Column) -> Column:
+                return F.struct(_without(lines, removed).alias("text"), removed.alias("removed"))
+
+            passages = self._long_runs(lines, F.col("repeated"))
+            return let(F.sort_array(F.array_union("in_chunks", passages)), without)
+
+        untouched = F.struct("text", F.array().cast("array<int>").alias("removed"))
+        result = F.when(F.size("repeated") > 0, let(_lines(), cleaned)).otherwise(untouched)
+        joined = texts.join(repeats, "key", "left").select("key.id", F.inline(F.array(result)))
+        return joined.toDF(self.id_col, self.text_col, "removed_lines")
+
     def chunks(self, lines: Column) -> Column:
-        """The chunks of an array of lines: each one's ``start`` from 0, ``size`` and ``hash``."""
+        """The chunks of an array of lines: each one's ``start`` from 0, ``size`` and ``hash``.
+
+        The slivers that start in it have the same fields. They are ``inner`` or ``crossing``.
+        """
 
-        def among(written: Column) -> Column:
+        def among(written: Column, hashes: Column) -> Column:
             def between(ends: Column) -> Column:
                 def chunk(end: Column, index: Column) -> Column:
-                    start = written[F.zeroifnull(F.get(ends, index - 1))]
+                    first = F.zeroifnull(F.get(ends, index - 1))
                     stop = F.coalesce(F.get(written, end), written[end - 1] + 1)
-                    span = F.struct(start.alias("start"), (stop - start).alias("size"))
-                    return span.withField("hash", chunk_hash(_lines_of(lines, span)))
+                    span = _span(written[first], stop)
+                    inner, crossing = self._slivers(lines, written, hashes, first, end)
+                    named = span.withField("hash", chunk_hash(_lines_of(lines, span)))
+                    return named.withField("inner", inner).withField("crossing", crossing)
 
                 return F.transform(ends, chunk)
 
+            total = F.size(written)
+            uncut = (total < self.min_lines) & self._is_passage(F.array_join(lines, "\n"))
+            ends = F.when(uncut, F.array(total)).otherwise(let(self._rolled(hashes), self._ends))
+            return let(ends, between)
+
+        def hashed(written: Column) -> Column:
             hashes = F.transform(written, lambda number: F.xxhash64(lines[number]))
-            return let(let(let(hashes, self._rolled), self._ends), between)
+            return let(hashes, lambda bound: among(written, bound))
 
         numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-        return let(F.filter(numbers, lambda number: lines[number].rlike(r"\S")), among)
+        return let(F.filter(numbers, lambda number: lines[number].rlike(r"\S")), hashed)
+
+    def _slivers(
+        self, lines: Column, written: Column, hashes: Column, first: Column, end: Column
+    ) -> tuple[Column, Column]:
+        """The slivers within the ``written`` lines from ``first`` to ``end``, and across ``end``.
+
+        A sliver is ``min_lines`` lines in a row, or one line that is a passage by itself.
+        """
+
+        def slivers(starts: Column, size: int) -> Column:
+            def sliver(at: Column) -> Column:
+                name = sliver_hash(*(hashes[at + step] for step in range(size)))
+                return _span(written[at], written[at + size - 1] + 1).withField("hash", name)
+
+            return F.transform(starts, sliver)
+
+        size, places = self.min_lines, F.sequence(first, end - 1)
+        long = F.filter(places, lambda at: self._is_passage(lines[written[at]]))
+        inner = F.filter(places, lambda at: at + size <= end)
+        crossing = F.filter(places, lambda at: (at + size).between(end + 1, F.size(written)))
+        return F.concat(slivers(inner, size), slivers(long, 1)), slivers(crossing, size)
 
     def _rolled(self, hashes: Column) -> Column:
         """The rolling hash at each line, as a cyclic polynomial."""
@@ -109,50 +162,100 @@ class LineDedup:
         return F.array_compact(F.transform(rolled, end))
 
     def _suspects(self, texts: DataFrame) -> DataFrame:
-        """Per document that has any: the ``chunks`` whose hash occurs more than once."""
+        """Per document that has any: the ``spans`` whose hash recurs. Chunks are ``whole``."""
         cut = texts.select("key", F.inline(let(_lines(), self.chunks)))
         chunks = write_work_table(cut, "chunks")
-        shared = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-        recurring = salted_join(chunks, shared, ["hash"], "left_semi", spread_by="key")
-        gathered = F.collect_set(F.struct("start", "size", "hash")).alias("chunks")
-        return write_work_table(recurring.groupBy("key").agg(gathered), "suspects")
+        inside = F.xxhash64("inner.hash")
+        first_id = F.when(F.min(inside) == F.max(inside), F.min("key.id")).alias("first_id")
+        shared = _recurring(chunks, first_id)
+        counted = salted_join(chunks, shared, ["hash"], "left", spread_by="key")
+        counted = write_work_table(counted, "counted")
+
+        settled = F.col("key.id") > F.col("first_id")
+        unsettled = F.when(settled, F.col("crossing")).otherwise(F.concat("inner", "crossing"))
+        slivers = counted.select("key", F.inline(unsettled))
+        slivers = salted_join(slivers, _recurring(slivers), ["hash"], "left_semi", spread_by="key")
+
+        def spans(rows: DataFrame, whole: bool) -> DataFrame:
+            span = F.struct("start", "size", "hash", F.lit(whole).alias("whole"))
+            return rows.select("key", span.alias("span"))
+
+        found = spans(counted.where(F.col("count") > 1), True).union(spans(slivers, False))
+        gathered = found.groupBy("key").agg(F.collect_set("span").alias("spans"))
+        return write_work_table(gathered, "suspects")
 
     def _spared(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
-        """Per document that has any: the suspect chunks that stay, once bytes are compared."""
+        """Per document that has any: the suspect spans that stay, once bytes are compared."""
 
         def with_passages(lines: Column) -> Column:
-            def with_passage(chunk: Column) -> Column:
-                passage = F.array_join(_lines_of(lines, chunk), "\n").cast("binary")
-                return chunk.withField("passage", passage)
+            def with_passage(span: Column) -> Column:
+                passage = F.array_join(_lines_of(lines, span), "\n").cast("binary")
+                return span.withField("passage", passage)
 
-            return F.transform("chunks", with_passage)
+            return F.transform("spans", with_passage)
 
         passages = texts.join(suspects, "key").select("key", F.inline(let(_lines(), with_passages)))
         place = F.struct("key", "start", "size")
-        classes = passages.groupBy("hash", "passage").agg(
+        classes = passages.groupBy("hash", "whole", "passage").agg(
             F.min(place).alias("first"), F.max(place).alias("last")
         )
         if not self.keep_first:
             classes = classes.where(F.col("first") == F.col("last"))
-        gathered = F.collect_list(F.struct("start", "size")).alias("spared")
-        return classes.select("first.*").groupBy("key").agg(gathered)
+        gathered = F.collect_list(F.struct("start", "size", "whole")).alias("spared")
+        return classes.select("first.*", "whole").groupBy("key").agg(gathered)
+
+    def _long_runs(self, lines: Column, numbers: Column) -> Column:
+        """Of sorted line ``numbers``, those in unbroken runs of over ``passage_words`` words."""
+
+        def borders(step: int) -> Column:
+            return F.filter(numbers, lambda n, at: ~F.get(numbers, at + step).eqNullSafe(n + step))
+
+        def is_long(run: Column) -> Column:
+            return self._is_passage(F.array_join(F.transform(run, lambda n: lines[n]), "\n"))
+
+        runs = F.zip_with(borders(-1), borders(1), lambda first, last: F.sequence(first, last))
+        return F.flatten(F.filter(runs, is_long))
+
+    def _is_passage(self, text: Column) -> Column:
+        """Whether there are over ``passage_words`` words. The match stops as soon as there are."""
+        return text.rlike(rf"^\s*+(?:\S++\s++){{{self.passage_words}}}+\S")
+
+
+def _recurring(spans: DataFrame, *others: Column) -> DataFrame:
+    """Each ``hash`` that occurs more than once, with its ``count`` and any other aggregates."""
+    return spans.groupBy("hash").agg(F.count("*").alias("count"), *others).where("count > 1")
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _numbers_of(chunk: Column) -> Column:
-    return F.sequence(chunk["start"], chunk["start"] + chunk["size"] - 1)
+def _span(start: Column, stop: Column) -> Column:
+    return F.struct(start.alias("start"), (stop - start).alias("size"))
+
+
+def _lines_of(lines: Column, span: Column) -> Column:
+    """Within an array loop, ``slice`` would copy all lines of the text for every span."""
+    numbers = F.sequence(span["start"], span["start"] + span["size"] - 1)
+    return F.transform(numbers, lambda number: lines[number])
 
 
-def _lines_of(lines: Column, chunk: Column) -> Column:
-    """Within an array loop, ``slice`` would copy all lines of the text for every chunk."""
-    return F.transform(_numbers_of(chunk), lambda number: lines[number])
+def _repeated_lines(whole: bool) -> Column:
+    """The numbers of the lines in the suspect chunks, or else slivers, that were not spared.
+
+    Spans are packed into integers, since ``array_except`` takes quadratic time on structs.
+    """
+
+    def packed(spans: str) -> Column:
+        chosen = F.filter(spans, lambda span: span["whole"] == whole)
+        codes = F.transform(chosen, lambda span: span["start"] * 2**32 + span["size"])
+        return F.coalesce(codes, F.array())
 
+    def numbers(code: Column) -> Column:
+        start, size = F.shiftright(code, 32).cast("int"), (code % 2**32).cast("int")
+        return F.sequence(start, start + size - 1)
 
-def _line_numbers(chunks: str) -> Column:
-    return F.coalesce(F.flatten(F.transform(chunks, _numbers_of)), F.array())
+    return F.flatten(F.transform(F.array_except(packed("spans"), packed("spared")), numbers))
 
 
 def _without(lines: Column, numbers: Column) -> Column:

@@ -1,5 +1,5 @@
 from collections import defaultdict
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,19 +27,38 @@ def _chunks(lines, dedup):
         for at in range(reach, len(written) - dedup.min_lines)
         if min(range(at - reach, at + reach + 1), key=rolled.__getitem__) == at
     ]
-    return pairwise([written[0], *cuts, written[-1] + 1] if len(written) > reach else [])
+    enough = len(written) > reach or len("\n".join(lines).encode().split()) > dedup.passage_words
+    return pairwise([written[0], *cuts, written[-1] + 1] if enough else [])
 
 
-def _by_hand(rows, dedup):
-    """Compares the chunks of all documents directly, without hashes."""
-    places, removed = defaultdict(list), defaultdict(set)
+def _slivers(lines, dedup):
+    written = [at for at, line in enumerate(lines) if line.encode().strip()]
+    long = [(at, at) for at in written if len(lines[at].encode().split()) > dedup.passage_words]
+    ends = {*zip(written, written[dedup.min_lines - 1 :]), *long}
+    return [(first, last + 1) for first, last in sorted(ends)]
+
+
+def _repeated(rows, dedup, cut):
+    places, repeated = defaultdict(list), defaultdict(set)
     for doc in sorted({row[:2] for row in rows if row[1]}, key=lambda doc: doc[0] or 0):
         lines = doc[1].split("\n")
-        for start, end in _chunks(lines, dedup):
+        for start, end in cut(lines, dedup):
             places[tuple(lines[start:end])].append((doc, range(start, end)))
     for found in places.values():
         for doc, numbers in found[dedup.keep_first or len(found) == 1 :]:
-            removed[doc].update(numbers)
+            repeated[doc].update(numbers)
+    return repeated
+
+
+def _by_hand(rows, dedup):
+    """Compares all chunks and all slivers of all documents directly, without hashes."""
+    removed = _repeated(rows, dedup, _chunks)
+    for doc, numbers in _repeated(rows, dedup, _slivers).items():
+        lines, repeated = doc[1].encode().split(b"\n"), numbers | removed[doc]
+        for recurs, run in groupby(range(len(lines)), repeated.__contains__):
+            run = list(run)
+            if recurs and sum(len(lines[at].split()) for at in run) > dedup.passage_words:
+                removed[doc].update(run)
     for doc_id, text, *_ in rows:
         gone = removed[doc_id, text]
         left = text and "\n".join(x for at, x in enumerate(text.split("\n")) if at not in gone)
@@ -70,10 +89,36 @@ def test_a_passage_is_found_at_any_offset_and_other_lines_stay(spark):
     assert cleaned[0] == rows[0][1]
     for doc_id, text in rows[1:]:
         left = set(cleaned[doc_id].split("\n"))
-        assert left.isdisjoint(PASSAGE[6:-6])
+        assert left.isdisjoint(PASSAGE)
         assert left >= set(text.split("\n")) - set(PASSAGE)
 
 
+def test_a_passage_of_over_fifty_words_goes_entirely_however_few_its_lines(spark):
+    shapes = [[51], [50, 1], [1, 50], [17] * 3, [8, 30, 5, 8], [9] * 6, [3] * 17]
+    rows, expected = [], {}
+    for shape in shapes:
+        passage = [prose(f"{shape} {line}", words) for line, words in enumerate(shape)]
+        for place in range(7):
+            doc_id = len(rows)
+            own = [prose(f"own {doc_id} {line}", 12) for line in range(6)]
+            rows.append((doc_id, "\n".join(own[:place] + passage + own[place:])))
+            expected[doc_id] = "\n".join(own) if place else rows[-1][1]
+    cleaned = LineDedup().remove_repeats(documents(spark, rows))
+    assert dict(cleaned.select("doc_id", "text").collect()) == expected
+
+
+def test_a_common_line_of_fifty_words_stays(spark):
+    rows = [(doc, f"{prose(doc)}\n{prose('common', 50)}\n{prose(-doc)}") for doc in range(1, 20)]
+    cleaned = LineDedup().remove_repeats(documents(spark, rows))
+    assert_same_rows(cleaned.collect(), [(*row, []) for row in rows])
+
+
+def test_colliding_sliver_hashes_remove_nothing_that_differs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "sliver_hash", lambda *hashes: hashes[0] % 2)
+    found = LineDedup().remove_repeats(documents(spark, _pasted())).collect()
+    assert_same_rows(found, _by_hand(_pasted(), LineDedup()))
+
+
 @pytest.mark.parametrize("dedup", [LineDedup(), LineDedup(3, 4, keep_first=False)])
 def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch, as_if_large, dedup):
     monkeypatch.setattr(line_dedup, "chunk_hash", lambda lines: F.size(lines) % 2)
