@@ -45,9 +45,12 @@ _FURNITURE_WORDS = _names(
     "ad adbox ads adsense adslot advert advertisement advertising adverts aside banner breadcrumb"
     " breadcrumbs comment commentlist comments consent cookie cookies copyright cta disqus foot"
     " footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay pager"
-    " pagination popup promo recommended related replies reply respond share sharing sidebar signup"
-    " social sponsor sponsored subscribe toolbar topbar widget"
+    " pagination popup promo recommended related replies reply respond responses share sharing"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+# Words for the article in a class or id, and the names that are given to its body.
+_ARTICLE_WORDS = _names("article entry post story")
+_BODY_NAME = re.compile(r"\b(article|entry|main|post|story)[-_]*(body|content|text)\b", re.I)
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIBING_WORDS = _names("category has no tag with without")
 # What a start tag closes, if that is the innermost open block.
@@ -69,7 +72,8 @@ class Element:
     """An element and what it inherits.
 
     The text of a ``muted`` one is dropped at once. One that is ``suspect`` looks like furniture,
-    but may still turn out to wrap the article. ``declared`` holds within an article or main part.
+    but may still turn out to wrap the article. ``declared`` holds within what its tag, role or name
+    calls an article or the main part.
     """
 
     tag: str
@@ -112,7 +116,7 @@ class _LineReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._tags = self._links = self._link_chars = 0
-        self._has_text = False
+        self._has_text = self._article_has_prose = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -126,6 +130,8 @@ class _LineReader(HTMLParser):
             self._close("a")
             self._links += 1
         element = self._element(tag, {name: value or "" for name, value in attrs})
+        if tag == "article" and not self._open_tags[tag]:
+            self._article_has_prose = False
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
@@ -151,6 +157,7 @@ class _LineReader(HTMLParser):
             text = " ".join("".join(self._pieces).split())
             block = self._open_blocks[-1]
             self.lines.append(Line(text, block, self._tags, self._links, self._link_chars))
+            self._article_has_prose |= block.tag == "p" and block.parent.tag != "header"
             self._tags = 0
         self._pieces, self._links, self._link_chars, self._has_text = [], 0, 0, False
 
@@ -166,11 +173,15 @@ class _LineReader(HTMLParser):
         names = classes if tag in HEADINGS else f"{classes} {attrs.get('id', '')}"
         in_code = self._open_tags["pre"] or self._open_tags["code"]
         words = set() if in_code or main else _naming_words(names)
-        page_header = (tag == "header" or "header" in words) and not outer.declared
-        suspect = tag == "form" or page_header or not words.isdisjoint(_FURNITURE_WORDS)
+        of_article = outer.declared or not words.isdisjoint(_ARTICLE_WORDS)
+        page_header = (tag == "header" or "header" in words) and not of_article
+        # An article within an article that is under way is how HTML marks a reader's comment.
+        comment = tag == "article" and self._open_tags[tag] > 0 and self._article_has_prose
+        suspect = tag == "form" or page_header or comment or not words.isdisjoint(_FURNITURE_WORDS)
         if tag not in _BLOCKS:
             muted = muted or suspect
-        declared = outer.declared or main or tag == "article"
+        named_body = attrs.get("id") == "content" or bool(_BODY_NAME.search(names))
+        declared = outer.declared or main or tag == "article" or named_body and not suspect
         return Element(tag, self._open_blocks[-1], classes, muted, suspect, declared)
 
     def _close_implied(self, tag: str) -> None:

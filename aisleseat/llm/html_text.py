@@ -13,8 +13,9 @@ Pages are independent of each other, so this is a single pass without a shuffle.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import compress, takewhile
 
 import numpy as np
@@ -32,7 +33,14 @@ _LEAD_LINES = 4
 _MENU_LINK_SHARE = 0.7
 # A block of running text is one only if it has this many links.
 _MENU_LINKS = 3
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PROSE = HEADINGS | {"p", "blockquote", "pre", "td", "th", "dd", "dt", "figcaption", "caption"}
+# Headings over readers' comments, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"((\d+ )?((readers?|users?)['’]?s? )?(comments|commentaires|kommentare|comentarios)"
+    r"|\d+ (comment|replies|reply|responses?)|leave a (comment|reply))[\s\d():]*",
+    re.IGNORECASE,
+)
 
 
 def extract_text(
@@ -61,6 +69,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines, blocks = read_lines(html)
     furniture = _furniture(lines, blocks)
     usable = [line.block not in furniture and _is_prose(line) for line in lines]
+    for at in _comment_sections(lines, blocks):
+        usable[at] = False
     if not any(usable):
         return ""
 
@@ -153,10 +163,17 @@ def _descendants(tops: set[Element], blocks: Sequence[Element]) -> set[Element]:
 
 
 def _furniture(lines: Sequence[Line], blocks: Sequence[Element]) -> set[Element]:
-    """The blocks within suspect ones, but for wrappers of the headline and most of the text."""
+    """The blocks within suspect ones, but for wrappers of the headline and most of the text.
+
+    On a page without a headline, a single part that is declared the article stands in for it.
+    """
     chars = _totals(lines, (len(line.text) - line.link_chars for line in lines), blocks)
     in_main = _descendants({block for block in blocks if block.tag == "main"}, blocks)
-    landmarks = (line.block.tag == "h1" or line.block in in_main for line in lines)
+    landmarks = [line.block.tag == "h1" or line.block in in_main for line in lines]
+    parts = {block for block in blocks if block.declared and not block.parent.declared}
+    if not any(landmarks) and len(parts) == 1:
+        in_main = _descendants(parts, blocks)
+        landmarks = [line.block in in_main for line in lines]
     marks = _totals(lines, landmarks, blocks)
 
     def wraps_article(block: Element) -> bool:
@@ -166,6 +183,25 @@ def _furniture(lines: Sequence[Line], blocks: Sequence[Element]) -> set[Element]
     return _descendants({b for b in blocks if b.suspect and not wraps_article(b)}, blocks)
 
 
+def _comment_sections(lines: Sequence[Line], blocks: Sequence[Element]) -> Iterator[int]:
+    """The lines from a heading such as "3 comments" to its element's end, or an equal heading."""
+    last: Counter[Element] = Counter({line.block: at for at, line in enumerate(lines)})
+    for block in reversed(blocks[1:]):
+        last[block.parent] = max(last[block.parent], last[block])
+
+    heading = None
+    for at, line in enumerate(lines):
+        block = line.block
+        if heading:
+            peer = block.tag in HEADINGS and block.parent is heading.parent
+            if at > last[heading.parent] or peer and block.tag <= heading.tag:
+                heading = None
+        if not heading and block.tag in _SUBHEADINGS and _COMMENTS_HEADING.fullmatch(line.text):
+            heading = block
+        if heading:
+            yield at
+
+
 def _article(blocks: Sequence[Element], dense: Counter[Element]) -> Element:
     """The innermost group of blocks with most of the dense text, or the whole that it is part of.
 

@@ -19,6 +19,7 @@ BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1
 DIVS = "".join(f"<div>{block}</div>" for block in BLOCKS)
 LINKS = "<ul>" + '<li><a href="/">Some other page</a></li>' * 6 + "</ul>"
 CHATTER, RANT = prose(3, 25), prose(4, 400)
+THREAD = f"<div><b>Reader</b><p>{CHATTER}</p></div>" * 40
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -34,6 +35,12 @@ LAYOUTS = {
     + f"<div><p>{prose(5, 60)}</p></div>" * 6
     + "</div>",
     "comments in main": f"<main><article>{BODY}</article><div><p>{RANT}<p>{RANT}</div></main>",
+    "comments under a heading": f"<div><div>{BODY}</div><div><h3>Reader comments</h3>{THREAD}",
+    "comments in the article": f"<article>{BODY}<h2>Kommentare (40)</h2>{THREAD}</article>",
+    "comments as articles": f"<article>{BODY}" + f"<article><p>{RANT}</p></article>" * 2,
+    "article in an article": f"<article><article>{BODY}</article></article>",
+    "named header": f'{LINKS}<div><div class="entry-header"><h1>{BLOCKS[0]}</h1></div>'
+    f'<div class="entry-content">{BODY.partition("</h1>")[2]}</div></div><div>{THREAD}</div>',
     "only divs": f"<div>{LINKS}</div><div>{DIVS}</div><div>All rights reserved</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now<tr><td>All rights reserved</table>",
     "line breaks": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<td>Buy now</table>",
@@ -71,6 +78,24 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<form><div id="menu">{LINKS}</div><div id="content">%s</div></form>',
+        f'<div class="sidebar-right"><article>%s</article><div class="sidebar">{CHATTER}</div>',
+        f'<div class="story__body">%s</div><div>{THREAD}</div>',
+    ],
+    ids=range(3),
+)
+def test_an_article_without_a_headline_is_found(page):
+    assert main_text(page % BODY.partition("</h1>")[2]).split("\n") == BLOCKS[1:]
+
+
+def test_comments_end_at_the_next_heading_of_their_rank():
+    page = f"<article>{BODY}<h2>2 replies</h2><h3>Reader</h3>{THREAD}<h2>Comments on it</h2><p>More"
+    assert main_text(page).split("\n") == [*BLOCKS, "Comments on it", "More"]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
