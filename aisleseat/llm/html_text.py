@@ -6,6 +6,8 @@
 3. Two-means clustering finds the threshold between the dense lines and the rest.
 4. The region of dense lines is widened to the element that holds most of them, so that the
    headings, lists and short paragraphs of the article stay with it.
+5. Dense regions beside that element and under the same headline are joined to it, and so is all
+   text back to the headline.
 
 Pages are independent of each other, so this is a single pass without a shuffle.
 """
@@ -16,7 +18,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import compress, takewhile
+from itertools import compress, groupby, takewhile
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +30,8 @@ from aisleseat.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, read_l
 _SURELY_ELSEWHERE, _LIKELY_ELSEWHERE = 1e-6, 0.2
 # An element with the headline, a few lines and this share of the text is likely the article.
 _BODY_SHARE = 0.15
-_LEAD_LINES = 4
+# A line is a paragraph if its size, whatever its tags, reaches this share of the threshold.
+_PARAGRAPH_SHARE = 0.5
 # A line with this share of its text in links is a menu entry.
 _MENU_LINK_SHARE = 0.7
 # A block of running text is one only if it has this many links.
@@ -74,18 +77,27 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not any(usable):
         return ""
 
-    sizes = _text_sizes(lines, usable, blocks)
-    ratios = smooth(sizes / [max(line.tags, 1) for line in lines], sigma)
-    dense = (ratios >= min(two_means_threshold(ratios), ratios[usable].max())) & usable
+    chars = np.array([max(len(line.text) - line.link_chars, 1) for line in lines], float) * usable
+    tags = np.array([max(line.tags, 1) for line in lines])
+    sizes = _discounted(chars, lines, usable, blocks)
+    ratios = smooth(sizes / tags, sigma)
+    threshold = min(two_means_threshold(ratios), ratios[usable].max())
+    dense = (ratios >= threshold) & usable
     article = _article(blocks, _totals(lines, sizes * dense, blocks))
-
-    inside = _descendants({article}, blocks)
-    chosen = [at for at in compress(range(len(lines)), usable) if lines[at].block in inside]
-    visible = [line.block in inside for line in lines if line.text]
-    wraps_page = all(visible) and len(visible) > len(chosen) and not article.declared
-    if wraps_page or article is blocks[0]:
-        chosen = _grown_region(lines, chosen, dense)
-    return "\n".join(lines[at].text for at in _with_headline(lines, usable, chosen))
+    chosen = _lines_within(article, lines, blocks, usable, dense)
+
+    if article.tag != "article" and article is not blocks[0]:
+        weights = sizes / np.maximum(chars, 1)
+        restored = np.where(weights > 2 * _SURELY_ELSEWHERE, chars * weights.max(), sizes)
+        # Not smoothed, or any short line next to the article would pass for dense.
+        solid, paragraph = sizes / tags >= threshold, restored >= _PARAGRAPH_SHARE * threshold
+        further, foreign = _further_parts(article, lines, blocks, usable, solid, paragraph)
+        if further:
+            held = np.isin(np.arange(len(lines)), [*chosen, *further])
+            usable = [use and at not in foreign for at, use in enumerate(usable)]
+            article = _common_ancestor([*chosen, *further], lines, blocks)
+            chosen = _lines_within(article, lines, blocks, usable, held)
+    return "\n".join(lines[at].text for at in _with_headline(lines, blocks, usable, chosen))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -113,11 +125,10 @@ def _is_prose(line: Line) -> bool:
     return line.link_chars < _MENU_LINK_SHARE * len(line.text)
 
 
-def _text_sizes(
-    lines: Sequence[Line], usable: Sequence[bool], blocks: Sequence[Element]
+def _discounted(
+    sizes: np.ndarray, lines: Sequence[Line], usable: Sequence[bool], blocks: Sequence[Element]
 ) -> np.ndarray:
-    """The characters outside links, discounted where the markup places the article elsewhere."""
-    sizes = np.array([max(len(line.text) - line.link_chars, 1) for line in lines], float) * usable
+    """The sizes of the lines, discounted where the markup places the article elsewhere."""
     declared = np.array([line.block.declared for line in lines])
     headline = np.array([line.block.tag == "h1" for line in lines]) & usable
     linked = np.array([line.block.tag in HEADINGS and line.links > 0 for line in lines])
@@ -227,6 +238,81 @@ def _article(blocks: Sequence[Element], dense: Counter[Element]) -> Element:
     return blocks[0]
 
 
+def _lines_within(
+    article: Element,
+    lines: Sequence[Line],
+    blocks: Sequence[Element],
+    usable: Sequence[bool],
+    dense: np.ndarray,
+) -> list[int]:
+    """The usable lines of an element, or just its dense region if it is the whole page."""
+    inside = _descendants({article}, blocks)
+    chosen = [at for at in compress(range(len(lines)), usable) if lines[at].block in inside]
+    visible = [line.block in inside for line in lines if line.text]
+    wraps_page = all(visible) and len(visible) > len(chosen) and not article.declared
+    return _grown_region(lines, chosen, dense) if wraps_page or article is blocks[0] else chosen
+
+
+def _further_parts(
+    article: Element,
+    lines: Sequence[Line],
+    blocks: Sequence[Element],
+    usable: Sequence[bool],
+    dense: np.ndarray,
+    paragraph: np.ndarray,
+) -> tuple[list[int], set[int]]:
+    """Of the lines beside ``article``: those that continue it, and those of another text.
+
+    An element continues it if it has a dense line or a run of paragraphs. One paragraph is enough
+    within a declared part, or within an element that wraps headline and article. Other texts are
+    those under another headline, other articles, and threads of signed entries.
+    """
+    inside = _descendants({article}, blocks)
+    own = [at for at, line in enumerate(lines) if line.block in inside]
+    headlines = [at for at, line in enumerate(lines) if usable[at] and line.block.tag == "h1"]
+    opening = next((at for at in own if dense[at]), own[-1])
+    start = min(max((at for at in headlines if at <= opening), default=0), own[0])
+    stop = min((at for at in headlines if at > own[-1]), default=len(lines))
+    others = _descendants({block for block in blocks if block.tag == "article"}, blocks) - inside
+    foreign = {at for at, line in enumerate(lines) if line.block in others}
+    foreign.update(range(start), range(stop, len(lines)))
+
+    holds = _totals(lines, (line.block in inside for line in lines), blocks)
+    outermost = {blocks[0]: blocks[0]}
+    for block in blocks[1:]:
+        outermost[block] = block if holds[block.parent] else outermost[block.parent]
+
+    wrapper = _common_ancestor([start, *own], lines, blocks) if start in headlines else article
+    wrapped = _descendants({wrapper} - {blocks[0]}, blocks)
+
+    further = []
+    for side in (range(start, own[0]), range(own[-1] + 1, stop)):
+        for _, run in groupby(side, lambda at: outermost[lines[at].block]):
+            part = [at for at in run if usable[at] and at not in foreign]
+            boxes = Counter(_box(lines[at].block) for at in part if paragraph[at])
+            loose = {lines[at].block for at in part if not paragraph[at]}
+            belongs = any(box.declared or box in wrapped for box in boxes)
+            if len(boxes) > 1 and loose.issuperset(boxes) and part[0] > own[-1]:
+                foreign.update(part)
+            elif belongs or dense[part].any() or len(boxes) == 1 < boxes.total():
+                further += part
+    return further, foreign
+
+
+def _box(block: Element) -> Element:
+    """The innermost container of a block. Sections only divide one text, and do not count."""
+    while block.tag not in CONTAINERS or block.tag == "section":
+        block = block.parent
+    return block
+
+
+def _common_ancestor(
+    numbers: Sequence[int], lines: Sequence[Line], blocks: Sequence[Element]
+) -> Element:
+    held = _totals([lines[min(numbers)], lines[max(numbers)]], (1, 1), blocks)
+    return next(block for block in reversed(blocks) if held[block] == 2)
+
+
 def _grown_region(lines: Sequence[Line], usable: list[int], dense: np.ndarray) -> list[int]:
     """Where no element bounds the article: the span of dense lines, and their like next to it."""
 
@@ -243,12 +329,21 @@ def _grown_region(lines: Sequence[Line], usable: list[int], dense: np.ndarray) -
     return [at for at in usable if start <= at <= stop]
 
 
-def _with_headline(lines: Sequence[Line], usable: Sequence[bool], chosen: list[int]) -> list[int]:
-    """For a body without a headline, take in one that stands shortly before, and the lead."""
+def _with_headline(
+    lines: Sequence[Line], blocks: Sequence[Element], usable: Sequence[bool], chosen: list[int]
+) -> list[int]:
+    """For a body without a headline, take in the last one before it, and all the lead.
+
+    Unless the markup declares the two one part, a headline beyond a menu or above a body with a
+    heading of its own is taken for the name of the site.
+    """
     first = chosen[0]
-    if lines[first].block.tag in HEADINGS or any(lines[at].block.tag == "h1" for at in chosen):
+    before = [at for at in range(first) if usable[at] and lines[at].block.tag == "h1"]
+    if not before or any(lines[at].block.tag == "h1" for at in chosen):
+        return chosen
+    lead = range(before[-1], first)
+    menu = sum(lines[at].links for at in lead if not usable[at]) >= _MENU_LINKS
+    apart = menu or lines[first].block.tag in HEADINGS
+    if apart and not _common_ancestor([lead[0], first], lines, blocks).declared:
         return chosen
-    for at in takewhile(usable.__getitem__, reversed(range(first)[-_LEAD_LINES:])):
-        if lines[at].block.tag == "h1":
-            return [*range(at, first), *chosen]
-    return chosen
+    return [*(at for at in lead if usable[at]), *chosen]

@@ -35,6 +35,7 @@ LAYOUTS = {
     + f"<div><p>{prose(5, 60)}</p></div>" * 6
     + "</div>",
     "comments in main": f"<main><article>{BODY}</article><div><p>{RANT}<p>{RANT}</div></main>",
+    "prose beside main": f"<main>{BODY}</main><div><p>{RANT}<p>{RANT}</div>",
     "comments under a heading": f"<div><div>{BODY}</div><div><h3>Reader comments</h3>{THREAD}",
     "comments in the article": f"<article>{BODY}<h2>Kommentare (40)</h2>{THREAD}</article>",
     "comments as articles": f"<article>{BODY}" + f"<article><p>{RANT}</p></article>" * 2,
@@ -91,6 +92,47 @@ def test_an_article_without_a_headline_is_found(page):
     assert main_text(page % BODY.partition("</h1>")[2]).split("\n") == BLOCKS[1:]
 
 
+def _paragraphs(name, count, words=50):
+    texts = [prose(f"{name} {at}", words) for at in range(count)]
+    return texts, f'<div class="{name}">' + "".join(f"<p>{text}</p>" for text in texts) + "</div>"
+
+
+@pytest.mark.parametrize("counts", [(5, 8), (8, 5), (3, 30), (30, 3)], ids=str)
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<main><h1>Title</h1>%s%s</main>",
+        f"{LINKS}<h1>Title</h1>%s%s<div>Imprint</div>",
+        f'{LINKS}<div><h1>Title</h1>%s<div class="ad">{CHATTER}</div>{LINKS}%s</div><p>Imprint',
+        "<main><div><h1>Title</h1>%s</div>%s</main>",
+        f"<main><h1>Title</h1><div>%s</div><div><div>%s</div>{LINKS}</div></main>",
+        f"<main><h1>Title</h1>%s%s<div><h1>Another story</h1><p>{prose(6, 60)}</p></div></main>",
+        "<main><h1>Title</h1>%s%s<div>" + f"<div><b>Reader</b><p>{prose(6, 60)}</p></div>" * 2,
+    ],
+    ids=range(7),
+)
+def test_an_article_split_over_differently_named_divs_stays_whole(page, counts):
+    (intro, first), (rest, second) = map(_paragraphs, ("intro", "rest"), counts)
+    assert main_text(page % (first, second)).split("\n") == ["Title", *intro, *rest]
+
+
+def test_a_last_part_of_one_modest_paragraph_stays():
+    (rest, first), (end, second) = _paragraphs("rest", 8, words=80), _paragraphs("end", 1, words=25)
+    page = f"<main><h1>Title</h1>{first}{second}</main>"
+    assert main_text(page).split("\n") == ["Title", *rest, *end]
+
+
+def test_a_lead_of_any_length_stays_with_its_headline():
+    (lead, first), (rest, second) = _paragraphs("lead", 12, words=3), _paragraphs("rest", 8)
+    page = f'{LINKS}<h1>Title</h1>{first}<div class="ad">{CHATTER}</div>{second}<div>Imprint</div>'
+    assert main_text(page).split("\n") == ["Title", *lead, *rest]
+
+
+def test_the_name_of_the_site_beyond_a_menu_is_no_headline():
+    texts, body = _paragraphs("rest", 8)
+    assert main_text(f"<div><h1>Site</h1><p>A motto</p></div>{LINKS}{body}").split("\n") == texts
+
+
 def test_comments_end_at_the_next_heading_of_their_rank():
     page = f"<article>{BODY}<h2>2 replies</h2><h3>Reader</h3>{THREAD}<h2>Comments on it</h2><p>More"
     assert main_text(page).split("\n") == [*BLOCKS, "Comments on it", "More"]
