@@ -5,10 +5,13 @@ a gap at either end. A text's distance from a language is the sum of how far eac
 leading n-grams is out of place in the language's profile.
 
 Profiles are counted over all labelled texts. Identifying is a single pass without a shuffle.
+Filtering first takes one more pass over the labelled texts, to learn how well a text should fit.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator
 
 import numpy as np
@@ -31,6 +34,10 @@ _CODE_BITS = 21
 _LETTER_CODES = 0x40000
 _COUNTED_BYTES = 2**22
 _RANKING_PARTS = 256
+# Each labelled text is measured at one of these lengths, so that short texts have their like.
+_EXCERPT_BYTES = (8, 16, 32, 64, 128, 256, 512, None)
+# The usual fit is the one that all but one in so many labelled texts reach.
+_OUTLIER_ODDS = 10
 
 
 def learn_profiles(
@@ -66,19 +73,31 @@ def learn_profiles(
     entries = leading.orderBy("gram", "lang").limit(MAX_PROFILE_ENTRIES + 1).toArrow()
     if len(entries) > MAX_PROFILE_ENTRIES:
         raise ValueError(f"{lang_col} has too many values for profiles of {language_size} n-grams")
-    return LanguageProfiles(entries, language_size, document_size, letters)
+    return LanguageProfiles(entries, language_size, document_size, letters, labelled)
 
 
 class LanguageProfiles:
     """The ranked n-grams of each language, stored by n-gram. Made by ``learn_profiles``."""
 
-    def __init__(self, entries: pa.Table, penalty: int, document_size: int, letters: np.ndarray):
+    def __init__(
+        self,
+        entries: pa.Table,
+        penalty: int,
+        document_size: int,
+        letters: np.ndarray,
+        labelled: DataFrame,
+    ):
         self.languages: list[str] = sorted(entries["lang"].unique().to_pylist())
         names = pa.array(self.languages, pa.string())
         self._owners = pc.index_in(entries["lang"], names).to_numpy()
         self._grams = entries["gram"].to_numpy()
         self._ranks = entries["rank"].to_numpy() - 1
         self._penalty, self._document_size, self._letters = penalty, document_size, letters
+        self._labelled = labelled
+
+    def __getstate__(self) -> dict:
+        """Tasks get the profiles without the table that they were learned from."""
+        return {name: value for name, value in vars(self).items() if name != "_labelled"}
 
     def identify(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -99,32 +118,59 @@ class LanguageProfiles:
         languages: Collection[str] | None = None,
         min_fit: float = 0.1,
         text_col: str = "text",
+        min_share: float = 0.6,
     ) -> DataFrame:
         """The rows, with all their columns, that are in one of ``languages``: by default any.
 
-        Texts without letters go, and so do those that fit no profile, as in an unknown script. If
-        no language was learned or asked for, there is nothing to fit, and all with letters stay.
+        Texts without letters go, and so do those that fit no profile, such as junk or an unknown
+        language. A text must reach ``min_fit``, and ``min_share`` of the fit that is usual for
+        labelled texts of its language and length. A language with fewer than nine of those has no
+        usual fit, and only ``min_fit`` holds, which turns away little but unknown scripts. If no
+        language was learned or asked for, there is nothing to fit, and all with letters stay.
         """
         if not self.languages and languages is None:
             return docs.where(F.col(text_col).rlike(r"\p{L}"))
         wanted = set(self.languages if languages is None else languages)
+        usual = self._usual_fits()
 
         def recognised(text: bytes) -> bool:
-            lang, _, fit = self.guess(text)
-            return lang in wanted and fit > 0 and fit >= min_fit
+            lang, _, fit, length = self._measure(text)
+            expected = usual.get((lang, length)) or usual.get((lang, None), 0.0)
+            return lang in wanted and fit > 0 and fit >= max(min_fit, min_share * expected)
 
         return docs.where(map_texts(text_col, recognised, "boolean"))
 
     def guess(self, text: bytes) -> tuple[str, float, float]:
         """The language, the score and the fit of one text in UTF-8."""
+        return self._measure(text)[:3]
+
+    def _usual_fits(self) -> dict[tuple[str, int | None], float]:
+        """The usual fit by nearest language and class of length. ``None`` is for any length."""
+
+        def measure(text: bytes) -> tuple[str, int, int]:
+            size = _EXCERPT_BYTES[zlib.crc32(text) % len(_EXCERPT_BYTES)]
+            lang, _, fit, length = self._measure(text[:size])
+            return lang, length, int(100 * fit)
+
+        measured = map_texts("text", measure, "lang string, length int, percent int")
+        fits = self._labelled.select(measured.alias("measured")).select("measured.*")
+        tallies = defaultdict(Counter)
+        # At most 101 rows for each language and class of length, however many texts there are.
+        for lang, length, percent, count in fits.groupBy(*fits.columns).count().collect():
+            tallies[lang, length][percent] += count
+            tallies[lang, None][percent] += count
+        return {group: _usual_percent(tally) / 100 for group, tally in tallies.items()}
+
+    def _measure(self, text: bytes) -> tuple[str, float, float, int]:
+        """The guess, and a class of length that rises as the number of compared n-grams doubles."""
         grams, counts = _count_grams(text, self._letters)
         if not len(grams) or not self.languages:
-            return UNDETERMINED, 0.0, 0.0
+            return UNDETERMINED, 0.0, 0.0, 0
         leading = grams[np.argsort(-counts, kind="stable")[: self._document_size]]
         distances = self._distances(leading) / (self._penalty * len(leading))
         nearest, second = np.sort(np.append(distances, 1.0))[:2].tolist()
         score = 1 - nearest / second if second else 0.0
-        return self.languages[distances.argmin()], score, 1 - nearest
+        return self.languages[distances.argmin()], score, 1 - nearest, len(leading).bit_length()
 
     def _distances(self, leading: np.ndarray) -> np.ndarray:
         """Every n-gram costs the full penalty, less what it saves where a profile has it."""
@@ -137,6 +183,12 @@ class LanguageProfiles:
         return self._penalty * len(leading) - savings
 
 
+def _usual_percent(tally: Counter[int]) -> int:
+    """What a further text reaches unless it is an outlier, or 0 if there are too few to tell."""
+    rank = (tally.total() + 1) // _OUTLIER_ODDS
+    return int(np.searchsorted(np.cumsum([tally[percent] for percent in range(101)]), rank))
+
+
 def _letter_table() -> np.ndarray:
     """For each code point, that of its lower case if it is a letter, and else the gap."""
     characters = map(chr, range(_LETTER_CODES))

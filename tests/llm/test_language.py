@@ -1,3 +1,5 @@
+import base64
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,6 +71,27 @@ def test_unknown_scripts_and_unwanted_languages_go(spark):
     assert [row.doc_id for row in profiles.keep_recognised(docs, ["bb"]).collect()] == [1]
 
 
+def test_junk_and_unknown_languages_in_known_letters_go_and_short_texts_stay(spark, medium_dir):
+    labelled = queries.read_corpus_table(spark, medium_dir, "documents")
+    texts, draw = [row["text"] for row in table_rows(medium_dir, "documents")], random.Random(0)
+    clean = texts + [" ".join(text.split()[:words]) for text in texts[:50] for words in (2, 5, 20)]
+    # Made up for the test: a hex dump, base64, keyboard mash, Polish and Finnish.
+    unknown = [
+        draw.randbytes(400).hex(),
+        base64.b64encode(draw.randbytes(600)).decode(),
+        " ".join("".join(draw.choices("asdfghjklqwertyuiop", k=6)) for _ in range(80)),
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej restauracji przy rynku.",
+        "Eilen illalla menimme ystävien kanssa pieneen ravintolaan, jossa on hyvää kalakeittoa.",
+    ]
+    kept = learn_profiles(labelled).keep_recognised(documents(spark, enumerate(clean + unknown)))
+    assert {row.doc_id for row in kept.collect()} == set(range(len(clean)))
+
+
+def test_a_language_with_one_labelled_text_is_not_held_to_its_perfect_fit(spark):
+    profiles = learn_profiles(documents(spark, [(1, prose(1, 2), "aa")]))
+    assert profiles.keep_recognised(documents(spark, [(2, prose(2))])).count() == 1
+
+
 def test_without_labels_every_text_is_undetermined_and_words_stay(spark):
     docs = documents(spark, [(1, "some words"), (2, "42")])
     profiles = learn_profiles(docs)
