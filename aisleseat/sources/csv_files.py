@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StringType, StructType
 from aisleseat.functions import csv_text
 from aisleseat.sources.csv_records import CsvError, has_multiline_records, read_records
 from aisleseat.sources.storage import Folder
-from aisleseat.sources.text_files import write_report
+from aisleseat.sources.text_files import require_new_folder
 
 BYTES_PER_TASK = 256 * 2**20
 
@@ -66,18 +66,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_csv_file(rows: DataFrame, folder: str) -> str:
     """Write a new folder with a single CSV file in it, and return the path of that file.
 
-    All tasks format the records, but a file has one writer, through which they then stream. Prefer
-    ``write_csv`` unless the receiver needs one file.
+    All tasks write parts, which are then joined behind the header. Where the file system cannot do
+    so in place, that is one more copy, so prefer ``write_csv`` unless the receiver needs one file.
     """
 
     def line(values: Iterable[Column]) -> Column:
         return F.concat_ws(",", *(csv_text.quoted(value.cast("string")) for value in values))
 
-    spark = rows.sparkSession
-    header = spark.range(1).select(line(map(F.lit, rows.columns)), F.lit(0))
-    records = rows.select(line(map(_column, rows.columns)), F.lit(1))
-    write_report(header.union(records).toDF("line", "line_no"), folder)
-    (name,) = [name for name in Folder(spark, folder).names() if name.startswith("part-")]
+    spark, name = rows.sparkSession, "part-00000.csv"
+    require_new_folder(spark, folder)
+    (header,) = spark.range(1, numPartitions=1).select(line(map(F.lit, rows.columns))).first()
+    records = rows.select(line(map(_column, rows.columns))).write.option("compression", "none")
+    Folder(spark, folder).write_joined(name, f"{header}\n".encode(), records.text)
     return f"{folder}/{name}"
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,7 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -60,6 +63,38 @@ class Folder:
         self._files.deleteOnExit(child)
         return child.toString()
 
+    def write_joined(self, name: str, head: bytes, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder with parts, and join them behind ``head`` as one file.
+
+        A file system with ``concat``, such as HDFS, joins them in place. On any other, their bytes
+        are copied once, in one stream. The file gets its ``name`` only when it is complete.
+        """
+        scratch = self.new_temporary_child("_parts")
+        write(f"{scratch}/parts")
+        folder = self._to_path(scratch, "parts")
+        filled = [entry.getPath() for entry in self._files.listStatus(folder) if entry.getLen()]
+        parts = [path for path in filled if path.getName().startswith("part-")]
+        first, joined = self._to_path(folder, "head"), self._to_path(folder, "joined")
+        with closing(self._files.create(first)) as stream:
+            stream.write(head)
+        self._join([first, *sorted(parts, key=lambda path: path.getName())], joined)
+        if not self._files.rename(joined, self._to_path(self._path, name)):
+            raise OSError(f"could not create {self.path}/{name}")
+        self._files.delete(self._to_path(scratch), True)
+
+    def _join(self, parts: list[JavaObject], target: JavaObject) -> None:
+        sources = self._gateway.new_array(self._to_path, len(parts))
+        for at, part in enumerate(parts):
+            sources[at] = part
+        self._files.createNewFile(target)
+        try:
+            self._files.concat(target, sources)
+        except UnsupportedOperationException:
+            with closing(self._files.create(target)) as stream:
+                for part in parts:
+                    with closing(self._files.open(part)) as source:
+                        self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, stream, 2**20)
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder for working data, and see that ``checkpoint()`` writes there.

@@ -24,6 +24,22 @@ def test_posts_survive_being_written_as_csv_and_read_back(spark, odd_dir, tmp_pa
     assert_same_rows(read_back.collect(), posts.replace("", None).collect())
 
 
+def test_one_csv_file_is_written_by_all_tasks_without_a_shuffle(spark, tmp_path):
+    context, rows = spark.sparkContext, spark.range(100, numPartitions=5).where("id >= 20")
+    context.setLocalProperty("spark.jobGroup.id", "one-csv-file")
+    try:
+        path = Path(csv_files.write_csv_file(rows, f"{tmp_path}/out"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    writing = tracker.getJobInfo(max(tracker.getJobIdsForGroup("one-csv-file")))
+    assert [tracker.getStageInfo(stage).numTasks for stage in writing.stageIds] == [5]
+    assert path.read_text().splitlines() == ["id", *map(str, range(20, 100))]
+    assert list(path.parent.glob("[!.]*")) == [path]
+    with pytest.raises(FileExistsError):
+        csv_files.write_csv_file(rows, f"{tmp_path}/out")
+
+
 def test_csv_columns_are_typed_by_name_or_inferred(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_text("note,product_id,order_id\n1.5,7,1\n2,SKU-9,2\n")
