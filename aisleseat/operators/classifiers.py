@@ -28,6 +28,11 @@ from aisleseat.operators.features import (
 from aisleseat.operators.staging import DEFAULT_PARALLELISM, cached, run_concurrently, union_all
 from aisleseat.sources.text_files import read_settings, write_settings
 
+# Spark ML caches a task's training rows as one block, and reads all of it in every step of a fit.
+MAX_BYTES_PER_TASK = 192 * 2**20
+
+_SPARSE_ROW_BYTES = 200
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -39,6 +44,7 @@ class Logistic:
 
     model_type: ClassVar = LogisticRegressionModel
     min_rows_per_task: ClassVar = 14_000
+    row_bytes: ClassVar = _SPARSE_ROW_BYTES
 
     def estimator(self) -> LogisticRegression:
         return LogisticRegression(
@@ -57,6 +63,11 @@ class Tree:
     model_type: ClassVar = DecisionTreeClassificationModel
     min_rows_per_task: ClassVar = 8_000
 
+    @property
+    def row_bytes(self) -> int:
+        """While a tree grows, a row holds an integer for every bucket, also for the empty ones."""
+        return _SPARSE_ROW_BYTES + 4 * self.buckets
+
     def estimator(self) -> DecisionTreeClassifier:
         return DecisionTreeClassifier(
             impurity="gini", maxDepth=self.depth, maxBins=self.bins, seed=DEFAULT_SEED
@@ -134,10 +145,8 @@ def fit_classifier(examples: Examples, learner: Learner = Logistic()) -> TextCla
     with cached(examples.rows.select("label", features)) as rows:
         size = rows.count()
         if len(examples.classes) > 1 and size > 0:
-            # Every step of a fit is a job, so tasks with few rows would cost more than they save.
-            tasks = math.ceil(size / learner.min_rows_per_task)
             estimator = learner.estimator().setFeaturesCol(features).setPredictionCol("")
-            model = estimator.fit(rows.coalesce(tasks))
+            model = estimator.fit(_dealt_for_fit(rows, size, learner))
     return TextClassifier(learner, examples.classes, examples.stop_words, model)
 
 
@@ -166,6 +175,18 @@ def out_of_fold_predictions(
     return _with_likeliest(scored, examples.classes)
 
 
+def _dealt_for_fit(rows: DataFrame, size: int, learner: Learner) -> DataFrame:
+    """The ``size`` rows in tasks that are worth starting, and that stay bounded in bytes."""
+    # Every step of a fit is a job, so tasks with few rows would cost more than they save.
+    merged = rows.coalesce(math.ceil(size / learner.min_rows_per_task))
+    most = math.ceil(MAX_BYTES_PER_TASK / learner.row_bytes)
+    overfull = merged.groupBy(F.spark_partition_id()).count().where(F.col("count") > most)
+    if size <= most or overfull.isEmpty():
+        return merged
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(size / (most * cores)))
+
+
 def _scored_by_each(rows: DataFrame, classifiers: Sequence[TextClassifier]) -> DataFrame:
     candidates = list(range(len(classifiers)))
     scored = rows

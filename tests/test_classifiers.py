@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from aisleseat.functions.ratings import SENTIMENT_RATINGS, SENTIMENTS
@@ -20,7 +21,7 @@ from aisleseat.operators.features import Holdout, prepare_examples
 from aisleseat.operators.tuning import Search, cross_validate, margin_auc
 from aisleseat.plans import classifiers
 from tests import brute_force
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, largest_partition, table_rows
 
 # Made-up posts whose class follows from one word.
 PLANTED = {"awful flight": "negative", "schedule flight": "neutral", "great flight": "positive"}
@@ -315,3 +316,20 @@ def test_a_backtest_cannot_foresee_that_a_word_changes_its_meaning(spark):
     posts = spark.createDataFrame(january + later, "month string, text string, mood string")
     result = backtest(prepare_examples(posts, "mood", keep=["month"]), Logistic(), "month")
     assert result.collect() == [("2025-04", 10, 30, 0.0, 0.0, 0.0)]
+
+
+def test_a_tree_grows_on_all_rows_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Made dense, these posts would take 240 MB in their one partition."""
+    loads, fit = [], DecisionTreeClassifier.fit
+
+    def watched(estimator, rows):
+        loads.append((rows.count(), largest_partition(rows)))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", watched)
+    kinds = spark.createDataFrame(list(PLANTED.items()), "text string, mood string")
+    posts = kinds.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000)))).coalesce(1)
+    tree = fit_classifier(prepare_examples(posts, "mood"), Tree())
+    ((total, largest),) = loads
+    assert total == 60_000 and largest <= 50_000
+    assert dict(tree.classify(kinds).select("text", "prediction").collect()) == PLANTED
