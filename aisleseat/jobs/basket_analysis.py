@@ -81,4 +81,7 @@ def run_basket_analysis(
 
 def _count_texts(name: str) -> Column:
     """Aggregate: the values that would not come back unchanged from a ``bigint``."""
-    return F.count_if(~F.col(name).try_cast("bigint").cast("string").eqNullSafe(F.col(name)))
+    value = F.col(name)
+    # A cast that fails is very slow, so it is tried only on what looks like a number.
+    number = F.when(value.rlike("^-?[0-9]{1,19}$"), value.try_cast("bigint"))
+    return F.count_if(~number.cast("string").eqNullSafe(value))

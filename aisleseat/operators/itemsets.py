@@ -11,8 +11,9 @@ item in one task's memory, has at most one task per frequent item, and mines one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ from aisleseat.operators.staging import materialize
 MIN_SUPPORT = 0.005
 
 # Smaller shards would find many itemsets by chance; larger ones would strain a task's memory.
+# A shard has more than the usual number of items only where it would otherwise lack baskets.
 MIN_BASKETS_PER_SHARD = 20_000
+USUAL_ITEMS_PER_SHARD = 1_000_000
 MAX_ITEMS_PER_SHARD = 4_000_000
 
 
@@ -100,10 +103,12 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
 def _candidates(baskets: DataFrame, miner: ShardMiner, by: Sequence[str], order: str) -> DataFrame:
     """The itemsets that are frequent in some shard. ``freq`` is null unless they are so in all."""
     cores = baskets.sparkSession.sparkContext.defaultParallelism
-    for_speed = F.least(F.floor(F.count("*") / MIN_BASKETS_PER_SHARD), F.lit(cores))
-    for_memory = F.ceil(F.sum(F.size("items") + 1) / MAX_ITEMS_PER_SHARD)
+    n_items = F.sum(F.size("items") + 1)
+    wanted = F.greatest(F.ceil(n_items / USUAL_ITEMS_PER_SHARD), F.lit(cores))
+    filled = F.least(F.floor(F.count("*") / MIN_BASKETS_PER_SHARD), wanted)
+    for_memory = F.ceil(n_items / MAX_ITEMS_PER_SHARD)
     sizes = baskets.groupBy(*by).agg(
-        F.count("*").alias("n_baskets"), F.greatest(for_speed, for_memory).alias("shards")
+        F.count("*").alias("n_baskets"), F.greatest(filled, for_memory).alias("shards")
     )
     group = [*by, "n_baskets", "shards"]
     # A group's shards have consecutive numbers, which places them in different tasks.
@@ -111,13 +116,16 @@ def _candidates(baskets: DataFrame, miner: ShardMiner, by: Sequence[str], order:
     shard = (first_shard + F.pmod(F.xxhash64(order), "shards")).cast("int").alias("shard")
     dealt = join_totals(baskets, sizes, by).select(*group, shard, "items")
 
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from miner.mine(batches, keep=group).to_batches()
+
     items = dealt.schema["items"].dataType
     schema = dealt.select(*group).schema.toNullable()
     schema = schema.add("itemset", items.toNullable()).add("anchor", items.elementType)
     mined = (
         dealt.repartitionById(shuffle_tasks(baskets.sparkSession), "shard")
         .groupBy("shard", *by)
-        .applyInArrow(lambda rows: miner.mine(rows, keep=group), schema.add("count", "long"))
+        .applyInArrow(mine, schema.add("count", "long"))
     )
     in_all_shards = F.count("*") == F.col("shards")
     return mined.groupBy(*group, "itemset").agg(

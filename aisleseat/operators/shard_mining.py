@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 def needed_count(min_support: float, n_baskets: int) -> int:
@@ -24,27 +23,29 @@ class ShardMiner:
     min_support: float
     min_count: int
 
-    def mine(self, shard: pa.Table, keep: Sequence[str]) -> pa.Table:
-        """The columns to keep, and per ``itemset`` its rarest item, ``anchor``, and ``count``."""
-        overall = shard["n_baskets"][0].as_py()
+    def mine(self, shard: pa.Table | Iterable[pa.RecordBatch], keep: Sequence[str]) -> pa.Table:
+        """The columns to keep, and per ``itemset`` its rarest item, ``anchor``, and ``count``.
+
+        Each batch is turned into integer codes as it arrives, so long names are never held in full.
+        """
+        parts, lengths = [], []
+        for batch in shard.to_batches() if isinstance(shard, pa.Table) else shard:
+            parts.append(batch["items"].flatten().dictionary_encode())
+            lengths.append(batch["items"].value_lengths().to_numpy())
+        encoded = pa.chunked_array(parts).unify_dictionaries().combine_chunks()
+        sizes = np.concatenate(lengths)
+
+        overall = batch["n_baskets"][0].as_py()
         needed_overall = max(needed_count(self.min_support, overall), self.min_count)
-        needed = math.ceil(Fraction(needed_overall * len(shard), overall))
-
-        baskets = shard["items"].combine_chunks()
-        encoded = baskets.flatten().dictionary_encode()
-        codes, owners = encoded.indices.to_numpy(), pc.list_parent_indices(baskets).to_numpy()
-        # With the rarest item first in each basket, an itemset's first item is its anchor.
-        freq = np.bincount(codes)[codes]
-        kept = np.flatnonzero(freq >= needed)
-        kept = kept[np.lexsort((codes[kept], freq[kept], owners[kept]))]
-        ends = np.searchsorted(owners[kept], owners[kept], side="right")
-
-        found = list(_grow(codes[kept], ends, np.arange(len(kept)), (), needed))
-        names, item_type = encoded.dictionary.to_pylist(), encoded.dictionary.type
-        itemsets = [sorted(names[code] for code in itemset) for itemset, _ in found]
+        needed = math.ceil(Fraction(needed_overall * len(sizes), overall))
+
+        codes, items, ends = _rarest_first(encoded.indices.to_numpy(), sizes, needed)
+        found = list(_grow(items, ends, np.arange(len(items), dtype=np.int32), (), needed))
+        names, item_type = encoded.dictionary.take(codes).to_pylist(), encoded.dictionary.type
+        itemsets = [sorted(names[item] for item in itemset) for itemset, _ in found]
         return pa.table(
             {
-                **{name: pa.repeat(shard[name][0], len(found)) for name in keep},
+                **{name: pa.repeat(batch[name][0], len(found)) for name in keep},
                 "itemset": pa.array(itemsets, pa.list_(item_type)),
                 "anchor": pa.array([names[itemset[0]] for itemset, _ in found], item_type),
                 "count": pa.array([count for _, count in found], pa.int64()),
@@ -52,6 +53,26 @@ class ShardMiner:
         )
 
 
+def _rarest_first(
+    codes: np.ndarray, sizes: np.ndarray, needed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The frequent codes from rare to common, and the ``items`` and ``ends`` for ``_grow``.
+
+    An item is a position in that list. Baskets are sorted, so an itemset starts with its anchor.
+    """
+    freq = np.bincount(codes)
+    frequent = np.flatnonzero(freq >= needed)
+    frequent = frequent[np.argsort(freq[frequent], kind="stable")]
+    ranks = np.zeros(len(freq), np.int32)
+    ranks[frequent] = np.arange(len(frequent))
+
+    kept = (freq >= needed)[codes]
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[kept]
+    items = ranks[codes[kept]]
+    ends = np.cumsum(np.bincount(owners), dtype=np.int32)[owners]
+    return frequent, items[np.lexsort((items, owners))], ends
+
+
 def _grow(
     items: np.ndarray, ends: np.ndarray, places: np.ndarray, prefix: tuple[int, ...], needed: int
 ) -> Iterator[tuple[tuple[int, ...], int]]:

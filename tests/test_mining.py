@@ -66,6 +66,37 @@ def test_the_result_does_not_depend_on_the_shards(spark, monkeypatch, items_per_
     assert all(row.anchor in row.itemset for row in found.collect())
 
 
+def test_a_shard_of_long_names_is_not_held_in_full():
+    names, held = [letter * 500 for letter in "abc"], []
+
+    def batches():
+        for turn in range(40):
+            held.append(pa.total_allocated_bytes())
+            items = pa.array([names[turn % 4 :]] * 1000, pa.list_(pa.string()))
+            yield pa.record_batch({"items": items, "n_baskets": [40_000] * 1000})
+
+    found = ShardMiner(0.5, min_count=1).mine(batches(), keep=[]).to_pylist()
+    counts = {"".join(name[0] for name in row["itemset"]): row["count"] for row in found}
+    assert counts == {"b": 20_000, "c": 30_000, "bc": 20_000}
+    assert max(held) - held[0] < 5_000_000
+
+
+def test_more_baskets_make_more_shards_and_not_larger_ones(spark, monkeypatch):
+    shards = spark.sparkContext.accumulator(0)
+
+    class CountedMiner(ShardMiner):
+        def mine(self, shard, keep):
+            shards.add(1)
+            return ShardMiner.mine(self, shard, keep)
+
+    monkeypatch.setattr(itemsets, "ShardMiner", CountedMiner)
+    first = F.col("id") % 1000 * 100
+    items = F.array_prepend(F.sequence(first, first + 37), -1).alias("items")
+    baskets = spark.range(150_000).select(F.col("id").alias("order_id"), items)
+    assert _counts(itemsets.frequent_itemsets(baskets)) == {(-1,): 150_000}
+    assert shards.value >= 6
+
+
 def test_groups_of_unequal_size_have_their_own_thresholds(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(itemsets, "MAX_ITEMS_PER_SHARD", 1000)
     groups = {"large": _random_baskets(800), "small": _random_baskets(20, seed=3), "bare": [[]]}
