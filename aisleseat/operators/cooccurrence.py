@@ -5,15 +5,16 @@ dealt into a fixed number of stripes, and a basket is sent, as one array, to eac
 has an item in. So the shuffle is linear in the input, even if one order holds the whole catalogue.
 
 A tile is a bounded number of baskets of one stripe and of about one size. Tiles are summed first,
-but for one of each size: those meet the sums in a last step, which has final counts and leaves out
-what cannot qualify. So the rare huge order is never expanded into its pairs, at any input size.
+into one row per item, but for one of each size: those meet the sums in a last step, which has final
+counts and leaves out what cannot qualify. So the rare huge order is never expanded into its pairs,
+at any input size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,17 +24,20 @@ from aisleseat.operators.components import connected_components
 from aisleseat.operators.itemsets import item_counts
 from aisleseat.operators.joins import join_lookup, shuffle_tasks
 from aisleseat.operators.ordering import top_rows
-from aisleseat.operators.partner_counts import count_partners
-from aisleseat.operators.staging import materialize, measure, union_all
+from aisleseat.operators.partner_counts import count_partners, packed_sums
+from aisleseat.operators.staging import literal_rows, materialize, measure, union_all
 
 # A prime, so that ids with a regular step still reach every stripe.
 STRIPES = 31
-LINES_PER_TILE = 4_000_000
+LINES_PER_TILE = 1_000_000
 MIN_BASKETS_PER_TILE = 16
+MAX_TILES_PER_TASK = 16
+MAX_TILES_PER_LANE = 64
 
 # The largest basket of a tile is less than this many times as large as the smallest.
 _SIZE_STEP = 8.0
 _COUNTS = "item bigint, partner bigint, together bigint"
+_SUMS = "item bigint, n_partners int, partners binary, together binary"
 
 
 def pair_counts(
@@ -46,38 +50,47 @@ def pair_counts(
     """
     stripes = F.array_distinct(F.transform("items", lambda item: F.pmod(item, STRIPES).cast("int")))
     with_pairs = baskets.where(F.size("items") > 1).withColumn("items", F.sort_array("items"))
-    scale = F.floor(F.log(_SIZE_STEP, F.size("items"))).alias("scale")
-    copies = with_pairs.select(order, "items", scale, F.explode(stripes).alias("stripe"))
+    sized = with_pairs.select(order, "items", F.size("items").alias("size"))
+    scaled = sized.withColumn("scale", F.floor(F.log(_SIZE_STEP, "size")))
+    copies = scaled.withColumn("stripe", F.explode(stripes))
 
-    by_lines = F.sum(F.size("items")) / LINES_PER_TILE
+    by_lines = F.sum("size") / LINES_PER_TILE
     shards = F.ceil(F.least(by_lines, F.count("*") / MIN_BASKETS_PER_TILE)).alias("shards")
     # One row per stripe and scale, so a few hundred at most.
-    plan = materialize(copies.groupBy("stripe", "scale").agg(shards))
+    plan = copies.groupBy("stripe", "scale").agg(shards).collect()
+    *offsets, summed_tiles = accumulate((row.shards - 1 for row in plan), initial=0)
+    numbered = literal_rows(
+        baskets.sparkSession,
+        [(*row, offset) for row, offset in zip(plan, offsets)],
+        "stripe int, scale bigint, shards bigint, offset bigint",
+    )
     shard = F.pmod(F.xxhash64(order), "shards")
-    tiled = copies.join(F.broadcast(plan), ["stripe", "scale"]).withColumn("shard", shard)
+    tiled = copies.join(F.broadcast(numbered), ["stripe", "scale"]).withColumn("shard", shard)
 
-    most_shards = plan.agg(F.max("shards")).first()[0] or 1
+    most_shards = max((row.shards for row in plan), default=1)
     last, others = tiled.where(F.col("shard") == 0), tiled.where(F.col("shard") > 0)
-    lanes = STRIPES * min(most_shards, math.ceil(shuffle_tasks(baskets.sparkSession) / STRIPES))
-    counts = _final_counts(last, _summed_tiles(others), lanes, min_together, top)
+    sums = _summed_tiles(others if summed_tiles else others.limit(0), summed_tiles)
+    tasks = max(shuffle_tasks(baskets.sparkSession), summed_tiles / MAX_TILES_PER_LANE)
+    lanes = STRIPES * min(most_shards, math.ceil(tasks / STRIPES))
+    counts = _final_counts(last, sums, lanes, min_together, top)
     if top is None:
         return counts
     return top_rows(counts, top, [F.desc("together"), "partner"], ["item"])
 
 
-def _summed_tiles(tiled: DataFrame) -> DataFrame:
-    """Per ``item``: its partners in the tiles as ``items``, and how often it met each."""
+def _summed_tiles(tiled: DataFrame, tiles: int) -> DataFrame:
+    """Per tile and ``item``: the ``packed_sums`` of its partners there."""
 
     def count_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         stripe = tile["stripe"][0].as_py()
-        yield from count_partners(tile["items"].combine_chunks(), stripe, STRIPES)
+        yield from map(packed_sums, count_partners(tile["items"].combine_chunks(), stripe, STRIPES))
 
-    place = ["stripe", "scale", "shard"]
-    counted = tiled.select(*place, "items").groupBy(place).applyInArrow(count_tile, _COUNTS)
-    sums = counted.groupBy("item", "partner").agg(F.sum("together").alias("together"))
-    listed = sums.groupBy("item").agg(F.collect_list(F.struct("partner", "together")).alias("met"))
-    return listed.select("item", F.col("met.partner").alias("items"), "met.together")
+    cores = tiled.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(tiles / (MAX_TILES_PER_TASK * cores)), 1)
+    number = (F.col("offset") + F.col("shard")).cast("int").alias("tile")
+    dealt = tiled.select(number, "stripe", "items").repartitionById(tasks, "tile")
+    return dealt.groupBy("tile").applyInArrow(count_tile, _SUMS)
 
 
 def _final_counts(
@@ -88,18 +101,21 @@ def _final_counts(
     def count_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
-            held.append(batch.filter(batch["item"].is_null()))
+            held.append(batch["items"].filter(batch["item"].is_null()))
             if len(held[-1]) < len(batch):
                 break
         if held:
             sums = (rows.drop_null() for rows in chain([batch], batches))
-            last = pa.Table.from_batches(held)["items"].combine_chunks()
+            last = pa.concat_arrays(held)
+            held.clear()
             lane = batch["lane"][0].as_py()
             yield from count_partners(last, lane, lanes, min_together, top, sums)
 
     own_lanes = F.sequence("stripe", F.lit(lanes - 1), F.lit(STRIPES))
     copied = baskets.select(F.explode(own_lanes).alias("lane"), "items")
-    dealt = union_all([copied, sums.withColumn("lane", F.pmod("item", lanes).cast("int"))])
+    # No array may be null here: handing a run of null arrays to Arrow takes quadratic time.
+    filled = sums.withColumn("items", F.array().cast(copied.schema["items"].dataType))
+    dealt = union_all([copied, filled.withColumn("lane", F.pmod("item", lanes).cast("int"))])
     ordered = dealt.repartitionById(lanes, "lane").sortWithinPartitions(F.asc_nulls_first("item"))
     return ordered.mapInArrow(count_lane, _COUNTS)
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from aisleseat.operators.shard_mining import spans
 
@@ -27,7 +28,7 @@ def count_partners(
     """For each ``item`` of the stripe, the baskets it is in ``together`` with each ``partner``.
 
     The items of each basket must be in ascending order. ``sums`` adds what was counted elsewhere:
-    one row per ``item``, with its partners in ``items`` and their counts in ``together``.
+    any number of rows of ``packed_sums`` per item, in the order of the items.
     """
     # How many of the partners that an item meets only once can be in the result.
     single_meetings = 0 if min_together > 1 else top
@@ -35,9 +36,9 @@ def count_partners(
     own = np.flatnonzero(items % stripes == stripe)
     own = own[np.argsort(items[own])]
     anchors, starts = np.unique(items[own], return_index=True)
-    holders = np.split(pc.list_parent_indices(baskets).to_numpy()[own], starts[1:])
     sizes = baskets.value_lengths().to_numpy()
     ends = np.cumsum(sizes)
+    holders = np.split(np.searchsorted(ends, own, side="right"), starts[1:])
 
     found, pending = [], 0
     for item, rows, met, times in _with_sums(dict(zip(anchors.tolist(), holders)), sums):
@@ -57,17 +58,58 @@ def count_partners(
         yield _partner_batch(found)
 
 
+def packed_sums(counts: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch of ``count_partners`` as one row per ``item``, in as few bytes as its numbers need."""
+    items, starts = np.unique(counts["item"].to_numpy(), return_index=True)
+    bounds = np.append(starts, len(counts))
+    packed = {"item": items, "n_partners": np.diff(bounds).astype(np.int32)}
+    for name, column in (("partners", "partner"), ("together", "together")):
+        values = counts[column].to_numpy().view(np.uint64)
+        runs = (values[start:stop] for start, stop in pairwise(bounds))
+        narrowed = [run.astype(np.min_scalar_type(run.max())).tobytes() for run in runs]
+        packed[name] = pa.array(narrowed, pa.binary())
+    return pa.record_batch(packed)
+
+
 def _with_sums(
     holders: dict[int, np.ndarray], sums: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Each item with its baskets here, the partners that it met elsewhere, and how often."""
-    for batch in sums:
-        for item, met, times in zip(batch["item"].to_pylist(), batch["items"], batch["together"]):
-            yield item, holders.pop(item, _NONE), met.values.to_numpy(), times.values.to_numpy()
+    for item, parts in groupby(_unpacked(sums), itemgetter(0)):
+        yield item, holders.pop(item, _NONE), *_added_up(part for _, part in parts)
     for item, rows in holders.items():
         yield item, rows, _NONE, _NONE
 
 
+def _unpacked(sums: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Per row of ``packed_sums``: its item, and a matrix of the partners above their counts."""
+    for batch in sums:
+        heads = zip(batch["item"].to_pylist(), batch["n_partners"].to_pylist())
+        for (item, size), *cells in zip(heads, batch["partners"], batch["together"]):
+            buffers = (cell.as_buffer() for cell in cells)
+            rows = [np.frombuffer(data, f"u{len(data) // size}") for data in buffers]
+            yield item, np.stack(rows, dtype=np.int64, casting="unsafe")
+
+
+def _added_up(parts: Iterable[np.ndarray]) -> np.ndarray:
+    """Each partner once, above its total count. Parts are merged on the way, to bound memory."""
+    held, pending = [], 0
+    for part in parts:
+        if held and pending >= max(_ROWS_PER_BATCH, held[0].shape[1]):
+            held, pending = [_merged(held)], 0
+        held.append(part)
+        pending += part.shape[1]
+    return _merged(held)
+
+
+def _merged(parts: Sequence[np.ndarray]) -> np.ndarray:
+    partners, together = np.concatenate(parts, axis=1)
+    distinct, places = np.unique(partners, return_inverse=True)
+    totals = np.zeros_like(distinct)
+    np.add.at(totals, places, together)
+    return np.stack([distinct, totals])
+
+
 def _tally(
     items: np.ndarray,
     ends: np.ndarray,

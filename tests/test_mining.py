@@ -155,6 +155,36 @@ def test_pair_counts_do_not_depend_on_the_tiles(spark, monkeypatch, configure, l
     assert_same_rows(cooccurrence.pair_counts(frame, top=4).collect(), leading)
 
 
+def test_tiles_hand_on_a_row_per_item_and_no_null_arrays(spark, monkeypatch):
+    """Five tiles in each stripe, in all of which every product meets every other."""
+    handed, frame_type = [], type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched(rows, *arguments):
+        handed.append(rows)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    monkeypatch.setattr(cooccurrence, "LINES_PER_TILE", 4000)
+    products = [-(2**63), -1, 0, 1, 2, 255, 256, 70_000, 2**40, 2**63 - 1]
+    found = cooccurrence.pair_counts(_frame(spark, [products] * 2000)).collect()
+    assert_same_rows(found, [(*pair, 2000) for pair in permutations(products, 2)])
+
+    (lanes,) = (rows.toArrow() for rows in handed)
+    assert not any(column.null_count for column in lanes.columns if pa.types.is_list(column.type))
+    assert len(lanes["item"].drop_null()) == 4 * len(products)
+
+
+def test_the_sums_of_many_tiles_add_up_in_steps(monkeypatch):
+    monkeypatch.setattr(partner_counts, "_ROWS_PER_BATCH", 3)
+    tiles = [pa.array([[0, 1, 3 + 2 * (n % 5)]]) for n in range(20)]
+    counted = (batch for tile in tiles for batch in count_partners(tile, 0, 2))
+    sums = map(partner_counts.packed_sums, counted)
+    (found,) = count_partners(pa.array([[0, 1]]), 0, 2, sums=sums)
+    assert found["partner"].to_pylist() == [1, 3, 5, 7, 9, 11]
+    assert found["together"].to_pylist() == [21, 4, 4, 4, 4, 4]
+
+
 @pytest.mark.parametrize("limits", [{"top": 3}, {"min_together": 2}])
 def test_a_huge_order_is_not_expanded_when_stripes_are_sharded(spark, monkeypatch, limits):
     """The order of 20,000 products has 400 million pairs."""
