@@ -23,6 +23,12 @@ from aisleseat.operators.topic_math import ALL_TERMS, BlockMath, as_lists, block
 # Iterations between two checkpoints share one shuffle of the blocks.
 ITERATIONS_PER_CHECKPOINT = 5
 
+# As integers a block is a fraction of its text, and the fewer the blocks, the less is exchanged.
+ENCODED_BLOCK_BYTES = 16 * 2**20
+
+# A shard holds the slabs of all blocks at once, so there must be more shards as blocks are added.
+SLAB_ROWS_PER_SHARD = 50_000
+
 # ``ids`` number a slab's terms in the corpus and ``places`` in its block. A slab with no block
 # only adds to the sums. ``counts`` is a matrix of doubles, row by row.
 _SLAB = "block bigint, shard int, ids array<bigint>, places array<int>, counts binary"
@@ -40,7 +46,9 @@ class EncodedCorpus:
 
         totals = self._blocks.select("corpus", F.lit(ALL_TERMS).alias("term")).distinct()
         terms = vocabulary.select("corpus", "term").union(totals)
-        shard = F.pmod(F.xxhash64("corpus", "term"), self._tasks).cast("int")
+        rounds = F.ceil(F.sum(F.size("terms")) / (SLAB_ROWS_PER_SHARD * self._tasks))
+        shards = self._tasks * (self._blocks.agg(rounds).first()[0] or 1)
+        shard = F.pmod(F.xxhash64("corpus", "term"), shards).cast("int")
         self._terms = materialize(terms.withColumns({"id": number, "shard": shard}))
 
         uses = self._blocks.select("block", "corpus", F.posexplode("terms").alias("place", "term"))
@@ -102,7 +110,7 @@ class EncodedCorpus:
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block. Its last term stands for the totals of the corpus."""
-    for block in blocks_of(batches):
+    for block in blocks_of(batches, ENCODED_BLOCK_BYTES):
         lists = block["terms"].combine_chunks()
         encoded = lists.flatten().dictionary_encode()
         terms = pa.concat_arrays([encoded.dictionary, pa.array([ALL_TERMS])])

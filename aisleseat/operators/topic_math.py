@@ -15,8 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 ALL_TERMS = ""
+TERM_LISTS = ("terms", "held_out")
 
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 4 * 2**20
 
 # Documents are worked off in runs of about this many occurrences, which stay in the CPU's cache.
 _RUN_LENGTH = 8192
@@ -47,14 +48,14 @@ class BlockMath:
 
         Mixtures start even, so documents carry no state from one iteration to the next.
         """
-        shares = np.empty((self.topics, len(terms)))
+        counts = np.zeros(weights.shape)
         for rows, occurrences in _runs(lengths):
             likelihood = weights.take(terms[occurrences], axis=1)
             mixture = np.ones((self.topics, len(rows)))
             for _ in range(self.document_passes):
-                run_shares, mixture = self._refine(likelihood, mixture, lengths[rows])
-            shares[:, occurrences] = run_shares
-        counts = np.array([np.bincount(terms, share, weights.shape[1]) for share in shares], float)
+                shares, mixture = self._refine(likelihood, mixture, lengths[rows])
+            for topic_counts, topic_shares in zip(counts, shares):
+                np.add.at(topic_counts, terms[occurrences], topic_shares)
         counts[:, totals_row] = counts.sum(axis=1)
         return counts.T
 
@@ -74,8 +75,11 @@ class BlockMath:
         """How likely the known terms in ``held_out`` are under the mixtures of ``terms``."""
         mixture, _ = self._mixtures(documents, model)
         terms, lengths = _encoded(documents["held_out"], model)
-        by_topic = self._term_weights(model)[:, terms] * np.repeat(mixture, lengths, axis=1)
-        log_likelihood = np.log(by_topic.sum(axis=0)).sum()
+        weights, log_likelihood = self._term_weights(model), 0.0
+        for rows, occurrences in _runs(lengths):
+            mixed = np.repeat(mixture[:, rows], lengths[rows], axis=1)
+            by_topic = weights.take(terms[occurrences], axis=1) * mixed
+            log_likelihood += np.log(by_topic.sum(axis=0)).sum()
         return pa.table({"scored_terms": [len(terms)], "log_likelihood": [log_likelihood]})
 
     def counts_of(self, model: pa.Table) -> np.ndarray:
@@ -129,16 +133,21 @@ class BlockMath:
         return shares, sums + (self.document_prior - 1)
 
 
-def blocks_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut batches of documents into blocks of bounded size, each of a single corpus."""
-    for documents in _gathered(batches):
-        for corpus in pc.unique(documents["corpus"]):
-            yield documents.filter(pc.equal(documents["corpus"], corpus))
+def blocks_of(batches: Iterable[pa.RecordBatch], n_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
+    """Cut batches of documents into blocks of about ``n_bytes``, each of a single corpus."""
+    for documents in _gathered(batches, n_bytes):
+        for corpus in (corpora := pc.unique(documents["corpus"])):
+            mixed = len(corpora) > 1
+            yield documents.filter(pc.equal(documents["corpus"], corpus)) if mixed else documents
 
 
 def rows_for(model: pa.Table, block: pa.Table) -> np.ndarray:
-    """The numbers of the model's rows for the corpus of a block."""
-    return np.flatnonzero(pc.equal(model["corpus"], block["corpus"][0]))
+    """The numbers of the model's rows for the terms of a block, and for its corpus's totals."""
+    lists = (block[name] for name in TERM_LISTS if name in block.column_names)
+    used = [pc.unique(pc.list_flatten(terms)) for terms in lists]
+    wanted = pa.concat_arrays([*used, pa.array([ALL_TERMS], used[0].type)])
+    in_corpus = pc.equal(model["corpus"], block["corpus"][0])
+    return np.flatnonzero(pc.and_(in_corpus, pc.is_in(model["term"], wanted)))
 
 
 def with_counts(model: pa.Table, counts: np.ndarray) -> pa.Table:
@@ -163,13 +172,13 @@ def _runs(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
         yield rows, slice(starts[rows[0]], starts[rows[0]] + lengths[rows].sum())
 
 
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
     """Join up small batches, since part of the work on a block goes by the size of the model."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.nbytes
-        if size >= BLOCK_BYTES:
+        if size >= n_bytes:
             yield pa.Table.from_batches(pending)
             pending, size = [], 0
     if pending:

@@ -23,6 +23,7 @@ from aisleseat.operators.staging import Measured, materialize, measure, union_al
 from aisleseat.operators.topic_exchange import EncodedCorpus
 from aisleseat.operators.topic_math import (
     ALL_TERMS,
+    TERM_LISTS,
     BlockMath,
     blocks_of,
     rows_for,
@@ -31,7 +32,7 @@ from aisleseat.operators.topic_math import (
 )
 from aisleseat.operators.vocabulary import term_counts, term_occurrences
 
-DOCUMENTS_PER_BLOCK = 200_000
+DOCUMENTS_PER_BLOCK = 50_000
 
 STATE = "corpus string, term string, freq bigint, counts array<double>, vocabulary_size bigint"
 
@@ -152,7 +153,7 @@ class _JoinedBlocks:
             documents.withColumns({"_partition": F.spark_partition_id(), "_chunk": chunk})
         )
         self._partitions = max(self._documents.rdd.getNumPartitions(), 1)
-        lists = [name for name in ("terms", "held_out") if name in documents.columns]
+        lists = [name for name in TERM_LISTS if name in documents.columns]
         needed = self._documents.withColumn("terms", F.array_append(F.concat(*lists), ALL_TERMS))
         self._terms = materialize(term_occurrences(needed, _BLOCK).distinct())
 

@@ -1,12 +1,14 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from aisleseat.operators import topic_exchange, topic_passes
+from aisleseat.operators import topic_exchange, topic_math, topic_passes
 from aisleseat.operators.topic_analysis import match_topics, select_topic_settings
 from aisleseat.operators.topics import FOCUSED_TOPICS, TopicModel, TopicSettings, fit_topics
 from aisleseat.plans import topics
@@ -104,6 +106,52 @@ def test_joined_and_broadcast_models_are_the_same(spark, request, monkeypatch):
     assert_same_rows(joined[2], broadcast[2])
 
 
+def _even_model(terms, topics):
+    """Model rows of the corpus ``a`` in which every term occurs once in each topic."""
+    counts = np.ones((len(terms) + 1, topics))
+    counts[-1] = len(terms)
+    return pa.table(
+        {
+            "corpus": ["a"] * len(counts),
+            "term": [*terms, topic_math.ALL_TERMS],
+            "counts": topic_math.as_lists(counts),
+            "vocabulary_size": [len(terms)] * len(counts),
+        }
+    )
+
+
+def test_a_block_needs_no_number_per_occurrence_and_topic():
+    """Those would take 58 MB here."""
+    lists = pa.array([FOOD * 40] * 3000)
+    block, model = pa.table({"terms": lists, "held_out": lists}), _even_model(FOOD, 20)
+    math = TopicSettings(topics=20).math
+    tracemalloc.start()
+    try:
+        counts = math.expected_counts(block, model)
+        (scored,) = math.held_out_likelihood(block, model).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 15_000_000
+    np.testing.assert_allclose(counts[:-1], 6000)
+    assert scored["log_likelihood"] == pytest.approx(-360_000 * np.log(3))
+
+
+def test_a_block_is_handed_only_the_model_rows_that_it_uses():
+    block = pa.table({"corpus": ["a"], "terms": [["wine", "lost"]], "held_out": [["gate"]]})
+    assert topic_math.rows_for(_even_model(FOOD + DELAYS, 2), block).tolist() == [1, 5, 6]
+
+
+def test_more_slabs_are_dealt_into_more_shards(spark, request, monkeypatch):
+    documents = _frame(spark, _planted("a", FOOD, [f"term{n}" for n in range(60)]))
+    expected = _counts(fit_topics(documents, replace(TWO_TOPICS, iterations=2)))
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(topic_exchange, "SLAB_ROWS_PER_SHARD", 10)
+    corpus = topic_passes.Corpus(documents)
+    _assert_same_counts(_counts(fit_topics(corpus, replace(TWO_TOPICS, iterations=2))), expected)
+    assert corpus.encoded._terms.select("shard").distinct().count() > 4
+
+
 def test_a_stored_model_places_new_documents(spark, planted_model, tmp_path):
     planted_model.save(f"{tmp_path}/model")
     loaded = TopicModel.load(spark, f"{tmp_path}/model")
