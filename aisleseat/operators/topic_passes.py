@@ -34,12 +34,17 @@ from aisleseat.operators.vocabulary import term_counts, term_occurrences
 
 DOCUMENTS_PER_BLOCK = 50_000
 
+# Adding up counts in tasks takes one more stage, which must spare collecting this many bytes.
+MAX_UNSUMMED_BYTES = 6 * 2**20
+
 STATE = "corpus string, term string, freq bigint, counts array<double>, vocabulary_size bigint"
 
 BlockFunction = Callable[[pa.Table, pa.Table], pa.Table]
 
 _PLACE = ["_partition", "_chunk"]
 _BLOCK = ["corpus", *_PLACE]
+_SLICE = "start bigint, counts binary"
+_ROWS_PER_SLICE = 8192
 
 
 class Corpus:
@@ -123,21 +128,40 @@ def _iterate_by_broadcast(
 
 
 def _count_by_broadcast(documents: DataFrame, state: pa.Table, math: BlockMath) -> np.ndarray:
-    """One iteration in one stage. Every partition returns a single matrix of counts."""
+    """One iteration. Every partition gives a matrix of counts, cut into slices of its rows.
+
+    Unless they are small, the matrices are added up by tasks and only their sum is collected.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(state)
     shape = (len(state), math.topics)
+    starts = range(0, len(state), _ROWS_PER_SLICE)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
         for block in blocks_of(batches):
             rows = rows_for(shared.value, block)
             counts[rows] += math.expected_counts(block, shared.value.take(rows))
-        yield pa.record_batch({"counts": [counts.tobytes()]})
-
-    partials = documents.mapInArrow(count, "counts binary").toArrow()["counts"]
+        for start in starts:
+            part = counts[start : start + starts.step]
+            yield pa.record_batch({"start": [start], "counts": [part.tobytes()]})
+
+    slices = documents.mapInArrow(count, _SLICE)
+    copies = documents.rdd.getNumPartitions() - 1
+    if copies * len(state) * math.topics * 8 > MAX_UNSUMMED_BYTES:
+        placed = slices.withColumn("origin", F.spark_partition_id())
+        slices = placed.groupBy("start").applyInArrow(_summed_slice, _SLICE)
+    total = np.zeros(shape)
+    for row in slices.toArrow().to_pylist():
+        part = np.frombuffer(row["counts"]).reshape(-1, math.topics)
+        total[row["start"] : row["start"] + len(part)] += part
     shared.destroy()
-    matrices = (np.frombuffer(partial.as_buffer()).reshape(shape) for partial in partials)
-    return sum(matrices, np.zeros(shape))
+    return total
+
+
+def _summed_slice(slices: pa.Table) -> pa.Table:
+    """Adding in the order of the partitions gives the same rounding on every run."""
+    total = sum(np.frombuffer(part.as_buffer()) for part in slices.sort_by("origin")["counts"])
+    return pa.table({"start": slices["start"][:1], "counts": [total.tobytes()]})
 
 
 class _JoinedBlocks:

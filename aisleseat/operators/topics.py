@@ -208,7 +208,8 @@ def _learn(
 
 def _moved(before: DataFrame, after: DataFrame) -> float:
     """How many occurrences two tables of counts give to different topics."""
-    both = after.join(before.withColumnRenamed("counts", "former"), ["corpus", "term"])
+    former = before.withColumnRenamed("counts", "former")
+    both = after.join(former.hint("merge"), ["corpus", "term"])
     changes = both.select(F.explode(F.zip_with("counts", "former", lambda new, old: new - old)))
     return changes.agg(F.zeroifnull(F.sum(F.abs("col")))).first()[0] / 2
 

@@ -314,3 +314,19 @@ def test_all_topic_counts_are_scored_on_the_same_held_out_terms(spark, small_dir
     (chosen,) = [row for row in rows if row.chosen]
     assert {row.scored_terms for row in rows} == {chosen.scored_terms}
     assert 1 < chosen.perplexity == min(row.perplexity for row in rows) < len(vocabulary) / 2
+
+
+def test_an_iteration_collects_one_matrix_however_many_partitions(spark, monkeypatch):
+    settings, n_terms = TopicSettings(topics=20, iterations=1), 10_000
+    words = f"array(concat('w', id), concat('w', id * 7 % {n_terms})) terms"
+    documents = spark.range(n_terms, numPartitions=8).selectExpr("'a' corpus", words)
+    expected = _counts(fit_topics(documents.coalesce(1), settings))
+    collected, to_arrow = [], type(documents).toArrow
+
+    def watched(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(documents), "toArrow", watched)
+    _assert_same_counts(_counts(fit_topics(documents, settings)), expected)
+    assert max(table.nbytes for table in collected) < 2 * n_terms * settings.topics * 8
